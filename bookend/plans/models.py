@@ -80,8 +80,9 @@ def forecast_request_volume(spark: SparkSession, data_dir: Location, days: int =
     """Forecast each caller's hourly request volume for the last ``days`` days of the logs.
 
     The forecast is the caller's mean for that hour of day, scaled by how its weekends or working
-    days compare with its average day. The scale is drawn towards 1 as if two average days and 50
-    requests more had been seen, so that thin history cannot swing it.
+    days compare with its average day. Both parts are damped where history is thin: the daily
+    profile is flattened by the share of its variance that chance would explain, and the scale is
+    drawn towards 1 as if two average days and 50 requests more had been seen.
     """
     requests = valid(read_requests(spark, data_dir)).selectExpr(
         *RECORD, f"{PRODUCER} AS producer", f"{period_number('record_ts', HOUR_MS)} AS hour"
@@ -89,33 +90,39 @@ def forecast_request_volume(spark: SparkSession, data_dir: Location, days: int =
     hourly = keep(count_records(requests, ("producer", "hour")))
     first, last = hourly.selectExpr("coalesce(min(hour), 0)", "coalesce(max(hour), 0)").first()
     past_days = range(first // 24, last // 24 + 1 - days)
-    cutoff = past_days.stop * 24
+    cutoff, history = past_days.stop * 24, max(len(past_days), 1)
 
     # Day 0 of the epoch was a Thursday.
     weekend_days = sum(day % 7 in (2, 3) for day in past_days)
     calendar = named(hour_of_day="pmod(hour, 24)", is_weekend="pmod(floor(hour / 24), 7) IN (2, 3)")
-    past = hourly.where(f"hour < {cutoff}").select("*", *calendar)
-    daily_mean = f"sum(records) / {max(len(past_days), 1)}"
-    profiles = past.groupBy("producer", "hour_of_day").agg(*named(usual=daily_mean))
-    levels = past.groupBy("producer").agg(
+    profiles = (
+        hourly.where(f"hour < {cutoff}")
+        .select("*", *calendar)
+        .groupBy("producer", "hour_of_day")
+        .agg(*named(usual=f"sum(records) / {history}", weekend="sum(if(is_weekend, records, 0))"))
+    )
+    callers = profiles.groupBy("producer").agg(
         *named(
-            per_day=daily_mean,
-            on_weekends="sum(if(is_weekend, records, 0))",
-            on_working_days="sum(if(is_weekend, 0, records))",
+            profile="map_from_entries(collect_list(struct(hour_of_day, usual)))",
+            level="sum(usual) / 24",
+            variance="sum(usual * usual) / 24 - pow(sum(usual) / 24, 2)",
+            weekend="sum(weekend)",
         )
     )
-    seen = "if(is_weekend, on_weekends, on_working_days)"
-    expected = f"per_day * if(is_weekend, {weekend_days}, {len(past_days) - weekend_days})"
-    prior = "2 * per_day + 50"
+    chance = f"level / {history}"
+    trust = f"(1 - {chance} / greatest(variance, {chance}))"
+    usual = f"(level + {trust} * (coalesce(profile[hour_of_day], 0) - level))"
+    seen = f"if(is_weekend, weekend, 24 * level * {history} - weekend)"
+    expected = f"24 * level * if(is_weekend, {weekend_days}, {history - weekend_days})"
+    prior = "48 * level + 50"
     return (
-        levels.selectExpr("*", f"explode(sequence({cutoff}L, {cutoff + 24 * days - 1}L)) AS hour")
+        callers.selectExpr("*", f"explode(sequence({cutoff}L, {cutoff + 24 * days - 1}L)) AS hour")
         .select("*", *calendar)
-        .join(profiles, ["producer", "hour_of_day"], "left")
         .join(hourly, ["producer", "hour"], "left")
         .selectExpr(
             "producer",
             f"{period_start('hour', HOUR_MS)} AS hour_start",
-            f"coalesce(usual, 0) * ({seen} + {prior}) / ({expected} + {prior}) AS forecast",
+            f"{usual} * ({seen} + {prior}) / ({expected} + {prior}) AS forecast",
             "coalesce(records, 0) AS actual",
         )
     )

@@ -76,7 +76,8 @@ def redrive_dead_letters(
     outputs = Outputs(spark, output_dir)
     outputs.add_records({RESEND: stacked(*(repaired(dead_letters, t) for t in INPUT_TOPICS))})
     resend = outputs.read(RESEND)
-    outputs.add_records({QUARANTINE: dead_letters.join(resend, list(RECORD), "anti")})
+    remaining = dead_letters.join(resend, list(RECORD), "anti").select(*dead_letters.columns)
+    outputs.add_records({QUARANTINE: remaining})
     return resend.selectExpr(
         *RECORD, "record_ts", f"{KEY_TEXT} AS key_text", "string(record_value) AS repaired_value"
     )

@@ -52,6 +52,10 @@ def in_any_order(log: DataFrame, deliveries: int) -> DataFrame:
     return log.selectExpr("*", f"pmod(hash({listed(*POSITION)}), {deliveries}) AS delivery")
 
 
+def _parcel(queue: Folder, delivery: int, topic: Topic) -> Folder:
+    return queue / f"delivery={delivery}/log={topic.name}"
+
+
 class Replay:
     """One replay of a data folder. Made again with the same folders, it resumes where it stopped.
 
@@ -77,14 +81,17 @@ class Replay:
         deliveries = max(LEAST_DELIVERIES, size // DELIVERY_BYTES + 1)
 
         def write_queue(folder: Folder) -> None:
-            rows = cut(read_log(self.spark, self.data, *topics), deliveries)
-            rows = rows.selectExpr("*", "topic AS log")
+            log = read_log(self.spark, self.data, *topics)
+            rows = cut(log, deliveries).selectExpr("*", "topic AS log")
             rows.write.partitionBy("delivery", "log").parquet(folder.path)
+            if not any(name.startswith("delivery=") for name in folder.names()):
+                # Empty logs still make one batch, so that the jobs create their tables.
+                log.write.parquet(_parcel(folder, 0, topics[0]).path)
 
         queue = self.state / "queue"
         queue.publish(write_queue)
         for delivery in range(deliveries):
-            parcels = {topic: queue / f"delivery={delivery}/log={topic.name}" for topic in topics}
+            parcels = {topic: _parcel(queue, delivery, topic) for topic in topics}
             waiting = [topic for topic, parcel in parcels.items() if parcel.exists()]
             for topic in waiting:
                 parcels[topic].move_to((self.inbox / topic.name).create() / f"delivery-{delivery}")
