@@ -40,6 +40,7 @@ _JOBS = (
     service.round_trip,
     service.correlation_service_backfill,
     service.strict_correlation_gate,
+    recovery.publish_store_changelog,
     recovery.restore_pending_store,
     recovery.resume_from_commits,
     recovery.merge_pending_table,

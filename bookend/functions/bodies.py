@@ -1,18 +1,43 @@
 """Expressions that read and write the JSON bodies of records.
 
 Parsing is strict (no single quotes, no NaN) and stops at the end of the first object, so trailing
-text is ignored. All ``text`` arguments must be well-formed UTF-8.
+text is ignored. Only well-formed UTF-8 should be parsed.
 """
 
 from collections.abc import Mapping
 
 from bookend.functions.sql import listed, quoted
-from bookend.topics import Topic
+from bookend.topics import Field, Topic
 
 UNREAD = "_unread"
 _STRICT = "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'"
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+"?)'
 _STRING_TAG = "s"
+_PLAIN_VALUES = {"bigint": "[1-9][0-9]{0,17}", "string": r'"[#-\[\]-~ !]*"'}
+
+
+def is_plain(text: str, topic: Topic) -> str:
+    """Whether ``text`` is valid at a glance: just as the service writes it, in unescaped ASCII.
+
+    Nearly all records are, and ``plain_member`` reads them without starting a JSON parser.
+    """
+
+    def member(field: Field) -> str:
+        values = [f'"{word}"' for word in field.allowed] or [_PLAIN_VALUES[field.type]]
+        return f'"{field.name}":(?:{"|".join(values)}|null)'
+
+    pattern = r"^\{" + ",".join(map(member, topic.fields)) + r"\}\z"
+    return f"({text} RLIKE {quoted(pattern)})"
+
+
+def plain_member(text: str, field: Field) -> str:
+    """The value of a field in a text that ``is_plain``."""
+    opening, closing = ("", ",") if field.type == "bigint" else ('"', '"')
+    label = quoted(f'"{field.name}":{opening}')
+    token = f"substring_index(substring_index({text}, {label}, -1), '{closing}', 1)"
+    if field.type == "bigint":
+        return f"try_cast(trim(TRAILING '}}' FROM {token}) AS bigint)"
+    return f"if(contains({text}, {label}), {token}, NULL)"
 
 
 def parse_object(text: str, members: Mapping[str, str]) -> str:

@@ -7,7 +7,9 @@ from bookend.functions.bodies import (
     is_blank,
     is_integer_or_absent,
     is_object,
+    is_plain,
     parse_object,
+    plain_member,
     service_json,
 )
 from bookend.functions.records import TYPE_HEADER, without_header
@@ -26,28 +28,42 @@ def decode(records: DataFrame, topic: Topic, value: str = "record_value") -> Dat
     """
     text = f"string({value})"
     parsed = parse_object(text, {field.name: field.type for field in topic.fields})
-    # Filters on the body cannot be pushed below a generator, so each value is parsed only once.
-    body = f"explode(array(if(is_valid_utf8({text}), {parsed}, NULL))) AS _body"
-    fields = (f"_body.`{field.name}` AS {field.column}" for field in topic.fields)
-    return records.selectExpr("*", body).selectExpr(
-        "* EXCEPT (_body)", *fields, f"{_reason(text, topic)} AS reason"
+    # A parse that fails is slow, so text that cannot hold an object is not tried.
+    needs_parser = f"NOT _plain AND contains({text}, '}}') AND is_valid_utf8({text})"
+    fields = (
+        f"if(_plain, {plain_member(text, field)}, _body.`{field.name}`) AS {field.column}"
+        for field in topic.fields
+    )
+    examined = records.selectExpr(
+        "*",
+        f"{is_plain(text, topic)} AS _plain",
+        f"if({needs_parser}, {parsed}, NULL) AS _body",
+        f"if(_plain, NULL, {_reason(text, topic)}) AS _reason",
+    )
+    # Spark copies an ordinary column's expression into every filter on it, but pushes no filter
+    # through a generator. This way each value is examined once.
+    return examined.selectExpr(
+        "* EXCEPT (_plain, _body, _reason)", *fields, "explode(array(_reason)) AS reason"
     )
 
 
 def _reason(text: str, topic: Topic) -> str:
     """Why ``_body`` is invalid. Only values that failed the typed parse are looked at again."""
+    failed = f"_body.{UNREAD} IS NOT NULL"
     forbidden = [
         f"_body.`{field.name}` NOT IN ({listed(*map(quoted, field.allowed))})"
         for field in topic.fields
         if field.allowed
     ]
     mistyped = [
-        f"(_body.{UNREAD} IS NOT NULL AND NOT {is_integer_or_absent(text, field.name)})"
+        f"({failed} AND NOT {is_integer_or_absent(text, field.name)})"
         for field in topic.fields
         if field.type == "bigint"
     ]
+    # Text fields take any JSON value, so only a number field can make a whole object fail.
+    is_whole = is_object(text) if mistyped else "false"
     return f"""CASE WHEN _body IS NULL THEN if({is_blank(text)}, 'empty', 'malformed')
-                    WHEN _body.{UNREAD} IS NOT NULL AND NOT {is_object(text)} THEN 'malformed'
+                    WHEN {failed} AND NOT {is_whole} THEN 'malformed'
                     WHEN {" OR ".join(["false", *forbidden, *mistyped])} THEN 'bad_field' END"""
 
 

@@ -31,6 +31,7 @@ OUTCOME = f"""CASE WHEN {MATCHED} THEN 'matched'
                    WHEN {SUPERSEDED} THEN 'superseded'
                    ELSE 'pending' END"""
 
+IS_ENTRY = "(record_ts IS NULL)"
 STATUS_TEXT = "coalesce(status, 'NONE')"
 SINCE_PREVIOUS_MS = millis_between("prev.record_ts", "record_ts")
 UNTIL_NEXT_MS = millis_between("record_ts", "next.record_ts")
@@ -85,6 +86,7 @@ def preceded_by(events: DataFrame, entries: DataFrame) -> DataFrame:
     """``events`` together with saved pending ``entries``, at most one for each booking id.
 
     The entries become requests without a ``record_ts``, which sorts them before every record.
+    ``IS_ENTRY`` tells them apart.
     """
     return stacked(events, entries.drop("record_ts").selectExpr("*", "false AS is_response"))
 

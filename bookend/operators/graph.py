@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from bookend.functions.sql import named, stacked
 from bookend.operators.lookup import SizedTable, lookup, sized
-from bookend.sources.scratch import keep
+from bookend.sources.scratch import keep, keep_as_table
 
 
 def _simple(edges: DataFrame) -> DataFrame:
@@ -35,7 +35,7 @@ def components(edges: DataFrame) -> DataFrame:
     neighbour with the lowest hash, and that one's in turn. The graph shrinks by a constant share
     each time, whatever its shape, so the number of passes is logarithmic.
     """
-    remaining = sized(_simple(edges))
+    remaining = sized(_simple(edges), keep_as_table)
     passes: list[SizedTable] = []
     while remaining.count:
         rank = f"struct(xxhash64({len(passes)}, {{0}}) AS rank, {{0}} AS id)"
@@ -44,7 +44,7 @@ def components(edges: DataFrame) -> DataFrame:
         ancestors = _renumbered(parents.rows, "component", parents)
         leaders = sized(_renumbered(ancestors, "component", parents))
         merged = _renumbered(_renumbered(remaining.rows, "a", leaders), "b", leaders)
-        remaining = sized(_simple(merged))
+        remaining = sized(_simple(merged), keep_as_table)
         passes.append(leaders)
 
     if not passes:
@@ -70,7 +70,7 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
             "node", "struct(route.distance + length AS distance, route.source) AS offer"
         )
         best = named(old="min(route)", route="min(coalesce(route, offer))")
-        routes = keep(stacked(known, offers).groupBy("node").agg(*best))
+        routes = keep_as_table(stacked(known, offers).groupBy("node").agg(*best))
         known = routes.drop("old")
         improved = sized(routes.where("NOT (old <=> route)").drop("old"))
     return known.select("node", "route.*")
@@ -86,7 +86,7 @@ def _stretches(arcs: DataFrame, sources: SizedTable) -> DataFrame:
     sides = named(degree="count(*)", low="min(neighbour)", high="max(neighbour)")
     links = arcs.groupBy("node").agg(*sides).where("degree = 2").drop("degree")
     links = links.join(sources.rows, "node", "anti").withColumnRenamed("node", "neighbour")
-    walks = sized(
+    walks = keep_as_table(
         lookup(arcs, links, ["neighbour"]).selectExpr(
             "node",
             "neighbour",
@@ -95,11 +95,13 @@ def _stretches(arcs: DataFrame, sources: SizedTable) -> DataFrame:
             "1L AS length",
         )
     )
-    done = walks.rows.where("onward IS NULL")
+    done, going_before = walks.where("onward IS NULL"), 0
     while True:
-        going = walks.rows.where("onward IS NOT NULL")
+        going = walks.where("onward IS NOT NULL")
+        if (going_now := going.count()) in (0, going_before):
+            return done.select("node", "end", "length")
         ahead = stacked(done, going).toDF("end", "onward", "far_end", "far_onward", "far_length")
-        longer = sized(
+        walks = keep_as_table(
             going.join(ahead, ["end", "onward"]).selectExpr(
                 "node",
                 "neighbour",
@@ -108,7 +110,4 @@ def _stretches(arcs: DataFrame, sources: SizedTable) -> DataFrame:
                 "length + far_length AS length",
             )
         )
-        if longer.count in (0, walks.count):
-            return keep(done.select("node", "end", "length"))
-        walks = longer
-        done = stacked(done, walks.rows.where("onward IS NULL"))
+        done, going_before = stacked(done, walks.where("onward IS NULL")), going_now

@@ -1,13 +1,12 @@
 """Joins of many rows, which may crowd on one key, to a table that holds each key once."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
-from bookend.functions.sql import named
 from bookend.sources.scratch import keep
 
 BROADCAST_SETTING = "spark.bookend.broadcastBytes"
@@ -35,13 +34,12 @@ def _field_bytes(field: StructField) -> str:
     return f"8 + 8 * coalesce(octet_length(to_json(`{field.name}`)), 0)"
 
 
-def sized(rows: DataFrame) -> SizedTable:
-    """Store ``rows``, measuring them on the way."""
-    row_bytes = " + ".join(["8L", *map(_field_bytes, rows.schema.fields)])
-    measured = Observation()
-    metrics = named(count="count(*)", size_bytes=f"coalesce(sum({row_bytes}), 0)")
-    stored = keep(rows.observe(measured, *metrics))
-    return SizedTable(stored, **measured.get)
+def sized(rows: DataFrame, store: Callable[[DataFrame], DataFrame] = keep) -> SizedTable:
+    """Store ``rows`` and measure them."""
+    stored = store(rows)
+    row_bytes = " + ".join(["8L", *map(_field_bytes, stored.schema.fields)])
+    count, size_bytes = stored.selectExpr("count(*)", f"coalesce(sum({row_bytes}), 0)").first()
+    return SizedTable(stored, count, size_bytes)
 
 
 def lookup(

@@ -29,10 +29,10 @@ def fill_periods(series: DataFrame, period: str, key: Sequence[str] = ()) -> Dat
 
 def time_cuts(records: DataFrame, parts: int) -> list[int]:
     """Ascending times, in epoch milliseconds, that cut the records into ``parts`` of like size."""
-    shares = [part / parts for part in range(1, parts)]
-    if not shares:
+    if parts < 2:
         return []
-    quantiles = f"percentile_approx(unix_millis(record_ts), array({listed(*shares)}), {100 * parts})"
+    shares = f"array({listed(*(part / parts for part in range(1, parts)))})"
+    quantiles = f"percentile_approx(unix_millis(record_ts), {shares}, {100 * parts})"
     (cuts,) = records.selectExpr(quantiles).first()
     return cuts or []
 

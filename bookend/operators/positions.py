@@ -13,17 +13,21 @@ OFFSETS_PER_SLICE = 65_536
 ARRIVAL = Ordering(PARTITION, ("record_offset",), f"record_offset div {OFFSETS_PER_SLICE}")
 ALLOWED_DISORDER_MS = 10 * MINUTE_MS
 
+# Offsets are dense, so a set of them is kept as one bit each, in words of 64 neighbours.
+OFFSET_WORD = "shiftright(record_offset, 6)"
+OFFSET_BIT = "shiftleft(1L, int(record_offset & 63))"
+
 
 def count_records(rows: DataFrame, key: Sequence[str], **extremes: tuple[str, str]) -> DataFrame:
     """The exact number of distinct ``records`` for each key, however often rows repeat.
 
-    Offsets are dense, so 64 neighbours are folded into one word of bits before the shuffle.
-    ``extremes`` name further columns, each as (``min`` or ``max``, expression).
+    Rows are folded into words before the shuffle. ``extremes`` name further columns, each as
+    (``min`` or ``max``, expression).
     """
     word = dict.fromkeys((*key, *PARTITION, "_word"))
-    words = rows.selectExpr("*", "shiftright(record_offset, 6) AS _word").groupBy(*word)
+    words = rows.selectExpr("*", f"{OFFSET_WORD} AS _word").groupBy(*word)
     words = words.agg(
-        *named(_bits="bit_or(shiftleft(1L, int(record_offset & 63)))"),
+        *named(_bits=f"bit_or({OFFSET_BIT})"),
         *named(**{name: f"{pick}({value})" for name, (pick, value) in extremes.items()}),
     )
     return words.groupBy(*key).agg(

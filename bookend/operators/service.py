@@ -2,24 +2,34 @@
 
 from pyspark.sql import DataFrame
 
-from bookend.functions.sql import quoted
+from bookend.functions.sql import assign
 from bookend.operators import messages
 from bookend.operators.codec import encode, valid
 from bookend.operators.correlate import MATCHED, ORPHAN
+from bookend.sources.logs import LOG_COLUMNS
 from bookend.topics import BOOKING_REQUESTS, BOOKING_RESPONSES, CONFIRMATIONS
 
 # What a confirmation takes from its request.
 CALLER = ("payment_uid", "correlation_id")
 
-# What responses carry through correlation in order to be passed on or set aside. Requests travel
-# without their raw value and headers.
-RAW_RESPONSE = (
-    "if(is_response, record_key, NULL) AS record_key",
-    "if(is_response, record_value, NULL) AS record_value",
-    "if(is_response, headers, NULL) AS headers",
+# Responses and invalid records may have to be set aside, so they carry their raw record through
+# correlation. Valid requests travel without it.
+RAW_IF_NEEDED = tuple(
+    f"if(is_response OR reason IS NOT NULL, {column}, NULL) AS {column}"
+    for column in ("topic", "record_key", "record_value", "headers")
 )
 
 
+def trimmed(decoded: DataFrame) -> DataFrame:
+    """Decoded traffic with only what the service stores, passes on or may have to set aside."""
+    return assign(
+        decoded.drop("booking_request_id"),
+        record_key="if(is_response OR reason IS NOT NULL, record_key, NULL)",
+        record_value="if(is_response OR reason IS NOT NULL, record_value, NULL)",
+        payload="if(is_response, NULL, payload)",
+    )
+
+
 def forwarded_records(decoded: DataFrame) -> DataFrame:
     """A booking request record for each valid posting request."""
     requests = valid(decoded).where("NOT is_response")
@@ -36,25 +46,11 @@ def confirmation_records(linked: DataFrame) -> DataFrame:
     return encode(messages.confirmations(linked.where(MATCHED)), CONFIRMATIONS)
 
 
-def raw_responses(responses: DataFrame, *columns: str) -> DataFrame:
-    """Responses in log layout, exactly as they arrived, followed by ``columns``."""
-    return responses.selectExpr(
-        "record_offset",
-        "partition_no",
-        f"{quoted(BOOKING_RESPONSES.name)} AS topic",
-        "record_ts",
-        "record_key",
-        "record_value",
-        "headers",
-        *columns,
-    )
-
-
 def orphan_records(linked: DataFrame) -> DataFrame:
     """The raw record of each response that found nothing pending."""
-    return raw_responses(linked.where(ORPHAN))
+    return linked.where(ORPHAN).select(*LOG_COLUMNS)
 
 
 def is_mass_failure(failures: str, total: str, least: int = 2, percent: int = 30) -> str:
-    """Whether there are at least ``least`` failures, making up at least ``percent`` of the total."""
+    """Whether the failures number at least ``least`` and are at least ``percent`` of the total."""
     return f"({failures} >= {least} AND {failures} * 100 >= {total} * {percent})"

@@ -7,7 +7,8 @@ WITH captured AS (
 ),
 bodies AS (
     SELECT *,
-        try(decode(if(topic = 'correlation-store-changelog', record_value[9:], record_value))) AS text,
+        try(decode(if(topic = 'correlation-store-changelog', record_value[9:], record_value)))
+            AS text,
         try_cast(if(starts_with(ltrim(text, e' \t\r\n'), '{'), text, NULL) AS JSON) AS body
     FROM captured
 ),
@@ -20,8 +21,8 @@ records AS (
         decode(record_key) AS key_text,
         coalesce(octet_length(record_value), 0) AS bytes,
         decode([h.header_value FOR h IN headers IF h.header_key = 'trace'][-1]) AS trace,
-        coalesce(decode([h.header_value FOR h IN headers IF h.header_key = 'producer'][-1]), 'unknown')
-            AS producer,
+        coalesce(decode([h.header_value FOR h IN headers IF h.header_key = 'producer'][-1]),
+                 'unknown') AS producer,
         try_cast(body ->> 'eventTime' AS BIGINT) AS event_time,
         body ->> 'paymentUID' AS payment_uid,
         body ->> 'correlationId' AS correlation_id,
@@ -45,7 +46,8 @@ valid_inputs AS (
     SELECT * EXCLUDE (record_value, headers, text, body, reason),
         if(is_request, coalesce(payment_uid, 'null') || '-b', key_text) AS booking_id,
         row_number() OVER (ORDER BY ms, is_response, partition_no, record_offset) AS turn,
-        max(ms) OVER (PARTITION BY topic, partition_no ORDER BY record_offset) - ms > 600000 AS is_late
+        max(ms) OVER (PARTITION BY topic, partition_no ORDER BY record_offset) - ms > 600000
+            AS is_late
     FROM inputs WHERE reason IS NULL
 ),
 neighbours AS (

@@ -46,7 +46,7 @@ def _tap(name: str, rows: DataFrame, key: str, topic: Topic) -> DataFrame:
 def audit_taps(
     spark: SparkSession, data_dir: Location, output_dir: Location | None = None
 ) -> DataFrame:
-    """Record the key and value that pass the source and the sink of both of the service's branches."""
+    """Record each key and value at the source and the sink of the service's two branches."""
     fields = dict.fromkeys(POSTING_REQUESTS.columns + BOOKING_RESPONSES.columns)
     events = keep(read_events(spark, data_dir, f"{KEY_TEXT} AS in_key", *fields))
     requests, responses = events.where("NOT is_response"), events.where("is_response")

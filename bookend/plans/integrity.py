@@ -168,11 +168,12 @@ def schema_drift(spark: SparkSession, data_dir: Location) -> DataFrame:
     )
     shapes = keep(shapes).where("members IS NOT NULL")
     taken = shapes.groupBy("topic").agg(*named(taken="sum(records)"))
+    totals = named(records="sum(records)", first_seen="min(first_seen)", last_seen="max(last_seen)")
     fields = (
         shapes.selectExpr("*", "posexplode(reverse(members)) AS (from_end, member)")
         .where("from_end + 1 = array_position(reverse(members.name), member.name)")
         .groupBy("topic", *named(field_name="member.name", json_type="member.type"))
-        .agg(*named(records="sum(records)", first_seen="min(first_seen)", last_seen="max(last_seen)"))
+        .agg(*totals)
     )
     declared = " OR ".join(
         f"(topic = {quoted(topic.name)} AND field_name = {quoted(field.name)})"

@@ -17,11 +17,11 @@ from bookend.operators.correlate import (
 )
 from bookend.operators.lookup import salted_lookup
 from bookend.operators.sequence import overall, with_totals
-from bookend.operators.service import CALLER, RAW_RESPONSE, raw_responses
+from bookend.operators.service import CALLER, RAW_IF_NEEDED
 from bookend.operators.traffic import REPLAY_ORDER
 from bookend.plans.inputs import read_events, read_traffic
 from bookend.sources.folders import Location
-from bookend.sources.logs import POSITION
+from bookend.sources.logs import LOG_COLUMNS, POSITION
 from bookend.sources.outputs import Outputs
 from bookend.sources.scratch import keep
 from bookend.topics import POSTING_REQUESTS
@@ -68,7 +68,7 @@ def orphan_responses(
     # Only an id that opens with a response can be unknown or early, and its first request then
     # follows a response. No other requests need to be looked at again.
     telling = f"{ORPHAN} OR (NOT is_response AND prev.is_response)"
-    linked = with_previous(read_events(spark, data_dir, "status", *RAW_RESPONSE), where=telling)
+    linked = with_previous(read_events(spark, data_dir, "status", *RAW_IF_NEEDED), where=telling)
     explained = with_totals(
         keep(linked),
         REPLAY,
@@ -79,7 +79,8 @@ def orphan_responses(
                      WHEN NOT opens_with_response OR first_request_ts <= record_ts THEN 'repeated'
                      WHEN first_request_ts IS NULL THEN 'unknown'
                      ELSE 'early' END AS reason"""
-    orphans = raw_responses(explained.where("is_response"), "booking_id", "status", reason)
+    orphans = explained.where("is_response")
+    orphans = orphans.selectExpr(*LOG_COLUMNS, "booking_id", "status", reason)
     stored = Outputs(spark, output_dir).replace("orphan_responses", orphans)
     return stored.select(*POSITION, "record_ts", "booking_id", "status", "reason")
 

@@ -4,26 +4,45 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bookend.functions.clock import HOUR_MS, utc_hour
+from bookend.functions.bodies import service_json
+from bookend.functions.clock import utc_hour
 from bookend.functions.records import KEY_TEXT
 from bookend.functions.sql import named, quoted, stacked
 from bookend.operators.codec import decode, rejected, valid
-from bookend.operators.correlate import MATCHED, last_events, pending, preceded_by, with_previous
+from bookend.operators.correlate import (
+    IS_ENTRY,
+    MATCHED,
+    ORPHAN,
+    REPLAY,
+    last_events,
+    pending,
+    preceded_by,
+    with_previous,
+)
 from bookend.operators.lookup import lookup, sized
 from bookend.operators.periods import time_cuts
 from bookend.operators.positions import current_positions
-from bookend.operators.sequence import last_rows
+from bookend.operators.sequence import last_rows, so_far, with_totals
 from bookend.operators.service import (
     CALLER,
-    RAW_RESPONSE,
     confirmation_records,
     forwarded_records,
     orphan_records,
+    trimmed,
 )
 from bookend.operators.traffic import REPLAY_ORDER
-from bookend.plans.inputs import read_traffic
+from bookend.plans.inputs import read_events, read_traffic
 from bookend.sources.folders import Location
-from bookend.sources.logs import PARTITION, RECORD, read_commits, read_log, read_snapshot
+from bookend.sources.logs import (
+    HEADERS_TYPE,
+    PARTITION,
+    POSITION,
+    RECORD,
+    read_commits,
+    read_log,
+    read_snapshot,
+    table_name,
+)
 from bookend.sources.outputs import DEAD_LETTERS, ORPHANS, Outputs
 from bookend.sources.pending import PendingStore
 from bookend.sources.scratch import keep
@@ -37,7 +56,49 @@ from bookend.topics import (
 )
 
 SERVICE_GROUP = "correlator"
-STORED_AT_BYTES = 8
+
+# A changelog entry is its time of storing, as 8 big-endian bytes, followed by the request.
+_ENTRY = f"""concat(unhex(lpad(hex(unix_millis(record_ts)), 16, '0')),
+                    binary({service_json(STORE_CHANGELOG)}))"""
+_ENTRY_STORED_AT = "bigint(conv(hex(substring(record_value, 1, 8)), 16, -10))"
+_ENTRY_BODY = "substring(record_value, 9)"
+
+
+def publish_store_changelog(
+    spark: SparkSession,
+    data_dir: Location,
+    output_dir: Location | None = None,
+    partitions: int = 16,
+) -> DataFrame:
+    """Write the log of stored and deleted entries that the traffic causes, and list it.
+
+    Each request stores an entry and each match deletes one. A booking stays in one partition, and
+    offsets follow replay order. The log is written once, into an output folder that
+    ``restore_pending_store`` can read as its data folder.
+    """
+    events = read_events(spark, data_dir, f"if(is_response, NULL, {_ENTRY}) AS entry")
+    target = f"int(pmod(xxhash64(booking_id), {partitions})) AS target"
+    changes = keep(with_previous(events, where=f"NOT {ORPHAN}").selectExpr("*", target))
+    records = with_totals(changes, REPLAY.per("target"), number=so_far("sum", "1")).select(
+        named(
+            record_offset="number - 1",
+            partition_no="target",
+            topic=quoted(STORE_CHANGELOG.name),
+            record_ts="record_ts",
+            record_key="binary(booking_id)",
+            record_value="entry",
+            headers=f"cast(NULL AS {HEADERS_TYPE})",
+        )
+    )
+    table = Outputs(spark, output_dir).table(table_name(STORE_CHANGELOG.table))
+    table.write(records, batch=0)
+    return table.read().selectExpr(
+        *POSITION,
+        "record_ts",
+        f"{KEY_TEXT} AS booking_id",
+        f"{_ENTRY_STORED_AT} AS stored_at",
+        f"string({_ENTRY_BODY}) AS request_json",
+    )
 
 
 def restore_pending_store(
@@ -45,20 +106,17 @@ def restore_pending_store(
 ) -> DataFrame:
     """Rebuild a snapshot of the pending requests from the log of stored and deleted entries.
 
-    An entry is its time of storing, as a big-endian integer, followed by the request; a null value
-    deletes the key. Within a partition the highest offset wins, between partitions the latest
-    time. Damaged entries are quarantined and change nothing.
+    A null value deletes the key. Within a partition the highest offset wins, between partitions
+    the latest time. Damaged entries are quarantined and change nothing.
     """
-    body = f"substring(record_value, {STORED_AT_BYTES + 1})"
-    stored_at = f"bigint(conv(hex(substring(record_value, 1, {STORED_AT_BYTES})), 16, -10))"
-    decoded = decode(read_log(spark, data_dir, STORE_CHANGELOG), STORE_CHANGELOG, value=body)
+    decoded = decode(read_log(spark, data_dir, STORE_CHANGELOG), STORE_CHANGELOG, _ENTRY_BODY)
     changes = decoded.where("reason IS NULL OR record_value IS NULL").selectExpr(
         f"{KEY_TEXT} AS booking_id",
         "partition_no",
         "record_offset",
         "record_ts",
         *STORE_CHANGELOG.columns,
-        f"{stored_at} AS stored_at",
+        f"{_ENTRY_STORED_AT} AS stored_at",
     )
     per_partition = last_rows(changes, ("booking_id", "partition_no"), ("record_offset",))
     winners = last_rows(per_partition, ("booking_id",), ("record_ts", "partition_no"))
@@ -92,15 +150,14 @@ def resume_from_commits(
 
     placed = lookup(read_traffic(spark, data_dir), positions, PARTITION)
     is_done = "(record_offset < next_offset) IS TRUE"
-    new = keep(placed.where(f"NOT ({is_done})").distinct())
+    new = keep(trimmed(placed.where(f"NOT ({is_done})")).distinct())
     if runs.batches() and new.isEmpty():
         return runs.newest("outcomes").where("false")
 
     carried = ("booking_id", *REPLAY_ORDER, *CALLER)
     rebuilt = pending(valid(placed).where(is_done).select(*carried)).select("booking_id", *CALLER)
-    events = valid(new).selectExpr(*carried, "topic", "status", *RAW_RESPONSE)
-    linked = with_previous(preceded_by(events, rebuilt), *CALLER, among="record_ts IS NOT NULL")
-    linked = keep(linked)
+    seeded = preceded_by(valid(new), rebuilt)
+    linked = keep(with_previous(seeded, *CALLER, among=f"NOT {IS_ENTRY}"))
     consumed = new.selectExpr(*PARTITION, "record_offset + 1 AS next_offset")
     advanced = stacked(positions.rows, consumed).groupBy(*PARTITION)
     runs.append(

@@ -49,8 +49,8 @@ def repaired(dead_letters: DataFrame, topic: Topic) -> DataFrame:
                       AND {text} RLIKE '\\][ \t\r\n]*\\z'"""
     unwrapped = f"if({is_wrapped}, substring({text}, instr({text}, '[') + 1), {text}) AS unwrapped"
     own = dead_letters.where(f"topic = {quoted(topic.name)}").selectExpr(*LOG_COLUMNS, unwrapped)
-    as_text = replace(topic, fields=tuple(Field(field.name, field.column) for field in topic.fields))
-    rows = valid(decode(own, as_text, value="unwrapped"))
+    text_fields = tuple(Field(field.name, field.column) for field in topic.fields)
+    rows = valid(decode(own, replace(topic, fields=text_fields), value="unwrapped"))
 
     for field in topic.fields:
         column = field.column

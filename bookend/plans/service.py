@@ -13,13 +13,14 @@ from bookend.operators.messages import booking_id_of
 from bookend.operators.positions import count_records
 from bookend.operators.service import (
     CALLER,
-    RAW_RESPONSE,
+    RAW_IF_NEEDED,
     acknowledgement_records,
     confirmation_records,
     forwarded_records,
     orphan_records,
+    trimmed,
 )
-from bookend.operators.traffic import REPLAY_ORDER, events, typed_responses
+from bookend.operators.traffic import REPLAY_ORDER, typed_responses
 from bookend.plans.inputs import read_requests, read_traffic
 from bookend.sources.folders import Location
 from bookend.sources.logs import PARTITION, POSITION, RECORD, read_log
@@ -58,11 +59,19 @@ def _publish_requests(decoded: DataFrame, outputs: Outputs) -> DataFrame:
     return decode(outputs.read(BOOKING_REQUESTS.name), BOOKING_REQUESTS)
 
 
-def _response_tables(decoded: DataFrame) -> dict[str, DataFrame]:
-    """The confirmations and orphans that decoded traffic leads to."""
-    carried = events(decoded, *CALLER, "status", *RAW_RESPONSE)
-    responses = keep(with_previous(carried, *CALLER, among="is_response"))
-    return {CONFIRMATIONS.name: confirmation_records(responses), ORPHANS: orphan_records(responses)}
+def _publish_responses(decoded: DataFrame, outputs: Outputs) -> DataFrame:
+    """Publish confirmations, set orphans and invalid records aside, and return the topic."""
+    carried = ("booking_id", *REPLAY_ORDER, *CALLER, "status", "reason", *RAW_IF_NEEDED)
+    records = decoded.selectExpr(*carried).distinct()
+    linked = keep(with_previous(records, *CALLER, among="is_response OR reason IS NOT NULL"))
+    outputs.add_records(
+        {
+            CONFIRMATIONS.name: confirmation_records(linked),
+            ORPHANS: orphan_records(valid(linked)),
+            DEAD_LETTERS: rejected(linked),
+        }
+    )
+    return decode(outputs.read(CONFIRMATIONS.name), CONFIRMATIONS)
 
 
 def forward_booking_requests(
@@ -89,10 +98,8 @@ def publish_confirmations(
 
     Orphans and invalid records are set aside. Responses that were published before are skipped.
     """
-    decoded = read_traffic(spark, data_dir)
-    outputs = Outputs(spark, output_dir)
-    outputs.add_records(_response_tables(decoded) | {DEAD_LETTERS: rejected(decoded).distinct()})
-    return decode(outputs.read(CONFIRMATIONS.name), CONFIRMATIONS).selectExpr(
+    published = _publish_responses(read_traffic(spark, data_dir), Outputs(spark, output_dir))
+    return published.selectExpr(
         *POSITION,
         f"{KEY_TEXT} AS out_key",
         "event_time",
@@ -116,8 +123,7 @@ def round_trip(
     bookings = _publish_requests(requests, outputs)
     outputs.add_records({BOOKING_RESPONSES.name: acknowledgement_records(bookings)})
     responses = typed_responses(outputs.read(BOOKING_RESPONSES.name))
-    outputs.add_records(_response_tables(stacked(requests, responses)))
-    return decode(outputs.read(CONFIRMATIONS.name), CONFIRMATIONS).selectExpr(
+    return _publish_responses(stacked(requests, responses), outputs).selectExpr(
         f"{booking_id_of(KEY_TEXT)} AS booking_id",
         "event_time",
         f"{KEY_TEXT} AS payment_uid",
@@ -136,11 +142,9 @@ def correlation_service_backfill(
     then checks that they add up to the input. Each table is written once: a rerun completes what
     a failed run left undone, and other input needs another output folder.
     """
-    records = keep(read_traffic(spark, data_dir).distinct())
-    carried = valid(records).selectExpr(
-        "topic", "booking_id", *REPLAY_ORDER, *POSTING_REQUESTS.columns, "status", *RAW_RESPONSE
-    )
-    settled = keep(with_outcomes(carried, previous=(*POSITION, *CALLER), following=POSITION))
+    records = trimmed(read_traffic(spark, data_dir)).distinct()
+    records = keep(with_outcomes(records, previous=(*POSITION, *CALLER), following=POSITION))
+    settled = valid(records)
     partner = "CASE WHEN outcome = 'matched' THEN prev.{0} WHEN NOT is_response THEN next.{0} END"
     ledger = stacked(
         settled.selectExpr(

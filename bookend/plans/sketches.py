@@ -52,7 +52,8 @@ def weekly_estimates(daily: DataFrame) -> DataFrame:
 def approx_latency_quantiles(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Estimate each caller's median, 90th and 99th percentile latency from mergeable summaries."""
     carried = read_events(spark, data_dir, f"{PRODUCER} AS producer")
-    quantiles = f"percentile_approx({SINCE_PREVIOUS_MS}, array(0.5, 0.9, 0.99), {QUANTILE_ACCURACY})"
+    shares = "array(0.5, 0.9, 0.99)"
+    quantiles = f"percentile_approx({SINCE_PREVIOUS_MS}, {shares}, {QUANTILE_ACCURACY})"
     return (
         matches(carried, "record_ts", "producer")
         .groupBy("prev.producer")

@@ -9,4 +9,5 @@ SELECT 'peek-response-source', partition_no, record_offset, key_text,
     json_object('bookingRequestId', booking_request_id, 'status', status, 'payload', payload)::TEXT
 FROM responses
 UNION ALL
-SELECT 'peek-response-sink', partition_no, record_offset, earlier.payment_uid, out_value FROM matches
+SELECT 'peek-response-sink', partition_no, record_offset, earlier.payment_uid, out_value
+FROM matches

@@ -1,5 +1,6 @@
 WITH lateness AS (
-    SELECT topic, max(ms) OVER (PARTITION BY topic, partition_no ORDER BY record_offset) - ms AS late,
+    SELECT topic,
+        max(ms) OVER (PARTITION BY topic, partition_no ORDER BY record_offset) - ms AS late,
         unnest([0, 1000, 10000, 60000, 600000, 3600000, 86400000])::BIGINT AS allowed_ms
     FROM inputs
 )

@@ -2,7 +2,8 @@ WITH seen AS (
     SELECT booking_request_id AS booking_id, 'sent' AS seen_as
     FROM sent_bookings WHERE reason IS NULL AND booking_request_id IS NOT NULL
     UNION ALL
-    SELECT coalesce(key_text, 'null') || '-b', 'confirmed' FROM sent_confirmations WHERE reason IS NULL
+    SELECT coalesce(key_text, 'null') || '-b', 'confirmed'
+    FROM sent_confirmations WHERE reason IS NULL
     UNION ALL
     SELECT key_text, 'stored' FROM store_changes
     GROUP BY key_text, partition_no HAVING arg_max(record_value IS NOT NULL, record_offset)

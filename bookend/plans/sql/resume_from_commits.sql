@@ -4,7 +4,8 @@ WITH placed AS (
     LEFT JOIN (FROM positions WHERE consumer_group = 'correlator') USING (topic, partition_no)
 ),
 linked AS (
-    SELECT *, lag(placed) OVER (PARTITION BY booking_id ORDER BY is_new, turn) AS earlier FROM placed
+    SELECT *, lag(placed) OVER (PARTITION BY booking_id ORDER BY is_new, turn) AS earlier
+    FROM placed
 )
 SELECT topic, partition_no, record_offset, booking_id,
     if(is_request, 'forwarded', if(earlier.is_request, 'matched', 'orphan')) AS outcome,

@@ -5,7 +5,8 @@ WITH runs AS (
 ),
 attempts AS (
     SELECT succeeded, row_number() OVER in_run AS attempt_no, ms - lag(ms) OVER in_run AS backoff,
-        lag(if(outcome = 'confirmed', 'failed', 'unanswered'), 1, 'first') OVER in_run AS prior_result
+        lag(if(outcome = 'confirmed', 'failed', 'unanswered'), 1, 'first') OVER in_run
+            AS prior_result
     FROM runs WINDOW in_run AS (PARTITION BY booking_id, run ORDER BY turn)
 )
 SELECT attempt_no, prior_result, count(*) AS requests, count(*) FILTER (succeeded) AS successes,

@@ -1,4 +1,6 @@
-WITH objects AS (SELECT *, count(*) OVER (PARTITION BY topic) AS taken FROM inputs WHERE body NOT NULL)
+WITH objects AS (
+    SELECT *, count(*) OVER (PARTITION BY topic) AS taken FROM inputs WHERE body IS NOT NULL
+)
 SELECT topic, member.key AS field_name,
     CASE WHEN member.type = 'VARCHAR' THEN 'string'
          WHEN member.type IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'

@@ -14,7 +14,7 @@ from bookend.topics import BOOKING_REQUESTS, BOOKING_RESPONSES, CONFIRMATIONS
 
 
 def rekey(spark: SparkSession, data_dir: Location) -> DataFrame:
-    """Show the key that each posting request arrived with beside the booking id that replaces it."""
+    """Show the incoming key of each posting request beside the booking id that replaces it."""
     keyed = messages.rekey(valid(read_requests(spark, data_dir)))
     return keyed.selectExpr(*POSITION, f"{KEY_TEXT} AS in_key", "out_key").distinct()
 

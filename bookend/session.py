@@ -6,6 +6,7 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default encoding, this one has statistics, so time filters can skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -17,6 +17,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: Location):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self._was_published_here = False
 
     def __str__(self) -> str:
         return self.path
@@ -89,6 +90,13 @@ class Folder:
             write(staging / "data")
             if not self.exists():
                 (staging / "data").move_to(self)
+                self._was_published_here = True
+
+    def withdraw(self) -> None:
+        """Undo this object's own ``publish``. A folder that it did not create is left alone."""
+        if self._was_published_here:
+            self._file_system.delete(self._hadoop_path, True)
+            self._was_published_here = False
 
 
 Location = str | os.PathLike | Folder

@@ -38,11 +38,8 @@ def to_kafka_layout(records: DataFrame) -> DataFrame:
     """
     position = "binary(concat(partition_no, ':', record_offset))"
     source = f"named_struct('key', '{SOURCE_HEADER}', 'value', {position})"
-    headers = f"coalesce(cast(headers AS {_KAFKA_HEADERS_TYPE}), array())"
-    return records.select(
-        "topic",
-        *named(key="record_key", value="record_value", headers=f"array_append({headers}, {source})"),
-    )
+    headers = f"array_append(coalesce(cast(headers AS {_KAFKA_HEADERS_TYPE}), array()), {source})"
+    return records.select("topic", *named(key="record_key", value="record_value", headers=headers))
 
 
 def stream_topic(spark: SparkSession, servers: str, topic: Topic, **options: str) -> DataFrame:

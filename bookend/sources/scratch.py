@@ -1,8 +1,4 @@
-"""Intermediate tables in the cluster's shared checkpoint folder.
-
-A written table cuts lineage, survives the loss of any executor, and lets each later reader prune
-its own columns.
-"""
+"""Intermediate results in the cluster's shared checkpoint folder, safe from executor loss."""
 
 import tempfile
 
@@ -12,6 +8,13 @@ from bookend.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Writer options for short-lived files, which gain nothing from dictionaries and statistics.
+READ_ONCE = {
+    "parquet.enable.dictionary": "false",
+    "parquet.column.statistics.enabled": "false",
+    "parquet.size.statistics.enabled": "false",
+}
+
 
 def runs_locally(spark: SparkSession) -> bool:
     """Whether the session has no executors outside its own process."""
@@ -32,8 +35,20 @@ def scratch_folder(spark: SparkSession) -> Folder:
     return shared_folder(spark).new_child("bookend")
 
 
-def keep(rows: DataFrame, folder: Folder | None = None) -> DataFrame:
-    """Compute ``rows`` once and return them from storage, for plans that read them repeatedly."""
-    folder = folder or scratch_folder(rows.sparkSession) / "rows"
-    rows.write.parquet(folder.path)
-    return folder.spark.read.schema(rows.schema).parquet(folder.path)
+def keep(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once and return them from a checkpoint, for plans that read them again."""
+    context = rows.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(scratch_folder(rows.sparkSession).path)
+    return rows.checkpoint()
+
+
+def keep_as_table(rows: DataFrame) -> DataFrame:
+    """Like ``keep``, for loops.
+
+    A checkpoint inherits Spark's size estimate, which every join multiplies until the numbers
+    themselves stall planning. A written table starts again from its true size.
+    """
+    path = (scratch_folder(rows.sparkSession) / "rows").path
+    rows.write.options(**READ_ONCE).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

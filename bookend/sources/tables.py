@@ -5,7 +5,7 @@ Writing a batch number again does nothing, which is what makes a retried job or
 effect exactly once. A table has one writer at a time.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -55,11 +55,24 @@ class _Table(_BatchFolders):
     def __init__(self, folder: Folder, schema: StructType | str | None = None):
         super().__init__(folder)
         self.schema = schema
+        self._written: dict[int, Folder] = {}
+
+    def write(self, rows: DataFrame, batch: int, *first: Callable[[], object]) -> None:
+        """Store ``rows`` under this batch number, unless that has been done before.
+
+        The actions in ``first`` run alongside, and the rows appear only after all have succeeded.
+        """
+
+        def fill(staging: Folder) -> None:
+            side_by_side(staging.spark, partial(rows.write.parquet, staging.path), *first)
 
-    def write(self, rows: DataFrame, batch: int) -> None:
-        """Store ``rows`` under this batch number, unless that has been done before."""
         self.schema = self.schema or rows.schema
-        self.batch_folder(batch).publish(lambda staging: rows.write.parquet(staging.path))
+        self._written.setdefault(batch, self.batch_folder(batch)).publish(fill)
+
+    def retire(self, before: int) -> None:
+        """Remove the batches below a number, as far as this object wrote them itself."""
+        for batch in [batch for batch in self._written if batch < before]:
+            self._written.pop(batch).withdraw()
 
     def read_batches(self, batches: Sequence[int]) -> DataFrame:
         spark = self.folder.spark
@@ -102,12 +115,18 @@ class VersionedTable(_Table):
         self.write(rows, self.next_batch())
         return self.read()
 
+    def advance(self, rows: DataFrame, batch: int) -> None:
+        """Store a stream's state after a batch. Only the version that a retry needs stays too."""
+        self.write(rows, batch)
+        self.retire(before=batch - 1)
+
 
 class KeyedTable:
     """A table with one row per key that takes inserts, updates and deletes in batches.
 
     A merge writes only the changed rows. Every ``fold_every`` merges, the changes are folded into
-    a new base, so a key never has more than that many versions to choose from.
+    a new base, so a key never has more than that many versions to choose from. The key's columns
+    come first in the schema.
     """
 
     def __init__(self, folder: Folder, schema: str, key: Sequence[str], fold_every: int = 16):
@@ -121,24 +140,31 @@ class KeyedTable:
         if not self._base.batches() and not self._changes.batches():
             self._base.write(rows, -1)
 
+    def versions(self, before: int | None = None) -> DataFrame:
+        """The base rows and all changes since, with their ``_batch``; deletes are not ``_live``."""
+        base = self._base.batches(before)[-1:]
+        recent = [batch for batch in self._changes.batches(before) if not base or batch > base[0]]
+        rows = self._changes.read_batches(recent)
+        if base:
+            rows = stacked(rows, self._base.read_batches(base).selectExpr("*", "true AS _live"))
+        return rows
+
+    def resolve(self, versions: DataFrame) -> DataFrame:
+        """The row that stands for each key: its newest version, unless that is a delete."""
+        values = listed(*(column for column in versions.columns if column not in self.key))
+        newest = named(newest=f"max_by(struct({values}), struct(_batch, _live))")
+        rows = versions.groupBy(*self.key).agg(*newest).selectExpr(*self.key, "newest.*")
+        return rows.where("_live").drop("_batch", "_live")
+
     def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or those that the merge numbered ``before`` started from.
 
         With ``keys``, only the rows under those keys are resolved and returned.
         """
-        base = self._base.batches(before)[-1:]
-        recent = [batch for batch in self._changes.batches(before) if [batch] > base]
-        rows = self._base.read_batches(base)
-        columns = rows.columns
-        if recent:
-            rows = stacked(rows.selectExpr("*", "true AS _live"), self._changes.read_batches(recent))
+        versions = self.versions(before)
         if keys is not None:
-            rows = rows.join(keys.select(*self.key).distinct(), self.key, "semi")
-        if recent:
-            values = listed(*(column for column in columns if column not in self.key), "_live")
-            newest = named(newest=f"max_by(struct({values}), struct(_batch, _live))")
-            rows = rows.groupBy(*self.key).agg(*newest).select(*self.key, "newest.*").where("_live")
-        return rows.select(*columns)
+            versions = versions.join(keys.selectExpr(*self.key).distinct(), self.key, "semi")
+        return self.resolve(versions)
 
     def merge(self, batch: int, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
         """Remove the keys in ``deletes``, then store ``upserts``, which hold each key once."""
@@ -147,4 +173,11 @@ class KeyedTable:
             changes = stacked(changes, deletes.selectExpr(*self.key, "false AS _live"))
         self._changes.write(changes.selectExpr("*", f"bigint({batch}) AS _batch"), batch)
         if (batch + 1) % self.fold_every == 0:
-            self._base.write(self.read(before=batch + 1), batch)
+            self._fold(batch)
+
+    def _fold(self, batch: int) -> None:
+        """Write a new base. The one before stays, with its changes, for retries and readers."""
+        self._base.write(self.read(before=batch + 1), batch)
+        for previous in self._base.batches(before=batch)[-1:]:
+            self._base.retire(before=previous)
+            self._changes.retire(before=previous + 1)

@@ -1,6 +1,6 @@
 """The service's counterparts: the acknowledger of bookings and the consumers of confirmations."""
 
-from functools import cached_property, partial
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,12 +9,12 @@ from bookend.functions.sql import assign, stacked
 from bookend.operators.codec import decode, rejected, valid
 from bookend.operators.sequence import last_rows
 from bookend.operators.service import acknowledgement_records
-from bookend.sources.folders import Folder, Location
+from bookend.sources.folders import Location
 from bookend.sources.logs import POSITION
 from bookend.sources.outputs import DEAD_LETTERS
-from bookend.sources.parallel import side_by_side
 from bookend.sources.tables import KeyedTable
-from bookend.streaming.jobs import MicroBatchJob, first_deliveries
+from bookend.streaming.batches import Batch
+from bookend.streaming.jobs import MicroBatchJob
 from bookend.streaming.replay import Replay, in_any_order
 from bookend.topics import BOOKING_REQUESTS, BOOKING_RESPONSES, CONFIRMATIONS
 
@@ -31,25 +31,26 @@ class Acknowledger(MicroBatchJob):
     TOPICS = (BOOKING_REQUESTS,)
 
     def rows(self) -> DataFrame:
-        return decode(first_deliveries(self.log(BOOKING_REQUESTS)), BOOKING_REQUESTS)
+        return decode(self.log(BOOKING_REQUESTS), BOOKING_REQUESTS)
 
-    def process(self, rows: DataFrame, batch: int, scratch: Folder) -> None:
+    def process(self, rows: DataFrame, batch: Batch) -> None:
         responses = acknowledgement_records(rows)
-        self.outputs.write({BOOKING_RESPONSES.name: responses, DEAD_LETTERS: rejected(rows)}, batch)
+        batch.append({BOOKING_RESPONSES.name: responses, DEAD_LETTERS: rejected(rows)})
 
 
 class ConfirmationLander(MicroBatchJob):
     """Appends every delivered confirmation to a typed table; one delivered twice lands twice."""
 
     TOPICS = (CONFIRMATIONS,)
+    DROPS_REPEATS = False
 
     def rows(self) -> DataFrame:
         return decode(self.log(CONFIRMATIONS), CONFIRMATIONS)
 
-    def process(self, rows: DataFrame, batch: int, scratch: Folder) -> None:
+    def process(self, rows: DataFrame, batch: Batch) -> None:
         key = f"{KEY_TEXT} AS payment_uid"
         typed = valid(rows).selectExpr(*POSITION, "record_ts", key, *CONFIRMATIONS.columns)
-        self.outputs.write({LANDED: typed, DEAD_LETTERS: rejected(rows)}, batch)
+        batch.append({LANDED: typed, DEAD_LETTERS: rejected(rows)})
 
 
 class PaymentStatusKeeper(MicroBatchJob):
@@ -59,6 +60,7 @@ class PaymentStatusKeeper(MicroBatchJob):
     """
 
     TOPICS = (CONFIRMATIONS,)
+    DROPS_REPEATS = False
 
     @cached_property
     def table(self) -> KeyedTable:
@@ -68,7 +70,7 @@ class PaymentStatusKeeper(MicroBatchJob):
         decoded = decode(self.log(CONFIRMATIONS), CONFIRMATIONS)
         return assign(decoded, reason="coalesce(reason, if(record_key IS NULL, 'null_key', NULL))")
 
-    def process(self, rows: DataFrame, batch: int, scratch: Folder) -> None:
+    def process(self, rows: DataFrame, batch: Batch) -> None:
         arrived = valid(rows).selectExpr(
             f"{KEY_TEXT} AS payment_uid",
             "status",
@@ -77,13 +79,10 @@ class PaymentStatusKeeper(MicroBatchJob):
             "record_ts AS confirmed_at",
             *POSITION,
         )
-        contenders = stacked(arrived, self.table.read(before=batch, keys=arrived))
+        contenders = stacked(arrived, self.table.read(before=batch.number, keys=arrived))
         winners = last_rows(contenders, ["payment_uid"], ("confirmed_at", *POSITION))
-        side_by_side(
-            self.spark,
-            partial(self.table.merge, batch, winners),
-            partial(self.outputs.write, {DEAD_LETTERS: rejected(rows).distinct()}, batch),
-        )
+        batch.plan(self.table.merge, batch.number, winners)
+        batch.append({DEAD_LETTERS: rejected(rows).distinct()})
 
 
 def acknowledge_bookings_stream(

@@ -5,24 +5,23 @@ of the booking ids that it mentions. A per-key state function would instead take
 id through one task, and every id through Python.
 """
 
-from functools import cached_property, partial
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bookend.functions.clock import MINUTE_MS
 from bookend.operators.codec import rejected, valid
-from bookend.operators.correlate import REPLAY, preceded_by, with_outcomes
+from bookend.operators.correlate import IS_ENTRY, REPLAY, preceded_by, with_outcomes
 from bookend.operators.positions import ARRIVAL
 from bookend.operators.sequence import Ordering, so_far, with_totals
-from bookend.operators.service import CALLER
+from bookend.operators.service import CALLER, trimmed
 from bookend.operators.traffic import REPLAY_ORDER, traffic
-from bookend.sources.folders import Folder, Location
+from bookend.sources.folders import Location
 from bookend.sources.logs import POSITION
 from bookend.sources.outputs import DEAD_LETTERS
-from bookend.sources.parallel import side_by_side
 from bookend.sources.pending import PendingStore
-from bookend.sources.scratch import keep
-from bookend.streaming.jobs import MicroBatchJob, first_deliveries
+from bookend.streaming.batches import Batch
+from bookend.streaming.jobs import MicroBatchJob
 from bookend.streaming.replay import Replay, in_offset_order
 from bookend.topics import INPUT_TOPICS, POSTING_REQUESTS
 
@@ -60,32 +59,28 @@ class Correlator(MicroBatchJob):
         return PendingStore(self.state / "pending")
 
     def rows(self) -> DataFrame:
-        return first_deliveries(traffic(*map(self.log, INPUT_TOPICS)))
+        return trimmed(traffic(*map(self.log, INPUT_TOPICS)))
 
     def events(self, records: DataFrame) -> DataFrame:
         """What is carried through correlation of a batch's valid records."""
         return valid(records).select(*EVENT_COLUMNS)
 
-    def settle(self, events: DataFrame, batch: int, scratch: Folder) -> DataFrame:
-        """The events, and the stored entries that they touch, with their outcomes."""
-        entries = self.store.read(before=batch, keys=events).select("booking_id", *CALLER, "origin")
-        seeded = preceded_by(events, entries)
+    def settle(self, events: DataFrame, batch: Batch) -> DataFrame:
+        """The outcomes of the responses, the requests left pending and the entries touched."""
+        entries = self.store.read(before=batch.number, keys=events)
+        seeded = preceded_by(events, entries.select("booking_id", *CALLER, "origin"))
         settled = with_outcomes(seeded, previous=(*CALLER, "origin"), ordering=self.ORDERING)
-        return keep(settled.drop("next"), scratch / "settled")
+        return batch.cached(settled.where(f"is_response OR outcome = 'pending' OR {IS_ENTRY}"))
 
     def remember(self, settled: DataFrame, batch: int) -> None:
         """Replace the entries that the batch touched by the requests that it leaves pending."""
-        touched = settled.where("record_ts IS NULL")
+        touched = settled.where(IS_ENTRY)
         self.store.apply(batch, requests=settled.where("outcome = 'pending'"), removed=touched)
 
-    def process(self, rows: DataFrame, batch: int, scratch: Folder) -> None:
-        settled = self.settle(self.events(rows), batch, scratch)
-        tables = {OUTCOMES: response_outcomes(settled), DEAD_LETTERS: rejected(rows)}
-        side_by_side(
-            self.spark,
-            partial(self.remember, settled, batch),
-            partial(self.outputs.write, tables, batch),
-        )
+    def process(self, rows: DataFrame, batch: Batch) -> None:
+        settled = self.settle(self.events(rows), batch)
+        batch.plan(self.remember, settled, batch.number)
+        batch.append({OUTCOMES: response_outcomes(settled), DEAD_LETTERS: rejected(rows)})
 
 
 class LiveOrderCorrelator(Correlator):
@@ -101,8 +96,9 @@ class LiveOrderCorrelator(Correlator):
     )
 
     def events(self, records: DataFrame) -> DataFrame:
-        arrivals = valid(records).select("topic", *EVENT_COLUMNS)
-        return with_totals(arrivals, ARRIVAL, turn=so_far("max", "record_ts")).drop("topic")
+        arrivals = records.select("topic", "reason", *EVENT_COLUMNS)
+        in_turn = with_totals(arrivals, ARRIVAL, turn=so_far("max", "record_ts"))
+        return valid(in_turn).select(*EVENT_COLUMNS, "turn")
 
 
 def correlate_stream(

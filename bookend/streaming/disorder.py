@@ -1,19 +1,17 @@
 """Correlation of streams that arrive out of time order."""
 
 from dataclasses import dataclass, field
-from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bookend.functions.sql import named, stacked
 from bookend.operators.codec import rejected, valid
 from bookend.operators.positions import ALLOWED_DISORDER_MS, with_lateness
-from bookend.sources.folders import Folder, Location
+from bookend.sources.folders import Location
 from bookend.sources.logs import PARTITION, POSITION, read_log
 from bookend.sources.outputs import DEAD_LETTERS
-from bookend.sources.parallel import side_by_side
-from bookend.sources.scratch import keep
 from bookend.sources.tables import VersionedTable
+from bookend.streaming.batches import Batch
 from bookend.streaming.correlator import EVENT_COLUMNS, OUTCOMES, Correlator, response_outcomes
 from bookend.streaming.replay import Replay, in_offset_order
 from bookend.topics import INPUT_TOPICS
@@ -35,11 +33,10 @@ class DisorderedCorrelator(Correlator):
     partitions: int = field(kw_only=True)
     allowed_ms: int = ALLOWED_DISORDER_MS
 
-    @cached_property
+    @property
     def _clocks(self) -> VersionedTable:
         """The newest time that each partition has shown. The end marker's row has no topic."""
-        schema = "topic string, partition_no int, record_ts timestamp"
-        return VersionedTable(self.state / "clocks", schema)
+        return self.carried("clocks", "topic string, partition_no int, record_ts timestamp")
 
     def rows(self) -> DataFrame:
         return self.with_end_marker(super().rows())
@@ -47,7 +44,7 @@ class DisorderedCorrelator(Correlator):
     def _advance_clocks(self, arrivals: DataFrame, batch: int) -> str:
         """Save the clocks, and return the condition that no punctual record to come can meet."""
         clocks = arrivals.groupBy(*PARTITION).agg(*named(record_ts="max(record_ts)"))
-        self._clocks.write(clocks, batch)
+        self._clocks.advance(clocks, batch)
         heard, ended, slowest_ms = (
             self._clocks.read(before=batch + 1)
             .selectExpr("count(topic)", "any(topic IS NULL)", "min(unix_millis(record_ts))")
@@ -59,32 +56,23 @@ class DisorderedCorrelator(Correlator):
             return "false"
         return f"record_ts < timestamp_millis({slowest_ms - self.allowed_ms})"
 
-    def process(self, rows: DataFrame, batch: int, scratch: Folder) -> None:
+    def process(self, rows: DataFrame, batch: Batch) -> None:
         fresh = valid(rows).select("topic", *EVENT_COLUMNS)
         # Having no offset, a saved clock comes first in its partition.
-        arrivals = stacked(fresh, self._clocks.read(before=batch))
-        timed, is_due = side_by_side(
-            self.spark,
-            partial(keep, with_lateness(arrivals).where("record_offset IS NOT NULL"), scratch / "t"),
-            partial(self._advance_clocks, arrivals, batch),
-        )
+        arrivals = stacked(fresh, self._clocks.read(before=batch.number))
+        is_due = self._advance_clocks(arrivals, batch.number)
+        timed = batch.cached(with_lateness(arrivals).where("record_offset IS NOT NULL"))
         late = timed.where(f"lateness_ms > {self.allowed_ms}")
         punctual = timed.where(f"lateness_ms <= {self.allowed_ms}").select(*EVENT_COLUMNS)
 
-        held = VersionedTable(self.state / "held", punctual.schema)
-        waiting = stacked(held.read(before=batch), punctual)
-        settled = self.settle(waiting.where(is_due), batch, scratch)
-        tables = {
-            OUTCOMES: response_outcomes(stacked(settled, late.selectExpr("*", "'late' AS outcome"))),
-            LATE: late,
-            DEAD_LETTERS: rejected(rows),
-        }
-        side_by_side(
-            self.spark,
-            partial(held.write, waiting.where(f"NOT ({is_due})"), batch),
-            partial(self.remember, settled, batch),
-            partial(self.outputs.write, tables, batch),
-        )
+        held = self.carried("held", punctual.schema)
+        waiting = stacked(held.read(before=batch.number), punctual)
+        batch.plan(held.advance, waiting.where(f"NOT ({is_due})"), batch.number)
+
+        settled = self.settle(waiting.where(is_due), batch)
+        batch.plan(self.remember, settled, batch.number)
+        outcomes = response_outcomes(stacked(settled, late.selectExpr("*", "'late' AS outcome")))
+        batch.append({OUTCOMES: outcomes, LATE: late, DEAD_LETTERS: rejected(rows)})
 
 
 def correlate_disordered_stream(

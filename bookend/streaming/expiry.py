@@ -1,7 +1,6 @@
 """Correlation with a timeout."""
 
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,15 +9,13 @@ from bookend.functions.sql import stacked
 from bookend.operators.codec import rejected, valid
 from bookend.operators.correlate import SINCE_PREVIOUS_MS, UNTIL_NEXT_MS, with_outcomes
 from bookend.operators.periods import newest_ms
-from bookend.operators.service import RAW_RESPONSE, raw_responses
+from bookend.operators.service import RAW_IF_NEEDED, trimmed
 from bookend.operators.traffic import REPLAY_ORDER, traffic
-from bookend.sources.folders import Folder, Location
-from bookend.sources.logs import POSITION
+from bookend.sources.folders import Location
+from bookend.sources.logs import LOG_COLUMNS, POSITION
 from bookend.sources.outputs import DEAD_LETTERS, ORPHANS
-from bookend.sources.parallel import side_by_side
-from bookend.sources.scratch import keep
-from bookend.sources.tables import VersionedTable
-from bookend.streaming.jobs import MicroBatchJob, first_deliveries
+from bookend.streaming.batches import Batch
+from bookend.streaming.jobs import MicroBatchJob
 from bookend.streaming.replay import Replay
 from bookend.topics import INPUT_TOPICS
 
@@ -39,14 +36,14 @@ class ExpiringCorrelator(MicroBatchJob):
     timeout_ms: int = 5 * MINUTE_MS
 
     def rows(self) -> DataFrame:
-        return first_deliveries(traffic(*map(self.log, INPUT_TOPICS)))
+        return trimmed(traffic(*map(self.log, INPUT_TOPICS)))
 
-    def process(self, rows: DataFrame, batch: int, scratch: Folder) -> None:
+    def process(self, rows: DataFrame, batch: Batch) -> None:
         fresh = valid(rows).selectExpr(
-            "booking_id", *REPLAY_ORDER, "correlation_id", "status", *RAW_RESPONSE
+            "booking_id", *REPLAY_ORDER, "correlation_id", "status", *RAW_IF_NEEDED
         )
-        still_open = VersionedTable(self.state / "open_requests", fresh.schema)
-        events = stacked(still_open.read(before=batch), fresh)
+        still_open = self.carried("open_requests", fresh.schema)
+        events = stacked(still_open.read(before=batch.number), fresh)
 
         deadline = f"unix_millis(record_ts) + {self.timeout_ms}"
         outcome = f"""CASE
@@ -55,8 +52,8 @@ class ExpiringCorrelator(MicroBatchJob):
             WHEN {deadline} < {newest_ms(fresh)} THEN 'expired'
             ELSE 'pending' END AS outcome"""
         linked = with_outcomes(events, previous=["record_ts"], following=["record_ts", "status"])
-        settled = linked.selectExpr("* EXCEPT (outcome, prev)", outcome).where("outcome <> 'matched'")
-        settled = keep(settled, scratch / "settled")
+        settled = linked.selectExpr("* EXCEPT (outcome, prev)", outcome)
+        settled = batch.cached(settled.where("outcome <> 'matched'"))
 
         closed = settled.where("NOT is_response AND outcome <> 'pending'").selectExpr(
             *POSITION,
@@ -66,17 +63,10 @@ class ExpiringCorrelator(MicroBatchJob):
             "if(outcome = 'confirmed', next.status, NULL) AS status",
             f"if(outcome = 'expired', timestamp_millis({deadline}), next.record_ts) AS closed_at",
         )
-        tables = {
-            CLOSED: closed,
-            ORPHANS: raw_responses(settled.where("outcome = 'orphan'")),
-            DEAD_LETTERS: rejected(rows),
-        }
+        orphans = settled.where("outcome = 'orphan'").select(*LOG_COLUMNS)
+        batch.append({CLOSED: closed, ORPHANS: orphans, DEAD_LETTERS: rejected(rows)})
         pending = settled.where("outcome = 'pending'").select(*fresh.columns)
-        side_by_side(
-            self.spark,
-            partial(still_open.write, pending, batch),
-            partial(self.outputs.write, tables, batch),
-        )
+        batch.plan(still_open.advance, pending, batch.number)
 
 
 def expire_pending_stream(

@@ -10,46 +10,33 @@ from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
-from bookend.functions.sql import assign, stacked
+from bookend.functions.sql import stacked
 from bookend.sources.folders import Folder, Location
-from bookend.sources.logs import POSITION, RECORD, stream_log
+from bookend.sources.logs import stream_log
 from bookend.sources.outputs import Outputs
-from bookend.sources.scratch import keep, runs_locally, shared_folder
+from bookend.sources.scratch import runs_locally
+from bookend.sources.tables import VersionedTable
+from bookend.streaming.batches import Batch, SeenPositions
 from bookend.topics import Topic
 
 # Gives the stream of a topic's raw records, from a folder, a broker or anywhere else.
 Feed = Callable[[Topic], DataFrame]
 
 END_OF_TIME = "TIMESTAMP '9000-01-01 00:00:00Z'"
-REDELIVERY_HORIZON = "7 days"
-
-_STREAMING_PACKAGE = "org.apache.spark.sql.execution.streaming"
-_ON_DISK_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        f"{_STREAMING_PACKAGE}.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+
 # On a POSIX file system a plain rename is atomic, and far cheaper than the default way.
 _LOCAL_CHECKPOINTS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
-        f"{_STREAMING_PACKAGE}.checkpointing.FileSystemBasedCheckpointFileManager"
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
     )
 }
 
 _log = logging.getLogger(__name__)
 
 
-def first_deliveries(records: DataFrame, horizon: str = REDELIVERY_HORIZON) -> DataFrame:
-    """A stream without the rows whose position was already delivered within ``horizon``.
-
-    The horizon runs on the time of arrival, so no record is dropped for being old or out of order.
-    """
-    arrivals = records.selectExpr("*", "now() AS _arrived_at").withWatermark("_arrived_at", horizon)
-    return arrivals.dropDuplicatesWithinWatermark(list(RECORD)).drop("_arrived_at")
-
-
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of a block, those ``settings`` that the session leaves open."""
@@ -81,6 +68,7 @@ class StreamJob(ABC):
     def __post_init__(self) -> None:
         self.outputs = Outputs(self.spark, self.output_dir)
         self.state = Folder(self.spark, self.state_dir)
+        self._checkpoint = self.state / "checkpoint"
         self._end_of_input = self.state / "end_of_input"
 
     @abstractmethod
@@ -93,7 +81,7 @@ class StreamJob(ABC):
 
     def settings(self) -> dict[str, str]:
         """The Spark settings that the query starts with unless the session has its own."""
-        settings = _ON_DISK_STATE | (_LOCAL_CHECKPOINTS if self.state.is_local else {})
+        settings = dict(_LOCAL_CHECKPOINTS) if self.state.is_local else {}
         if runs_locally(self.spark):
             cores = self.spark.sparkContext.defaultParallelism
             settings["spark.sql.shuffle.partitions"] = str(cores)
@@ -105,18 +93,18 @@ class StreamJob(ABC):
             return self.source(topic)
         return stream_log(self.spark, f"{self.source}/{topic.name}")
 
-    def with_end_marker(self, records: DataFrame, **values: str) -> DataFrame:
-        """``records``, and when the input ends one more row, with ``values``, at ``END_OF_TIME``."""
-        marker = stream_log(self.spark, self._end_of_input).select("record_ts")
-        return stacked(records, assign(marker, **values))
+    def with_end_marker(self, records: DataFrame) -> DataFrame:
+        """``records`` and, when the input ends, an otherwise empty row at ``END_OF_TIME``."""
+        return stacked(records, stream_log(self.spark, self._end_of_input).select("record_ts"))
 
     @cached_property
-    def _rows(self) -> DataFrame:
+    def plan(self) -> DataFrame:
+        """The job's ``rows``, built once for all starts."""
         return self.rows()
 
     def start(self, **trigger) -> StreamingQuery:
         """Start or resume the query; ``trigger`` is passed to ``DataStreamWriter.trigger``."""
-        writer = self._rows.writeStream.option("checkpointLocation", str(self.state / "checkpoint"))
+        writer = self.plan.writeStream.option("checkpointLocation", self._checkpoint.path)
         with _defaults(self.spark, self.settings()):
             return self.sink(writer.trigger(**trigger) if trigger else writer).start()
 
@@ -141,34 +129,6 @@ class StreamJob(ABC):
         return sum(batch.numInputRows for batch in batches)
 
 
-@dataclass
-class AppendJob(StreamJob):
-    """A job made of Spark's event-time operators, appending to the one table named ``TABLE``.
-
-    Results wait for ``allowed_delay``; a record that is further behind the newest may be dropped.
-    """
-
-    TABLE: ClassVar[str]
-
-    allowed_delay: str = "10 minutes"
-
-    def on_record_time(self, records: DataFrame, **marker: str) -> DataFrame:
-        """One topic's records, each once, under a watermark that the end of input moves past all.
-
-        The end marker needs a value for each join key, since Spark filters null keys out early.
-        """
-        timed = self.with_end_marker(records, **marker).withWatermark("record_ts", self.allowed_delay)
-        return timed.where(f"record_ts < {END_OF_TIME}").dropDuplicates([*POSITION, "record_ts"])
-
-    def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
-        return writer.format("parquet").option("path", str(self.outputs.folder / self.TABLE))
-
-    def read(self) -> DataFrame:
-        """The rows that have been appended so far."""
-        reader = self.spark.read.schema(self._rows.schema)
-        return reader.parquet(str(self.outputs.folder / self.TABLE))
-
-
 class MicroBatchJob(StreamJob):
     """A job that hands each micro-batch to batch code, which may write to several tables.
 
@@ -176,18 +136,42 @@ class MicroBatchJob(StreamJob):
     they were before that number and take each number once, so the effect is exactly once.
     """
 
+    # Whether a record that is delivered again, in any batch, is kept from ``process``.
+    DROPS_REPEATS = True
+
+    def __post_init__(self) -> None:
+        super().__post_init__()
+        self._seen = SeenPositions(self.state / "seen")
+        self._carried: dict[str, VersionedTable] = {}
+
     @abstractmethod
-    def process(self, rows: DataFrame, batch: int, scratch: Folder) -> None:
-        """Apply one batch. ``rows`` is cheap to read again; ``scratch`` lasts for this call."""
+    def process(self, rows: DataFrame, batch: Batch) -> None:
+        """Plan the writes of one batch. ``rows`` is cheap to read again."""
+
+    def carried(self, name: str, schema: StructType | str) -> VersionedTable:
+        """A table in the saved state that each batch replaces for the next."""
+        return self._carried.setdefault(name, VersionedTable(self.state / name, schema))
+
+    def start(self, **trigger) -> StreamingQuery:
+        # New state numbers its batches from 0 again, and they would be taken for repeats.
+        if not self._checkpoint.exists():
+            for name in self.outputs.folder.names():
+                table = self.outputs.folder / name
+                if not f"{self.state}/".startswith(f"{table}/") and table.size_bytes():
+                    raise ValueError(f"{table} was not written with the state in {self.state}")
+        return super().start(**trigger)
 
     def settings(self) -> dict[str, str]:
-        return super().settings() | {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+        coalesced_caches = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+        return super().settings() | coalesced_caches
 
     def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
         return writer.foreachBatch(self._run_batch)
 
-    def _run_batch(self, rows: DataFrame, batch: int) -> None:
-        # Storing the batch runs the stateful plan once. Reading it back in the job's own session
-        # gives the rest adaptive execution, which Spark turns off inside stateful queries.
-        with shared_folder(self.spark).temporary_child("bookend-batch") as scratch:
-            self.process(keep(rows, scratch / "rows"), batch, scratch)
+    def _run_batch(self, rows: DataFrame, number: int) -> None:
+        with Batch(number, self.outputs) as batch:
+            if self.DROPS_REPEATS:
+                rows = self._seen.first_deliveries(rows, batch)
+            else:
+                rows = batch.cached(rows)
+            self.process(rows, batch)

@@ -9,24 +9,22 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from bookend.functions.clock import MINUTE_MS, millis_between, period_number, utc_hour
 from bookend.functions.records import TRACE, VALUE_BYTES
-from bookend.functions.sql import named
+from bookend.functions.sql import named, stacked
 from bookend.operators.codec import decode, valid
+from bookend.operators.periods import newest_ms
 from bookend.operators.service import is_mass_failure
-from bookend.operators.traffic import traffic
-from bookend.sources.folders import Folder, Location
-from bookend.sources.logs import POSITION, RECORD
+from bookend.operators.traffic import REPLAY_ORDER, traffic
+from bookend.sources.folders import Location
+from bookend.sources.logs import RECORD
 from bookend.sources.tables import KeyedTable
-from bookend.streaming.jobs import AppendJob, MicroBatchJob, first_deliveries
+from bookend.streaming.batches import Batch
+from bookend.streaming.jobs import MicroBatchJob, StreamJob
 from bookend.streaming.replay import Replay, in_offset_order
 from bookend.streaming.service import CorrelationService
-from bookend.topics import (
-    BOOKING_RESPONSES,
-    CONFIRMATIONS,
-    INPUT_TOPICS,
-    POSTING_REQUESTS,
-    Topic,
-)
+from bookend.topics import CONFIRMATIONS, INPUT_TOPICS
 
+ALERTS = "alerts"
+TRACES = "traces"
 METRICS_SCHEMA = (
     "topic string, hour_start timestamp, records bigint, invalid_records bigint, "
     "null_keys bigint, value_bytes bigint, max_value_bytes bigint"
@@ -36,8 +34,7 @@ METRICS_SCHEMA = (
 class ThroughputMeter(MicroBatchJob):
     """Keeps a table of hourly counts per input topic up to date.
 
-    An hour never closes, so a record counts in its own hour however late it comes. That costs one
-    row of state per topic and hour.
+    An hour never closes, so a record counts in its own hour however late it comes.
     """
 
     TOPICS = INPUT_TOPICS
@@ -48,43 +45,44 @@ class ThroughputMeter(MicroBatchJob):
         return KeyedTable(folder, METRICS_SCHEMA, ["topic", "hour_start"])
 
     def rows(self) -> DataFrame:
-        records = traffic(*map(self.log, INPUT_TOPICS)).selectExpr(
+        return traffic(*map(self.log, INPUT_TOPICS)).select(
             *RECORD,
-            f"{utc_hour('record_ts')} AS hour_start",
-            "reason",
-            "record_key IS NULL AS lacks_key",
-            f"{VALUE_BYTES} AS bytes",
-        )
-        metrics = named(
-            records="count(*)",
-            invalid_records="count(reason)",
-            null_keys="count_if(lacks_key)",
-            value_bytes="sum(bytes)",
-            max_value_bytes="max(bytes)",
+            *named(
+                hour_start=utc_hour("record_ts"),
+                records="1L",
+                invalid_records="bigint(reason IS NOT NULL)",
+                null_keys="bigint(record_key IS NULL)",
+                value_bytes=VALUE_BYTES,
+                max_value_bytes=VALUE_BYTES,
+            ),
         )
-        return first_deliveries(records).groupBy("topic", "hour_start").agg(*metrics)
-
-    def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
-        return super().sink(writer.outputMode("update"))
 
-    def process(self, rows: DataFrame, batch: int, scratch: Folder) -> None:
-        self.table.merge(batch, rows)
+    def process(self, rows: DataFrame, batch: Batch) -> None:
+        sums = ("records", "invalid_records", "null_keys", "value_bytes")
+        metrics = named(**{n: f"sum({n})" for n in sums}, max_value_bytes="max(max_value_bytes)")
+        stored = self.table.read(before=batch.number, keys=rows)
+        hours = stacked(rows, stored).groupBy(*self.table.key).agg(*metrics)
+        batch.plan(self.table.merge, batch.number, hours)
 
 
 @dataclass
-class FailureAlerter(AppendJob):
-    """Appends an alert for each closed sliding window in which too many confirmations failed."""
+class FailureAlerter(StreamJob):
+    """Appends an alert for each closed sliding window in which too many confirmations failed.
+
+    A window closes once a confirmation is ``allowed_delay`` past its end, or the input ends.
+    """
 
     TOPICS = (CONFIRMATIONS,)
-    TABLE = "alerts"
 
     window: str = "60 minutes"
     slide: str = "15 minutes"
+    allowed_delay: str = "10 minutes"
 
     def rows(self) -> DataFrame:
         confirmations = valid(decode(self.log(CONFIRMATIONS), CONFIRMATIONS))
         return (
-            self.on_record_time(confirmations.select(*POSITION, "record_ts", "status"))
+            self.with_end_marker(confirmations.select("record_ts", "status"))
+            .withWatermark("record_ts", self.allowed_delay)
             .groupBy(F.window("record_ts", self.window, self.slide))
             .agg(*named(confirmations="count(*)", failures="count_if(status = 'FAIL')"))
             .where(is_mass_failure("failures", "confirmations"))
@@ -97,39 +95,52 @@ class FailureAlerter(AppendJob):
             )
         )
 
+    def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
+        return writer.format("parquet").option("path", str(self.outputs.folder / ALERTS))
+
+    def alerts(self) -> DataFrame:
+        """The alerts that have been raised so far."""
+        return self.spark.read.schema(self.plan.schema).parquet(str(self.outputs.folder / ALERTS))
+
 
 @dataclass
-class TraceJoiner(AppendJob):
+class TraceJoiner(MicroBatchJob):
     """Pairs each request with every response of the same trace that follows within ``wait_ms``.
 
-    Keys play no part and nothing is consumed. A request without a partner gets one row, with -1 as
-    the response's position, when its wait is over.
+    Keys play no part and nothing is consumed. A request is reported when its wait is over; without
+    a partner it gets one row, with -1 as the response's position. Batches must respect replay
+    order. Only the last ``wait_ms`` of a batch is saved, where a stream-stream join would pass
+    every record through the state store.
     """
 
     TOPICS = INPUT_TOPICS
-    TABLE = "traces"
 
     wait_ms: int = 5 * MINUTE_MS
 
-    def _traced(self, topic: Topic, *columns: str) -> DataFrame:
-        records = valid(decode(self.log(topic), topic))
-        traced = records.selectExpr(*POSITION, "record_ts", f"{TRACE} AS trace", *columns)
-        return self.on_record_time(traced.where("trace IS NOT NULL"), trace="''")
-
     def rows(self) -> DataFrame:
-        # Joining on a slot of time as well spreads a much-used trace over tasks and state keys. A
-        # response's request lies in the same slot or in the one before.
+        records = valid(traffic(*map(self.log, INPUT_TOPICS)))
+        traced = records.selectExpr("topic", *REPLAY_ORDER, "status", f"{TRACE} AS trace")
+        return self.with_end_marker(traced.where("trace IS NOT NULL"))
+
+    def process(self, rows: DataFrame, batch: Batch) -> None:
+        recent = self.carried("recent", rows.schema)
+        records = stacked(recent.read(before=batch.number), rows)
+        is_recent = f"record_ts >= timestamp_millis({newest_ms(records)} - {self.wait_ms})"
+        may_pair = records.where(f"{is_recent} AND trace IS NOT NULL")
+        batch.plan(recent.advance, may_pair, batch.number)
+        due = records.where(f"NOT is_response AND NOT {is_recent}")
+        batch.append({TRACES: self._pairs(due, records.where("is_response"))})
+
+    def _pairs(self, requests: DataFrame, responses: DataFrame) -> DataFrame:
+        # Joining on a slot of time as well spreads a much-used trace over tasks, and compares only
+        # records that are close. A response's request lies in the same slot or in the one before.
         slot = period_number("record_ts", self.wait_ms)
-        requests = self._traced(POSTING_REQUESTS).selectExpr("*", f"{slot} AS slot")
-        responses = self._traced(BOOKING_RESPONSES, "status")
+        requests = requests.selectExpr("*", f"{slot} AS slot").alias("request")
         responses = responses.selectExpr("*", f"explode(array({slot}, {slot} - 1)) AS slot")
-        pairs_up = F.expr(
-            f"""request.trace = response.trace AND request.slot = response.slot
-            AND response.record_ts >= request.record_ts
-            AND response.record_ts <= request.record_ts + INTERVAL {self.wait_ms} MILLISECONDS"""
-        )
-        pairs = requests.alias("request").join(responses.alias("response"), pairs_up, "left")
-        return pairs.select(
+        latency = millis_between("request.record_ts", "response.record_ts")
+        pairs_up = f"""request.trace = response.trace AND request.slot = response.slot
+                       AND {latency} BETWEEN 0 AND {self.wait_ms}"""
+        return requests.join(responses.alias("response"), F.expr(pairs_up), "left").select(
             named(
                 request_partition="request.partition_no",
                 request_offset="request.record_offset",
@@ -137,7 +148,7 @@ class TraceJoiner(AppendJob):
                 response_offset="coalesce(response.record_offset, -1)",
                 trace="request.trace",
                 status="response.status",
-                latency_ms=millis_between("request.record_ts", "response.record_ts"),
+                latency_ms=latency,
             )
         )
 
@@ -164,12 +175,13 @@ def failure_alerts_stream(
     An hour, looked at every quarter, raises one if at least two and at least 30% of them failed.
     """
     replay = Replay(spark, data_dir, output_dir, state_dir)
-    service = CorrelationService(spark, replay.inbox, replay.output, replay.state / "service")
-    alerter = FailureAlerter(spark, replay.output, replay.output, replay.state / "alerter")
+    output, state = replay.output, replay.state
+    service = CorrelationService(spark, replay.inbox, output / "service", state / "service")
+    alerter = FailureAlerter(spark, output / "service", output / "alerter", state / "alerter")
     for is_last in replay.deliver(INPUT_TOPICS):
         service.catch_up()
         alerter.catch_up(final=is_last)
-    return alerter.read()
+    return alerter.alerts()
 
 
 def trace_join_stream(
@@ -179,4 +191,5 @@ def trace_join_stream(
     state_dir: Location | None = None,
 ) -> DataFrame:
     """Stream both input topics and return requests stitched to responses by their trace header."""
-    return Replay(spark, data_dir, output_dir, state_dir).through(TraceJoiner).read()
+    job = Replay(spark, data_dir, output_dir, state_dir).through(TraceJoiner)
+    return job.outputs.read(TRACES)

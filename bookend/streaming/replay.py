@@ -15,6 +15,7 @@ from bookend.operators.periods import time_cuts
 from bookend.sources.folders import Folder, Location
 from bookend.sources.logs import PARTITION, POSITION, read_log, table_name
 from bookend.sources.outputs import Outputs
+from bookend.sources.scratch import READ_ONCE
 from bookend.streaming.jobs import StreamJob
 from bookend.topics import Topic
 
@@ -76,14 +77,14 @@ class Replay:
         self.inbox = self.state / "inbox"
 
     def deliver(self, topics: Sequence[Topic], cut: Cut = in_replay_order) -> Iterator[bool]:
-        """Put the deliveries into the inbox one by one, yielding after each whether it is the last."""
+        """Put each delivery into the inbox in turn, and yield whether it was the last."""
         size = sum((self.data / table_name(topic.table)).size_bytes() for topic in topics)
         deliveries = max(LEAST_DELIVERIES, size // DELIVERY_BYTES + 1)
 
         def write_queue(folder: Folder) -> None:
             log = read_log(self.spark, self.data, *topics)
             rows = cut(log, deliveries).selectExpr("*", "topic AS log")
-            rows.write.partitionBy("delivery", "log").parquet(folder.path)
+            rows.write.options(**READ_ONCE).partitionBy("delivery", "log").parquet(folder.path)
             if not any(name.startswith("delivery=") for name in folder.names()):
                 # Empty logs still make one batch, so that the jobs create their tables.
                 log.write.parquet(_parcel(folder, 0, topics[0]).path)

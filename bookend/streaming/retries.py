@@ -1,9 +1,8 @@
 """Callers that send the same payment again: dropping resends and spotting retry storms."""
 
 from dataclasses import dataclass
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from bookend.functions.clock import HOUR_MS, MINUTE_MS, millis_between, period_number
 from bookend.functions.sql import named, stacked
@@ -12,13 +11,11 @@ from bookend.operators.correlate import REPLAY, SINCE_PREVIOUS_MS
 from bookend.operators.periods import newest_ms
 from bookend.operators.sequence import with_neighbours
 from bookend.operators.traffic import REPLAY_ORDER, typed_requests
-from bookend.sources.folders import Folder, Location
+from bookend.sources.folders import Location
 from bookend.sources.logs import LOG_COLUMNS, POSITION, RECORD
 from bookend.sources.outputs import DEAD_LETTERS
-from bookend.sources.parallel import side_by_side
-from bookend.sources.scratch import keep
-from bookend.sources.tables import VersionedTable
-from bookend.streaming.jobs import MicroBatchJob, first_deliveries
+from bookend.streaming.batches import Batch
+from bookend.streaming.jobs import MicroBatchJob
 from bookend.streaming.replay import Replay
 from bookend.topics import POSTING_REQUESTS
 
@@ -42,34 +39,32 @@ class RequestDeduplicator(MicroBatchJob):
 
     def rows(self) -> DataFrame:
         requests = typed_requests(self.log(POSTING_REQUESTS))
-        return first_deliveries(requests.select(*LOG_COLUMNS, *_CALL, "is_response", "reason"))
+        return requests.select(*LOG_COLUMNS, *_CALL, "is_response", "reason")
 
-    def process(self, rows: DataFrame, batch: int, scratch: Folder) -> None:
+    def process(self, rows: DataFrame, batch: Batch) -> None:
         fresh = valid(rows).drop("reason")
         sighting = (*_CALL, *REPLAY_ORDER)
-        recent = VersionedTable(self.state / "recent", fresh.select(*sighting).schema)
+        recent = self.carried("recent", fresh.select(*sighting).schema)
         linked = with_neighbours(
-            stacked(fresh, recent.read(before=batch)),
+            stacked(fresh, recent.read(before=batch.number)),
             REPLAY.per(*_CALL),
             previous=["record_ts"],
             following=["record_ts"],
         )
-        linked = keep(linked, scratch / "linked")
+        linked = batch.cached(linked)
 
         is_duplicate = f"(correlation_id <> '' AND {SINCE_PREVIOUS_MS} <= {self.window_ms}) IS TRUE"
         arrived, columns = linked.where("topic IS NOT NULL"), (*LOG_COLUMNS, *_CALL)
-        tables = {
-            POSTING_REQUESTS.name: arrived.where(f"NOT ({is_duplicate})").select(*columns),
-            DUPLICATES: arrived.where(is_duplicate).select(*columns),
-            DEAD_LETTERS: rejected(rows),
-        }
+        batch.append(
+            {
+                POSTING_REQUESTS.name: arrived.where(f"NOT ({is_duplicate})").select(*columns),
+                DUPLICATES: arrived.where(is_duplicate).select(*columns),
+                DEAD_LETTERS: rejected(rows),
+            }
+        )
         horizon = f"timestamp_millis({newest_ms(linked)} - {self.window_ms})"
         relevant = linked.where(f"next IS NULL AND correlation_id <> '' AND record_ts >= {horizon}")
-        side_by_side(
-            self.spark,
-            partial(recent.write, relevant.select(*sighting), batch),
-            partial(self.outputs.write, tables, batch),
-        )
+        batch.plan(recent.advance, relevant.select(*sighting), batch.number)
 
 
 @dataclass
@@ -88,7 +83,7 @@ class BurstDetector(MicroBatchJob):
 
     def rows(self) -> DataFrame:
         requests = valid(typed_requests(self.log(POSTING_REQUESTS)))
-        return self.with_end_marker(first_deliveries(requests.select(*RECORD, "record_ts", *_CALL)))
+        return self.with_end_marker(requests.select(*RECORD, "record_ts", *_CALL))
 
     def _bursts_of_slots(self, parts: DataFrame) -> DataFrame:
         """Each booking's slots, with the start, end and size of the burst that they belong to."""
@@ -109,7 +104,7 @@ class BurstDetector(MicroBatchJob):
             )
         )
 
-    def process(self, rows: DataFrame, batch: int, scratch: Folder) -> None:
+    def process(self, rows: DataFrame, batch: Batch) -> None:
         fresh = rows.where("booking_id IS NOT NULL").selectExpr(
             *_CALL,
             f"{period_number('record_ts', self.gap_ms)} AS slot",
@@ -117,27 +112,24 @@ class BurstDetector(MicroBatchJob):
             "record_ts AS last_ts",
             "1L AS sent",
         )
-        open_bursts = VersionedTable(self.state / "open_bursts", fresh.schema)
-        parts = stacked(open_bursts.read(before=batch), fresh)
+        open_bursts = self.carried("open_bursts", fresh.schema)
+        parts = stacked(open_bursts.read(before=batch.number), fresh)
 
         is_open = f"unix_millis(ended_at) + {self.gap_ms} < {newest_ms(rows)} IS NOT TRUE"
         bursts = self._bursts_of_slots(parts).selectExpr("*", f"{is_open} AS is_open")
         notable = bursts.where(f"is_open OR requests >= {self.least_requests}")
-        members = keep(parts.join(notable, ["booking_id", "slot"]), scratch / "members")
+        members = batch.cached(parts.join(notable, ["booking_id", "slot"]))
 
         closed = members.where("NOT is_open").groupBy(
             "booking_id", "started_at", "ended_at", "requests"
         )
         closed = closed.agg(*named(correlation_ids="count(DISTINCT correlation_id)"))
         carried = members.where("is_open").groupBy(*_CALL, "slot").agg(*_merged_parts())
-        side_by_side(
-            self.spark,
-            partial(open_bursts.write, carried, batch),
-            partial(self.outputs.write, {BURSTS: closed}, batch),
-        )
+        batch.append({BURSTS: closed})
+        batch.plan(open_bursts.advance, carried, batch.number)
 
 
-def _merged_parts():
+def _merged_parts() -> list[Column]:
     return named(first_ts="min(first_ts)", last_ts="max(last_ts)", sent="sum(sent)")
 
 
@@ -161,6 +153,6 @@ def retry_bursts_stream(
     output_dir: Location | None = None,
     state_dir: Location | None = None,
 ) -> DataFrame:
-    """Stream the requests and return the retry storms: three or more, at most five minutes apart."""
+    """Stream the requests and return each run of three or more, at most five minutes apart."""
     job = Replay(spark, data_dir, output_dir, state_dir).through(BurstDetector)
     return job.outputs.read(BURSTS)

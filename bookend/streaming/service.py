@@ -10,15 +10,15 @@ from bookend.functions.sql import stacked
 from bookend.operators.codec import rejected, valid
 from bookend.operators.service import (
     CALLER,
-    RAW_RESPONSE,
+    RAW_IF_NEEDED,
     confirmation_records,
     forwarded_records,
     orphan_records,
 )
-from bookend.sources.folders import Folder, Location
+from bookend.sources.folders import Location
 from bookend.sources.logs import POSITION, read_snapshot
 from bookend.sources.outputs import DEAD_LETTERS, ORPHANS
-from bookend.sources.parallel import side_by_side
+from bookend.streaming.batches import Batch
 from bookend.streaming.correlator import EVENT_COLUMNS, OUTCOMES, Correlator, response_outcomes
 from bookend.streaming.replay import Replay
 from bookend.topics import BOOKING_REQUESTS, CONFIRMATIONS, OUTPUT_TOPICS
@@ -40,23 +40,22 @@ class CorrelationService(Correlator):
             self.store.start_from_snapshot(self.snapshot)
 
     def events(self, records: DataFrame) -> DataFrame:
-        return valid(records).selectExpr(*EVENT_COLUMNS, *RAW_RESPONSE)
-
-    def process(self, rows: DataFrame, batch: int, scratch: Folder) -> None:
-        settled = self.settle(self.events(rows), batch, scratch)
-
-        def remember_then_forward() -> None:
-            # In this order, no answer can exist before the entry that it will look for.
-            self.remember(settled, batch)
-            self.outputs.write({BOOKING_REQUESTS.name: forwarded_records(rows)}, batch)
-
-        tables = {
-            CONFIRMATIONS.name: confirmation_records(settled),
-            OUTCOMES: response_outcomes(settled),
-            ORPHANS: orphan_records(settled),
-            DEAD_LETTERS: rejected(rows),
-        }
-        side_by_side(self.spark, remember_then_forward, partial(self.outputs.write, tables, batch))
+        return valid(records).selectExpr(*EVENT_COLUMNS, *RAW_IF_NEEDED)
+
+    def process(self, rows: DataFrame, batch: Batch) -> None:
+        settled = self.settle(self.events(rows), batch)
+        # Booking requests appear only once they are remembered, so no answer can overtake them.
+        remember = partial(self.remember, settled, batch.number)
+        bookings = self.outputs.table(BOOKING_REQUESTS.name)
+        batch.plan(bookings.write, forwarded_records(rows), batch.number, remember)
+        batch.append(
+            {
+                CONFIRMATIONS.name: confirmation_records(settled),
+                OUTCOMES: response_outcomes(settled),
+                ORPHANS: orphan_records(settled),
+                DEAD_LETTERS: rejected(rows),
+            }
+        )
 
 
 def correlation_service_stream(

@@ -141,7 +141,8 @@ class _Maker:
         payment = self.pick("", "null", "a", "A", "é", f"b{self.random.randrange(40)}")
         booking = {"bookingRequestId": self.pick(None, *[f"{payment}-b"] * 5), "payload": "x"}
         self.send(BOOKINGS, ms, self.pick(None, "other"), booking)
-        confirmation = {"eventTime": ms, "correlationId": f"c{ms}", "status": self.pick("FAIL", None)}
+        status = self.pick("FAIL", None)
+        confirmation = {"eventTime": ms, "correlationId": f"c{ms}", "status": status}
         if self.chance(0.8):
             self.send(CONFIRMATIONS, ms, self.pick(None, *[payment] * 5), confirmation)
         stored_at = self.pick(START + ms, -1, 0).to_bytes(8, "big", signed=True)
@@ -205,4 +206,6 @@ def write_awkward_data(folder: Path, seed: int = 0) -> str:
         for booking, age in zip(waiting, (0, 1, DAY, 90 * DAY, -20 * DAY, -9 * DAY, -5 * DAY))
     ]
     commits, acks = make.commits(rows), make.acks(rows)
-    return write_data(folder, rows, pending_snapshot=snapshot, offset_commits=commits, send_acks=acks)
+    return write_data(
+        folder, rows, pending_snapshot=snapshot, offset_commits=commits, send_acks=acks
+    )

@@ -107,7 +107,8 @@ def write_data(folder: Path, rows=(), **side_tables) -> str:
         pq.write_table(own, folder / f"{table}.parquet")
     for table, layout in _SIDE_TABLES.items():
         records = [dict(zip(layout, values)) for values in side_tables.get(table, ())]
-        pq.write_table(pa.Table.from_pylist(records, pa.schema(layout)), folder / f"{table}.parquet")
+        own = pa.Table.from_pylist(records, pa.schema(layout))
+        pq.write_table(own, folder / f"{table}.parquet")
     return str(folder)
 
 

@@ -19,10 +19,10 @@ def test_pending_requests_are_banded_by_age(logs, result):
         limits = {"under_1h": HOUR, "under_1d": DAY, "under_7d": 7 * DAY}
         return next((name for name, limit in limits.items() if logs.now - ms < limit), "older")
 
-    expected = [
-        (*key, len(own), sum(len((w[2] or "").encode()) for w in own), logs.now - min(w[1] for w in own))
-        for key, own in grouped(waiting, lambda entry: (entry[0], band(entry[1]))).items()
-    ]
+    expected = []
+    for key, own in grouped(waiting, lambda entry: (entry[0], band(entry[1]))).items():
+        size = sum(len((payload or "").encode()) for _, _, payload in own)
+        expected.append((*key, len(own), size, max(logs.now - ms for _, ms, _ in own)))
     assert_rows(result, expected)
 
 
@@ -52,7 +52,8 @@ def test_daily_totals_equal_a_day_by_day_replay(logs, result):
         records = [record for record in logs.events if record.ms // DAY == day]
         run = Run(records, store)
         sides, confirmed = Counter(r.is_response for r in records), len(run.pairs)
-        flows = (sides[False], sides[True], confirmed, len(run.replaced_by), sides[True] - confirmed)
+        orphans = sides[True] - confirmed
+        flows = (sides[False], sides[True], confirmed, len(run.replaced_by), orphans)
         dead = sum(record.ms // DAY == day for record in logs.invalid)
         expected.append((day_of(day * DAY), len(store), *flows, dead, len(run.store)))
         store = run.store

@@ -14,7 +14,8 @@ def test_every_job_and_stream_is_listed(capsys):
 
 def test_a_job_takes_parameters_and_writes_its_result(spark, tmp_path):
     data = write_data(tmp_path, [request(0, 0, "p", "c"), response(0, 50, "p-b")])
-    main(f"run deadline_attainment --data {data} --set deadline_ms=9 --result {data}/r".split(), spark)
+    options = [f"--data={data}", "--set=deadline_ms=9", f"--result={data}/r"]
+    main(["run", "deadline_attainment", *options], spark)
     assert stored(tmp_path / "r", "on_time", "slow") == [(0, 1)] * 4
 
 

@@ -33,7 +33,7 @@ def test_lateness_is_measured_within_partitions(logs, result):
 def test_skew_statistics_leave_out_missing_and_implausible_times(logs, result):
     expected = []
     for producer, requests in grouped(logs.requests, lambda q: q.producer).items():
-        skews = [q.ms - q.fields["eventTime"] for q in requests if q.fields["eventTime"] is not None]
+        skews = [q.ms - own for q in requests if (own := q.fields["eventTime"]) is not None]
         sane = [skew for skew in skews if abs(skew) <= DAY]
         counts = (len(requests), len(requests) - len(skews), len(skews) - len(sane))
         spread = (min(sane), median_low(sane), max(sane)) if sane else (None, None, None)

@@ -31,10 +31,10 @@ def test_dead_letters_keep_their_bytes_and_get_a_reason(logs, result):
 def test_repartitioning_keeps_each_booking_together_and_in_order(logs, result):
     target = {row.booking_id: row.target_partition for row in result}
     assert set(target.values()) <= set(range(16))
-    assert_rows(
-        result,
-        [(*q.position, q.ms, q.booking, target[q.booking], *q.fields.values()) for q in logs.requests],
-    )
+    expected = [
+        (*q.position, q.ms, q.booking, target[q.booking], *q.fields.values()) for q in logs.requests
+    ]
+    assert_rows(result, expected)
     assert_rows(result.again, result)
 
     files = sorted((result.output / "posting.booking.repartition").glob("*/*.parquet"))
@@ -64,7 +64,8 @@ def test_every_request_leads_to_a_booking_request(logs, result):
 @job(stages.acknowledge)
 def test_acknowledgements_are_keyed_by_the_body(logs, result):
     answer = ("SUCCESS", "Successfully booked")
-    assert_rows(result, [(*b.position, b.body_id, b.body_id, *answer) for b in logs.valid(BOOKINGS)])
+    expected = [(*b.position, b.body_id, b.body_id, *answer) for b in logs.valid(BOOKINGS)]
+    assert_rows(result, expected)
 
 
 @job(stages.confirmations)

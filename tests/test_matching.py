@@ -6,7 +6,8 @@ from tests.support.results import assert_rows, job
 @job(matching.correlate)
 def test_responses_pair_with_the_pending_request(logs, result):
     expected = [
-        (*r.position, *q.position, q.booking, q.payment, q.caller, r.status, q.ms, r.ms, r.ms - q.ms)
+        (*r.position, *q.position, q.booking, q.payment, q.caller, r.status)
+        + (q.ms, r.ms, r.ms - q.ms)
         for q, r in logs.run.pairs
     ]
     assert_rows(result, expected)
@@ -37,7 +38,8 @@ def test_orphans_are_explained_and_stored_raw(logs, result):
 def test_superseded_requests_know_whether_their_caller_was_answered(logs, result):
     answered = {(q.booking, q.caller) for q in logs.run.answer_to if q.caller is not None}
     expected = [
-        (*q.position, q.booking, q.caller, by.caller, by.ms - q.ms, (q.booking, q.caller) in answered)
+        (*q.position, q.booking, q.caller, by.caller, by.ms - q.ms)
+        + ((q.booking, q.caller) in answered,)
         for q, by in logs.run.replaced_by.items()
     ]
     assert_rows(result, expected)

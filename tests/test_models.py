@@ -31,7 +31,8 @@ def per_producer(pairs, summary):
 
 def area_under_roc(scored):
     negatives = sorted(score for score, failed in scored if failed is False)
-    ranks = (bisect_left(negatives, s) + bisect_right(negatives, s) for s, failed in scored if failed)
+    positives = (score for score, failed in scored if failed)
+    ranks = (bisect_left(negatives, score) + bisect_right(negatives, score) for score in positives)
     return mean(ranks) / 2 / len(negatives)
 
 

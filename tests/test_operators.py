@@ -40,10 +40,13 @@ def sequence_frame(spark, values):
 @given(values=SEQUENCES)
 def test_sliced_neighbours_equal_lag_and_lead(spark, values):
     rows, over = sequence_frame(spark, values), "OVER (PARTITION BY key ORDER BY step)"
-    plain = rows.selectExpr("*", f"lag(struct(value)) {over} prev", f"lead(struct(step)) {over} next")
+    plain = rows.selectExpr(
+        "*", f"lag(struct(value)) {over} AS prev", f"lead(struct(step)) {over} AS next"
+    )
     assert_rows(rows_of(with_neighbours(rows, BY_STEP, ["value"], ["step"])), rows_of(plain))
 
-    picked = with_neighbours(rows, BY_STEP, ["value"], among="value > 0", where="prev.value IS NULL")
+    conditions = {"among": "value > 0", "where": "prev.value IS NULL"}
+    picked = with_neighbours(rows, BY_STEP, ["value"], **conditions)
     expected = plain.where("value > 0 AND prev.value IS NULL").drop("next")
     assert_rows(rows_of(picked), rows_of(expected))
 
@@ -52,7 +55,7 @@ def test_sliced_neighbours_equal_lag_and_lead(spark, values):
 @given(values=SEQUENCES)
 def test_sliced_totals_equal_plain_windows(spark, values):
     rows, window = sequence_frame(spark, values), "PARTITION BY key ORDER BY step"
-    totals = {"a": so_far("sum", "value"), "b": before("max", "value"), "c": overall("sum", "value")}
+    totals = dict(a=so_far("sum", "value"), b=before("max", "value"), c=overall("sum", "value"))
     plain = rows.selectExpr(
         "*",
         f"sum(value) OVER ({window})",
@@ -130,7 +133,7 @@ def test_components_of_a_tangled_graph(spark):
 
 def test_nearest_sources_in_a_tangled_graph(spark):
     edges, sources = tangled_edges(), [0, 10, 521, 705, 706, 999]
-    routes = [(node, d, source) for source in sources for node, d in distances(edges, source).items()]
+    routes = [(node, far, s) for s in sources for node, far in distances(edges, s).items()]
     found = graph.nearest_sources(
         frame(spark, "a int, b int", edges), frame(spark, "node int", zip(sources))
     )

@@ -1,6 +1,6 @@
 from bookend.plans import recovery
 from tests.support.build import BOOKINGS, CHANGELOG, CONFIRMATIONS, request, response, write_data
-from tests.support.model import Run, grouped, hour_of
+from tests.support.model import Run, compact_json, grouped, hour_of
 from tests.support.results import assert_rows, job, rows_of
 
 
@@ -18,6 +18,21 @@ def test_the_store_is_restored_from_its_undamaged_changes(logs, result):
     assert len(result.table("dead_letters")) == len(logs.log[CHANGELOG]) - len(sound)
 
 
+@job(recovery.publish_store_changelog)
+def test_a_published_changelog_restores_the_pending_requests(spark, logs, result):
+    partition_of = {row.booking_id: row.partition_no for row in result}
+    changes = (r for r in logs.events if logs.run.outcome(r) != "orphan")
+    expected = [
+        (partition, offset, r.ms, r.booking)
+        + ((None, None) if r.is_response else (r.ms, compact_json(**r.fields)))
+        for partition, own in grouped(changes, lambda r: partition_of[r.booking]).items()
+        for offset, r in enumerate(own)
+    ]
+    assert_rows(result, expected)
+    waiting = [(q.booking, *q.fields.values(), q.ms) for q in logs.run.store.values()]
+    assert_rows(rows_of(recovery.restore_pending_store(spark, result.output)), waiting)
+
+
 @job(recovery.resume_from_commits, twice=True)
 def test_resuming_publishes_only_what_lies_past_the_commits(logs, result):
     def is_new(record):

@@ -95,10 +95,8 @@ def test_stale_requests_are_resent_once(logs, result):
 @job(repair.restate_late_arrivals, twice=True)
 def test_restating_brings_the_table_level_with_a_full_replay(spark, logs, result):
     punctual = Run(r for r in logs.events if r not in logs.late)
-    changes = [
-        (*r.place, r.booking, "absent" if r in logs.late else punctual.outcome(r), logs.run.outcome(r))
-        for r in logs.events
-    ]
+    old = {r: "absent" if r in logs.late else punctual.outcome(r) for r in logs.events}
+    changes = [(*r.place, r.booking, old[r], logs.run.outcome(r)) for r in logs.events]
     assert_rows(result, [change for change in changes if change[-2] != change[-1]])
     assert_rows(result.again, result)
     table = repair.outcome_table(Outputs(spark, result.output)).read()

@@ -112,7 +112,8 @@ def test_requests_close_by_their_deadline(logs, result):
 @job(consumers.acknowledge_bookings_stream)
 def test_each_booking_request_is_acknowledged_once(logs, result):
     def answer(b):
-        return compact_json(bookingRequestId=b.body_id, status="SUCCESS", payload="Successfully booked")
+        payload = "Successfully booked"
+        return compact_json(bookingRequestId=b.body_id, status="SUCCESS", payload=payload)
 
     assert_rows(result, [(*b.position, b.ms, b.body_id, answer(b)) for b in logs.valid(BOOKINGS)])
     assert_rows(result.table("dead_letters"), quarantined(logs.log[BOOKINGS]))
@@ -130,7 +131,9 @@ def test_every_delivered_confirmation_lands(logs, result):
 def test_the_newest_confirmation_sets_the_status(logs, result):
     keyed = [c for c in logs.valid(CONFIRMATIONS) if c.key is not None]
     newest = {c.key: c for c in sorted(keyed, key=lambda c: c.order)}.values()
-    expected = [(c.key, c.status, c.caller, c.fields["eventTime"], c.ms, *c.position) for c in newest]
+    expected = [
+        (c.key, c.status, c.caller, c.fields["eventTime"], c.ms, *c.position) for c in newest
+    ]
     assert_rows(result, expected)
     assert len(result.table("dead_letters")) == len(logs.log[CONFIRMATIONS]) - len(keyed)
 

@@ -65,7 +65,7 @@ def test_a_request_precedes_a_response_of_the_same_millisecond(outcomes):
 
 
 def on_the_wire(folder):
-    return [(key.decode(), value.decode()) for key, value in stored(folder, "record_key", "record_value")]
+    return [(record.record_key.decode(), record.record_value.decode()) for record in stored(folder)]
 
 
 def test_a_payment_answered_by_the_booking_service(spark, tmp_path):

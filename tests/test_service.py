@@ -54,7 +54,8 @@ def test_each_match_is_confirmed_once_with_the_headers_of_its_response(logs, res
 def test_a_round_trip_confirms_the_last_of_simultaneous_requests(logs, result):
     last = {(q.booking, q.ms): q for q in logs.requests}.values()
     expected = [
-        (q.booking, q.ms, q.payment, q.caller, confirmation(q, q)["payload"], "SUCCESS") for q in last
+        (q.booking, q.ms, q.payment, q.caller, confirmation(q, q)["payload"], "SUCCESS")
+        for q in last
     ]
     assert_rows(result, expected)
     assert len(result.table(BOOKINGS)) == len(result.table(RESPONSES)) == len(logs.requests)
@@ -110,8 +111,9 @@ def test_the_strict_gate_reports_where_each_partition_stops(logs, result):
     expected = []
     for partition, records in grouped(logs.inputs, lambda r: r.place[:2]).items():
         fatal = [record for record in records if cause(record)]
-        stop = (fatal[0].offset, cause(fatal[0]), records.index(fatal[0])) if fatal else None
-        expected.append((*partition, len(records), len(fatal), *(stop or (None, None, len(records)))))
+        stop = (fatal[0].offset, cause(fatal[0])) if fatal else (None, None)
+        safe = records.index(fatal[0]) if fatal else len(records)
+        expected.append((*partition, len(records), len(fatal), *stop, safe))
     assert_rows(result, expected)
     assert result.table(CONFIRMATIONS) == []
 
@@ -125,7 +127,8 @@ def test_strict_mode_names_the_fatal_record(spark, tmp_path):
 
 def test_strict_mode_publishes_if_nothing_is_fatal(spark, tmp_path):
     unreadable = row(REQUESTS, 1, 1, "p", "{made up and cut off")
-    data = write_data(tmp_path / "data", [request(0, 0, "p", "c"), unreadable, response(0, 2, "p-b")])
+    traffic = [request(0, 0, "p", "c"), unreadable, response(0, 2, "p-b")]
+    data = write_data(tmp_path / "data", traffic)
     report = service.strict_correlation_gate(spark, data, tmp_path / "out").collect()
     assert_rows(report, [(REQUESTS, 0, 2, 0, None, None, 2), (RESPONSES, 0, 1, 0, None, None, 1)])
     assert stored(tmp_path / "out" / CONFIRMATIONS, "record_key") == [(b"p",)]

@@ -75,9 +75,25 @@ def test_a_keyed_table_follows_its_merges_across_folds(folder, rows, failing):
     assert rows_of(table.read(keys=rows(b=0, c=0))) == [("b", 2)]
 
 
+def test_a_stream_retires_only_the_versions_that_it_wrote(folder, rows):
+    VersionedTable(folder).advance(rows(a=0), 0)
+    table = VersionedTable(folder)
+    for batch in range(4):
+        table.advance(rows(a=batch), batch)
+    assert table.batches() == [0, 2, 3]
+
+
+def test_folding_retires_old_changes_but_not_what_a_retry_reads(folder, rows):
+    table = KeyedTable(folder, SCHEMA, ["id"], fold_every=2)
+    for batch, key in enumerate("abcd"):
+        table.merge(batch, rows(**{key: batch}))
+    assert sorted((folder / "changes").names()) == ["batch=2", "batch=3"]
+    assert_rows(rows_of(table.read(before=3)), [("a", 0), ("b", 1), ("c", 2)])
+
+
 def test_scratch_tables_go_to_the_folder_that_the_session_names(spark, rows):
     named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    files = scratch.keep(rows(a=1)).inputFiles()
+    files = scratch.keep_as_table(rows(a=1)).inputFiles()
     assert files and all(named.removeprefix("file:") in file for file in files)
 
 
@@ -85,7 +101,8 @@ def test_broker_rows_convert_to_log_records_and_back(spark):
     broker = spark.sql(
         """SELECT X'01' AS key, X'02' AS value, 't' AS topic, 3 AS `partition`, 44L AS `offset`,
                   timestamp_millis(5) AS `timestamp`, 0 AS timestampType, headers
-           FROM VALUES (array(named_struct('key', 'trace', 'value', X'03'))), (NULL) AS h(headers)"""
+           FROM VALUES (array(named_struct('key', 'trace', 'value', X'03'))), (NULL)
+               AS given(headers)"""
     )
     records = from_kafka_layout(broker)
     assert records.dtypes == spark.createDataFrame([], LOG_SCHEMA).dtypes
