@@ -128,6 +128,7 @@ def with_totals(rows: DataFrame, ordering: Ordering, **totals: Total) -> DataFra
 
     openers = sliced.groupBy(*in_slice).agg(*named(**subtotals))
     openers = openers.select(*in_slice, *named(_is_row="false", **carried))
+    openers = openers.where(" OR ".join(f"{name} IS NOT NULL" for name in totals))
     opened = stacked(sliced.select("*", *named(_is_row="true", **own)), openers)
     return assign(opened, **running).where("_is_row").drop("_slice", "_is_row")
 

@@ -14,8 +14,9 @@ CALLER = ("payment_uid", "correlation_id")
 
 # Responses and invalid records may have to be set aside, so they carry their raw record through
 # correlation. Valid requests travel without it.
+_IF_NEEDED = "if(is_response OR reason IS NOT NULL, {}, NULL)"
 RAW_IF_NEEDED = tuple(
-    f"if(is_response OR reason IS NOT NULL, {column}, NULL) AS {column}"
+    f"{_IF_NEEDED.format(column)} AS {column}"
     for column in ("topic", "record_key", "record_value", "headers")
 )
 
@@ -24,8 +25,8 @@ def trimmed(decoded: DataFrame) -> DataFrame:
     """Decoded traffic with only what the service stores, passes on or may have to set aside."""
     return assign(
         decoded.drop("booking_request_id"),
-        record_key="if(is_response OR reason IS NOT NULL, record_key, NULL)",
-        record_value="if(is_response OR reason IS NOT NULL, record_value, NULL)",
+        record_key=_IF_NEEDED.format("record_key"),
+        record_value=_IF_NEEDED.format("record_value"),
         payload="if(is_response, NULL, payload)",
     )
 

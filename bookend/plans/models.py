@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bookend.functions.clock import DAY_MS, HOUR_MS, period_number, period_start
 from bookend.functions.records import PRODUCER
-from bookend.functions.sql import named
+from bookend.functions.sql import assign, named
 from bookend.operators.codec import valid
 from bookend.operators.correlate import CONFIRMED, UNTIL_NEXT_MS, request_fates
 from bookend.operators.positions import count_records
@@ -80,9 +80,10 @@ def forecast_request_volume(spark: SparkSession, data_dir: Location, days: int =
     """Forecast each caller's hourly request volume for the last ``days`` days of the logs.
 
     The forecast is the caller's mean for that hour of day, scaled by how its weekends or working
-    days compare with its average day. Both parts are damped where history is thin: the daily
-    profile is flattened by the share of its variance that chance would explain, and the scale is
-    drawn towards 1 as if two average days and 50 requests more had been seen.
+    days compare with its average day. One-off floods are cut down first. Both parts are damped
+    where history is thin: the daily profile is flattened by the share of its variance that chance
+    would explain, and the scale is drawn towards 1 as if two average days and 50 requests more had
+    been seen.
     """
     requests = valid(read_requests(spark, data_dir)).selectExpr(
         *RECORD, f"{PRODUCER} AS producer", f"{period_number('record_ts', HOUR_MS)} AS hour"
@@ -95,9 +96,12 @@ def forecast_request_volume(spark: SparkSession, data_dir: Location, days: int =
     # Day 0 of the epoch was a Thursday.
     weekend_days = sum(day % 7 in (2, 3) for day in past_days)
     calendar = named(hour_of_day="pmod(hour, 24)", is_weekend="pmod(floor(hour / 24), 7) IN (2, 3)")
+    on_other_days = "sum(records) OVER (PARTITION BY producer, hour_of_day) - records"
+    flood_level = f"2 * try_divide({on_other_days}, {history - 1}) + 5"
     profiles = (
         hourly.where(f"hour < {cutoff}")
         .select("*", *calendar)
+        .transform(assign, records=f"least(records, {flood_level})")
         .groupBy("producer", "hour_of_day")
         .agg(*named(usual=f"sum(records) / {history}", weekend="sum(if(is_weekend, records, 0))"))
     )

@@ -38,13 +38,13 @@ class Batch:
         self._caches.callback(rows.unpersist)
         return rows.persist()
 
-    def plan(self, write: Callable[..., object], *arguments: object) -> None:
+    def defer(self, write: Callable[..., object], *arguments: object) -> None:
         """Add a call to the batch's writes."""
         self._writes.append(partial(write, *arguments))
 
     def append(self, tables: Mapping[str, DataFrame]) -> None:
-        """Plan to append rows to each of the named output tables."""
-        self.plan(self._outputs.write, tables, self.number)
+        """Defer an append to each of the named output tables."""
+        self.defer(self._outputs.write, tables, self.number)
 
 
 class SeenPositions(KeyedTable):
@@ -67,7 +67,7 @@ class SeenPositions(KeyedTable):
         records = batch.cached(rows.distinct())
         placed = records.selectExpr("*", f"{OFFSET_WORD} AS word", f"{OFFSET_BIT} AS bits")
         words = self.resolve(placed.where("word IS NOT NULL"))
-        batch.plan(self.merge, batch.number, words)
+        batch.defer(self.merge, batch.number, words)
 
         earlier = self.versions(before=batch.number).selectExpr(*self.key, "bits AS seen")
         repeats = earlier.join(words, self.key).where("bits & seen <> 0")

@@ -81,7 +81,7 @@ class PaymentStatusKeeper(MicroBatchJob):
         )
         contenders = stacked(arrived, self.table.read(before=batch.number, keys=arrived))
         winners = last_rows(contenders, ["payment_uid"], ("confirmed_at", *POSITION))
-        batch.plan(self.table.merge, batch.number, winners)
+        batch.defer(self.table.merge, batch.number, winners)
         batch.append({DEAD_LETTERS: rejected(rows).distinct()})
 
 

@@ -31,7 +31,6 @@ EVENT_COLUMNS = ("booking_id", *REPLAY_ORDER, *POSTING_REQUESTS.columns, "status
 
 def response_outcomes(settled: DataFrame) -> DataFrame:
     """One row per response: its outcome and, for a match, the caller and where it was found."""
-    of_match = "if(outcome = 'matched', {}, NULL)"
     return settled.where("is_response").selectExpr(
         *POSITION,
         "record_ts",
@@ -39,7 +38,7 @@ def response_outcomes(settled: DataFrame) -> DataFrame:
         "status",
         "outcome",
         "if(outcome = 'matched', coalesce(prev.origin, 'log'), 'none') AS matched_from",
-        *(f"{of_match.format(f'prev.{column}')} AS {column}" for column in CALLER),
+        *(f"prev.{column}" for column in CALLER),
     )
 
 
@@ -79,7 +78,7 @@ class Correlator(MicroBatchJob):
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
         settled = self.settle(self.events(rows), batch)
-        batch.plan(self.remember, settled, batch.number)
+        batch.defer(self.remember, settled, batch.number)
         batch.append({OUTCOMES: response_outcomes(settled), DEAD_LETTERS: rejected(rows)})
 
 

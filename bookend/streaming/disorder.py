@@ -67,10 +67,10 @@ class DisorderedCorrelator(Correlator):
 
         held = self.carried("held", punctual.schema)
         waiting = stacked(held.read(before=batch.number), punctual)
-        batch.plan(held.advance, waiting.where(f"NOT ({is_due})"), batch.number)
+        batch.defer(held.advance, waiting.where(f"NOT ({is_due})"), batch.number)
 
         settled = self.settle(waiting.where(is_due), batch)
-        batch.plan(self.remember, settled, batch.number)
+        batch.defer(self.remember, settled, batch.number)
         outcomes = response_outcomes(stacked(settled, late.selectExpr("*", "'late' AS outcome")))
         batch.append({OUTCOMES: outcomes, LATE: late, DEAD_LETTERS: rejected(rows)})
 

@@ -66,7 +66,7 @@ class ExpiringCorrelator(MicroBatchJob):
         orphans = settled.where("outcome = 'orphan'").select(*LOG_COLUMNS)
         batch.append({CLOSED: closed, ORPHANS: orphans, DEAD_LETTERS: rejected(rows)})
         pending = settled.where("outcome = 'pending'").select(*fresh.columns)
-        batch.plan(still_open.advance, pending, batch.number)
+        batch.defer(still_open.advance, pending, batch.number)
 
 
 def expire_pending_stream(

@@ -146,7 +146,7 @@ class MicroBatchJob(StreamJob):
 
     @abstractmethod
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        """Plan the writes of one batch. ``rows`` is cheap to read again."""
+        """Tell ``batch`` what to write for ``rows``, which are cheap to read again."""
 
     def carried(self, name: str, schema: StructType | str) -> VersionedTable:
         """A table in the saved state that each batch replaces for the next."""

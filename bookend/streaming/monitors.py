@@ -62,7 +62,7 @@ class ThroughputMeter(MicroBatchJob):
         metrics = named(**{n: f"sum({n})" for n in sums}, max_value_bytes="max(max_value_bytes)")
         stored = self.table.read(before=batch.number, keys=rows)
         hours = stacked(rows, stored).groupBy(*self.table.key).agg(*metrics)
-        batch.plan(self.table.merge, batch.number, hours)
+        batch.defer(self.table.merge, batch.number, hours)
 
 
 @dataclass
@@ -127,7 +127,7 @@ class TraceJoiner(MicroBatchJob):
         records = stacked(recent.read(before=batch.number), rows)
         is_recent = f"record_ts >= timestamp_millis({newest_ms(records)} - {self.wait_ms})"
         may_pair = records.where(f"{is_recent} AND trace IS NOT NULL")
-        batch.plan(recent.advance, may_pair, batch.number)
+        batch.defer(recent.advance, may_pair, batch.number)
         due = records.where(f"NOT is_response AND NOT {is_recent}")
         batch.append({TRACES: self._pairs(due, records.where("is_response"))})
 

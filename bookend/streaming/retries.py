@@ -64,7 +64,7 @@ class RequestDeduplicator(MicroBatchJob):
         )
         horizon = f"timestamp_millis({newest_ms(linked)} - {self.window_ms})"
         relevant = linked.where(f"next IS NULL AND correlation_id <> '' AND record_ts >= {horizon}")
-        batch.plan(recent.advance, relevant.select(*sighting), batch.number)
+        batch.defer(recent.advance, relevant.select(*sighting), batch.number)
 
 
 @dataclass
@@ -126,7 +126,7 @@ class BurstDetector(MicroBatchJob):
         closed = closed.agg(*named(correlation_ids="count(DISTINCT correlation_id)"))
         carried = members.where("is_open").groupBy(*_CALL, "slot").agg(*_merged_parts())
         batch.append({BURSTS: closed})
-        batch.plan(open_bursts.advance, carried, batch.number)
+        batch.defer(open_bursts.advance, carried, batch.number)
 
 
 def _merged_parts() -> list[Column]:

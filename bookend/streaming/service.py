@@ -47,7 +47,7 @@ class CorrelationService(Correlator):
         # Booking requests appear only once they are remembered, so no answer can overtake them.
         remember = partial(self.remember, settled, batch.number)
         bookings = self.outputs.table(BOOKING_REQUESTS.name)
-        batch.plan(bookings.write, forwarded_records(rows), batch.number, remember)
+        batch.defer(bookings.write, forwarded_records(rows), batch.number, remember)
         batch.append(
             {
                 CONFIRMATIONS.name: confirmation_records(settled),
