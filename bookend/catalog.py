@@ -19,7 +19,16 @@ from bookend.plans import (
     stages,
     triage,
 )
-from bookend.streaming import consumers, correlator, disorder, expiry, loop, monitors, retries
+from bookend.streaming import (
+    archive,
+    consumers,
+    correlator,
+    disorder,
+    expiry,
+    loop,
+    monitors,
+    retries,
+)
 from bookend.streaming import service as service_streams
 
 _JOBS = (
@@ -108,6 +117,7 @@ _JOBS = (
     monitors.throughput_windows_stream,
     monitors.failure_alerts_stream,
     monitors.trace_join_stream,
+    archive.audit_consumed_stream,
 )
 JOBS = {job.__name__: job for job in _JOBS}
 
@@ -125,4 +135,5 @@ STREAMS = {
     "throughput_meter": monitors.ThroughputMeter,
     "failure_alerter": monitors.FailureAlerter,
     "trace_joiner": monitors.TraceJoiner,
+    "archiver": archive.Archiver,
 }

@@ -6,12 +6,14 @@ import json
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from bookend.catalog import JOBS, STREAMS
 from bookend.session import submitted_session
+from bookend.sources.folders import Folder
 from bookend.sources.kafka import stream_topic, topic_writer
 from bookend.sources.logs import SNAPSHOT_SCHEMA, stream_log
+from bookend.sources.tables import VersionedTable
 
 
 def _option(text: str) -> tuple[str, object]:
@@ -93,11 +95,19 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show(truncate=40)
 
 
+def _snapshot(folder: Folder) -> DataFrame:
+    """The newest version of a restored snapshot, or a plain table in that layout."""
+    restored = VersionedTable(folder, SNAPSHOT_SCHEMA)
+    if restored.batches():
+        return restored.read()
+    return folder.spark.read.schema(SNAPSHOT_SCHEMA).parquet(folder.path)
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     source = args.input or partial(stream_topic, spark, args.kafka)
     options = dict(args.set)
     if args.snapshot:
-        options["snapshot"] = spark.read.schema(SNAPSHOT_SCHEMA).parquet(args.snapshot)
+        options["snapshot"] = _snapshot(Folder(spark, args.snapshot))
     job = _call(STREAMS[args.job], args.job, spark, source, args.output, args.state, **options)
     if args.every:
         job.start(processingTime=args.every).awaitTermination()

@@ -6,6 +6,7 @@ from bookend.functions.sql import assign
 from bookend.operators import messages
 from bookend.operators.codec import encode, valid
 from bookend.operators.correlate import MATCHED, ORPHAN
+from bookend.operators.traffic import REPLAY_ORDER
 from bookend.sources.logs import LOG_COLUMNS
 from bookend.topics import BOOKING_REQUESTS, BOOKING_RESPONSES, CONFIRMATIONS
 
@@ -21,6 +22,18 @@ RAW_IF_NEEDED = tuple(
 )
 
 
+class FatalRecordError(RuntimeError):
+    """Strict correlation met an orphan response or a null value."""
+
+
+def stop_at_first(fatal: DataFrame) -> None:
+    """Raise an error naming the earliest of these records, with its ``cause``, if there is one."""
+    first = fatal.select("topic", *REPLAY_ORDER, "cause").orderBy(*REPLAY_ORDER).first()
+    if first:
+        place = f"{first.topic}, partition {first.partition_no}, offset {first.record_offset}"
+        raise FatalRecordError(f"{first.cause} at {place}")
+
+
 def trimmed(decoded: DataFrame) -> DataFrame:
     """Decoded traffic with only what the service stores, passes on or may have to set aside."""
     return assign(

@@ -2,15 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bookend.functions.bodies import service_json
 from bookend.functions.clock import millis_between
 from bookend.functions.records import KEY_TEXT, TYPE_HEADER, as_text, without_header
-from bookend.functions.sql import assign, named, quoted, stacked
-from bookend.operators import messages
+from bookend.functions.sql import assign, named
 from bookend.operators.codec import valid
 from bookend.operators.correlate import matches
 from bookend.operators.positions import count_records
 from bookend.operators.service import CALLER
+from bookend.operators.taps import tapped
 from bookend.operators.traffic import traffic
 from bookend.plans.inputs import read_events, read_requests, read_responses
 from bookend.sources.folders import Location
@@ -23,44 +22,21 @@ from bookend.sources.logs import (
     read_log,
     table_name,
 )
-from bookend.sources.outputs import Outputs
+from bookend.sources.outputs import CONSUMED, TAPS, Outputs
 from bookend.sources.scratch import keep
-from bookend.topics import (
-    BOOKING_REQUESTS,
-    BOOKING_RESPONSES,
-    CONFIRMATIONS,
-    INPUT_TOPICS,
-    OUTPUT_TOPICS,
-    POSTING_REQUESTS,
-    Topic,
-)
+from bookend.topics import BOOKING_RESPONSES, INPUT_TOPICS, OUTPUT_TOPICS, POSTING_REQUESTS
 
 _HEADER_COUNT = "coalesce(array_size(headers), 0)"
 
 
-def _tap(name: str, rows: DataFrame, key: str, topic: Topic) -> DataFrame:
-    value = f"{service_json(topic)} AS tap_value"
-    return rows.selectExpr(f"{quoted(name)} AS tap", *POSITION, f"{key} AS tap_key", value)
-
-
 def audit_taps(
     spark: SparkSession, data_dir: Location, output_dir: Location | None = None
 ) -> DataFrame:
     """Record each key and value at the source and the sink of the service's two branches."""
     fields = dict.fromkeys(POSTING_REQUESTS.columns + BOOKING_RESPONSES.columns)
-    events = keep(read_events(spark, data_dir, f"{KEY_TEXT} AS in_key", *fields))
-    requests, responses = events.where("NOT is_response"), events.where("is_response")
-    bookings = messages.booking_requests(requests)
-    confirmations = messages.confirmations(matches(events, *CALLER))
-    # The tap names are the ones that operators know from the service's logs.
-    tapped = stacked(
-        _tap("peek-request-source", requests, "in_key", POSTING_REQUESTS),
-        _tap("peek-request-sink", bookings, "out_key", BOOKING_REQUESTS),
-        _tap("peek-response-source", responses, "in_key", BOOKING_RESPONSES),
-        _tap("peek-response-sink", confirmations, "out_key", CONFIRMATIONS),
-    )
-    table = Outputs(spark, output_dir).table("audit_taps")
-    table.add_missing(tapped, ("tap", *POSITION))
+    events = keep(read_events(spark, data_dir, "record_key", *fields))
+    table = Outputs(spark, output_dir).table(TAPS)
+    table.add_missing(tapped(events, matches(events, *CALLER)), ("tap", *POSITION))
     return table.read()
 
 
@@ -71,7 +47,7 @@ def audit_consumed(
 
     Repeated deliveries are all kept. Running again adds only the deliveries that are new.
     """
-    table = Outputs(spark, output_dir).table("audit_consumed")
+    table = Outputs(spark, output_dir).table(CONSUMED)
     table.add_missing(read_log(spark, data_dir, *INPUT_TOPICS))
     contents = {
         "key_text": KEY_TEXT,

@@ -14,10 +14,12 @@ from bookend.operators.positions import count_records
 from bookend.operators.service import (
     CALLER,
     RAW_IF_NEEDED,
+    FatalRecordError,
     acknowledgement_records,
     confirmation_records,
     forwarded_records,
     orphan_records,
+    stop_at_first,
     trimmed,
 )
 from bookend.operators.traffic import REPLAY_ORDER, typed_responses
@@ -44,10 +46,6 @@ class UnbalancedOutputError(RuntimeError):
     """The stored outputs do not account for the input."""
 
 
-class FatalRecordError(RuntimeError):
-    """Strict correlation met an orphan response or a null value."""
-
-
 def _publish_requests(decoded: DataFrame, outputs: Outputs) -> DataFrame:
     """Publish booking requests, set invalid records aside, and return the topic, decoded."""
     outputs.add_records(
@@ -211,10 +209,7 @@ def with_fatal_causes(decoded: DataFrame) -> DataFrame:
 
 def publish_strictly(checked: DataFrame, outputs: Outputs) -> None:
     """Publish all confirmations of ``with_fatal_causes``, or none and raise if any is fatal."""
-    fatal = checked.where("cause IS NOT NULL").orderBy(*REPLAY_ORDER).first()
-    if fatal:
-        place = f"{fatal.topic}, partition {fatal.partition_no}, offset {fatal.record_offset}"
-        raise FatalRecordError(f"{fatal.cause} at {place}")
+    stop_at_first(checked.where("cause IS NOT NULL"))
     outputs.add_records({CONFIRMATIONS.name: confirmation_records(checked)})
 
 

@@ -13,6 +13,8 @@ from bookend.sources.tables import AppendTable, VersionedTable
 
 DEAD_LETTERS = "dead_letters"
 ORPHANS = "orphans"
+CONSUMED = "audit_consumed"
+TAPS = "audit_taps"
 
 
 class Outputs:

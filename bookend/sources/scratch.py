@@ -9,7 +9,9 @@ from bookend.sources.folders import Folder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # Writer options for short-lived files, which gain nothing from dictionaries and statistics.
+# Small row groups let many tasks share one file.
 READ_ONCE = {
+    "parquet.block.size": str(4 * 1024 * 1024),
     "parquet.enable.dictionary": "false",
     "parquet.column.statistics.enabled": "false",
     "parquet.size.statistics.enabled": "false",

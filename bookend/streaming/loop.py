@@ -23,7 +23,7 @@ def round_trip_stream(
     output_dir: Location | None = None,
     state_dir: Location | None = None,
 ) -> DataFrame:
-    """Stream the requests round the loop until all are answered, and account for each booking.
+    """Stream the requests through the loop until all are answered, and sum up each booking.
 
     Every request is forwarded and acknowledged. How many answers confirm and how many are orphans
     depends on timing, as a request can replace another that is still in flight.
@@ -40,12 +40,20 @@ def round_trip_stream(
     acknowledger = Acknowledger(spark, published, output / "acknowledger", state / "acknowledger")
     lander = ConfirmationLander(spark, published, output / "lander", state / "lander")
 
-    for _ in replay.deliver([POSTING_REQUESTS]):
-        service.catch_up()
-        acknowledger.catch_up()
-    while service.catch_up() and acknowledger.catch_up():
-        continue
-    lander.catch_up()
+    with replay:
+        for _ in replay.deliver([POSTING_REQUESTS]):
+            service.catch_up()
+            acknowledger.catch_up()
+        while service.catch_up() and acknowledger.catch_up():
+            continue
+        lander.catch_up()
+    return _accounts(service, acknowledger, lander)
+
+
+def _accounts(
+    service: CorrelationService, acknowledger: Acknowledger, lander: ConfirmationLander
+) -> DataFrame:
+    """What the three jobs' tables say of each booking."""
 
     def steps(rows: DataFrame, step: str, booking_id: str, *columns: str) -> DataFrame:
         return rows.selectExpr(f"'{step}' AS step", f"{booking_id} AS booking_id", *columns)

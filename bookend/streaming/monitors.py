@@ -178,9 +178,10 @@ def failure_alerts_stream(
     output, state = replay.output, replay.state
     service = CorrelationService(spark, replay.inbox, output / "service", state / "service")
     alerter = FailureAlerter(spark, output / "service", output / "alerter", state / "alerter")
-    for is_last in replay.deliver(INPUT_TOPICS):
-        service.catch_up()
-        alerter.catch_up(final=is_last)
+    with replay:
+        for is_last in replay.deliver(INPUT_TOPICS):
+            service.catch_up()
+            alerter.catch_up(final=is_last)
     return alerter.alerts()
 
 

@@ -60,7 +60,8 @@ def _parcel(queue: Folder, delivery: int, topic: Topic) -> Folder:
 class Replay:
     """One replay of a data folder. Made again with the same folders, it resumes where it stopped.
 
-    The state folder defaults to ``state`` inside the output folder.
+    The state folder defaults to ``state`` inside the output folder. To feed several jobs, call
+    ``deliver`` inside a ``with`` block.
     """
 
     def __init__(
@@ -74,10 +75,23 @@ class Replay:
         self.data = Folder(spark, data_dir)
         self.output = Outputs(spark, output_dir).folder
         self.state = Folder(spark, state_dir) if state_dir else self.output / "state"
-        self.inbox = self.state / "inbox"
+        self._queue = self.state / "replay"
+        self._finished = self.state / "replay_finished"
+        self.inbox = self._queue / "inbox"
+
+    def __enter__(self) -> "Replay":
+        return self
+
+    def __exit__(self, error_type, error, traceback) -> None:
+        """After a success, give up the copy of the logs, provided that this replay made it."""
+        if error is None:
+            self._finished.create()
+            self._queue.withdraw()
 
     def deliver(self, topics: Sequence[Topic], cut: Cut = in_replay_order) -> Iterator[bool]:
         """Put each delivery into the inbox in turn, and yield whether it was the last."""
+        if self._finished.exists():
+            return
         size = sum((self.data / table_name(topic.table)).size_bytes() for topic in topics)
         deliveries = max(LEAST_DELIVERIES, size // DELIVERY_BYTES + 1)
 
@@ -89,10 +103,9 @@ class Replay:
                 # Empty logs still make one batch, so that the jobs create their tables.
                 log.write.parquet(_parcel(folder, 0, topics[0]).path)
 
-        queue = self.state / "queue"
-        queue.publish(write_queue)
+        self._queue.publish(write_queue)
         for delivery in range(deliveries):
-            parcels = {topic: _parcel(queue, delivery, topic) for topic in topics}
+            parcels = {topic: _parcel(self._queue, delivery, topic) for topic in topics}
             waiting = [topic for topic, parcel in parcels.items() if parcel.exists()]
             for topic in waiting:
                 parcels[topic].move_to((self.inbox / topic.name).create() / f"delivery-{delivery}")
@@ -103,6 +116,7 @@ class Replay:
     def through(self, job_type: type[Job], cut: Cut = in_replay_order, **options) -> Job:
         """Run all deliveries through a job made with ``options``, and return the finished job."""
         job = job_type(self.spark, self.inbox, self.output, self.state, **options)
-        for is_last in self.deliver(job_type.TOPICS, cut):
-            job.catch_up(final=is_last)
+        with self:
+            for is_last in self.deliver(job_type.TOPICS, cut):
+                job.catch_up(final=is_last)
         return job

@@ -8,16 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from bookend.functions.records import KEY_TEXT, TRACE
 from bookend.functions.sql import stacked
 from bookend.operators.codec import rejected, valid
+from bookend.operators.correlate import MATCHED, ORPHAN
 from bookend.operators.service import (
     CALLER,
     RAW_IF_NEEDED,
     confirmation_records,
     forwarded_records,
     orphan_records,
+    stop_at_first,
 )
+from bookend.operators.taps import tapped
+from bookend.operators.traffic import traffic
 from bookend.sources.folders import Location
 from bookend.sources.logs import POSITION, read_snapshot
-from bookend.sources.outputs import DEAD_LETTERS, ORPHANS
+from bookend.sources.outputs import DEAD_LETTERS, ORPHANS, TAPS
 from bookend.streaming.batches import Batch
 from bookend.streaming.correlator import EVENT_COLUMNS, OUTCOMES, Correlator, response_outcomes
 from bookend.streaming.replay import Replay
@@ -30,20 +34,34 @@ class CorrelationService(Correlator):
 
     Each output topic has its own folder, beside the outcomes, orphans and dead letters. A
     ``snapshot`` of pending requests is loaded on the first start only, and is not forwarded again.
+    With ``taps``, all keys and values are recorded for audit. With ``strict``, an orphan or a null
+    value stops the stream before anything of its batch is published.
     """
 
     snapshot: DataFrame | None = None
+    taps: bool = False
+    strict: bool = False
 
     def __post_init__(self) -> None:
         super().__post_init__()
         if self.snapshot is not None:
             self.store.start_from_snapshot(self.snapshot)
 
+    def rows(self) -> DataFrame:
+        return traffic(*map(self.log, self.TOPICS)) if self.taps else super().rows()
+
     def events(self, records: DataFrame) -> DataFrame:
         return valid(records).selectExpr(*EVENT_COLUMNS, *RAW_IF_NEEDED)
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
         settled = self.settle(self.events(rows), batch)
+        if self.strict:
+            orphans = settled.where(ORPHAN).selectExpr("*", "'orphan' AS cause")
+            nulls = rejected(rows).where("record_value IS NULL")
+            stop_at_first(stacked(orphans, nulls.selectExpr("*", "'null_value' AS cause")))
+        if self.taps:
+            batch.append({TAPS: tapped(valid(rows), settled.where(MATCHED))})
+
         # Booking requests appear only once they are remembered, so no answer can overtake them.
         remember = partial(self.remember, settled, batch.number)
         bookings = self.outputs.table(BOOKING_REQUESTS.name)

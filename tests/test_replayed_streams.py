@@ -3,6 +3,7 @@
 from collections import Counter
 
 from bookend.streaming import (
+    archive,
     consumers,
     correlator,
     disorder,
@@ -119,11 +120,12 @@ def test_each_booking_request_is_acknowledged_once(logs, result):
     assert_rows(result.table("dead_letters"), quarantined(logs.log[BOOKINGS]))
 
 
-@job(consumers.land_confirmations_stream)
+@job(consumers.land_confirmations_stream, twice=True)
 def test_every_delivered_confirmation_lands(logs, result):
     delivered = [c for c in logs.log[CONFIRMATIONS] for _ in range(c.deliveries)]
     landed = [(*c.position, c.ms, c.key, *c.fields.values()) for c in delivered if c.valid]
     assert_rows(result, landed)
+    assert_rows(result.again, landed)
     assert_rows(result.table("dead_letters"), quarantined(delivered))
 
 
@@ -211,3 +213,15 @@ def test_traces_pair_within_five_minutes(logs, result):
         ]
         expected += pairs or [(*q.position, -1, -1, q.trace, None, None)]
     assert_rows(result, expected)
+
+
+@job(archive.audit_consumed_stream)
+def test_the_archive_holds_every_delivery_below_its_positions(logs, result):
+    expected = [
+        (*partition, own[-1].offset + 1, sum(r.deliveries for r in own))
+        for partition, own in grouped(logs.inputs, lambda r: r.place[:2]).items()
+    ]
+    assert_rows(result, expected)
+    deliveries = [r.raw for r in logs.inputs for _ in range(r.deliveries)]
+    assert_rows(result.table("audit_consumed"), deliveries)
+    assert not (result.output / "state" / "replay").exists()
