@@ -89,6 +89,17 @@ def member_types(text: str) -> str:
                      ELSE 'number' END))"""
 
 
+def plain_member_types(text: str, topic: Topic) -> str:
+    """``member_types`` for a text that ``is_plain``."""
+
+    def member(field: Field) -> str:
+        declared = "number" if field.type == "bigint" else "string"
+        kind = f"""if(contains({text}, '"{field.name}":null'), 'null', '{declared}')"""
+        return f"named_struct('name', '{field.name}', 'type', {kind})"
+
+    return f"array({listed(*map(member, topic.fields))})"
+
+
 def service_json(topic: Topic) -> str:
     """The topic's columns as a compact JSON object, in declared order and with nulls written."""
     members = listed(*(f"{quoted(field.name)}, {field.column}" for field in topic.fields))

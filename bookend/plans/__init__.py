@@ -1,5 +1,6 @@
-"""Batch jobs and reports over a data folder of captured topics.
+"""Batch jobs and reports over captured topics.
 
-Every job is called as ``job(spark, data_dir)`` and returns a DataFrame. Jobs that store tables
-also take an ``output_dir``; without one, their tables last until the application ends.
+Every job is called as ``job(spark, data)`` and returns a DataFrame; ``data`` is a data folder or a
+mapping from table names to DataFrames. Jobs that store tables also take an ``output_dir``; without
+one, their tables last until the application ends.
 """

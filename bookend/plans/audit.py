@@ -18,6 +18,7 @@ from bookend.sources.logs import (
     PARTITION,
     POSITION,
     RECORD,
+    Data,
     read_acks,
     read_log,
     table_name,
@@ -29,26 +30,24 @@ from bookend.topics import BOOKING_RESPONSES, INPUT_TOPICS, OUTPUT_TOPICS, POSTI
 _HEADER_COUNT = "coalesce(array_size(headers), 0)"
 
 
-def audit_taps(
-    spark: SparkSession, data_dir: Location, output_dir: Location | None = None
-) -> DataFrame:
+def audit_taps(spark: SparkSession, data: Data, output_dir: Location | None = None) -> DataFrame:
     """Record each key and value at the source and the sink of the service's two branches."""
     fields = dict.fromkeys(POSTING_REQUESTS.columns + BOOKING_RESPONSES.columns)
-    events = keep(read_events(spark, data_dir, "record_key", *fields))
+    events = keep(read_events(spark, data, "record_key", *fields))
     table = Outputs(spark, output_dir).table(TAPS)
     table.add_missing(tapped(events, matches(events, *CALLER)), ("tap", *POSITION))
     return table.read()
 
 
 def audit_consumed(
-    spark: SparkSession, data_dir: Location, output_dir: Location | None = None
+    spark: SparkSession, data: Data, output_dir: Location | None = None
 ) -> DataFrame:
     """Keep an unchanged copy of every delivered row, and describe the copy record by record.
 
     Repeated deliveries are all kept. Running again adds only the deliveries that are new.
     """
     table = Outputs(spark, output_dir).table(CONSUMED)
-    table.add_missing(read_log(spark, data_dir, *INPUT_TOPICS))
+    table.add_missing(read_log(spark, data, *INPUT_TOPICS))
     contents = {
         "key_text": KEY_TEXT,
         "value_bytes": "bigint(length(record_value))",
@@ -59,12 +58,10 @@ def audit_consumed(
     return described.selectExpr(*RECORD, "record_ts", "count AS deliveries", *contents)
 
 
-def audit_offsets(
-    spark: SparkSession, data_dir: Location, output_dir: Location | None = None
-) -> DataFrame:
+def audit_offsets(spark: SparkSession, data: Data, output_dir: Location | None = None) -> DataFrame:
     """Store the position to commit for each input partition once all of it has been consumed."""
     extent = count_records(
-        read_log(spark, data_dir, *INPUT_TOPICS),
+        read_log(spark, data, *INPUT_TOPICS),
         PARTITION,
         first_offset=("min", "record_offset"),
         newest=("max", "struct(record_offset, record_ts)"),
@@ -80,13 +77,13 @@ def audit_offsets(
 
 
 def audit_produced(
-    spark: SparkSession, data_dir: Location, output_dir: Location | None = None
+    spark: SparkSession, data: Data, output_dir: Location | None = None
 ) -> DataFrame:
     """Store every sent record with the broker's acknowledgements; some never got one."""
-    log = read_log(spark, data_dir, *OUTPUT_TOPICS)
+    log = read_log(spark, data, *OUTPUT_TOPICS)
     sent = log.selectExpr(*RECORD, "record_ts", f"{KEY_TEXT} AS key_text").distinct()
     acknowledged = (
-        read_acks(spark, data_dir)
+        read_acks(spark, data)
         .where("error_name IS NULL")
         .groupBy(*RECORD)
         .agg(*named(acks="count(DISTINCT acked_at)", first_acked_at="min(acked_at)"))
@@ -100,14 +97,14 @@ def audit_produced(
 
 
 def strip_type_header(
-    spark: SparkSession, data_dir: Location, output_dir: Location | None = None
+    spark: SparkSession, data: Data, output_dir: Location | None = None
 ) -> DataFrame:
     """Store the input records without the sender's class-name header, and show their headers.
 
     Nothing else changes, down to the order and the repeats of the other headers.
     """
     stripped = assign(
-        read_log(spark, data_dir, *INPUT_TOPICS),
+        read_log(spark, data, *INPUT_TOPICS),
         headers=without_header(TYPE_HEADER),
         removed=f"coalesce(array_size(headers) - array_size({without_header(TYPE_HEADER)}), 0)",
     )
@@ -119,10 +116,7 @@ def strip_type_header(
 
 
 def audit_sample(
-    spark: SparkSession,
-    data_dir: Location,
-    output_dir: Location | None = None,
-    share: float = 0.05,
+    spark: SparkSession, data: Data, output_dir: Location | None = None, share: float = 0.05
 ) -> DataFrame:
     """Draw a repeatable sample of bookings with their whole histories, and list its records.
 
@@ -136,8 +130,8 @@ def audit_sample(
         return chosen.select(*LOG_COLUMNS).distinct()
 
     sample = {
-        table_name(POSTING_REQUESTS.table): sampled(read_requests(spark, data_dir)),
-        table_name(BOOKING_RESPONSES.table): sampled(read_responses(spark, data_dir)),
+        table_name(POSTING_REQUESTS.table): sampled(read_requests(spark, data)),
+        table_name(BOOKING_RESPONSES.table): sampled(read_responses(spark, data)),
     }
     outputs = Outputs(spark, output_dir)
     outputs.add_records(sample)

@@ -19,25 +19,24 @@ from bookend.operators.periods import fill_periods
 from bookend.operators.sequence import with_neighbours
 from bookend.operators.traffic import REPLAY_ORDER
 from bookend.plans.inputs import newest_valid_ms, read_events, read_traffic
-from bookend.sources.folders import Location
-from bookend.sources.logs import read_snapshot
+from bookend.sources.logs import Data, read_snapshot
 from bookend.topics import INPUT_TOPICS
 
 AGE_BANDS_MS = {"under_1h": HOUR_MS, "under_1d": DAY_MS, "under_7d": 7 * DAY_MS}
 
 
-def pending_aging(spark: SparkSession, data_dir: Location) -> DataFrame:
+def pending_aging(spark: SparkSession, data: Data) -> DataFrame:
     """Break down pending requests, those of the snapshot included, by caller and age.
 
     Pending requests never expire, so this shows who fills the store. Age is measured up to the
     newest valid record; without one there is nothing to report.
     """
-    now = newest_valid_ms(spark, data_dir, *INPUT_TOPICS)
+    now = newest_valid_ms(spark, data, *INPUT_TOPICS)
     size = "coalesce(octet_length(payload), 0) AS bytes"
-    records = valid(read_traffic(spark, data_dir)).selectExpr(
+    records = valid(read_traffic(spark, data)).selectExpr(
         "booking_id", *REPLAY_ORDER, f"{PRODUCER} AS producer", size
     )
-    entries = read_snapshot(spark, data_dir).selectExpr(
+    entries = read_snapshot(spark, data).selectExpr(
         "booking_id", "stored_at", f"{UNKNOWN_PRODUCER} AS producer", size
     )
     age = f"{now} - coalesce(unix_millis(record_ts), stored_at) AS age_ms"
@@ -51,14 +50,14 @@ def pending_aging(spark: SparkSession, data_dir: Location) -> DataFrame:
     )
 
 
-def backlog_peaks(spark: SparkSession, data_dir: Location) -> DataFrame:
+def backlog_peaks(spark: SparkSession, data: Data) -> DataFrame:
     """Track how many requests are pending at once: each hour's peak, mean and closing level.
 
     Records of the same millisecond take effect together. Levels are first worked out within each
     hour, from its milliseconds, and only the hours' net changes are then added up in sequence.
     """
     instants = (
-        with_previous(read_events(spark, data_dir))
+        with_previous(read_events(spark, data))
         .groupBy(
             *named(
                 hour=period_number("record_ts", HOUR_MS),
@@ -93,13 +92,13 @@ def backlog_peaks(spark: SparkSession, data_dir: Location) -> DataFrame:
     )
 
 
-def daily_control_totals(spark: SparkSession, data_dir: Location) -> DataFrame:
+def daily_control_totals(spark: SparkSession, data: Data) -> DataFrame:
     """Close each day with totals that prove no request or response went missing.
 
     The day's flows come from what precedes each record, and its closing backlog from what follows
     each request. The two are independent, and reading the result fails if they disagree.
     """
-    records = read_traffic(spark, data_dir).selectExpr(
+    records = read_traffic(spark, data).selectExpr(
         "booking_id", *REPLAY_ORDER, "reason IS NULL AS is_valid"
     )
     linked = with_neighbours(records.distinct(), REPLAY, ("is_response",), ("record_ts",))

@@ -19,17 +19,16 @@ from bookend.operators.ranks import percentiles
 from bookend.operators.service import is_mass_failure
 from bookend.operators.traffic import events
 from bookend.plans.inputs import read_requests, read_responses
-from bookend.sources.folders import Location
-from bookend.sources.logs import PARTITION, RECORD, read_log
+from bookend.sources.logs import PARTITION, RECORD, Data, read_log
 from bookend.sources.scratch import keep
 from bookend.topics import INPUT_TOPICS
 
 ALLOWED_DELAYS_MS = (0, SECOND_MS, 10 * SECOND_MS, MINUTE_MS, 10 * MINUTE_MS, HOUR_MS, DAY_MS)
 
 
-def partition_hot_keys(spark: SparkSession, data_dir: Location, top: int = 3) -> DataFrame:
+def partition_hot_keys(spark: SparkSession, data: Data, top: int = 3) -> DataFrame:
     """Name the keys that load each input partition most, and compare it with its topic's mean."""
-    log = read_log(spark, data_dir, *INPUT_TOPICS)
+    log = read_log(spark, data, *INPUT_TOPICS)
     loads = count_records(log, PARTITION).selectExpr(
         *PARTITION,
         "records AS partition_records",
@@ -55,9 +54,9 @@ def partition_hot_keys(spark: SparkSession, data_dir: Location, top: int = 3) ->
     )
 
 
-def lateness_profile(spark: SparkSession, data_dir: Location) -> DataFrame:
+def lateness_profile(spark: SparkSession, data: Data) -> DataFrame:
     """Show how many records each allowed delay would treat as late, to choose one for streams."""
-    records = read_log(spark, data_dir, *INPUT_TOPICS).select(*RECORD, "record_ts").distinct()
+    records = read_log(spark, data, *INPUT_TOPICS).select(*RECORD, "record_ts").distinct()
     per_delay = (
         f"struct({ms}L AS allowed_ms, count_if(lateness_ms > {ms}) AS late_records)"
         for ms in ALLOWED_DELAYS_MS
@@ -81,9 +80,7 @@ def lateness_profile(spark: SparkSession, data_dir: Location) -> DataFrame:
     )
 
 
-def producer_clock_skew(
-    spark: SparkSession, data_dir: Location, plausible_ms: int = DAY_MS
-) -> DataFrame:
+def producer_clock_skew(spark: SparkSession, data: Data, plausible_ms: int = DAY_MS) -> DataFrame:
     """Compare each caller's own event times with its record times, to see whose clock to trust.
 
     Differences beyond ``plausible_ms`` are counted apart and left out of the statistics.
@@ -94,7 +91,7 @@ def producer_clock_skew(
                         THEN 'plausible'
                     ELSE 'implausible' END"""
     requests = events(
-        read_requests(spark, data_dir),
+        read_requests(spark, data),
         f"{PRODUCER} AS producer",
         f"{kind} AS kind",
         f"if({kind} = 'plausible', {sent} - event_time, NULL) AS skew_ms",
@@ -115,14 +112,14 @@ def producer_clock_skew(
     )
 
 
-def traffic_anomalies(spark: SparkSession, data_dir: Location, threshold: float = 5.0) -> DataFrame:
+def traffic_anomalies(spark: SparkSession, data: Data, threshold: float = 5.0) -> DataFrame:
     """Flag floods and outages: hours far from a topic's usual traffic at that time of day.
 
     The score is the distance from the median in median absolute deviations, so the anomalies do
     not distort the level against which they are judged.
     """
     hour = f"{period_number('record_ts', HOUR_MS)} AS hour"
-    log = read_log(spark, data_dir, *INPUT_TOPICS).selectExpr(*RECORD, hour)
+    log = read_log(spark, data, *INPUT_TOPICS).selectExpr(*RECORD, hour)
     same_time_of_day = "OVER (PARTITION BY topic, pmod(hour, 24))"
     return (
         fill_periods(count_records(log, ("topic", "hour")), "hour", key=["topic"])
@@ -143,13 +140,13 @@ def traffic_anomalies(spark: SparkSession, data_dir: Location, threshold: float
     )
 
 
-def failure_incidents(spark: SparkSession, data_dir: Location) -> DataFrame:
+def failure_incidents(spark: SparkSession, data: Data) -> DataFrame:
     """Group consecutive hours of mass failure into incidents, and count the bookings they hit.
 
     A booking has not recovered if no success follows its last failure in the incident.
     """
     per_booking_hour = keep(
-        events(read_responses(spark, data_dir), "status")
+        events(read_responses(spark, data), "status")
         .groupBy("booking_id", *named(hour=period_number("record_ts", HOUR_MS)))
         .agg(
             *named(

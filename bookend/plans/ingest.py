@@ -7,7 +7,7 @@ from bookend.operators.codec import decode, encode, rejected, valid
 from bookend.operators.messages import rekey
 from bookend.plans.inputs import read_decoded, read_requests, read_traffic
 from bookend.sources.folders import Location
-from bookend.sources.logs import POSITION, RECORD
+from bookend.sources.logs import POSITION, RECORD, Data
 from bookend.sources.outputs import DEAD_LETTERS, Outputs
 from bookend.topics import BOOKING_RESPONSES, POSTING_REQUESTS, REKEYED_REQUESTS, Topic
 
@@ -22,37 +22,35 @@ def _ingest(decoded: DataFrame, topic: Topic, key_name: str, outputs: Outputs) -
 
 
 def ingest_requests(
-    spark: SparkSession, data_dir: Location, output_dir: Location | None = None
+    spark: SparkSession, data: Data, output_dir: Location | None = None
 ) -> DataFrame:
     """Load posting requests into a typed table, one row per valid record, and return the table.
 
     Invalid records go to the dead-letter table. Records that were loaded before are skipped.
     """
-    decoded = read_decoded(spark, data_dir, POSTING_REQUESTS)
+    decoded = read_decoded(spark, data, POSTING_REQUESTS)
     return _ingest(decoded, POSTING_REQUESTS, "key_text", Outputs(spark, output_dir))
 
 
 def ingest_responses(
-    spark: SparkSession, data_dir: Location, output_dir: Location | None = None
+    spark: SparkSession, data: Data, output_dir: Location | None = None
 ) -> DataFrame:
     """Load booking responses into a typed table, one row per valid record, and return the table.
 
     The record key becomes ``booking_id`` and is kept even where the body names another booking.
     Invalid records go to the dead-letter table. Records that were loaded before are skipped.
     """
-    decoded = read_decoded(spark, data_dir, BOOKING_RESPONSES)
+    decoded = read_decoded(spark, data, BOOKING_RESPONSES)
     return _ingest(decoded, BOOKING_RESPONSES, "booking_id", Outputs(spark, output_dir))
 
 
-def dead_letters(
-    spark: SparkSession, data_dir: Location, output_dir: Location | None = None
-) -> DataFrame:
+def dead_letters(spark: SparkSession, data: Data, output_dir: Location | None = None) -> DataFrame:
     """Store the undecodable records of both input topics byte for byte, and list them.
 
     Each has a reason: ``empty``, ``malformed`` or ``bad_field``.
     """
     outputs = Outputs(spark, output_dir)
-    outputs.add_records({DEAD_LETTERS: rejected(read_traffic(spark, data_dir)).distinct()})
+    outputs.add_records({DEAD_LETTERS: rejected(read_traffic(spark, data)).distinct()})
     return outputs.read(DEAD_LETTERS).selectExpr(
         *RECORD,
         "record_ts",
@@ -64,7 +62,7 @@ def dead_letters(
 
 def repartition_requests(
     spark: SparkSession,
-    data_dir: Location,
+    data: Data,
     output_dir: Location | None = None,
     partitions: int = TARGET_PARTITIONS,
 ) -> DataFrame:
@@ -73,7 +71,7 @@ def repartition_requests(
     An id's target partition is a hash of the id alone. Each partition is written as sorted ranges,
     so a busy id continues, in replay order, from one file into the next. The copy is written once.
     """
-    records = encode(rekey(valid(read_requests(spark, data_dir))), REKEYED_REQUESTS).distinct()
+    records = encode(rekey(valid(read_requests(spark, data))), REKEYED_REQUESTS).distinct()
     target = f"int(pmod(xxhash64(record_key), {partitions})) AS target_partition"
     order = ("target_partition", "record_key", "record_ts", *POSITION)
     placed = records.selectExpr("*", target).repartitionByRange(*order).sortWithinPartitions(*order)

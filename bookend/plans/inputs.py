@@ -7,39 +7,38 @@ from bookend.functions.sql import stacked
 from bookend.operators.codec import decode, valid
 from bookend.operators.periods import newest_ms
 from bookend.operators.traffic import events, typed_requests, typed_responses
-from bookend.sources.folders import Location
-from bookend.sources.logs import read_log
+from bookend.sources.logs import Data, read_log
 from bookend.topics import BOOKING_RESPONSES, POSTING_REQUESTS, Topic
 
 
-def read_decoded(spark: SparkSession, data_dir: Location, topic: Topic) -> DataFrame:
+def read_decoded(spark: SparkSession, data: Data, topic: Topic) -> DataFrame:
     """Every row of one topic with its typed fields and, if it is invalid, the reason."""
-    return decode(read_log(spark, data_dir, topic), topic)
+    return decode(read_log(spark, data, topic), topic)
 
 
-def read_requests(spark: SparkSession, data_dir: Location) -> DataFrame:
-    return typed_requests(read_log(spark, data_dir, POSTING_REQUESTS))
+def read_requests(spark: SparkSession, data: Data) -> DataFrame:
+    return typed_requests(read_log(spark, data, POSTING_REQUESTS))
 
 
-def read_responses(spark: SparkSession, data_dir: Location) -> DataFrame:
-    return typed_responses(read_log(spark, data_dir, BOOKING_RESPONSES))
+def read_responses(spark: SparkSession, data: Data) -> DataFrame:
+    return typed_responses(read_log(spark, data, BOOKING_RESPONSES))
 
 
-def read_traffic(spark: SparkSession, data_dir: Location) -> DataFrame:
+def read_traffic(spark: SparkSession, data: Data) -> DataFrame:
     """Every row of both input topics, valid or not, repeats included."""
-    return stacked(read_requests(spark, data_dir), read_responses(spark, data_dir))
+    return stacked(read_requests(spark, data), read_responses(spark, data))
 
 
-def read_events(spark: SparkSession, data_dir: Location, *columns: str) -> DataFrame:
+def read_events(spark: SparkSession, data: Data, *columns: str) -> DataFrame:
     """Each valid request and response once, ready for correlation, with ``columns``."""
-    return events(read_traffic(spark, data_dir), *columns)
+    return events(read_traffic(spark, data), *columns)
 
 
-def newest_valid_ms(spark: SparkSession, data_dir: Location, *topics: Topic) -> str:
+def newest_valid_ms(spark: SparkSession, data: Data, *topics: Topic) -> str:
     """An SQL literal for "now": the newest valid record's epoch milliseconds, or null if none.
 
     Only the last hour of the logs is decoded, unless it holds no valid record.
     """
-    log_end = newest_ms(read_log(spark, data_dir, *topics))
-    times = stacked(*(valid(read_decoded(spark, data_dir, t)).select("record_ts") for t in topics))
+    log_end = newest_ms(read_log(spark, data, *topics))
+    times = stacked(*(valid(read_decoded(spark, data, t)).select("record_ts") for t in topics))
     return newest_ms(times.where(f"record_ts >= timestamp_millis({log_end} - {HOUR_MS})"), times)

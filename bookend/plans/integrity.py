@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bookend.functions.bodies import is_object, member_types
+from bookend.functions.bodies import is_object, is_plain, member_types, plain_member_types
 from bookend.functions.records import KEY_TEXT, TRACE
 from bookend.functions.sql import listed, named, quoted, stacked
 from bookend.operators.codec import valid
@@ -19,13 +19,12 @@ from bookend.operators.positions import count_records
 from bookend.operators.sequence import so_far, with_neighbours, with_totals
 from bookend.operators.traffic import REPLAY_ORDER, events
 from bookend.plans.inputs import read_decoded, read_events, read_responses
-from bookend.sources.folders import Location
-from bookend.sources.logs import POSITION, RECORD, read_log
+from bookend.sources.logs import POSITION, RECORD, Data, read_log
 from bookend.sources.scratch import keep
-from bookend.topics import BOOKING_REQUESTS, CONFIRMATIONS, INPUT_TOPICS, STORE_CHANGELOG
+from bookend.topics import BOOKING_REQUESTS, CONFIRMATIONS, INPUT_TOPICS, STORE_CHANGELOG, Topic
 
 
-def double_bookings(spark: SparkSession, data_dir: Location) -> DataFrame:
+def double_bookings(spark: SparkSession, data: Data) -> DataFrame:
     """Find confirmations after which the booking was answered again, before any new request.
 
     The finding is ``double_booked`` for two or more successes, ``hidden_success`` for a success
@@ -33,7 +32,7 @@ def double_bookings(spark: SparkSession, data_dir: Location) -> DataFrame:
     otherwise ``harmless``.
     """
     answered_again = with_neighbours(
-        read_events(spark, data_dir, "correlation_id", "status"),
+        read_events(spark, data, "correlation_id", "status"),
         REPLAY,
         previous=("is_response", "correlation_id"),
         following=("is_response",),
@@ -69,13 +68,13 @@ def double_bookings(spark: SparkSession, data_dir: Location) -> DataFrame:
     )
 
 
-def key_body_mismatches(spark: SparkSession, data_dir: Location) -> DataFrame:
+def key_body_mismatches(spark: SparkSession, data: Data) -> DataFrame:
     """Find responses whose key and body name different bookings.
 
     Correlation goes by the key, so such a response may have confirmed the wrong payment.
     """
     differs = "is_response AND NOT booking_id <=> booking_request_id"
-    carried = read_events(spark, data_dir, "booking_request_id")
+    carried = read_events(spark, data, "booking_request_id")
     linked = keep(with_previous(carried, among=f"NOT is_response OR ({differs})"))
     requested = linked.where("NOT is_response").selectExpr("booking_id AS id", "true AS is_known")
     mismatches = linked.where("is_response").selectExpr(
@@ -98,14 +97,14 @@ def key_body_mismatches(spark: SparkSession, data_dir: Location) -> DataFrame:
     )
 
 
-def crossed_confirmations(spark: SparkSession, data_dir: Location) -> DataFrame:
+def crossed_confirmations(spark: SparkSession, data: Data) -> DataFrame:
     """Find confirmations that gave one caller the answer meant for another request.
 
     A response echoes its request's trace header. Where the matched request has another trace, the
     intended request is the last one before the response, of any booking, with the response's.
     """
     linked = with_previous(
-        read_events(spark, data_dir, "correlation_id", f"{TRACE} AS trace"),
+        read_events(spark, data, "correlation_id", f"{TRACE} AS trace"),
         "correlation_id",
         "trace",
         among="trace IS NOT NULL",
@@ -123,7 +122,7 @@ def crossed_confirmations(spark: SparkSession, data_dir: Location) -> DataFrame:
     )
 
 
-def split_keys(spark: SparkSession, data_dir: Location) -> DataFrame:
+def split_keys(spark: SparkSession, data: Data) -> DataFrame:
     """Find bookings whose responses arrived in more than one partition.
 
     A reader that keeps its state by partition would miss the strays. The home partition is the
@@ -131,7 +130,7 @@ def split_keys(spark: SparkSession, data_dir: Location) -> DataFrame:
     """
     by_size = "PARTITION BY booking_id ORDER BY responses DESC, partition_no"
     return (
-        events(read_responses(spark, data_dir))
+        events(read_responses(spark, data))
         .where("booking_id IS NOT NULL")
         .groupBy("booking_id", "partition_no")
         .agg(*named(responses="count(*)", first_ts="min(record_ts)"))
@@ -150,18 +149,25 @@ def split_keys(spark: SparkSession, data_dir: Location) -> DataFrame:
     )
 
 
-def schema_drift(spark: SparkSession, data_dir: Location) -> DataFrame:
+def _with_members(log: DataFrame, topic: Topic) -> DataFrame:
+    """Each row's top-level ``members``, by name and type; null if it holds no object."""
+    text = "string(record_value)"
+    members = f"""CASE WHEN {is_plain(text, topic)} THEN {plain_member_types(text, topic)}
+                       WHEN is_valid_utf8({text}) AND {is_object(text)} THEN {member_types(text)}
+                  END AS members"""
+    return log.selectExpr(*RECORD, "record_ts", members)
+
+
+def schema_drift(spark: SparkSession, data: Data) -> DataFrame:
     """Show which top-level fields and JSON types senders really use in each input topic.
 
     Decoding ignores unknown and misspelled names, so they are visible nowhere else. Every record
     that holds a JSON object counts, even one with a bad time or status.
     """
-    text = "string(record_value)"
-    members = f"if(is_valid_utf8({text}) AND {is_object(text)}, {member_types(text)}, NULL)"
-    log = read_log(spark, data_dir, *INPUT_TOPICS)
+    records = (_with_members(read_log(spark, data, topic), topic) for topic in INPUT_TOPICS)
     # Records are counted by shape first, so members are spread out once per shape.
     shapes = count_records(
-        log.selectExpr(*RECORD, "record_ts", f"{members} AS members"),
+        stacked(*records),
         ("topic", "members"),
         first_seen=("min", "record_ts"),
         last_seen=("max", "record_ts"),
@@ -192,19 +198,19 @@ def schema_drift(spark: SparkSession, data_dir: Location) -> DataFrame:
     )
 
 
-def reconcile_published_outputs(spark: SparkSession, data_dir: Location) -> DataFrame:
+def reconcile_published_outputs(spark: SparkSession, data: Data) -> DataFrame:
     """Check a running service from outside: what it sent should be confirmed or still stored.
 
     A booking is ``unaccounted`` if more was sent than that, as after a superseded request, and in
     ``excess`` if less was.
     """
-    bookings = valid(read_decoded(spark, data_dir, BOOKING_REQUESTS))
+    bookings = valid(read_decoded(spark, data, BOOKING_REQUESTS))
     sent = bookings.selectExpr(*POSITION, "booking_request_id AS booking_id", "'sent' AS seen_as")
-    confirmed = valid(read_decoded(spark, data_dir, CONFIRMATIONS)).selectExpr(
+    confirmed = valid(read_decoded(spark, data, CONFIRMATIONS)).selectExpr(
         *POSITION, f"{booking_id_of(KEY_TEXT)} AS booking_id", "'confirmed' AS seen_as"
     )
     stored = (
-        read_log(spark, data_dir, STORE_CHANGELOG)
+        read_log(spark, data, STORE_CHANGELOG)
         .groupBy(*named(booking_id=KEY_TEXT), "partition_no")
         .agg(*named(is_stored="max_by(record_value IS NOT NULL, record_offset)"))
         .where("is_stored")

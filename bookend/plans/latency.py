@@ -17,16 +17,16 @@ from bookend.operators.correlate import (
 from bookend.operators.ranks import by_value, percentiles
 from bookend.operators.sequence import so_far, with_totals
 from bookend.plans.inputs import newest_valid_ms, read_events
-from bookend.sources.folders import Location
+from bookend.sources.logs import Data
 from bookend.sources.scratch import keep
 from bookend.topics import INPUT_TOPICS
 
 HORIZONS_MS = (100, SECOND_MS, 10 * SECOND_MS, MINUTE_MS, 5 * MINUTE_MS, HOUR_MS, DAY_MS)
 
 
-def latency_percentiles(spark: SparkSession, data_dir: Location) -> DataFrame:
+def latency_percentiles(spark: SparkSession, data: Data) -> DataFrame:
     """Report exact percentiles of the time from request to response, per day and status."""
-    latencies = matches(read_events(spark, data_dir, "status"), "record_ts").select(
+    latencies = matches(read_events(spark, data, "status"), "record_ts").select(
         named(response_day=utc_day("record_ts"), status=STATUS_TEXT, latency=SINCE_PREVIOUS_MS)
     )
     key = ("response_day", "status")
@@ -36,13 +36,13 @@ def latency_percentiles(spark: SparkSession, data_dir: Location) -> DataFrame:
 
 
 def deadline_attainment(
-    spark: SparkSession, data_dir: Location, deadline_ms: int = 10 * SECOND_MS
+    spark: SparkSession, data: Data, deadline_ms: int = 10 * SECOND_MS
 ) -> DataFrame:
     """Report the share of requests answered within the deadline, by day and caller, with subtotals.
 
     A superseded request counts as unanswered.
     """
-    events = read_events(spark, data_dir, f"{PRODUCER} AS caller")
+    events = read_events(spark, data, f"{PRODUCER} AS caller")
     daily = (
         request_fates(events, "record_ts")
         .groupBy(*named(day=utc_day("record_ts")), "caller")
@@ -73,16 +73,16 @@ def deadline_attainment(
     )
 
 
-def answer_time_curve(spark: SparkSession, data_dir: Location) -> DataFrame:
+def answer_time_curve(spark: SparkSession, data: Data) -> DataFrame:
     """Estimate each caller's chance of still having no answer after a given wait.
 
     This is the Kaplan-Meier estimate, a basis for choosing a timeout. A wait that was cut short,
     by a newer request or by the end of the logs, counts for as long as it lasted.
     """
-    now = newest_valid_ms(spark, data_dir, *INPUT_TOPICS)
+    now = newest_valid_ms(spark, data, *INPUT_TOPICS)
     wait = named(wait=f"coalesce(unix_millis(next.record_ts), {now}) - unix_millis(record_ts)")
     histogram = (
-        request_fates(read_events(spark, data_dir, f"{PRODUCER} AS producer"), "record_ts")
+        request_fates(read_events(spark, data, f"{PRODUCER} AS producer"), "record_ts")
         .groupBy("producer", *wait)
         .agg(*named(waits="count(*)", answers=f"count_if({CONFIRMED})"))
     )

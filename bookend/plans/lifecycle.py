@@ -18,13 +18,14 @@ from bookend.operators.sequence import so_far, with_neighbours, with_totals
 from bookend.operators.traffic import REPLAY_ORDER
 from bookend.plans.inputs import read_events
 from bookend.sources.folders import Location
+from bookend.sources.logs import Data
 from bookend.sources.outputs import Outputs
 from bookend.sources.scratch import keep
 
 _STATE = f"if(is_response, {STATUS_TEXT}, 'PENDING')"
 
 
-def payment_lifecycle(spark: SparkSession, data_dir: Location) -> DataFrame:
+def payment_lifecycle(spark: SparkSession, data: Data) -> DataFrame:
     """Sum up each requested payment: attempts, answers, current state and time to first success.
 
     Orphan responses are counted, but never change the state.
@@ -33,7 +34,7 @@ def payment_lifecycle(spark: SparkSession, data_dir: Location) -> DataFrame:
     first_success = f"min(record_ts) FILTER (WHERE {MATCHED} AND status = 'SUCCESS')"
     last_state = f"max_by({_STATE}, struct({listed(*REPLAY_ORDER)})) FILTER (WHERE NOT {ORPHAN})"
     return (
-        with_previous(read_events(spark, data_dir, "correlation_id", "status"))
+        with_previous(read_events(spark, data, "correlation_id", "status"))
         .groupBy("booking_id")
         .agg(
             *named(
@@ -52,13 +53,13 @@ def payment_lifecycle(spark: SparkSession, data_dir: Location) -> DataFrame:
 
 
 def booking_state_history(
-    spark: SparkSession, data_dir: Location, output_dir: Location | None = None
+    spark: SparkSession, data: Data, output_dir: Location | None = None
 ) -> DataFrame:
     """Store each booking's successive states with their periods of validity.
 
     Every request and every matching response opens a version; the last one has no ``valid_to``.
     """
-    events = read_events(spark, data_dir, "correlation_id", "status")
+    events = read_events(spark, data, "correlation_id", "status")
     versions = with_previous(events, "correlation_id", where=f"NOT {ORPHAN}").selectExpr(
         "booking_id",
         *REPLAY_ORDER,
@@ -77,12 +78,12 @@ def booking_state_history(
     return Outputs(spark, output_dir).replace("booking_state_history", history)
 
 
-def retry_effectiveness(spark: SparkSession, data_dir: Location) -> DataFrame:
+def retry_effectiveness(spark: SparkSession, data: Data) -> DataFrame:
     """Show whether retrying pays: the success rate by attempt number and by the prior result.
 
     Attempts are counted from a booking's first request, and afresh after each success.
     """
-    requests = request_fates(read_events(spark, data_dir, "status"), "status").selectExpr(
+    requests = request_fates(read_events(spark, data, "status"), "status").selectExpr(
         "booking_id",
         *REPLAY_ORDER,
         f"{CONFIRMED} AS answered",
@@ -118,10 +119,10 @@ def retry_effectiveness(spark: SparkSession, data_dir: Location) -> DataFrame:
     )
 
 
-def flow_transitions(spark: SparkSession, data_dir: Location) -> DataFrame:
+def flow_transitions(spark: SparkSession, data: Data) -> DataFrame:
     """Map how bookings move between requests and answers, with each step's share and duration."""
     step = f"if(is_response, {STATUS_TEXT}, 'REQUEST') AS step"
-    steps = read_events(spark, data_dir, step).where("booking_id IS NOT NULL")
+    steps = read_events(spark, data, step).where("booking_id IS NOT NULL")
     moves = f"""stack(2,
         coalesce(prev.step, 'START'), step, {SINCE_PREVIOUS_MS},
         step, if(next IS NULL, 'END', NULL), NULL) AS (from_step, to_step, gap_ms)"""

@@ -11,16 +11,16 @@ from bookend.operators.codec import valid
 from bookend.operators.graph import components, nearest_sources
 from bookend.operators.lookup import lookup
 from bookend.plans.inputs import read_requests, read_responses
-from bookend.sources.folders import Location
+from bookend.sources.logs import Data
 from bookend.sources.scratch import keep
 
 _BOOKING_NODE = "concat('b', booking_id)"
 _CORRELATION_NODE = "concat('c', correlation_id)"
 
 
-def _uses(spark: SparkSession, data_dir: Location) -> DataFrame:
+def _uses(spark: SparkSession, data: Data) -> DataFrame:
     """Each requested booking with each correlation id that it was requested under."""
-    requests = valid(read_requests(spark, data_dir))
+    requests = valid(read_requests(spark, data))
     return keep(requests.select("booking_id", "correlation_id").distinct())
 
 
@@ -35,12 +35,12 @@ def _shared_uses(uses: DataFrame) -> DataFrame:
     return lookup(uses, shared, ["correlation_id"], "inner")
 
 
-def linked_payment_groups(spark: SparkSession, data_dir: Location) -> DataFrame:
+def linked_payment_groups(spark: SparkSession, data: Data) -> DataFrame:
     """Group the bookings that reused correlation ids tie together, directly or through others.
 
     A group is named after its first booking id. Bookings without any link are left out.
     """
-    edges = _shared_uses(_uses(spark, data_dir)).selectExpr("booking_id AS a", "first_user AS b")
+    edges = _shared_uses(_uses(spark, data)).selectExpr("booking_id AS a", "first_user AS b")
     members = components(edges)
     groups = members.groupBy("component").agg(*named(group_id="min(node)", group_size="count(*)"))
     return lookup(members, groups, ["component"]).selectExpr(
@@ -48,15 +48,15 @@ def linked_payment_groups(spark: SparkSession, data_dir: Location) -> DataFrame:
     )
 
 
-def misrouting_reach(spark: SparkSession, data_dir: Location) -> DataFrame:
+def misrouting_reach(spark: SparkSession, data: Data) -> DataFrame:
     """Rank bookings by how few shared correlation ids lie between them and a misrouted response.
 
     A response is misrouted if its key and body name different bookings; both are then suspects,
     provided that they were requested.
     """
-    uses = _uses(spark, data_dir)
+    uses = _uses(spark, data)
     suspects = (
-        read_responses(spark, data_dir)
+        read_responses(spark, data)
         .where("booking_id <> booking_request_id")
         .selectExpr("explode(array(booking_id, booking_request_id)) AS booking_id")
         .distinct()

@@ -21,18 +21,18 @@ from bookend.operators.service import CALLER, RAW_IF_NEEDED
 from bookend.operators.traffic import REPLAY_ORDER
 from bookend.plans.inputs import read_events, read_traffic
 from bookend.sources.folders import Location
-from bookend.sources.logs import LOG_COLUMNS, POSITION
+from bookend.sources.logs import LOG_COLUMNS, POSITION, Data
 from bookend.sources.outputs import Outputs
 from bookend.sources.scratch import keep
 from bookend.topics import POSTING_REQUESTS
 
 
-def correlate(spark: SparkSession, data_dir: Location) -> DataFrame:
+def correlate(spark: SparkSession, data: Data) -> DataFrame:
     """Pair each response with the request that was pending under its key.
 
     The newest request wins, any status consumes it, and no record is used twice.
     """
-    events = read_events(spark, data_dir, *CALLER, "status")
+    events = read_events(spark, data, *CALLER, "status")
     return matches(events, *POSITION, "record_ts", *CALLER).selectExpr(
         "partition_no AS response_partition",
         "record_offset AS response_offset",
@@ -48,17 +48,17 @@ def correlate(spark: SparkSession, data_dir: Location) -> DataFrame:
     )
 
 
-def pending_requests(spark: SparkSession, data_dir: Location) -> DataFrame:
+def pending_requests(spark: SparkSession, data: Data) -> DataFrame:
     """List the requests that are still waiting for an answer when the logs end, however old."""
     fields = POSTING_REQUESTS.columns
-    records = valid(read_traffic(spark, data_dir)).select("booking_id", *REPLAY_ORDER, *fields)
+    records = valid(read_traffic(spark, data)).select("booking_id", *REPLAY_ORDER, *fields)
     return pending(records).selectExpr(
         "booking_id", *POSITION, *fields, "unix_millis(record_ts) AS stored_at"
     )
 
 
 def orphan_responses(
-    spark: SparkSession, data_dir: Location, output_dir: Location | None = None
+    spark: SparkSession, data: Data, output_dir: Location | None = None
 ) -> DataFrame:
     """Store the responses that found nothing pending, with their raw records, and say why.
 
@@ -68,7 +68,7 @@ def orphan_responses(
     # Only an id that opens with a response can be unknown or early, and its first request then
     # follows a response. No other requests need to be looked at again.
     telling = f"{ORPHAN} OR (NOT is_response AND prev.is_response)"
-    linked = with_previous(read_events(spark, data_dir, "status", *RAW_IF_NEEDED), where=telling)
+    linked = with_previous(read_events(spark, data, "status", *RAW_IF_NEEDED), where=telling)
     explained = with_totals(
         keep(linked),
         REPLAY,
@@ -85,13 +85,13 @@ def orphan_responses(
     return stored.select(*POSITION, "record_ts", "booking_id", "status", "reason")
 
 
-def superseded_requests(spark: SparkSession, data_dir: Location) -> DataFrame:
+def superseded_requests(spark: SparkSession, data: Data) -> DataFrame:
     """List the requests that a newer one silently replaced.
 
     ``caller_answered`` tells a harmless retry from a caller left waiting: it is true if some
     request of the same booking with the same correlation id was confirmed.
     """
-    events = read_events(spark, data_dir, "correlation_id")
+    events = read_events(spark, data, "correlation_id")
     requests = keep(request_fates(events, "record_ts", "correlation_id"))
     caller = ("booking_id", "correlation_id")
     answered = requests.where(CONFIRMED).selectExpr(*caller, "true AS answered").distinct()

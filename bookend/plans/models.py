@@ -15,8 +15,7 @@ from bookend.operators.positions import count_records
 from bookend.operators.ranks import percentiles
 from bookend.operators.regression import predict
 from bookend.plans.inputs import read_events, read_requests
-from bookend.sources.folders import Location
-from bookend.sources.logs import POSITION, RECORD
+from bookend.sources.logs import POSITION, RECORD, Data
 from bookend.sources.scratch import keep
 
 # A request's payload usually reads "<route> <amount> <currency> <memo>". Amounts are banded by
@@ -29,13 +28,13 @@ _TRAITS = f"""array(
     concat_ws(' ', 'amount', string(floor(log(3, 1 + {_AMOUNT})))))"""
 
 
-def _held_out(spark: SparkSession, data_dir: Location, days: int) -> tuple[DataFrame, DataFrame]:
+def _held_out(spark: SparkSession, data: Data, days: int) -> tuple[DataFrame, DataFrame]:
     """Requests with their traits and results: those to learn from, and those to predict.
 
     The cutoff lies ``days`` before the start of the newest request's day. Only requests that were
     answered before it are learnt from.
     """
-    events = read_events(spark, data_dir, "status", f"if(is_response, NULL, {_TRAITS}) AS traits")
+    events = read_events(spark, data, "status", f"if(is_response, NULL, {_TRAITS}) AS traits")
     requests = keep(
         request_fates(events, "record_ts", "status").selectExpr(
             *POSITION,
@@ -50,25 +49,25 @@ def _held_out(spark: SparkSession, data_dir: Location, days: int) -> tuple[DataF
     return requests.where(f"answered_on < {cutoff}"), requests.where(f"asked_on >= {cutoff}")
 
 
-def predict_booking_failure(spark: SparkSession, data_dir: Location, days: int = 2) -> DataFrame:
+def predict_booking_failure(spark: SparkSession, data: Data, days: int = 2) -> DataFrame:
     """Score recent requests by their chance of being refused.
 
     The model is a logistic regression on the caller, the route and the size of the amount.
     """
-    past, recent = _held_out(spark, data_dir, days)
+    past, recent = _held_out(spark, data, days)
     outcomes = past.where("failed IS NOT NULL").groupBy("traits")
     cells = outcomes.agg(*named(label="count_if(failed) / count(*)", weight="count(*)"))
     scored = predict(cells, recent, "binomial", untrained=0.5)
     return scored.selectExpr(*POSITION, "round(prediction, 8) AS fail_probability", "failed")
 
 
-def predict_response_latency(spark: SparkSession, data_dir: Location, days: int = 2) -> DataFrame:
+def predict_response_latency(spark: SparkSession, data: Data, days: int = 2) -> DataFrame:
     """Predict how long recent requests wait for their answer.
 
     Caller, route and amount each multiply the wait by a factor. The factors are fitted to median
     waits, so the few very slow answers do not inflate them.
     """
-    past, recent = _held_out(spark, data_dir, days)
+    past, recent = _held_out(spark, data, days)
     medians = percentiles(past, ["traits"], "actual_ms", median=50)
     cells = medians.selectExpr("traits", "log1p(median) AS label", "size AS weight")
     predicted = "round(greatest(expm1(prediction), 0), 3) AS predicted_ms"
@@ -76,7 +75,7 @@ def predict_response_latency(spark: SparkSession, data_dir: Location, days: int
     return scored.selectExpr(*POSITION, predicted, "actual_ms")
 
 
-def forecast_request_volume(spark: SparkSession, data_dir: Location, days: int = 2) -> DataFrame:
+def forecast_request_volume(spark: SparkSession, data: Data, days: int = 2) -> DataFrame:
     """Forecast each caller's hourly request volume for the last ``days`` days of the logs.
 
     The forecast is the caller's mean for that hour of day, scaled by how its weekends or working
@@ -85,7 +84,7 @@ def forecast_request_volume(spark: SparkSession, data_dir: Location, days: int =
     would explain, and the scale is drawn towards 1 as if two average days and 50 requests more had
     been seen.
     """
-    requests = valid(read_requests(spark, data_dir)).selectExpr(
+    requests = valid(read_requests(spark, data)).selectExpr(
         *RECORD, f"{PRODUCER} AS producer", f"{period_number('record_ts', HOUR_MS)} AS hour"
     )
     hourly = keep(count_records(requests, ("producer", "hour")))

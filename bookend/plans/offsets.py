@@ -9,8 +9,7 @@ from bookend.functions.sql import named, stacked
 from bookend.operators.lookup import lookup
 from bookend.operators.positions import ARRIVAL, current_positions
 from bookend.operators.sequence import Ordering, so_far, with_neighbours, with_totals
-from bookend.sources.folders import Location
-from bookend.sources.logs import PARTITION, RECORD, read_acks, read_commits, read_log
+from bookend.sources.logs import PARTITION, RECORD, Data, read_acks, read_commits, read_log
 from bookend.sources.scratch import keep
 from bookend.topics import INPUT_TOPICS, OUTPUT_TOPICS
 
@@ -18,14 +17,17 @@ READER = ("consumer_group", *PARTITION)
 
 
 def _for_every_group(rows: DataFrame, commits: DataFrame) -> DataFrame:
-    """``rows`` once for each consumer group, since every group has to read every record."""
+    """``rows`` once for each consumer group, since every group has to read every record.
+
+    The groups are the deployed readers; their list does not grow with the traffic.
+    """
     groups = commits.select(F.collect_set("consumer_group")).scalar()
     return rows.withColumn("consumer_group", F.explode(groups))
 
 
-def offset_gaps(spark: SparkSession, data_dir: Location) -> DataFrame:
+def offset_gaps(spark: SparkSession, data: Data) -> DataFrame:
     """List every run of offsets that is missing between two captured records of a partition."""
-    log = read_log(spark, data_dir, *INPUT_TOPICS, *OUTPUT_TOPICS)
+    log = read_log(spark, data, *INPUT_TOPICS, *OUTPUT_TOPICS)
     after_gaps = with_neighbours(
         log.select(*RECORD, "record_ts").distinct(),
         ARRIVAL,
@@ -42,14 +44,14 @@ def offset_gaps(spark: SparkSession, data_dir: Location) -> DataFrame:
     )
 
 
-def consumer_lag(spark: SparkSession, data_dir: Location) -> DataFrame:
+def consumer_lag(spark: SparkSession, data: Data) -> DataFrame:
     """Show how many records and bytes each consumer group has yet to read in each input partition.
 
     A group that never committed on a partition has all of it ahead.
     """
-    positions = keep(current_positions(read_commits(spark, data_dir)))
+    positions = keep(current_positions(read_commits(spark, data)))
     stops = positions.groupBy(*PARTITION).agg(*named(stops="collect_set(next_offset)"))
-    log = read_log(spark, data_dir, *INPUT_TOPICS)
+    log = read_log(spark, data, *INPUT_TOPICS)
     records = log.selectExpr(*RECORD, "record_ts", f"{VALUE_BYTES} AS bytes").distinct()
 
     # The groups' positions cut a partition into a few stretches, each wholly read or wholly unread
@@ -75,13 +77,13 @@ def consumer_lag(spark: SparkSession, data_dir: Location) -> DataFrame:
     )
 
 
-def commit_delay(spark: SparkSession, data_dir: Location) -> DataFrame:
+def commit_delay(spark: SparkSession, data: Data) -> DataFrame:
     """Measure, per group, topic and day, how long records waited until a commit covered them.
 
     A record is covered by the earliest commit past its offset; later rewinds do not undo that.
     """
-    commits = read_commits(spark, data_dir)
-    records = read_log(spark, data_dir, *INPUT_TOPICS).select(*RECORD, "record_ts").distinct()
+    commits = read_commits(spark, data)
+    records = read_log(spark, data, *INPUT_TOPICS).select(*RECORD, "record_ts").distinct()
     last_read = commits.selectExpr(*READER, "next_offset - 1 AS record_offset", "committed_at")
     # Going down the offsets, every commit met so far covers the record at hand.
     downwards = Ordering(READER, ("record_offset DESC", "record_ts"), f"-({ARRIVAL.slice})")
@@ -105,13 +107,13 @@ def commit_delay(spark: SparkSession, data_dir: Location) -> DataFrame:
     )
 
 
-def commit_rewinds(spark: SparkSession, data_dir: Location) -> DataFrame:
+def commit_rewinds(spark: SparkSession, data: Data) -> DataFrame:
     """Find each commit that moved a reader backwards, and count the records it would read twice."""
     in_time = Ordering(
         READER, ("committed_at", "next_offset"), f"unix_millis(committed_at) div {HOUR_MS}"
     )
     rewinds = with_neighbours(
-        read_commits(spark, data_dir).distinct(),
+        read_commits(spark, data).distinct(),
         in_time,
         previous=("next_offset",),
         where="next_offset < prev.next_offset",
@@ -121,7 +123,7 @@ def commit_rewinds(spark: SparkSession, data_dir: Location) -> DataFrame:
 
     # The records in a range are those below its end less those below its start.
     ends = "stack(2, from_offset, 1, to_offset, -1) AS (record_offset, sign)"
-    records = read_log(spark, data_dir, *INPUT_TOPICS).select(*RECORD).distinct()
+    records = read_log(spark, data, *INPUT_TOPICS).select(*RECORD).distinct()
     ranked = with_totals(
         stacked(records, keep(rewinds).selectExpr("*", ends)),
         Ordering(PARTITION, ("record_offset", "sign NULLS LAST"), ARRIVAL.slice),
@@ -131,16 +133,16 @@ def commit_rewinds(spark: SparkSession, data_dir: Location) -> DataFrame:
     return ranked.where("sign IS NOT NULL").groupBy(*rewinds.columns).agg(*replayed)
 
 
-def send_failures_and_losses(spark: SparkSession, data_dir: Location) -> DataFrame:
+def send_failures_and_losses(spark: SparkSession, data: Data) -> DataFrame:
     """Count failed sends, and acknowledged records that their topic lacks, per topic and day."""
     day = ("topic", "ack_day")
     reports = (
-        read_acks(spark, data_dir)
+        read_acks(spark, data)
         .distinct()
         .groupBy(*RECORD, *named(ack_day=utc_day("acked_at")), "error_name")
         .agg(*named(reports="count(*)"))
     )
-    held = read_log(spark, data_dir, *OUTPUT_TOPICS).selectExpr(*RECORD, "true AS is_held")
+    held = read_log(spark, data, *OUTPUT_TOPICS).selectExpr(*RECORD, "true AS is_held")
     is_lost = """error_name IS NULL AND is_held IS NULL
                  AND partition_no IS NOT NULL AND record_offset IS NOT NULL"""
     failures = "FILTER (WHERE error_name IS NOT NULL)"

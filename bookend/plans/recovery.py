@@ -38,6 +38,7 @@ from bookend.sources.logs import (
     PARTITION,
     POSITION,
     RECORD,
+    Data,
     read_commits,
     read_log,
     read_snapshot,
@@ -65,10 +66,7 @@ _ENTRY_BODY = "substring(record_value, 9)"
 
 
 def publish_store_changelog(
-    spark: SparkSession,
-    data_dir: Location,
-    output_dir: Location | None = None,
-    partitions: int = 16,
+    spark: SparkSession, data: Data, output_dir: Location | None = None, partitions: int = 16
 ) -> DataFrame:
     """Write the log of stored and deleted entries that the traffic causes, and list it.
 
@@ -76,7 +74,7 @@ def publish_store_changelog(
     offsets follow replay order. The log is written once, into an output folder that
     ``restore_pending_store`` can read as its data folder.
     """
-    events = read_events(spark, data_dir, f"if(is_response, NULL, {_ENTRY}) AS entry")
+    events = read_events(spark, data, f"if(is_response, NULL, {_ENTRY}) AS entry")
     target = f"int(pmod(xxhash64(booking_id), {partitions})) AS target"
     changes = keep(with_previous(events, where=f"NOT {ORPHAN}").selectExpr("*", target))
     records = with_totals(changes, REPLAY.per("target"), number=so_far("sum", "1")).select(
@@ -102,14 +100,14 @@ def publish_store_changelog(
 
 
 def restore_pending_store(
-    spark: SparkSession, data_dir: Location, output_dir: Location | None = None
+    spark: SparkSession, data: Data, output_dir: Location | None = None
 ) -> DataFrame:
     """Rebuild a snapshot of the pending requests from the log of stored and deleted entries.
 
     A null value deletes the key. Within a partition the highest offset wins, between partitions
     the latest time. Damaged entries are quarantined and change nothing.
     """
-    decoded = decode(read_log(spark, data_dir, STORE_CHANGELOG), STORE_CHANGELOG, _ENTRY_BODY)
+    decoded = decode(read_log(spark, data, STORE_CHANGELOG), STORE_CHANGELOG, _ENTRY_BODY)
     changes = decoded.where("reason IS NULL OR record_value IS NULL").selectExpr(
         f"{KEY_TEXT} AS booking_id",
         "partition_no",
@@ -130,10 +128,7 @@ def restore_pending_store(
 
 
 def resume_from_commits(
-    spark: SparkSession,
-    data_dir: Location,
-    output_dir: Location | None = None,
-    group: str = SERVICE_GROUP,
+    spark: SparkSession, data: Data, output_dir: Location | None = None, group: str = SERVICE_GROUP
 ) -> DataFrame:
     """Catch up after a stop, and return the outcome of each record that was still to do.
 
@@ -144,11 +139,11 @@ def resume_from_commits(
     if runs.batches():
         positions = runs.newest("positions")
     else:
-        commits = read_commits(spark, data_dir).where(f"consumer_group = {quoted(group)}")
+        commits = read_commits(spark, data).where(f"consumer_group = {quoted(group)}")
         positions = current_positions(commits).select(*PARTITION, "next_offset")
     positions = sized(positions)
 
-    placed = lookup(read_traffic(spark, data_dir), positions, PARTITION)
+    placed = lookup(read_traffic(spark, data), positions, PARTITION)
     is_done = "(record_offset < next_offset) IS TRUE"
     new = keep(trimmed(placed.where(f"NOT ({is_done})")).distinct())
     if runs.batches() and new.isEmpty():
@@ -187,7 +182,7 @@ def merge_load(store: PendingStore, load: int, decoded: DataFrame) -> None:
 
 
 def merge_pending_table(
-    spark: SparkSession, data_dir: Location, output_dir: Location | None = None, loads: int = 3
+    spark: SparkSession, data: Data, output_dir: Location | None = None, loads: int = 3
 ) -> DataFrame:
     """Bring the snapshot of pending requests up to date, load by load, and return the table.
 
@@ -195,9 +190,9 @@ def merge_pending_table(
     table, takes effect atomically, and does nothing if it is applied again.
     """
     store = PendingStore(Outputs(spark, output_dir).folder / "pending")
-    store.start_from_snapshot(read_snapshot(spark, data_dir))
-    decoded = read_traffic(spark, data_dir)
-    cuts = time_cuts(read_log(spark, data_dir, *INPUT_TOPICS), loads)
+    store.start_from_snapshot(read_snapshot(spark, data))
+    decoded = read_traffic(spark, data)
+    cuts = time_cuts(read_log(spark, data, *INPUT_TOPICS), loads)
     for load, (start, end) in enumerate(pairwise([None, *cuts, None])):
         after = "true" if start is None else f"record_ts > timestamp_millis({start})"
         up_to = "true" if end is None else f"record_ts <= timestamp_millis({end})"
@@ -206,13 +201,13 @@ def merge_pending_table(
 
 
 def export_pending_changes(
-    spark: SparkSession, data_dir: Location, output_dir: Location | None = None
+    spark: SparkSession, data: Data, output_dir: Location | None = None
 ) -> DataFrame:
     """Publish each hour's net inserts, updates and deletes of pending requests, by booking id.
 
     A standby that applies them in order of ``hour_start`` ends up with the pending requests.
     """
-    records = valid(read_traffic(spark, data_dir)).where("booking_id IS NOT NULL")
+    records = valid(read_traffic(spark, data)).where("booking_id IS NOT NULL")
     hour_start = f"{utc_hour('record_ts')} AS hour_start"
     records = records.selectExpr("booking_id", hour_start, *REPLAY_ORDER, "correlation_id")
     by_hour = "PARTITION BY booking_id ORDER BY hour_start"

@@ -25,7 +25,7 @@ from bookend.operators.sequence import with_neighbours
 from bookend.operators.traffic import REPLAY_ORDER
 from bookend.plans.inputs import newest_valid_ms, read_events, read_requests, read_traffic
 from bookend.sources.folders import Location
-from bookend.sources.logs import LOG_COLUMNS, POSITION, RECORD
+from bookend.sources.logs import LOG_COLUMNS, POSITION, RECORD, Data
 from bookend.sources.outputs import Outputs
 from bookend.sources.scratch import keep
 from bookend.sources.tables import KeyedTable
@@ -66,13 +66,13 @@ def repaired(dead_letters: DataFrame, topic: Topic) -> DataFrame:
 
 
 def redrive_dead_letters(
-    spark: SparkSession, data_dir: Location, output_dir: Location | None = None
+    spark: SparkSession, data: Data, output_dir: Location | None = None
 ) -> DataFrame:
     """Repair the dead letters whose meaning is clear, queue them for resending, and list them.
 
     Repaired records keep their source positions. All other dead letters stay in quarantine.
     """
-    dead_letters = keep(rejected(read_traffic(spark, data_dir)).distinct())
+    dead_letters = keep(rejected(read_traffic(spark, data)).distinct())
     outputs = Outputs(spark, output_dir)
     outputs.add_records({RESEND: stacked(*(repaired(dead_letters, t) for t in INPUT_TOPICS))})
     resend = outputs.read(RESEND)
@@ -84,7 +84,7 @@ def redrive_dead_letters(
 
 
 def rematch_early_responses(
-    spark: SparkSession, data_dir: Location, tolerance_ms: int = 10 * SECOND_MS
+    spark: SparkSession, data: Data, tolerance_ms: int = 10 * SECOND_MS
 ) -> DataFrame:
     """Recover pairs that were missed because clocks put the response just before its request.
 
@@ -95,7 +95,7 @@ def rematch_early_responses(
     unanswered = f"""NOT is_response AND NOT {CONFIRMED}
                      AND prev.is_response AND {SINCE_PREVIOUS_MS} <= {tolerance_ms}"""
     halves = with_neighbours(
-        read_events(spark, data_dir, "correlation_id", "status"),
+        read_events(spark, data, "correlation_id", "status"),
         REPLAY,
         previous=("is_response", "record_ts"),
         following=REPLAY_ORDER,
@@ -126,14 +126,14 @@ def rematch_early_responses(
 
 
 def suggest_orphan_matches(
-    spark: SparkSession, data_dir: Location, look_back_ms: int = HOUR_MS
+    spark: SparkSession, data: Data, look_back_ms: int = HOUR_MS
 ) -> DataFrame:
     """For responses with a missing or damaged key, suggest the request they most likely answer.
 
     Candidates are the unanswered requests of the last ``look_back_ms``; see ``likely_requests``
     for how they are recognised and ranked.
     """
-    events = read_events(spark, data_dir, "booking_request_id")
+    events = read_events(spark, data, "booking_request_id")
     unsettled = keep(with_outcomes(events).where("outcome <> 'matched'").drop("prev", "next"))
     known = unsettled.where("NOT is_response").select("booking_id").distinct()
     strays = salted_lookup(unsettled.where("is_response"), known, ["booking_id"], "anti")
@@ -142,30 +142,27 @@ def suggest_orphan_matches(
 
 
 def resend_stale_requests(
-    spark: SparkSession,
-    data_dir: Location,
-    output_dir: Location | None = None,
-    patience_ms: int = HOUR_MS,
+    spark: SparkSession, data: Data, output_dir: Location | None = None, patience_ms: int = HOUR_MS
 ) -> DataFrame:
     """Issue the booking request again for payments that have waited too long, and list them.
 
     Waiting is measured up to the newest valid record. A pending request is resent only once,
     however many sweeps find it.
     """
-    now = newest_valid_ms(spark, data_dir, *INPUT_TOPICS)
+    now = newest_valid_ms(spark, data, *INPUT_TOPICS)
     latest = named(
         asked_at="max(record_ts) FILTER (WHERE NOT is_response)",
         answered_at="max(record_ts) FILTER (WHERE is_response)",
     )
     stale_ids = (
-        valid(read_traffic(spark, data_dir))
+        valid(read_traffic(spark, data))
         .groupBy("booking_id")
         .agg(*latest)
         .where(f"asked_at < timestamp_millis({now} - {patience_ms})")
         .where("answered_at IS NULL OR answered_at < asked_at")
     )
     request = f"struct({listed(*REPLAY_ORDER)}, payment_uid, correlation_id, headers) AS request"
-    requests = valid(read_requests(spark, data_dir)).selectExpr("booking_id", request)
+    requests = valid(read_requests(spark, data)).selectExpr("booking_id", request)
     stale = keep(
         lookup(requests, stale_ids, ["booking_id"], "inner")
         .where("answered_at IS NULL OR answered_at < request.record_ts")
@@ -191,7 +188,7 @@ def outcome_table(outputs: Outputs) -> KeyedTable:
 
 def restate_late_arrivals(
     spark: SparkSession,
-    data_dir: Location,
+    data: Data,
     output_dir: Location | None = None,
     allowed_ms: int = ALLOWED_DISORDER_MS,
 ) -> DataFrame:
@@ -200,7 +197,7 @@ def restate_late_arrivals(
     A record is late if its partition had already seen a time more than ``allowed_ms`` after its
     own. Only bookings with a late record are replayed, and only changed rows are written.
     """
-    timed = keep(with_lateness(keep(read_events(spark, data_dir, "topic"))))
+    timed = keep(with_lateness(keep(read_events(spark, data, "topic"))))
     is_late = f"lateness_ms > {allowed_ms}"
     columns = (*RECORD, "booking_id", "outcome")
     table = outcome_table(Outputs(spark, output_dir))

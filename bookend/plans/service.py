@@ -25,7 +25,7 @@ from bookend.operators.service import (
 from bookend.operators.traffic import REPLAY_ORDER, typed_responses
 from bookend.plans.inputs import read_requests, read_traffic
 from bookend.sources.folders import Location
-from bookend.sources.logs import PARTITION, POSITION, RECORD, read_log
+from bookend.sources.logs import PARTITION, POSITION, RECORD, Data, read_log
 from bookend.sources.outputs import DEAD_LETTERS, ORPHANS, Outputs
 from bookend.sources.scratch import keep
 from bookend.topics import (
@@ -46,17 +46,6 @@ class UnbalancedOutputError(RuntimeError):
     """The stored outputs do not account for the input."""
 
 
-def _publish_requests(decoded: DataFrame, outputs: Outputs) -> DataFrame:
-    """Publish booking requests, set invalid records aside, and return the topic, decoded."""
-    outputs.add_records(
-        {
-            BOOKING_REQUESTS.name: forwarded_records(decoded).distinct(),
-            DEAD_LETTERS: rejected(decoded).distinct(),
-        }
-    )
-    return decode(outputs.read(BOOKING_REQUESTS.name), BOOKING_REQUESTS)
-
-
 def _publish_responses(decoded: DataFrame, outputs: Outputs) -> DataFrame:
     """Publish confirmations, set orphans and invalid records aside, and return the topic."""
     carried = ("booking_id", *REPLAY_ORDER, *CALLER, "status", "reason", *RAW_IF_NEEDED)
@@ -73,14 +62,21 @@ def _publish_responses(decoded: DataFrame, outputs: Outputs) -> DataFrame:
 
 
 def forward_booking_requests(
-    spark: SparkSession, data_dir: Location, output_dir: Location | None = None
+    spark: SparkSession, data: Data, output_dir: Location | None = None
 ) -> DataFrame:
     """Publish a booking request for every valid posting request, and read the topic back.
 
     Retries and resends are each forwarded. Requests that were forwarded before are skipped.
     """
-    published = _publish_requests(read_requests(spark, data_dir), Outputs(spark, output_dir))
-    return published.selectExpr(
+    requests = read_requests(spark, data)
+    outputs = Outputs(spark, output_dir)
+    outputs.add_records(
+        {
+            BOOKING_REQUESTS.name: forwarded_records(requests).distinct(),
+            DEAD_LETTERS: rejected(requests).distinct(),
+        }
+    )
+    return decode(outputs.read(BOOKING_REQUESTS.name), BOOKING_REQUESTS).selectExpr(
         *POSITION,
         "record_ts",
         f"{KEY_TEXT} AS out_key",
@@ -90,13 +86,15 @@ def forward_booking_requests(
 
 
 def publish_confirmations(
-    spark: SparkSession, data_dir: Location, output_dir: Location | None = None
+    spark: SparkSession, data: Data, output_dir: Location | None = None
 ) -> DataFrame:
     """Publish a confirmation for every response that matches, and read the topic back.
 
-    Orphans and invalid records are set aside. Responses that were published before are skipped.
+    Orphans and invalid records are set aside. Responses that were published before are skipped,
+    so the job can be run again as newer records arrive. Nothing is ever retracted: for records
+    that belong before those already published, see ``restate_late_arrivals``.
     """
-    published = _publish_responses(read_traffic(spark, data_dir), Outputs(spark, output_dir))
+    published = _publish_responses(read_traffic(spark, data), Outputs(spark, output_dir))
     return published.selectExpr(
         *POSITION,
         f"{KEY_TEXT} AS out_key",
@@ -108,17 +106,16 @@ def publish_confirmations(
     )
 
 
-def round_trip(
-    spark: SparkSession, data_dir: Location, output_dir: Location | None = None
-) -> DataFrame:
+def round_trip(spark: SparkSession, data: Data, output_dir: Location | None = None) -> DataFrame:
     """Forward posting requests, acknowledge them all, and return the resulting confirmations.
 
     Each stage reads the topic that the stage before it wrote. An acknowledgement has the time of
     its request, so of simultaneous requests for one payment only the last is confirmed.
     """
-    requests = read_requests(spark, data_dir)
+    requests = read_requests(spark, data)
     outputs = Outputs(spark, output_dir)
-    bookings = _publish_requests(requests, outputs)
+    outputs.add_records({BOOKING_REQUESTS.name: forwarded_records(requests).distinct()})
+    bookings = decode(outputs.read(BOOKING_REQUESTS.name), BOOKING_REQUESTS)
     outputs.add_records({BOOKING_RESPONSES.name: acknowledgement_records(bookings)})
     responses = typed_responses(outputs.read(BOOKING_RESPONSES.name))
     return _publish_responses(stacked(requests, responses), outputs).selectExpr(
@@ -132,7 +129,7 @@ def round_trip(
 
 
 def correlation_service_backfill(
-    spark: SparkSession, data_dir: Location, output_dir: Location | None = None
+    spark: SparkSession, data: Data, output_dir: Location | None = None
 ) -> DataFrame:
     """Replay stored logs through the whole service and return a ledger of every input record.
 
@@ -140,7 +137,7 @@ def correlation_service_backfill(
     then checks that they add up to the input. Each table is written once: a rerun completes what
     a failed run left undone, and other input needs another output folder.
     """
-    records = trimmed(read_traffic(spark, data_dir)).distinct()
+    records = trimmed(read_traffic(spark, data)).distinct()
     records = keep(with_outcomes(records, previous=(*POSITION, *CALLER), following=POSITION))
     settled = valid(records)
     partner = "CASE WHEN outcome = 'matched' THEN prev.{0} WHEN NOT is_response THEN next.{0} END"
@@ -166,7 +163,7 @@ def correlation_service_backfill(
     }
     outputs = Outputs(spark, output_dir)
     outputs.write(tables, batch=0)
-    _check_balance(read_log(spark, data_dir, *INPUT_TOPICS), outputs)
+    _check_balance(read_log(spark, data, *INPUT_TOPICS), outputs)
     return outputs.read(LEDGER)
 
 
@@ -214,14 +211,14 @@ def publish_strictly(checked: DataFrame, outputs: Outputs) -> None:
 
 
 def strict_correlation_gate(
-    spark: SparkSession, data_dir: Location, output_dir: Location | None = None
+    spark: SparkSession, data: Data, output_dir: Location | None = None
 ) -> DataFrame:
     """Try correlation in strict mode, and report how far each partition would get.
 
     In strict mode an orphan response or a null value stops the job before anything is published.
     That failure is logged, and the report is returned all the same.
     """
-    checked = keep(with_fatal_causes(read_traffic(spark, data_dir)))
+    checked = keep(with_fatal_causes(read_traffic(spark, data)))
     try:
         publish_strictly(checked, Outputs(spark, output_dir))
     except FatalRecordError as error:

@@ -10,7 +10,7 @@ from bookend.operators.fingerprints import outsiders, summarise
 from bookend.operators.traffic import events
 from bookend.plans.inputs import read_events, read_requests, read_responses
 from bookend.sources.folders import Location
-from bookend.sources.logs import POSITION, read_snapshot
+from bookend.sources.logs import POSITION, Data, read_snapshot
 from bookend.sources.outputs import Outputs
 
 # 2^14 registers: at most 16 KB a day, with a standard error below 1%.
@@ -22,7 +22,7 @@ TRACKED_IDS = 10_000
 
 
 def approx_distinct_payments(
-    spark: SparkSession, data_dir: Location, output_dir: Location | None = None
+    spark: SparkSession, data: Data, output_dir: Location | None = None
 ) -> DataFrame:
     """Estimate the distinct payments of each day and of the week that ends with it.
 
@@ -31,7 +31,7 @@ def approx_distinct_payments(
     # Sketches skip empty text, which is a payment id like any other, so they are fed hashes.
     payment = "if(payment_uid IS NULL, NULL, xxhash64(payment_uid)) AS payment"
     daily = (
-        events(read_requests(spark, data_dir), payment)
+        events(read_requests(spark, data), payment)
         .groupBy(*named(request_day=utc_day("record_ts")))
         .agg(*named(requests="count(*)", sketch=f"hll_sketch_agg(payment, {HLL_PRECISION})"))
     )
@@ -49,9 +49,9 @@ def weekly_estimates(daily: DataFrame) -> DataFrame:
     )
 
 
-def approx_latency_quantiles(spark: SparkSession, data_dir: Location) -> DataFrame:
+def approx_latency_quantiles(spark: SparkSession, data: Data) -> DataFrame:
     """Estimate each caller's median, 90th and 99th percentile latency from mergeable summaries."""
-    carried = read_events(spark, data_dir, f"{PRODUCER} AS producer")
+    carried = read_events(spark, data, f"{PRODUCER} AS producer")
     shares = "array(0.5, 0.9, 0.99)"
     quantiles = f"percentile_approx({SINCE_PREVIOUS_MS}, {shares}, {QUANTILE_ACCURACY})"
     return (
@@ -62,14 +62,14 @@ def approx_latency_quantiles(spark: SparkSession, data_dir: Location) -> DataFra
     )
 
 
-def approx_hot_keys(spark: SparkSession, data_dir: Location, share: float = 0.004) -> DataFrame:
+def approx_hot_keys(spark: SparkSession, data: Data, share: float = 0.004) -> DataFrame:
     """Spot the booking ids that hold at least ``share`` of all requests and responses.
 
     A frequent-items sketch of fixed size takes the place of a count for every id.
     """
     heaviest = f"approx_top_k(booking_id, {int(2 / share)}, {TRACKED_IDS})"
     return (
-        read_events(spark, data_dir)
+        read_events(spark, data)
         .where("booking_id IS NOT NULL")
         .agg(*named(total_records="count(*)", heaviest=heaviest))
         .selectExpr("inline(heaviest) AS (booking_id, estimated_records)", "total_records")
@@ -78,14 +78,14 @@ def approx_hot_keys(spark: SparkSession, data_dir: Location, share: float = 0.00
 
 
 def approx_known_key_screen(
-    spark: SparkSession, data_dir: Location, output_dir: Location | None = None
+    spark: SparkSession, data: Data, output_dir: Location | None = None
 ) -> DataFrame:
     """List responses for bookings that were never requested, judged by a stored summary of ids.
 
     A response with a known key is never listed; one with an unknown key very rarely escapes.
     """
-    requested = read_requests(spark, data_dir).select("booking_id")
-    known = stacked(requested, read_snapshot(spark, data_dir).select("booking_id"))
+    requested = read_requests(spark, data).select("booking_id")
+    known = stacked(requested, read_snapshot(spark, data).select("booking_id"))
     summary = Outputs(spark, output_dir).replace("known_ids", summarise(known, "booking_id"))
-    responses = events(read_responses(spark, data_dir)).select(*POSITION, "booking_id")
+    responses = events(read_responses(spark, data)).select(*POSITION, "booking_id")
     return outsiders(responses, "booking_id", summary)

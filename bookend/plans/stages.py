@@ -8,30 +8,29 @@ from bookend.operators.codec import valid
 from bookend.operators.correlate import matches
 from bookend.operators.service import CALLER
 from bookend.plans.inputs import read_decoded, read_events, read_requests
-from bookend.sources.folders import Location
-from bookend.sources.logs import POSITION
+from bookend.sources.logs import POSITION, Data
 from bookend.topics import BOOKING_REQUESTS, BOOKING_RESPONSES, CONFIRMATIONS
 
 
-def rekey(spark: SparkSession, data_dir: Location) -> DataFrame:
+def rekey(spark: SparkSession, data: Data) -> DataFrame:
     """Show the incoming key of each posting request beside the booking id that replaces it."""
-    keyed = messages.rekey(valid(read_requests(spark, data_dir)))
+    keyed = messages.rekey(valid(read_requests(spark, data)))
     return keyed.selectExpr(*POSITION, f"{KEY_TEXT} AS in_key", "out_key").distinct()
 
 
-def booking_requests(spark: SparkSession, data_dir: Location) -> DataFrame:
+def booking_requests(spark: SparkSession, data: Data) -> DataFrame:
     """Show the booking request that each posting request leads to."""
-    bookings = messages.booking_requests(valid(read_requests(spark, data_dir)))
+    bookings = messages.booking_requests(valid(read_requests(spark, data)))
     return bookings.select(*POSITION, "out_key", *BOOKING_REQUESTS.columns).distinct()
 
 
-def acknowledge(spark: SparkSession, data_dir: Location) -> DataFrame:
+def acknowledge(spark: SparkSession, data: Data) -> DataFrame:
     """Show the response with which each received booking request would be acknowledged."""
-    responses = messages.acknowledgements(valid(read_decoded(spark, data_dir, BOOKING_REQUESTS)))
+    responses = messages.acknowledgements(valid(read_decoded(spark, data, BOOKING_REQUESTS)))
     return responses.select(*POSITION, "out_key", *BOOKING_RESPONSES.columns).distinct()
 
 
-def confirmations(spark: SparkSession, data_dir: Location) -> DataFrame:
+def confirmations(spark: SparkSession, data: Data) -> DataFrame:
     """Show the confirmation that each matching response leads to."""
-    matched = matches(read_events(spark, data_dir, *CALLER, "status"), *CALLER)
+    matched = matches(read_events(spark, data, *CALLER, "status"), *CALLER)
     return messages.confirmations(matched).select(*POSITION, "out_key", *CONFIRMATIONS.columns)

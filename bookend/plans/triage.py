@@ -8,7 +8,7 @@ from bookend.functions.sql import listed, named, quoted
 from bookend.operators.codec import rejected
 from bookend.plans.inputs import read_traffic
 from bookend.sources.folders import Location
-from bookend.sources.logs import RECORD
+from bookend.sources.logs import RECORD, Data
 from bookend.sources.outputs import Outputs
 from bookend.topics import BOOKING_RESPONSES, EVENT_TIME, STATUS
 
@@ -46,16 +46,17 @@ def with_looks(dead_letters: DataFrame) -> DataFrame:
 
 
 def cluster_dead_letters(
-    spark: SparkSession, data_dir: Location, output_dir: Location | None = None
+    spark: SparkSession, data: Data, output_dir: Location | None = None
 ) -> DataFrame:
     """Group undecodable records by the look of their bytes, with one example for each group.
 
     Operators can then examine a few causes instead of every record. Each dead letter is stored
     with its look, so that the members of a group can be fetched.
     """
-    dead_letters = with_looks(rejected(read_traffic(spark, data_dir)).distinct())
+    dead_letters = with_looks(rejected(read_traffic(spark, data)).distinct())
     stored = Outputs(spark, output_dir).replace("dead_letter_looks", dead_letters)
     example = f"struct({VALUE_BYTES} AS bytes, {listed(*RECORD)}, record_value)"
+    printable = rf"regexp_replace({as_text('shortest.record_value')}, '\\p{{Cntrl}}', '?')"
     return (
         stored.groupBy("look", "reason")
         .agg(
@@ -75,6 +76,6 @@ def cluster_dead_letters(
             "shortest.topic AS example_topic",
             "shortest.partition_no AS example_partition",
             "shortest.record_offset AS example_offset",
-            f"{as_text('shortest.record_value')} AS example_value",
+            f"{printable} AS example_value",
         )
     )

@@ -1,13 +1,20 @@
 """Captured topics and the tables kept beside them, read with declared schemas.
 
-A data folder holds each table as ``<name>.parquet``, either one file or a folder of files.
+A data folder holds each table as ``<name>.parquet``, either one file or a folder of files. In its
+place, a mapping from table names to DataFrames brings in catalog tables or a chosen period.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from bookend.functions.sql import stacked
 from bookend.sources.folders import Folder, Location
 from bookend.topics import Topic
 
+Data = Location | Mapping[str, DataFrame]
+
 HEADERS_TYPE = "array<struct<header_key: string, header_value: binary>>"
 _LOG_LAYOUT = {
     "record_offset": "bigint",
@@ -45,14 +52,17 @@ def table_name(table: str) -> str:
     return f"{table}.parquet"
 
 
-def _read(spark: SparkSession, data_dir: Location, schema: str, *tables: str) -> DataFrame:
-    paths = (f"{data_dir}/{table_name(table)}" for table in tables)
+def _read(spark: SparkSession, data: Data, schema: str, *tables: str) -> DataFrame:
+    if isinstance(data, Mapping):
+        layout = StructType.fromDDL(schema)
+        return stacked(*(data[table].to(layout) for table in tables))
+    paths = (f"{data}/{table_name(table)}" for table in tables)
     return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
 
 
-def read_log(spark: SparkSession, data_dir: Location, *topics: Topic) -> DataFrame:
+def read_log(spark: SparkSession, data: Data, *topics: Topic) -> DataFrame:
     """Every captured row of the given topics, repeats included."""
-    return _read(spark, data_dir, LOG_SCHEMA, *(topic.table for topic in topics))
+    return _read(spark, data, LOG_SCHEMA, *(topic.table for topic in topics))
 
 
 def stream_log(spark: SparkSession, folder: Location, **options: str) -> DataFrame:
@@ -61,16 +71,16 @@ def stream_log(spark: SparkSession, folder: Location, **options: str) -> DataFra
     return reader.parquet(Folder(spark, folder).create().path)
 
 
-def read_snapshot(spark: SparkSession, data_dir: Location) -> DataFrame:
+def read_snapshot(spark: SparkSession, data: Data) -> DataFrame:
     """The requests that were pending when the logs begin, one per booking id."""
-    return _read(spark, data_dir, SNAPSHOT_SCHEMA, "pending_snapshot")
+    return _read(spark, data, SNAPSHOT_SCHEMA, "pending_snapshot")
 
 
-def read_commits(spark: SparkSession, data_dir: Location) -> DataFrame:
+def read_commits(spark: SparkSession, data: Data) -> DataFrame:
     """The read positions that consumer groups have saved, repeats included."""
-    return _read(spark, data_dir, COMMITS_SCHEMA, "offset_commits")
+    return _read(spark, data, COMMITS_SCHEMA, "offset_commits")
 
 
-def read_acks(spark: SparkSession, data_dir: Location) -> DataFrame:
+def read_acks(spark: SparkSession, data: Data) -> DataFrame:
     """The broker's reports on sent records, repeats included."""
-    return _read(spark, data_dir, ACKS_SCHEMA, "send_acks")
+    return _read(spark, data, ACKS_SCHEMA, "send_acks")

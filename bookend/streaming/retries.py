@@ -115,7 +115,7 @@ class BurstDetector(MicroBatchJob):
         open_bursts = self.carried("open_bursts", fresh.schema)
         parts = stacked(open_bursts.read(before=batch.number), fresh)
 
-        is_open = f"unix_millis(ended_at) + {self.gap_ms} < {newest_ms(rows)} IS NOT TRUE"
+        is_open = f"(unix_millis(ended_at) + {self.gap_ms} < {newest_ms(rows)}) IS NOT TRUE"
         bursts = self._bursts_of_slots(parts).selectExpr("*", f"{is_open} AS is_open")
         notable = bursts.where(f"is_open OR requests >= {self.least_requests}")
         members = batch.cached(parts.join(notable, ["booking_id", "slot"]))

@@ -46,7 +46,6 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     session = SparkSession.builder.master("local[*]").config(map=SETTINGS | settings).getOrCreate()
     session.sparkContext.setLogLevel("OFF")
@@ -98,7 +97,9 @@ def _started_jobs(request, spark, data_folder, tmp_path_factory):
 
 @pytest.fixture
 def result(request, data, _started_jobs) -> Result:
-    return _started_jobs[_job_and_data(request.node)].result()
+    finished = _started_jobs[_job_and_data(request.node)].result()
+    assert finished.rows or not data.startswith("awkward"), "the input does not exercise this job"
+    return finished
 
 
 _read_logs = cache(Logs)

@@ -1,6 +1,7 @@
 from bookend.plans import matching
 from bookend.sources.logs import LOG_COLUMNS
-from tests.support.results import assert_rows, job
+from tests.support.build import log_table, request, response
+from tests.support.results import assert_rows, job, rows_of
 
 
 @job(matching.correlate)
@@ -43,3 +44,12 @@ def test_superseded_requests_know_whether_their_caller_was_answered(logs, result
         for q, by in logs.run.replaced_by.items()
     ]
     assert_rows(result, expected)
+
+
+def test_a_job_can_be_given_dataframes_instead_of_a_folder(spark):
+    requests = log_table([request(0, 0, "p", "kept"), request(1, 1, "p", "left out")])
+    data = {
+        "posting_requests": spark.createDataFrame(requests).where("record_offset = 0"),
+        "booking_responses": spark.createDataFrame(log_table([response(0, 2, "p-b")])),
+    }
+    assert rows_of(matching.correlate(spark, data), "correlation_id") == [("kept",)]

@@ -1,3 +1,5 @@
+import re
+
 from bookend.operators.codec import rejected
 from bookend.operators.traffic import typed_requests
 from bookend.plans import triage
@@ -42,4 +44,5 @@ def test_every_dead_letter_is_in_one_of_a_few_clusters(logs, result):
     for cluster in result:
         example = (cluster.example_topic, cluster.example_partition, cluster.example_offset)
         assert (*example, cluster.look) in clusters[cluster.look]
-        assert cluster.example_value == values[example]
+        shown = values[example] and re.sub(r"[\x00-\x1f\x7f]", "?", values[example])
+        assert cluster.example_value == shown
