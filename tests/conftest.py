@@ -1,8 +1,8 @@
 """Shared fixtures.
 
 A test marked ``job(function)`` receives that job's ``result`` on a data folder, and the same folder
-as plain-Python ``logs``. Small Spark jobs spend most of their time waiting, so the marked jobs are
-all started in the background when the first one is needed.
+as plain-Python ``logs``. Small Spark jobs spend most of their time waiting, so the marked jobs run
+in the background while the other tests take their turn.
 
 ``--data awkward-3,sf0.1`` runs the marked tests on other seeds and on the sample tables.
 """
@@ -36,6 +36,10 @@ def pytest_generate_tests(metafunc):
         metafunc.parametrize("data", (chosen or "awkward-0").split(","))
 
 
+def pytest_collection_modifyitems(items):
+    items.sort(key=lambda item: item.get_closest_marker("job") is not None)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
@@ -82,7 +86,7 @@ def _job_and_data(item) -> tuple:
     return parameters.get("job") or item.get_closest_marker("job").args[0], parameters["data"]
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="session", autouse=True)
 def _started_jobs(request, spark, data_folder, tmp_path_factory):
     pool, started = ThreadPoolExecutor(JOBS_AT_ONCE), {}
     for item in request.session.items:

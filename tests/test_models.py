@@ -3,10 +3,12 @@ from collections import Counter
 from math import isfinite, log1p
 from statistics import median
 
+import pytest
+
 from bookend.plans import models
-from tests.support.build import DAY, HOUR
+from tests.support.build import DAY, HOUR, request, response, write_data
 from tests.support.model import grouped, hour_of, mean
-from tests.support.results import assert_rows, job
+from tests.support.results import assert_rows, job, rows_of
 
 SAMPLES = "sf0.001,sf0.01"
 
@@ -96,3 +98,25 @@ def test_forecasts_beat_the_mean_of_the_hour_of_day(logs, result):
     past = Counter((q.producer, hour_of(q.ms) % DAY) for q in logs.requests if q.ms < cutoff)
     simple = mean((past[r.producer, r.hour_start % DAY] / days - r.actual) ** 2 for r in result)
     assert mean((row.forecast - row.actual) ** 2 for row in result) <= simple
+
+
+@pytest.mark.parametrize(
+    "model",
+    [
+        models.predict_booking_failure,
+        models.predict_response_latency,
+        models.forecast_request_volume,
+    ],
+)
+def test_predictions_do_not_depend_on_what_is_held_out(spark, tmp_path, model):
+    def exchange(number, ms, status, wait):
+        asked = request(number, ms, f"p{number}", "c", headers=[("producer", "ab"[number % 2])])
+        return [asked, response(number, ms + wait, f"p{number}-b", status)]
+
+    def predictions(status, wait, held_out_at):
+        rows = [r for n in range(20) for r in exchange(n, n * HOUR, "FAIL" if n % 4 else None, n)]
+        rows += [r for n in range(20, 30) for r in exchange(n, held_out_at, status, wait)]
+        rows += exchange(30, 0, "SUCCESS", 1) + exchange(31, 0, status, 5 * DAY + wait)
+        return [row[:3] for row in rows_of(model(spark, write_data(tmp_path / status, rows)))]
+
+    assert_rows(predictions("SUCCESS", 1, 5 * DAY), predictions("FAIL", HOUR, 5 * DAY + HOUR))

@@ -4,7 +4,9 @@ from bookend.sources import scratch
 from bookend.sources.folders import Folder
 from bookend.sources.kafka import from_kafka_layout, to_kafka_layout
 from bookend.sources.logs import LOG_SCHEMA
+from bookend.sources.outputs import Outputs
 from bookend.sources.tables import AppendTable, KeyedTable, TableSet, VersionedTable
+from bookend.streaming.batches import Batch, SeenPositions
 from tests.support.build import frame
 from tests.support.results import assert_rows, rows_of
 
@@ -91,6 +93,18 @@ def test_folding_retires_old_changes_but_not_what_a_retry_reads(folder, rows):
     assert_rows(rows_of(table.read(before=3)), [("a", 0), ("b", 1), ("c", 2)])
 
 
+def test_seen_positions_add_up_across_folds(spark, folder):
+    seen, passed = SeenPositions(folder), []
+    seen.fold_every = 2
+    layout = "topic string, partition_no int, record_offset bigint"
+    for number, offsets in enumerate([(0, 0, 63), (1, 63, 64), (0, 1, 2, 64)]):
+        delivery = frame(spark, layout, [("t", 0, offset) for offset in offsets])
+        with Batch(number, Outputs(spark, folder)) as batch:
+            fresh = rows_of(seen.first_deliveries(delivery, batch))
+        passed.append(sorted(record.record_offset for record in fresh))
+    assert passed == [[0, 63], [1, 64], [2]]
+
+
 def test_scratch_tables_go_to_the_folder_that_the_session_names(spark, rows):
     named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     files = scratch.keep_as_table(rows(a=1)).inputFiles()
