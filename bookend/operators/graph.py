@@ -28,6 +28,11 @@ def _renumbered(rows: DataFrame, column: str, leaders: SizedTable) -> DataFrame:
     return found.selectExpr(*others, f"coalesce(_leader, {column}) AS {column}")
 
 
+def _shuffled(node: str, seed: int) -> str:
+    """A node in a form that sorts in a repeatable random order."""
+    return f"struct(xxhash64({seed}, {node}) AS rank, {node} AS id)"
+
+
 def components(edges: DataFrame) -> DataFrame:
     """Each ``node`` with an edge and a ``component`` label shared by the nodes connected to it.
 
@@ -38,8 +43,8 @@ def components(edges: DataFrame) -> DataFrame:
     remaining = sized(_simple(edges), keep_as_table)
     passes: list[SizedTable] = []
     while remaining.count:
-        rank = f"struct(xxhash64({len(passes)}, {{0}}) AS rank, {{0}} AS id)"
-        lowest = f"least(min({rank.format('neighbour')}), {rank.format('node')}).id"
+        own, other = (_shuffled(node, seed=len(passes)) for node in ("node", "neighbour"))
+        lowest = f"least({own}, min({other})).id"
         parents = sized(_both_ways(remaining.rows).groupBy("node").agg(*named(component=lowest)))
         ancestors = _renumbered(parents.rows, "component", parents)
         leaders = sized(_renumbered(ancestors, "component", parents))

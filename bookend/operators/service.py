@@ -13,13 +13,17 @@ from bookend.topics import BOOKING_REQUESTS, BOOKING_RESPONSES, CONFIRMATIONS
 # What a confirmation takes from its request.
 CALLER = ("payment_uid", "correlation_id")
 
+
+def raw_where(condition: str, *others: str) -> tuple[str, ...]:
+    """Select items that keep the raw record, and ``others``, only in rows that need them."""
+    columns = ("record_key", "record_value", "headers", *others)
+    return tuple(f"if({condition}, {column}, NULL) AS {column}" for column in columns)
+
+
 # Responses and invalid records may have to be set aside, so they carry their raw record through
 # correlation. Valid requests travel without it.
-_IF_NEEDED = "if(is_response OR reason IS NOT NULL, {}, NULL)"
-RAW_IF_NEEDED = tuple(
-    f"{_IF_NEEDED.format(column)} AS {column}"
-    for column in ("topic", "record_key", "record_value", "headers")
-)
+MAY_BE_SET_ASIDE = "is_response OR reason IS NOT NULL"
+RAW_IF_NEEDED = raw_where(MAY_BE_SET_ASIDE, "topic")
 
 
 class FatalRecordError(RuntimeError):
@@ -38,8 +42,8 @@ def trimmed(decoded: DataFrame) -> DataFrame:
     """Decoded traffic with only what the service stores, passes on or may have to set aside."""
     return assign(
         decoded.drop("booking_request_id"),
-        record_key=_IF_NEEDED.format("record_key"),
-        record_value=_IF_NEEDED.format("record_value"),
+        record_key=f"if({MAY_BE_SET_ASIDE}, record_key, NULL)",
+        record_value=f"if({MAY_BE_SET_ASIDE}, record_value, NULL)",
         payload="if(is_response, NULL, payload)",
     )
 

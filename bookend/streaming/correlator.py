@@ -14,7 +14,7 @@ from bookend.operators.codec import rejected, valid
 from bookend.operators.correlate import IS_ENTRY, REPLAY, preceded_by, with_outcomes
 from bookend.operators.positions import ARRIVAL
 from bookend.operators.sequence import Ordering, so_far, with_totals
-from bookend.operators.service import CALLER, trimmed
+from bookend.operators.service import CALLER, raw_where
 from bookend.operators.traffic import REPLAY_ORDER, traffic
 from bookend.sources.folders import Location
 from bookend.sources.logs import POSITION
@@ -58,7 +58,8 @@ class Correlator(MicroBatchJob):
         return PendingStore(self.state / "pending")
 
     def rows(self) -> DataFrame:
-        return trimmed(traffic(*map(self.log, INPUT_TOPICS)))
+        columns = ("topic", *EVENT_COLUMNS, "reason", *raw_where("reason IS NOT NULL"))
+        return traffic(*map(self.log, INPUT_TOPICS)).selectExpr(*columns)
 
     def events(self, records: DataFrame) -> DataFrame:
         """What is carried through correlation of a batch's valid records."""

@@ -9,7 +9,7 @@ from bookend.functions.sql import stacked
 from bookend.operators.codec import rejected, valid
 from bookend.operators.correlate import SINCE_PREVIOUS_MS, UNTIL_NEXT_MS, with_outcomes
 from bookend.operators.periods import newest_ms
-from bookend.operators.service import RAW_IF_NEEDED, trimmed
+from bookend.operators.service import MAY_BE_SET_ASIDE, raw_where
 from bookend.operators.traffic import REPLAY_ORDER, traffic
 from bookend.sources.folders import Location
 from bookend.sources.logs import LOG_COLUMNS, POSITION
@@ -36,12 +36,12 @@ class ExpiringCorrelator(MicroBatchJob):
     timeout_ms: int = 5 * MINUTE_MS
 
     def rows(self) -> DataFrame:
-        return trimmed(traffic(*map(self.log, INPUT_TOPICS)))
+        columns = ("topic", "booking_id", *REPLAY_ORDER, "correlation_id", "status", "reason")
+        decoded = traffic(*map(self.log, INPUT_TOPICS))
+        return decoded.selectExpr(*columns, *raw_where(MAY_BE_SET_ASIDE))
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        fresh = valid(rows).selectExpr(
-            "booking_id", *REPLAY_ORDER, "correlation_id", "status", *RAW_IF_NEEDED
-        )
+        fresh = valid(rows).drop("reason")
         still_open = self.carried("open_requests", fresh.schema)
         events = stacked(still_open.read(before=batch.number), fresh)
 

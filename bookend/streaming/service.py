@@ -16,6 +16,7 @@ from bookend.operators.service import (
     forwarded_records,
     orphan_records,
     stop_at_first,
+    trimmed,
 )
 from bookend.operators.taps import tapped
 from bookend.operators.traffic import traffic
@@ -48,7 +49,8 @@ class CorrelationService(Correlator):
             self.store.start_from_snapshot(self.snapshot)
 
     def rows(self) -> DataFrame:
-        return traffic(*map(self.log, self.TOPICS)) if self.taps else super().rows()
+        decoded = traffic(*map(self.log, self.TOPICS))
+        return decoded if self.taps else trimmed(decoded)
 
     def events(self, records: DataFrame) -> DataFrame:
         return valid(records).selectExpr(*EVENT_COLUMNS, *RAW_IF_NEEDED)

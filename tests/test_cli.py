@@ -2,7 +2,7 @@ import pytest
 
 from bookend.catalog import JOBS, STREAMS
 from bookend.cli import main
-from tests.support.build import BOOKINGS, deliver, request, response, write_data
+from tests.support.build import BOOKINGS, CONFIRMATIONS, deliver, request, response, write_data
 from tests.support.results import stored
 
 
@@ -30,3 +30,15 @@ def test_the_service_runs_on_input_output_and_state_folders(spark, tmp_path, cap
     main(["stream", "service", *folders], spark)
     assert capsys.readouterr().out == "read 1 rows\n"
     assert stored(tmp_path / "output" / BOOKINGS, "record_key") == [(b"p-b",)]
+
+
+def test_a_restored_store_starts_the_service(spark, tmp_path):
+    data = write_data(tmp_path / "data", [request(0, 0, "p", "c")])
+    saved, restored = tmp_path / "saved", tmp_path / "restored"
+    main(["run", "publish_store_changelog", f"--data={data}", f"--output={saved}"], spark)
+    main(["run", "restore_pending_store", f"--data={saved}", f"--output={restored}"], spark)
+
+    deliver(tmp_path / "input", response(0, 5, "p-b"))
+    folders = [f"--{name}={tmp_path / name}" for name in ("input", "output", "state")]
+    main(["stream", "service", *folders, f"--snapshot={restored}/pending_snapshot"], spark)
+    assert stored(tmp_path / "output" / CONFIRMATIONS, "record_key") == [(b"p",)]
