@@ -11,6 +11,11 @@ def millis_between(start: str, end: str) -> str:
     return f"(unix_millis({end}) - unix_millis({start}))"
 
 
+def shifted(timestamp: str, by_ms: int) -> str:
+    """The instant that lies ``by_ms`` after ``timestamp``."""
+    return f"timestamp_millis(unix_millis({timestamp}) + {by_ms})"
+
+
 def period_number(timestamp: str, length_ms: int) -> str:
     """The number of the fixed-length period that holds ``timestamp``, counted from the epoch."""
     millis = f"unix_millis({timestamp})"

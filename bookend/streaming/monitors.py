@@ -7,9 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from bookend.functions.clock import MINUTE_MS, millis_between, period_number, utc_hour
+from bookend.functions.clock import (
+    DAY_MS,
+    MINUTE_MS,
+    millis_between,
+    period_number,
+    shifted,
+    utc_hour,
+)
 from bookend.functions.records import TRACE, VALUE_BYTES
-from bookend.functions.sql import named, stacked
+from bookend.functions.sql import assign, named, stacked
 from bookend.operators.codec import decode, valid
 from bookend.operators.periods import newest_ms
 from bookend.operators.service import is_mass_failure
@@ -30,6 +37,9 @@ METRICS_SCHEMA = (
     "null_keys bigint, value_bytes bigint, max_value_bytes bigint"
 )
 
+# A watermark starts at 1970 and drops anything older, so windows are formed 2,000 years ahead.
+_WATERMARK_LEAD_MS = 104_355 * 7 * DAY_MS
+
 
 class ThroughputMeter(MicroBatchJob):
     """Keeps a table of hourly counts per input topic up to date.
@@ -82,13 +92,14 @@ class FailureAlerter(StreamJob):
         confirmations = valid(decode(self.log(CONFIRMATIONS), CONFIRMATIONS))
         return (
             self.with_end_marker(confirmations.select("record_ts", "status"))
+            .transform(assign, record_ts=shifted("record_ts", _WATERMARK_LEAD_MS))
             .withWatermark("record_ts", self.allowed_delay)
             .groupBy(F.window("record_ts", self.window, self.slide))
             .agg(*named(confirmations="count(*)", failures="count_if(status = 'FAIL')"))
             .where(is_mass_failure("failures", "confirmations"))
             .selectExpr(
-                "window.start AS window_start",
-                "window.end AS window_end",
+                f"{shifted('window.start', -_WATERMARK_LEAD_MS)} AS window_start",
+                f"{shifted('window.end', -_WATERMARK_LEAD_MS)} AS window_end",
                 "confirmations",
                 "failures",
                 "failures / confirmations AS failure_share",
