@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from functools import cached_property
 from uuid import uuid4
 
@@ -59,6 +59,13 @@ class Folder:
     def size_bytes(self) -> int:
         return self._file_system.getContentSummary(self._hadoop_path).getLength()
 
+    def add_file(self, name: str, contents: bytes) -> str:
+        """Write a small new file into this folder, and return its full path."""
+        path = self._file_system.makeQualified((self / name)._hadoop_path)
+        with closing(self._file_system.create(path, False)) as stream:
+            stream.write(contents)
+        return path.toString()
+
     def move_to(self, target: Folder) -> None:
         if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"could not move {self} to {target}")

@@ -52,7 +52,8 @@ def table_name(table: str) -> str:
     return f"{table}.parquet"
 
 
-def _read(spark: SparkSession, data: Data, schema: str, *tables: str) -> DataFrame:
+def read_tables(spark: SparkSession, data: Data, schema: str, *tables: str) -> DataFrame:
+    """The columns of ``schema`` from all rows of the named ``tables``."""
     if isinstance(data, Mapping):
         layout = StructType.fromDDL(schema)
         return stacked(*(data[table].to(layout) for table in tables))
@@ -62,7 +63,7 @@ def _read(spark: SparkSession, data: Data, schema: str, *tables: str) -> DataFra
 
 def read_log(spark: SparkSession, data: Data, *topics: Topic) -> DataFrame:
     """Every captured row of the given topics, repeats included."""
-    return _read(spark, data, LOG_SCHEMA, *(topic.table for topic in topics))
+    return read_tables(spark, data, LOG_SCHEMA, *(topic.table for topic in topics))
 
 
 def stream_log(spark: SparkSession, folder: Location, **options: str) -> DataFrame:
@@ -73,14 +74,14 @@ def stream_log(spark: SparkSession, folder: Location, **options: str) -> DataFra
 
 def read_snapshot(spark: SparkSession, data: Data) -> DataFrame:
     """The requests that were pending when the logs begin, one per booking id."""
-    return _read(spark, data, SNAPSHOT_SCHEMA, "pending_snapshot")
+    return read_tables(spark, data, SNAPSHOT_SCHEMA, "pending_snapshot")
 
 
 def read_commits(spark: SparkSession, data: Data) -> DataFrame:
     """The read positions that consumer groups have saved, repeats included."""
-    return _read(spark, data, COMMITS_SCHEMA, "offset_commits")
+    return read_tables(spark, data, COMMITS_SCHEMA, "offset_commits")
 
 
 def read_acks(spark: SparkSession, data: Data) -> DataFrame:
     """The broker's reports on sent records, repeats included."""
-    return _read(spark, data, ACKS_SCHEMA, "send_acks")
+    return read_tables(spark, data, ACKS_SCHEMA, "send_acks")
