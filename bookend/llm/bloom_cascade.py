@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bookend.llm.arrays import combine, lists, mix, unlisted
+from bookend.llm.arrays import combine, mix, unlisted
 from bookend.llm.corpus import settled
 from bookend.llm.words import utf8
 from bookend.llm.workers import MEGABYTE, column_function, map_rows
@@ -64,9 +64,7 @@ class BloomCascade:
             first = hits[np.searchsorted(hits, offsets[:-1])]
             return pa.array(first - offsets[:-1], pa.int32(), mask=first >= offsets[1:])
 
-        # Spark fails to plan a deterministic Python function whose argument nests lambdas.
-        probe = column_function(spark, probe_cascade, "int").asNondeterministic()
-        return probe(F.transform(keys, _digest))
+        return column_function(spark, probe_cascade, "int")(F.transform(keys, _digest))
 
 
 def build_cascade(

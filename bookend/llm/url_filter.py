@@ -69,32 +69,27 @@ def _key(verdict: Column | str, host: Column | str, path: Column | str) -> Colum
 def _possible_rules(rules: DataFrame) -> Column:
     """For a ``host`` and ``path``, all rules of the listed shapes that fit, the strongest first.
 
-    Only such numbers of labels and such lengths of path are tried as occur among ``rules``, so a
-    very long URL has no more keys than a short one.
+    A shape is a verdict, a number of labels and a length of path. Only those that occur among
+    ``rules`` are tried, so a very long URL has no more keys than a short one.
     """
-    shapes = rules.agg(
-        F.collect_set(_label_count(F.col("host"))), F.collect_set(F.length("path"))
-    ).first()
-    label_counts, lengths = (F.lit(sorted(shape)).cast("array<int>") for shape in shapes)
     host, path = F.col("host"), F.col("path")
-    hosts = F.transform(
-        F.filter(label_counts, lambda count: count <= _label_count(host)),
-        lambda count: F.call_function("substring_index", host, F.lit("."), -count),
-    )
-    paths = F.transform(
-        F.filter(lengths, lambda length: length <= F.length(path)),
-        lambda length: F.left(path, length),
-    )
-
-    def either_verdict(suffix: Column, prefix: Column) -> Column:
-        order = ((F.length(suffix) + F.length(prefix)).alias("length"), F.length(suffix))
-        rule = (*order, suffix.alias("host"), prefix.alias("path"))
-        return F.array(*(F.struct(*rule, F.lit(verdict).alias("verdict")) for verdict in VERDICTS))
-
-    def under(suffix: Column) -> Column:
-        return F.flatten(F.transform(paths, lambda prefix: either_verdict(suffix, prefix)))
-
-    return F.sort_array(F.flatten(F.transform(hosts, under)), asc=False)
+    own = F.struct("verdict", _label_count(host).alias("labels"), F.length(path).alias("length"))
+    (listed,) = rules.agg(F.to_json(F.collect_set(own))).first()
+    shapes = F.from_json(F.lit(listed), "array<struct<verdict: string, labels: int, length: int>>")
+
+    def has_room(shape: Column) -> Column:
+        return (shape["labels"] <= _label_count(host)) & (shape["length"] <= F.length(path))
+
+    def rule(shape: Column) -> Column:
+        suffix = F.call_function("substring_index", host, F.lit("."), -shape["labels"])
+        return F.struct(
+            F.array(F.length(suffix) + shape["length"], shape["labels"]).alias("strength"),
+            shape["verdict"].alias("verdict"),
+            suffix.alias("host"),
+            F.left(path, shape["length"]).alias("path"),
+        )
+
+    return F.sort_array(F.transform(F.filter(shapes, has_room), rule), asc=False)
 
 
 def _label_count(host: Column) -> Column:
