@@ -8,7 +8,6 @@ from tests.llm.support import (
     assert_columns_survive,
     by_id,
     frame,
-    invented_words,
     prose,
     with_clashing_columns,
     words_left,
