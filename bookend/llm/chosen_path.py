@@ -8,7 +8,7 @@ keeps one common path on average, and pairs below it die out. Independent trees
 
 from dataclasses import dataclass
 from itertools import count
-from math import comb
+from math import ceil, comb, log
 
 import numpy as np
 import pyarrow as pa
@@ -17,31 +17,33 @@ from pyspark.sql import functions as F
 
 from bookend.functions.sql import named, stacked
 from bookend.llm.arrays import combine, mix, owners, ranges, unlisted
-from bookend.llm.corpus import settled
+from bookend.llm.corpus import settled, with_summary
 from bookend.llm.shingles import HASH_FUNCTIONS
 from bookend.llm.workers import map_rows
 
 SMALL_NODE = 8
-DEPTH = 8
 
-_LEVELS_PER_SHUFFLE = 2
-_MEMBERS = "node bigint, item bigint, parent_size bigint"
+_LEVELS_PER_SHUFFLE = 3
+# Trees are as deep as it takes to part unrelated sets: a shuffle more for each such factor of them.
+_SETS_PER_SHUFFLE = 1000
+_MEMBERS = "node bigint, item bigint, parent_size bigint, paths int"
 
 
 @dataclass(frozen=True)
 class Search:
-    """How many ``trees`` to grow, and in how many hash functions a candidate pair must agree."""
+    """How many ``trees`` to grow and how deep, and in how many hash functions a pair must agree."""
 
     threshold: float
     trees: int
+    depth: int
     least_agreement: int
 
     @classmethod
-    def planned(cls, threshold: float, recall: float) -> "Search":
+    def planned(cls, threshold: float, recall: float, sets: int) -> "Search":
         """The least effort that finds a pair at the very ``threshold`` with probability ``recall``.
 
-        That holds even if the pair has to go down to the full ``DEPTH``. Most stop far sooner, and
-        more similar pairs are safer still.
+        That holds even if the pair has to go down to the full depth, which grows with the logarithm
+        of the number of ``sets``. Most stop sooner, and more similar pairs are safer still.
         """
         if not (0.5 <= threshold <= 1 and 0 < recall < 1):
             raise ValueError("the threshold must be from 0.5 to 1, and recall between 0 and 1")
@@ -50,23 +52,26 @@ class Search:
         chance = ways * threshold**agreeing * (1 - threshold) ** agreeing[::-1]
         least = int(np.searchsorted(np.cumsum(chance), (1 - recall) / 5, "right"))
 
+        depth = _LEVELS_PER_SHUFFLE * max(2, ceil(log(sets + 1, _SETS_PER_SHUFFLE)))
         children, one_more = divmod(1 / threshold, 1)
         parted = np.zeros(len(agreeing))
-        for _ in range(DEPTH):
+        for _ in range(depth):
             in_child = 1 - agreeing / HASH_FUNCTIONS * (1 - parted)
             parted = in_child**children * (1 - one_more + one_more * in_child)
         parted[:least] = 1
         trees = next(n for n in count(1) if chance @ parted**n <= 1 - recall)
-        return cls(threshold, trees, least)
+        return cls(threshold, trees, depth, least)
 
 
 def leaves(signed: DataFrame, search: Search) -> DataFrame:
     """The ``node`` and ``item`` of each set in each leaf, and whether that leaf is ``small``.
 
     ``signed`` has each ``item`` with its ``signature``. A node with a single set is dropped. One with
-    at most ``SMALL_NODE`` is a small leaf. A larger one is a leaf at ``DEPTH``, or as soon as it
+    at most ``SMALL_NODE`` is a small leaf. A larger one is a leaf at the full depth, or as soon as it
     shrinks no faster than sets at the threshold would, since branching cannot part similar sets.
-    Nodes are counted before they are joined, and adaptive execution splits the large ones.
+
+    The more large nodes a set was in, the more central it is. A leaf's ``pivot`` is the ``item``
+    with the greatest such ``centrality``.
     """
     roots = F.transform(
         F.sequence(F.lit(1), F.lit(search.trees)),
@@ -77,18 +82,18 @@ def leaves(signed: DataFrame, search: Search) -> DataFrame:
     def branch(signatures: pa.Array, items: pa.Array, nodes: pa.Array) -> tuple:
         return _descendants(signatures, items, nodes, search.threshold)
 
-    for depth in range(_LEVELS_PER_SHUFFLE, DEPTH + 1, _LEVELS_PER_SHUFFLE):
+    centrality = "shiftleft(bigint(paths), 40) + shiftrightunsigned(xxhash64(item), 24)"
+    pivot = f"struct(max({centrality}) AS centrality, max_by(item, {centrality}) AS item)"
+    shrinks = f"count(*) < max(parent_size) * {search.threshold**_LEVELS_PER_SHUFFLE}D"
+    for depth in range(_LEVELS_PER_SHUFFLE, search.depth + 1, _LEVELS_PER_SHUFFLE):
         members = map_rows(growing.select("signature", "item", "nodes"), branch, _MEMBERS)
-        shrinks = f"count(*) < max(parent_size) * {search.threshold**_LEVELS_PER_SHUFFLE}D"
-        grows = f"count(*) > {SMALL_NODE} AND {shrinks} AND {depth < DEPTH}"
-        nodes = members.groupBy("node").agg(*named(size="count(*)", grows=grows)).where("size > 1")
-        reached = settled(members.drop("parent_size").join(settled(nodes), "node"))
+        grows = f"count(*) > {SMALL_NODE} AND {shrinks} AND {depth < search.depth}"
+        nodes = members.groupBy("node").agg(*named(size="count(*)", grows=grows, pivot=pivot))
+        reached = settled(with_summary(members["node", "item"], nodes.where("size > 1"), "node"))
         found.append(reached.where("NOT grows"))
-        if reached.where("grows").isEmpty():
-            break
         paths = reached.where("grows").groupBy("item").agg(F.collect_list(F.struct("node", "size")))
         growing = signed.join(paths.toDF("item", "nodes"), "item")
-    return stacked(*found).selectExpr("node", "item", f"size <= {SMALL_NODE} AS small")
+    return stacked(*found).selectExpr("node", "item", "pivot", f"size <= {SMALL_NODE} AS small")
 
 
 def _descendants(signatures: pa.Array, items: pa.Array, nodes: pa.Array, threshold: float) -> tuple:
@@ -102,4 +107,5 @@ def _descendants(signatures: pa.Array, items: pa.Array, nodes: pa.Array, thresho
         choice = combine(np.repeat(node, children), ranges(1, children))
         origin = np.repeat(origin, children)
         node = combine(choice, least[row[origin], choice % HASH_FUNCTIONS])
-    return node.view(np.int64), items.take(row[origin]), parents.field("size").take(origin)
+    sizes, paths = parents.field("size").take(origin), np.diff(offsets)[row[origin]]
+    return node.view(np.int64), items.take(row[origin]), sizes, paths

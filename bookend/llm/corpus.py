@@ -88,6 +88,18 @@ def with_facts(
     return with_fields(joined, result(F.col(name))).drop(name, *hidden)
 
 
+def with_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join ``rows``, of which very many may share a ``key``, to a ``summary`` of each key.
+
+    Adaptive execution splits a crowded key over many tasks, but only if both sides are shuffled for
+    the join itself. Joining on a hash of the key as well keeps Spark from reusing the summary's own
+    partitioning, which would leave all rows of that key to one task.
+    """
+    hashed = _unused_name()
+    left, right = (side.withColumn(hashed, F.hash(key)) for side in (rows, summary))
+    return left.join(right, [hashed, key], how).drop(hashed)
+
+
 def settled(rows: DataFrame) -> DataFrame:
     """``rows`` from a reliable checkpoint, with the shuffle files that led to them released."""
     settings = rows.sparkSession.conf

@@ -8,17 +8,18 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookend.functions.sql import named, stacked
 from bookend.llm.arrays import unlisted
 from bookend.llm.chosen_path import Search
-from bookend.llm.corpus import settled
+from bookend.llm.corpus import settled, with_summary
 from bookend.llm.shingles import HASH_FUNCTIONS, SKETCH_BITS, SKETCH_WORDS, intersections
 from bookend.llm.workers import map_groups
 
-_PART_SETS = 512
+_PART_SETS = 256
 _PART_SHINGLES = 500_000
 # A threshold such as 0.8 is not exact in binary, and must not lose the pairs that just reach it.
 _SLACK = 1e-12
@@ -30,10 +31,11 @@ def confirmed_links(
     sets_of: Callable[[DataFrame], DataFrame],
     search: Search,
 ) -> DataFrame:
-    """Links ``a`` and ``b`` between similar sets, enough to connect all similar pairs of a leaf.
+    """Links ``a`` and ``b`` that connect the sets of all similar pairs in a leaf, and no others.
 
     ``sketched`` has each ``item`` with its ``size`` and ``sketch``. ``sets_of`` gives the
-    ``shingles`` of some items, and is asked only for those that may have a partner.
+    ``shingles`` of some items and the ``name`` that links know them by. It is asked only for those
+    that may have a partner.
 
     A large leaf is mostly one crowd of near copies. Each of its sets is first held against a central
     pivot, and those that are similar to the same pivot need not be compared with each other. So the
@@ -41,28 +43,27 @@ def confirmed_links(
     """
     bar = search.threshold - _SLACK
     pairs = settled(_likely_pairs(leaves.where("small"), sketched, bar, search.least_agreement))
-    crowded = leaves.where("NOT small").select("node", "item")
+    crowded = leaves.where("NOT small")
     sets = settled(sets_of(stacked(pairs.selectExpr("stack(2, a, b) AS item"), crowded)))
     crowds = settled(_crowds(crowded, sets, bar))
 
-    def compare_all(items: pa.Array, shingles: pa.Array) -> tuple:
-        return _spanning_links(items.to_numpy(), shingles, bar)
+    def compare_all(names: pa.Array, shingles: pa.Array) -> tuple:
+        order = pc.sort_indices(names, [(names.type[0].name, "ascending")]).to_numpy()
+        return names, names.take(_least_connected(order, shingles, bar))
 
     # Copies of one text all have the same least partner, and so meet in one tile.
     by_partner = pairs.withColumn("tile", F.min("a").over(Window.partitionBy("b")))
-    visits = stacked(
-        by_partner.selectExpr("tile", "stack(2, a, b) AS item").distinct(),
-        _crowd_visits(crowded, crowds),
-    )
-    loaded = visits.join(sets, "item").select("tile", "item", "shingles")
-    stars = crowds.where("linked").selectExpr("item AS a", "pivot AS b")
-    return stacked(map_groups(loaded, "tile", compare_all, "a bigint, b bigint"), stars)
+    visits = stacked(by_partner.selectExpr("tile", "stack(2, a, b) AS item"), _crowd_visits(crowds))
+    loaded = visits.distinct().join(sets, "item").select("tile", "name", "shingles")
+    name = sets.schema["name"].dataType.simpleString()
+    stars = crowds.where("linked").selectExpr("name AS a", "pivot_name AS b")
+    return stacked(map_groups(loaded, "tile", compare_all, f"a {name}, b {name}"), stars)
 
 
 def _likely_pairs(small: DataFrame, sketched: DataFrame, bar: float, agreement: int) -> DataFrame:
     """The pairs within small leaves that neither their sizes nor their sketches rule out."""
     members = small.groupBy("node").agg(*named(items="sort_array(collect_list(item))"))
-    firsts = members.select("items").distinct().selectExpr("items", "posexplode(items) AS (n, b)")
+    firsts = members.selectExpr("items", "posexplode(items) AS (n, b)")
     pairs = firsts.selectExpr("explode(slice(items, 1, n)) AS a", "b").distinct()
     sketches = sketched.selectExpr("item", "struct(size, sketch)")
     both = pairs.join(sketches.toDF("a", "x"), "a").join(sketches.toDF("b", "y"), "b")
@@ -77,33 +78,36 @@ def _likely_pairs(small: DataFrame, sketched: DataFrame, bar: float, agreement:
 
 
 def _crowds(crowded: DataFrame, sets: DataFrame, bar: float) -> DataFrame:
-    """Each ``item`` of a large leaf, its ``size`` and ``pivot``, and whether the two are ``linked``.
+    """Each ``item`` of a large leaf, its ``pivot``, and whether the two are ``linked``.
 
-    The more large leaves a set is in, the more central it is. An item's pivot is the most central
-    set that it shares a leaf with.
+    That is the most central one of ``venues``, the pivots of all the item's leaves.
     """
-    standing = F.struct(F.count("*").over(Window.partitionBy("item")), "item")
-    pivots = crowded.withColumn("best", standing).groupBy("node").agg(*named(best="max(best)"))
-    chosen = crowded.join(settled(pivots), "node").groupBy("item").agg(*named(pivot="max(best).item"))
-    both = chosen.join(sets, "item").join(sets.toDF("pivot", "central"), "pivot")
+    chosen = named(pivot="max(pivot).item", venues="collect_set(pivot.item)")
+    pivots = sets.selectExpr("item AS pivot", "name AS pivot_name", "shingles AS central")
+    both = crowded.groupBy("item").agg(*chosen).join(sets, "item").join(pivots, "pivot")
     shared = "size(array_intersect(shingles, central))"
-    linked = f"{shared} * (1 + {bar}D) >= {bar}D * (size(shingles) + size(central))"
-    return both.selectExpr("item", "pivot", "size(shingles) AS size", f"{linked} AS linked")
+    linked = f"{shared} * (1 + {bar}D) >= {bar}D * (size(shingles) + size(central)) AS linked"
+    return both.selectExpr("* EXCEPT (shingles, central)", "size(shingles) AS size", linked)
 
 
-def _crowd_visits(crowded: DataFrame, crowds: DataFrame) -> DataFrame:
+def _crowd_visits(crowds: DataFrame) -> DataFrame:
     """The ``tile`` and ``item`` of all that remains to compare in large leaves.
 
     A pivot has two groups: the sets linked to it, and the others. Groups are cut into parts, and
-    two groups that share a leaf get a tile for each two parts. A linked group needs none by itself.
+    two groups that share a venue get a tile for each two parts. A linked group needs none by itself.
     """
-    grouped = crowds.selectExpr("item", "size", "2 * pivot + int(linked) AS group")
-    needed = f"ceil(greatest(count(*) / {_PART_SETS}, sum(size) / {_PART_SHINGLES}))"
-    parts = grouped.groupBy("group").agg(*named(parts=needed))
-    present = crowded.join(grouped, "item").select("node", "group").distinct().join(parts, "group")
-    others = present.selectExpr("node", "group AS other", "parts AS other_parts")
-    meetings = present.join(others, "node").where("group <> other OR group % 2 = 0").drop("node")
-    visits = grouped.join(settled(meetings.distinct()), "group").selectExpr(
+    grouped = crowds.selectExpr("item", "size", "venues", "2 * pivot + int(linked) AS group")
+    share = f"greatest(1 / {_PART_SETS}, size / {_PART_SHINGLES})"
+    needed = f"least(count_if(n = 0), ceil(sum(cast({share} AS decimal(18, 9))) FILTER (WHERE n = 0)))"
+    groups = (
+        grouped.selectExpr("group", "size", "posexplode(venues) AS (n, venue)")
+        .groupBy("group")
+        .agg(*named(parts=f"bigint({needed})", venues="collect_set(venue)"))
+    )
+    present = groups.selectExpr("explode(venues) AS venue", "group", "parts")
+    met = present.join(present.toDF("venue", "other", "other_parts"), "venue").drop("venue")
+    meetings = met.where("group <> other OR group % 2 = 0").distinct()
+    visits = with_summary(grouped, meetings, "group").selectExpr(
         "item",
         "array(group, pmod(xxhash64(item), parts)) AS own",
         "other",
@@ -113,17 +117,15 @@ def _crowd_visits(crowded: DataFrame, crowds: DataFrame) -> DataFrame:
     return visits.selectExpr(f"{tile} AS tile", "item")
 
 
-def _spanning_links(items: np.ndarray, sets: pa.Array, bar: float) -> tuple:
-    """A spanning forest of the graph that links the similar ones of ``sets``."""
+def _least_connected(order: np.ndarray, sets: pa.Array, bar: float) -> np.ndarray:
+    """For each of ``sets``, the first in ``order`` that a chain of similar ones leads to."""
     shingles, offsets = unlisted(sets)
     shared, sizes = intersections(shingles.to_numpy(), offsets), np.diff(offsets)
     similar = shared * (1 + bar) >= bar * (sizes[:, None] + sizes)
-    parent = np.full(len(items), -1)
-    for root in range(len(items)):
-        if parent[root] >= 0:
-            continue
-        parent[root], front = root, np.array([root])
-        while len(new := np.flatnonzero(similar[front].any(axis=0) & (parent < 0))):
-            parent[new], front = front[similar[np.ix_(front, new)].argmax(axis=0)], new
-    linked = parent != np.arange(len(items))
-    return items[linked], items[parent[linked]]
+    roots = np.full(len(order), -1)
+    for root in order.tolist():
+        front = [root] if roots[root] < 0 else []
+        while len(front):
+            roots[front] = root
+            front = np.flatnonzero(similar[front].any(axis=0) & (roots < 0))
+    return roots

@@ -13,22 +13,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bookend.functions.sql import named
+from bookend.functions.sql import named, stacked
 from bookend.llm.arrays import lists
 from bookend.llm.chosen_path import Search, leaves
-from bookend.llm.corpus import IDENTITY, identity, settled, valid_text, with_facts
+from bookend.llm.corpus import IDENTITY, identity, settled, valid_text, with_facts, with_summary
 from bookend.llm.leaf_links import confirmed_links
 from bookend.llm.shingles import shingle_sets, signatures, sketches
+from bookend.llm.stars import least_reachable
 from bookend.llm.workers import map_rows
-from bookend.operators.graph import components
 
 THRESHOLD = 0.75
 SHINGLE_WORDS = 5
 RECALL = 0.9999
 
-_PROFILES = """
-    document struct<id: bigint, version: bigint, doc_id: bigint>, digest binary, size bigint,
-    signature array<int>, sketch array<bigint>"""
+_DOCUMENT = "struct<id: bigint, version: bigint, doc_id: bigint>"
+_PROFILES = f"""
+    document {_DOCUMENT}, digest binary, size bigint, signature array<int>, sketch array<bigint>"""
+_SETS = f"item bigint, name struct<document: {_DOCUMENT}, digest: binary>, shingles array<bigint>"
 
 
 def find_near_duplicates(
@@ -48,7 +49,7 @@ def find_near_duplicates(
     A text that is null or has no word is linked with nothing, and kept. A group in which no document
     has an id has a null ``component_id``. Repeated rows get the same result.
     """
-    groups = _groups(documents, Search.planned(threshold, recall), shingle_words)
+    groups = _groups(documents, threshold, shingle_words, recall)
     return with_facts(documents, groups, lambda fact: fact.dropFields(*IDENTITY))
 
 
@@ -59,44 +60,43 @@ def drop_near_duplicates(
     recall: float = RECALL,
 ) -> DataFrame:
     """The documents that ``find_near_duplicates`` keeps, unchanged, and a repeated one once."""
-    kept = _groups(documents, Search.planned(threshold, recall), shingle_words).where("kept")
+    kept = _groups(documents, threshold, shingle_words, recall).where("kept")
     rows = documents.select(F.struct("*").alias("row"), *identity()).dropDuplicates(IDENTITY)
     return rows.join(kept, IDENTITY, "semi").select("row.*")
 
 
-def _groups(documents: DataFrame, search: Search, shingle_words: int) -> DataFrame:
+def _groups(documents: DataFrame, threshold: float, shingle_words: int, recall: float) -> DataFrame:
     """The result for each identity."""
     profiles = settled(_profiles(documents, shingle_words))
-    earliest = F.min(F.struct("document", "size", "signature", "sketch")).alias("first")
-    distinct = profiles.where("size > 0").groupBy("digest").agg(earliest)
-    items = settled(distinct.select("digest", "first.*", F.monotonically_increasing_id().alias("item")))
+    earliest = named(first="min(struct(document, size, signature, sketch))")
+    distinct = profiles.where("size > 0").groupBy("digest").agg(*earliest)
+    items = settled(distinct.selectExpr("monotonically_increasing_id() AS item", "digest", "first.*"))
+    search = Search.planned(threshold, recall, items.count())
 
-    def hash_shingles(texts: pa.Array, numbers: pa.Array) -> tuple:
+    def hash_shingles(texts: pa.Array, numbers: pa.Array, names: pa.Array) -> tuple:
         shingles, offsets = shingle_sets(texts, shingle_words)
-        return numbers, lists(shingles.view(np.int64), offsets)
+        return numbers, names, lists(shingles.view(np.int64), offsets)
 
     def sets_of(wanted: DataFrame) -> DataFrame:
-        sources = items.select("item", "document.*").join(wanted.select("item").distinct(), "item")
-        texts = documents.select(valid_text().alias("text"), *identity()).join(sources, IDENTITY)
-        once = texts.dropDuplicates(["item"]).select("text", "item")
-        return map_rows(once, hash_shingles, "item bigint, shingles array<bigint>")
+        named_items = items.selectExpr("item", "document.*", "struct(document, digest) AS name")
+        sources = named_items.join(wanted.select("item").distinct(), "item")
+        texts = documents.select(valid_text().alias("text"), *identity()).dropDuplicates(IDENTITY)
+        return map_rows(texts.join(sources, IDENTITY)["text", "item", "name"], hash_shingles, _SETS)
 
     links = confirmed_links(leaves(items, search), items, sets_of, search)
-    labelled = items.join(components(links).withColumnRenamed("node", "item"), "item", "left").selectExpr(
-        "digest", "document", "coalesce(component, -1 - item) AS component"
+    leaders = stacked(
+        items.selectExpr("digest", "document AS first"),
+        least_reachable(links).selectExpr("node.digest", "lowest.document AS first"),
     )
-    firsts = settled(labelled.groupBy("component").agg(*named(first="min(document)")))
-    by_digest = labelled.join(firsts, "component").select("digest", "first")
-    placed = profiles.select("document", "digest", "size").distinct().join(by_digest, "digest", "left")
-    return settled(
-        placed.selectExpr(
-            "document.id",
-            "document.version",
-            "size AS n_shingles",
-            "coalesce(first, document).doc_id AS component_id",
-            "coalesce(first, document) = document AS kept",
-        )
+    by_digest = leaders.groupBy("digest").agg(*named(first="min(first)"))
+    results = with_summary(profiles, by_digest, "digest", "left").selectExpr(
+        "document.id",
+        "document.version",
+        "size AS n_shingles",
+        "coalesce(first, document).doc_id AS component_id",
+        "coalesce(first, document) = document AS kept",
     )
+    return results.dropDuplicates(IDENTITY)
 
 
 def _profiles(documents: DataFrame, shingle_words: int) -> DataFrame:

@@ -1,9 +1,11 @@
 import random
+from itertools import pairwise
 
 import pytest
 
 from bookend.llm.chosen_path import Search
 from bookend.llm.near_dedup import find_near_duplicates
+from bookend.llm.stars import least_reachable
 from tests.llm.support import (
     ODD_TEXTS,
     assert_columns_survive,
@@ -58,11 +60,19 @@ def test_odd_rows_very_long_texts_and_very_large_groups(spark):
     assert_columns_survive(result)
 
 
-def test_a_higher_recall_takes_more_trees():
-    assert Search.planned(0.75, 0.9).trees < Search.planned(0.75, 0.9999).trees < 64
-    assert Search.planned(1, 0.9999).trees == 1
+def test_recall_decides_the_number_of_trees_and_size_their_depth():
+    assert Search.planned(0.75, 0.9, 1000).trees < Search.planned(0.75, 0.9999, 1000).trees < 64
+    assert Search.planned(1, 0.9999, 1000).trees == 1
+    assert [Search.planned(0.75, 0.9, sets).depth for sets in (0, 10**8, 10**10)] == [6, 9, 12]
     with pytest.raises(ValueError, match="recall"):
-        Search.planned(0.75, 1)
+        Search.planned(0.75, 1, 1000)
+
+
+def test_stars_find_the_least_node_of_chains_and_hubs(spark):
+    chain = random.Random(2).sample(range(100), 100)
+    links = [*pairwise(chain), *((777, n) for n in range(500, 1000)), (2000, 2001), (2001, 2000)]
+    found = dict(least_reachable(spark.createDataFrame(links, "a int, b int")).collect())
+    assert found == {node: node // 500 * 500 for link in links for node in link}
 
 
 def test_an_empty_table(spark):
