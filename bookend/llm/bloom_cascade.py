@@ -51,7 +51,7 @@ class BloomCascade:
         return sum(level.words.nbytes for level in self.levels)
 
     def first_listed(self, spark: SparkSession, keys: Column) -> Column:
-        """For an array of string ``keys``, none null, the index of the first listed one, or null."""
+        """The index of the first listed one in an array of non-null string ``keys``, or null."""
         shared = spark.sparkContext.broadcast(self.levels)
 
         def probe_cascade(arrays: pa.Array) -> pa.Array:

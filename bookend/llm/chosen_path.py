@@ -66,9 +66,10 @@ class Search:
 def leaves(signed: DataFrame, search: Search) -> DataFrame:
     """The ``node`` and ``item`` of each set in each leaf, and whether that leaf is ``small``.
 
-    ``signed`` has each ``item`` with its ``signature``. A node with a single set is dropped. One with
-    at most ``SMALL_NODE`` is a small leaf. A larger one is a leaf at the full depth, or as soon as it
-    shrinks no faster than sets at the threshold would, since branching cannot part similar sets.
+    ``signed`` has each ``item`` with its ``signature``. A node with a single set is dropped. One
+    with at most ``SMALL_NODE`` is a small leaf. A larger one is a leaf at the full depth, or as
+    soon as it shrinks no faster than sets at the threshold would, since branching cannot part
+    similar sets.
 
     The more large nodes a set was in, the more central it is. A leaf's ``pivot`` is the ``item``
     with the greatest such ``centrality``.

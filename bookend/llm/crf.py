@@ -17,7 +17,7 @@ _MOST_LOG_ODDS = 60
 
 @dataclass(frozen=True)
 class ChainModel:
-    """Label 1 adds ``features @ weights`` to a score, and ``j`` after ``i`` ``transitions[i, j]``."""
+    """Label 1 scores ``features @ weights``, and ``j`` after ``i`` ``transitions[i, j]``."""
 
     weights: np.ndarray
     transitions: np.ndarray

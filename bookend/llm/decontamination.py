@@ -38,7 +38,7 @@ _HITS_AT_ONCE = 50_000
 def find_contamination(
     documents: DataFrame, benchmark: DataFrame, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
-    """``documents`` with their ``overlaps`` with ``benchmark``, a table of ``item_id`` and ``text``.
+    """``documents`` with their ``overlaps`` with a ``benchmark`` of ``item_id`` and ``text``.
 
     An overlap has the ``item_id``, and the tokens from ``start`` up to ``end`` of the document.
     ``item_ids`` lists the items, and ``contaminated`` says whether there is any. No overlap is

@@ -37,9 +37,9 @@ def confirmed_links(
     ``shingles`` of some items and the ``name`` that links know them by. It is asked only for those
     that may have a partner.
 
-    A large leaf is mostly one crowd of near copies. Each of its sets is first held against a central
-    pivot, and those that are similar to the same pivot need not be compared with each other. So the
-    work for a crowd grows with its size, times the number of stragglers around it.
+    A large leaf is mostly one crowd of near copies. Each of its sets is first held against a
+    central pivot, and those that are similar to the same pivot need not be compared with each
+    other. So the work for a crowd grows with its size, times the number of stragglers around it.
     """
     bar = search.threshold - _SLACK
     pairs = settled(_likely_pairs(leaves.where("small"), sketched, bar, search.least_agreement))
@@ -94,11 +94,12 @@ def _crowd_visits(crowds: DataFrame) -> DataFrame:
     """The ``tile`` and ``item`` of all that remains to compare in large leaves.
 
     A pivot has two groups: the sets linked to it, and the others. Groups are cut into parts, and
-    two groups that share a venue get a tile for each two parts. A linked group needs none by itself.
+    two groups that share a venue get a tile for each two parts. A linked group needs none by
+    itself.
     """
     grouped = crowds.selectExpr("item", "size", "venues", "2 * pivot + int(linked) AS group")
-    share = f"greatest(1 / {_PART_SETS}, size / {_PART_SHINGLES})"
-    needed = f"least(count_if(n = 0), ceil(sum(cast({share} AS decimal(18, 9))) FILTER (WHERE n = 0)))"
+    share = f"cast(greatest(1 / {_PART_SETS}, size / {_PART_SHINGLES}) AS decimal(18, 9))"
+    needed = f"least(count_if(n = 0), ceil(sum({share}) FILTER (WHERE n = 0)))"
     groups = (
         grouped.selectExpr("group", "size", "posexplode(venues) AS (n, venue)")
         .groupBy("group")

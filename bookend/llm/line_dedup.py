@@ -91,9 +91,10 @@ def _with_text(places: DataFrame, documents: DataFrame) -> DataFrame:
     texts = documents.select(*identity(), "text").join(wanted, IDENTITY)
 
     def picked(lines: Column) -> Column:
-        return F.transform("numbers", lambda n: F.struct(n.alias("line_no"), lines[n].alias("line")))
+        return F.transform("numbers", lambda number: F.struct(number, lines[number]))
 
-    found = texts.select(*IDENTITY, F.inline(let(F.split("text", "\n"), picked)))
+    numbered = F.inline(let(F.split("text", "\n"), picked)).alias("line_no", "line")
+    found = texts.select(*IDENTITY, numbered)
     placed = found.select(F.struct(*_PLACE).alias("place"), single_spaced(F.col("line")))
     return placed.toDF("place", "line").dropDuplicates(["place"])
 

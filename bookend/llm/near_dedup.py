@@ -46,8 +46,8 @@ def find_near_duplicates(
     with at least the probability ``recall``. ``component_id`` is the least ``doc_id`` that links
     lead to, and ``kept`` marks the earliest document of each group (see ``bookend.llm.corpus``).
 
-    A text that is null or has no word is linked with nothing, and kept. A group in which no document
-    has an id has a null ``component_id``. Repeated rows get the same result.
+    A text that is null or has no word is linked with nothing, and kept. A group in which no
+    document has an id has a null ``component_id``. Repeated rows get the same result.
     """
     groups = _groups(documents, threshold, shingle_words, recall)
     return with_facts(documents, groups, lambda fact: fact.dropFields(*IDENTITY))
@@ -70,7 +70,8 @@ def _groups(documents: DataFrame, threshold: float, shingle_words: int, recall:
     profiles = settled(_profiles(documents, shingle_words))
     earliest = named(first="min(struct(document, size, signature, sketch))")
     distinct = profiles.where("size > 0").groupBy("digest").agg(*earliest)
-    items = settled(distinct.selectExpr("monotonically_increasing_id() AS item", "digest", "first.*"))
+    number = "monotonically_increasing_id() AS item"
+    items = settled(distinct.selectExpr(number, "digest", "first.*"))
     search = Search.planned(threshold, recall, items.count())
 
     def hash_shingles(texts: pa.Array, numbers: pa.Array, names: pa.Array) -> tuple:

@@ -111,7 +111,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 
 def assemble(packed: DataFrame) -> DataFrame:
-    """One row for each ``sequence_id``: its ``ids``, and its pieces' ``doc_ids`` and ``lengths``."""
+    """Each ``sequence_id`` with its ``ids``, and its pieces' ``doc_ids`` and ``lengths``."""
     piece = F.struct("offset", "doc_id", "length", "ids")
     sequences = packed.where("sequence_id IS NOT NULL").groupBy("sequence_id")
     return sequences.agg(F.sort_array(F.collect_list(piece)).alias("pieces")).selectExpr(

@@ -103,5 +103,5 @@ def _sample(documents: DataFrame, labels: DataFrame, most: int, most_lines: int)
     drawn = described.orderBy(*draw, "features").limit(most)
     lines = F.size("features") / len(FEATURES)
     so_far = Window.orderBy(*draw, "features").rowsBetween(Window.unboundedPreceding, 0)
-    placed = drawn.where(lines.between(1, most_lines)).withColumn("place", F.sum(lines).over(so_far))
-    return placed.where(F.col("place") <= most_lines)
+    usable = drawn.where(lines.between(1, most_lines))
+    return usable.withColumn("place", F.sum(lines).over(so_far)).where(F.col("place") <= most_lines)

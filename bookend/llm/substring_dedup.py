@@ -2,8 +2,8 @@
 
 The corpus is its own reference, cut into indexed blocks (Kuruppu, Puglisi and Zobel, 2010). Each
 document is factored greedily against the blocks before it: from left to right, a factor is a
-stretch that is copied from a block, extended for as long as the words agree. A block that shares
-no window with a document cannot give a long factor, so the index leaves it out, and nothing is lost.
+stretch that is copied from a block, extended for as long as the words agree. A block that shares no
+window with a document cannot give a long factor, so the index leaves it out, and nothing is lost.
 Factors are compared word by word, so no collision of hashes can remove original text.
 """
 
@@ -60,7 +60,9 @@ def dedupe_substrings(
         return _without(words, _copied(words, excerpts, window), texts.is_null())
 
     parse = column_function(documents.sparkSession, factor_and_cut, _RESULT)
-    return with_facts(documents, references, lambda fact: parse(valid_text(), fact["excerpts"]), keys)
+    return with_facts(
+        documents, references, lambda fact: parse(valid_text(), fact["excerpts"]), on=keys
+    )
 
 
 def _blocks(texts: DataFrame, window: int) -> DataFrame:

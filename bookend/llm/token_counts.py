@@ -90,7 +90,7 @@ def apply_edits(
 
 
 class SegmentTree:
-    """Sums of characters and tokens. Node 1 is the root, and node ``n`` has ``2n`` and ``2n + 1``."""
+    """Sums of characters and tokens. The root is node 1, and ``n`` has ``2n`` and ``2n + 1``."""
 
     def __init__(self, nodes: np.ndarray):
         self.nodes = nodes

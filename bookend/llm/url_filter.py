@@ -24,9 +24,9 @@ def judge_urls(
     """``pages`` with the ``host`` and ``path`` of their ``url``, its ``rule`` and its ``verdict``.
 
     The host follows the first ``://`` and ends before ``/``, ``?`` or ``#``; its letters A to Z are
-    lowered. The path goes on to ``?`` or ``#``. Both are empty if the URL is null or has no ``://``.
-    The longest fitting rule decides; of equally long ones that with the longer host, and ``block``
-    before ``allow``. Without one, ``rule`` is null and the verdict is ``default``.
+    lowered. The path goes on to ``?`` or ``#``. Both are empty if the URL is null or has no
+    ``://``. The longest fitting rule decides; of equally long ones that with the longer host, and
+    ``block`` before ``allow``. Without one, ``rule`` is null and the verdict is ``default``.
 
     ``rules`` has the columns of ``RULES_SCHEMA``. A null path fits every path. Repeated rules count
     once, and a rule without a host or a known verdict, or whose path lacks the leading slash, fits

@@ -30,10 +30,10 @@ _LINKS = "id bigint, tag smallint, source_id bigint, source_tag smallint, start
 def earlier_blocks(texts: DataFrame, window: int, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """For each ``id`` and ``tag`` of ``texts``, the blocks in which its windows stand earlier.
 
-    A block, named by ``SOURCE``, has the ``BLOCK_WINDOWS`` windows of a text from a multiple of that
-    number on; those from ``low`` to ``high`` in it matter. Each window that starts earlier anywhere,
-    by id, tag and position, is in one of the blocks. There is a bucket for every ``bucket_bytes`` of
-    text, so a task's memory does not grow with the corpus.
+    A block, named by ``SOURCE``, has the ``BLOCK_WINDOWS`` windows of a text from a multiple of
+    that number on; those from ``low`` to ``high`` in it matter. Each window that starts earlier
+    anywhere, by id, tag and position, is in one of the blocks. There is a bucket for every
+    ``bucket_bytes`` of text, so a task's memory does not grow with the corpus.
     """
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     buckets = ceil(size / bucket_bytes)

@@ -50,7 +50,8 @@ def invented_words(random_: random.Random, count: int) -> list[str]:
 
 
 def prose(random_: random.Random, lines: int = 4, words: int = 20) -> str:
-    return "\n".join(" ".join(invented_words(random_, words)).capitalize() + "." for _ in range(lines))
+    sentences = (" ".join(invented_words(random_, words)) for _ in range(lines))
+    return "\n".join(f"{sentence.capitalize()}." for sentence in sentences)
 
 
 def words_of(text: str | None) -> list[str]:

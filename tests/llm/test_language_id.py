@@ -34,7 +34,7 @@ def model(spark):
 
 def test_unseen_texts_get_their_language(spark, model):
     random_, languages = random.Random(1), [*SYLLABLES] * 25
-    texts = [written_in(language, random_, random_.randint(1, 40)).title() for language in languages]
+    texts = [written_in(name, random_, random_.randint(1, 40)).title() for name in languages]
     found = by_id(identify_language(frame(spark, enumerate(texts)), model))
     assert model.languages == tuple(sorted(SYLLABLES))
     assert [found[n].lang_pred for n in range(len(texts))] == languages

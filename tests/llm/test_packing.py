@@ -59,7 +59,7 @@ def test_sequences_give_back_every_document(spark):
     rows = [*enumerate([*ODD_TEXTS, *texts]), (None, "no id"), *[(900, "many times over")] * 300]
     packed = pack(cut_pieces(with_clashing_columns(frame(spark, rows), "length"), file, 64), 64)
     pieces = packed.collect()
-    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in assemble(packed).collect()}
+    sequences = {s.sequence_id: np.frombuffer(s.ids, "<u4") for s in assemble(packed).collect()}
 
     tokenizer, expected = Tokenizer.from_file(str(file)), Counter()
     for doc_id, text in rows:

@@ -23,7 +23,8 @@ def test_the_words_left_match_brute_force(spark, window, vocabulary):
         for _ in range(random_.randint(0, 6)):
             start, size = random_.randrange(len(written)), random_.choice([3, 19, 20, 21, 45, 600])
             written += written[start : start + size]
-            written += [f"w{random_.randrange(vocabulary)}" for _ in range(random_.choice([0, 1, 60]))]
+            fresh = random_.choice([0, 1, 60])
+            written += [f"w{random_.randrange(vocabulary)}" for _ in range(fresh)]
         documents[doc_id] = "".join(w + random_.choice([" ", "\n", " \t"]) for w in written[first:])
     result = by_id(dedupe_substrings(frame(spark, documents.items()), window, bucket_bytes=10_000))
     assert {n: words_of(row.text) for n, row in result.items()} == words_left(documents, window)
