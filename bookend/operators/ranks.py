@@ -15,7 +15,7 @@ def by_value(key: Sequence[str], value: str) -> Ordering:
     return Ordering(tuple(key), (value,), f"({value}) div {VALUES_PER_SLICE}")
 
 
-def percentiles(rows: DataFrame, key: Sequence[str], value: str, **percents: int) -> DataFrame:
+def percentiles(rows: DataFrame, key: Sequence[str], value: str, **percents: float) -> DataFrame:
     """Describe an integer column for each key: ``size``, ``least``, ``greatest`` and ``mean``.
 
     Each of ``percents`` adds the value at that share of the ranks, rounded up; nothing is

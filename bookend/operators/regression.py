@@ -1,39 +1,69 @@
-"""Additive models over categorical traits, trained on cells rather than on single rows.
+"""Additive models over categorical traits, with a table of effects for each trait.
 
-A cell is one combination of traits with its observed ``label`` and its number of rows as
-``weight``. Reducing the data to cells takes one pass; the solver then iterates over cells only.
+Every value of every trait gets an effect, however many values there are and however rare. Nothing
+is collected but two variances per trait.
 """
 
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.regression import GeneralizedLinearRegression
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from bookend.functions.sql import named
+from bookend.functions.sql import assign, named
+from bookend.operators.lookup import lookup, sized
+from bookend.operators.ranks import percentiles
 from bookend.sources.scratch import keep
 
-# A model learns an effect for its most common traits; rarer ones count as average.
-MODEL_TRAITS = 1_024
-LEAST_EVIDENCE = 3
+# Gives, for each key, the ``size`` and ``centre`` of ``residual``, and the ``noise`` of one row.
+Summary = Callable[[DataFrame, Sequence[str]], DataFrame]
 
+_STEPS_PER_UNIT = 10_000
 
-def predict(cells: DataFrame, rows: DataFrame, family: str, untrained: float) -> DataFrame:
-    """Fit a ``binomial`` or ``gaussian`` model to ``cells`` and add its ``prediction`` to ``rows``.
 
-    Both have an array of ``traits``. Effects are shrunk by a penalty that fades as evidence grows.
-    With too little evidence, all rows get the mean label, or ``untrained`` if there is none.
-    """
-    cells = keep(cells)
-    evidence = cells.selectExpr("explode(traits) AS trait", "weight").groupBy("trait")
-    evidence = evidence.agg(*named(weight="sum(weight)")).where(f"weight >= {LEAST_EVIDENCE}")
-    common = evidence.orderBy(F.desc("weight"), "trait").limit(MODEL_TRAITS).collect()
-    total, mean = cells.selectExpr("sum(weight)", "sum(label * weight) / sum(weight)").first()
-    if not common:
-        return rows.withColumn("prediction", F.lit(untrained if mean is None else mean))
-
-    encoder = CountVectorizerModel.from_vocabulary(
-        [row.trait for row in common], inputCol="traits", outputCol="features"
+def means(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The summary for the least squared error."""
+    moments = named(size="count(*)", centre="avg(residual)", noise="var_samp(residual)")
+    return rows.groupBy(*key).agg(*moments)
+
+
+def medians(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The summary for the least absolute error, which a few extreme rows do not move."""
+    stepped = rows.selectExpr(*key, f"bigint(round(residual * {_STEPS_PER_UNIT})) AS step")
+    ranked = percentiles(stepped, key, "step", low=25, below=50, above=50.000001, high=75)
+    # Normal noise has a quartile range of 1.349 deviations, and moves a median by 1.253 of them.
+    return ranked.selectExpr(
+        *key,
+        "size",
+        f"(below + above) / {2 * _STEPS_PER_UNIT} AS centre",
+        f"pow((high - low) / {_STEPS_PER_UNIT} * 1.253 / 1.349, 2) AS noise",
     )
-    learner = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=4 / total)
-    model = learner.fit(encoder.transform(cells))
-    return model.transform(encoder.transform(rows)).drop("features")
+
+
+def predict(
+    past: DataFrame, rows: DataFrame, traits: Sequence[str], summary: Summary, untrained: float
+) -> DataFrame:
+    """Learn the ``label`` of ``past`` from its ``traits``, and add a ``prediction`` to ``rows``.
+
+    The traits, which are never null, explain in turn what those before them have left. An effect
+    is shrunk by the share of it that noise accounts for, and a value never seen has none. Without
+    any past, the prediction is ``untrained``.
+    """
+    past = keep(past.selectExpr(*traits, "0 AS _all", "double(label) AS residual"))
+    overall = summary(past, ["_all"]).select("centre").first()
+    baseline = overall.centre if overall else untrained
+    past = assign(past, residual=f"residual - double({baseline})")
+    rows = assign(rows, prediction=f"double({baseline})")
+    for trait in traits:
+        effects = sized(_shrunk(keep(summary(past, [trait])), trait))
+        past = assign(lookup(past, effects, [trait]), residual="residual - _effect").drop("_effect")
+        rows = assign(lookup(rows, effects, [trait]), prediction="prediction + ifnull(_effect, 0)")
+        rows = rows.drop("_effect")
+    return rows
+
+
+def _shrunk(levels: DataFrame, trait: str) -> DataFrame:
+    """Each value's ``_effect``, by empirical Bayes. A trace is always left, to break ties."""
+    pooled = "ifnull(try_divide(sum((size - 1) * noise), sum(size - 1)), 0)"
+    explained = f"ifnull((sum(size * centre * centre) - count(*) * {pooled}) / sum(size), 0)"
+    noise, signal = levels.selectExpr(pooled, explained).first()
+    doubt = noise / max(signal, noise / 1000) if noise else 0
+    return levels.selectExpr(trait, f"centre * size / (size + double({doubt})) AS _effect")

@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bookend.functions.clock import DAY_MS, HOUR_MS, period_number, period_start
 from bookend.functions.records import PRODUCER
-from bookend.functions.sql import assign, named
+from bookend.functions.sql import listed, named
 from bookend.operators.codec import valid
 from bookend.operators.correlate import CONFIRMED, UNTIL_NEXT_MS, request_fates
 from bookend.operators.positions import count_records
-from bookend.operators.ranks import percentiles
-from bookend.operators.regression import predict
+from bookend.operators.regression import means, medians, predict
 from bookend.plans.inputs import read_events, read_requests
 from bookend.sources.logs import POSITION, RECORD, Data
 from bookend.sources.scratch import keep
@@ -22,10 +21,12 @@ from bookend.sources.scratch import keep
 # their power of three.
 _ROUTE = r"regexp_extract(payload, '^(\\p{L}+) [0-9]', 1)"
 _AMOUNT = r"try_cast(regexp_extract(payload, '^\\p{L}+ ([0-9]{1,18})\\b', 1) AS double)"
-_TRAITS = f"""array(
-    concat('producer ', {PRODUCER}),
-    concat_ws(' ', 'route', {_ROUTE}),
-    concat_ws(' ', 'amount', string(floor(log(3, 1 + {_AMOUNT})))))"""
+_TRAITS = {
+    "producer": PRODUCER,
+    "route": f"ifnull({_ROUTE}, '')",
+    "amount_band": f"ifnull(floor(log(3, 1 + {_AMOUNT})), -1)",
+}
+_HOUR_OF_WEEK = ("producer", "hour_of_day", "weekday")
 
 
 def _held_out(spark: SparkSession, data: Data, days: int) -> tuple[DataFrame, DataFrame]:
@@ -34,11 +35,12 @@ def _held_out(spark: SparkSession, data: Data, days: int) -> tuple[DataFrame, Da
     The cutoff lies ``days`` before the start of the newest request's day. Only requests that were
     answered before it are learnt from.
     """
-    events = read_events(spark, data, "status", f"if(is_response, NULL, {_TRAITS}) AS traits")
+    traits = (f"if(is_response, NULL, {value}) AS {name}" for name, value in _TRAITS.items())
+    events = read_events(spark, data, "status", *traits)
     requests = keep(
         request_fates(events, "record_ts", "status").selectExpr(
             *POSITION,
-            "traits",
+            *_TRAITS,
             f"{period_number('record_ts', DAY_MS)} AS asked_on",
             f"if({CONFIRMED}, {period_number('next.record_ts', DAY_MS)}, NULL) AS answered_on",
             f"if({CONFIRMED}, {UNTIL_NEXT_MS}, NULL) AS actual_ms",
@@ -52,13 +54,14 @@ def _held_out(spark: SparkSession, data: Data, days: int) -> tuple[DataFrame, Da
 def predict_booking_failure(spark: SparkSession, data: Data, days: int = 2) -> DataFrame:
     """Score recent requests by their chance of being refused.
 
-    The model is a logistic regression on the caller, the route and the size of the amount.
+    The chance starts from the caller's share of failures, and the route and the size of the amount
+    each add to it or take from it.
     """
     past, recent = _held_out(spark, data, days)
-    outcomes = past.where("failed IS NOT NULL").groupBy("traits")
-    cells = outcomes.agg(*named(label="count_if(failed) / count(*)", weight="count(*)"))
-    scored = predict(cells, recent, "binomial", untrained=0.5)
-    return scored.selectExpr(*POSITION, "round(prediction, 8) AS fail_probability", "failed")
+    outcomes = past.where("failed IS NOT NULL").selectExpr("*", "int(failed) AS label")
+    scored = predict(outcomes, recent, list(_TRAITS), means, untrained=0.5)
+    chance = "round(least(greatest(prediction, 0), 1), 8) AS fail_probability"
+    return scored.selectExpr(*POSITION, chance, "failed")
 
 
 def predict_response_latency(spark: SparkSession, data: Data, days: int = 2) -> DataFrame:
@@ -68,21 +71,19 @@ def predict_response_latency(spark: SparkSession, data: Data, days: int = 2) ->
     waits, so the few very slow answers do not inflate them.
     """
     past, recent = _held_out(spark, data, days)
-    medians = percentiles(past, ["traits"], "actual_ms", median=50)
-    cells = medians.selectExpr("traits", "log1p(median) AS label", "size AS weight")
+    waits = past.selectExpr("*", "log1p(actual_ms) AS label")
     predicted = "round(greatest(expm1(prediction), 0), 3) AS predicted_ms"
-    scored = predict(cells, recent, "gaussian", untrained=0.0)
+    scored = predict(waits, recent, list(_TRAITS), medians, untrained=0.0)
     return scored.selectExpr(*POSITION, predicted, "actual_ms")
 
 
 def forecast_request_volume(spark: SparkSession, data: Data, days: int = 2) -> DataFrame:
     """Forecast each caller's hourly request volume for the last ``days`` days of the logs.
 
-    The forecast is the caller's mean for that hour of day, scaled by how its weekends or working
-    days compare with its average day. One-off floods are cut down first. Both parts are damped
-    where history is thin: the daily profile is flattened by the share of its variance that chance
-    would explain, and the scale is drawn towards 1 as if two average days and 50 requests more had
-    been seen.
+    The forecast starts from the caller's mean for that hour of day, and every request counts in
+    full. Where chance would explain the daily profile, it is flattened, by a third at most. The
+    weekday then adds as much of its own deviation as has recurred from one week to the next, so a
+    weekly run is forecast in full, and a single flood is not.
     """
     requests = valid(read_requests(spark, data)).selectExpr(
         *RECORD, f"{PRODUCER} AS producer", f"{period_number('record_ts', HOUR_MS)} AS hour"
@@ -92,40 +93,61 @@ def forecast_request_volume(spark: SparkSession, data: Data, days: int = 2) -> D
     past_days = range(first // 24, last // 24 + 1 - days)
     cutoff, history = past_days.stop * 24, max(len(past_days), 1)
 
-    # Day 0 of the epoch was a Thursday.
-    weekend_days = sum(day % 7 in (2, 3) for day in past_days)
-    calendar = named(hour_of_day="pmod(hour, 24)", is_weekend="pmod(floor(hour / 24), 7) IN (2, 3)")
-    on_other_days = "sum(records) OVER (PARTITION BY producer, hour_of_day) - records"
-    flood_level = f"2 * try_divide({on_other_days}, {history - 1}) + 5"
-    profiles = (
-        hourly.where(f"hour < {cutoff}")
-        .select("*", *calendar)
-        .transform(assign, records=f"least(records, {flood_level})")
-        .groupBy("producer", "hour_of_day")
-        .agg(*named(usual=f"sum(records) / {history}", weekend="sum(if(is_weekend, records, 0))"))
-    )
-    callers = profiles.groupBy("producer").agg(
-        *named(
-            profile="map_from_entries(collect_list(struct(hour_of_day, usual)))",
-            level="sum(usual) / 24",
-            variance="sum(usual * usual) / 24 - pow(sum(usual) / 24, 2)",
-            weekend="sum(weekend)",
-        )
+    calendar = named(hour_of_day="pmod(hour, 24)", weekday="pmod(floor(hour / 24), 7)")
+    past = hourly.where(f"hour < {cutoff}")
+    totals = named(total="sum(records)", squares="sum(pow(records, 2))")
+    seen_on = [len(past_days[(weekday - past_days.start) % 7 :: 7]) for weekday in range(7)]
+    callers = past.select("producer").distinct()
+    week = (
+        callers.selectExpr("producer", "explode(sequence(0L, 7 * 24 - 1)) AS hour")
+        .select("producer", *calendar)
+        .join(past.groupBy("producer", *calendar).agg(*totals), list(_HOUR_OF_WEEK), "left")
+        .fillna(0)
+        .selectExpr("*", f"array({listed(*seen_on)})[int(weekday)] AS weeks")
     )
-    chance = f"level / {history}"
-    trust = f"(1 - {chance} / greatest(variance, {chance}))"
-    usual = f"(level + {trust} * (coalesce(profile[hour_of_day], 0) - level))"
-    seen = f"if(is_weekend, weekend, 24 * level * {history} - weekend)"
-    expected = f"24 * level * if(is_weekend, {weekend_days}, {history - weekend_days})"
-    prior = "48 * level + 50"
     return (
         callers.selectExpr("*", f"explode(sequence({cutoff}L, {cutoff + 24 * days - 1}L)) AS hour")
         .select("*", *calendar)
+        .join(_weekly_forecast(week, history), list(_HOUR_OF_WEEK))
         .join(hourly, ["producer", "hour"], "left")
         .selectExpr(
             "producer",
             f"{period_start('hour', HOUR_MS)} AS hour_start",
-            f"{usual} * ({seen} + {prior}) / ({expected} + {prior}) AS forecast",
+            "forecast",
             "coalesce(records, 0) AS actual",
         )
     )
+
+
+def _weekly_forecast(week: DataFrame, history: int) -> DataFrame:
+    """The ``forecast`` for each caller and hour of the week, from ``history`` days.
+
+    Each hour was seen in so many ``weeks``, and has the ``total`` and ``squares`` of its counts.
+    """
+
+    def per_caller(value: str) -> str:
+        return f"sum({value}) OVER (PARTITION BY producer)"
+
+    fitted = week.selectExpr(
+        "*",
+        f"sum(total) OVER (PARTITION BY producer, hour_of_day) / {history} AS usual",
+        f"{per_caller('total')} / {24 * history} AS level",
+    ).selectExpr(
+        "*",
+        "total - weeks * usual AS excess",
+        "squares - 2 * total * usual + weeks * usual * usual AS scatter",
+    )
+    pairs = per_caller("weeks * (weeks - 1D)")
+    unexplained = per_caller("scatter - try_divide(excess * excess, weeks)")
+    judged = fitted.selectExpr(
+        "*",
+        f"{per_caller('pow(usual - level, 2)')} / (7 * 23) AS daily",
+        f"{per_caller('scatter')} / {24 * max(history - 1, 1)} AS noise",
+        f"greatest(try_divide({per_caller('excess * excess - scatter')}, {pairs}), 0) AS recurring",
+        f"try_divide({unexplained}, {per_caller('greatest(weeks - 1, 0)')}) AS between_weeks",
+    )
+    flattening = f"least(try_divide(noise / {history}, daily), 1 / 3) * (level - usual)"
+    doubt = "greatest(if(weeks > 1, between_weeks, noise - recurring), 0)"
+    weekly = f"try_divide(recurring * excess, weeks * recurring + {doubt})"
+    forecast = f"greatest(usual + {flattening} + ifnull({weekly}, 0), 0) AS forecast"
+    return judged.selectExpr(*_HOUR_OF_WEEK, forecast)

@@ -120,3 +120,27 @@ def test_predictions_do_not_depend_on_what_is_held_out(spark, tmp_path, model):
         return [row[:3] for row in rows_of(model(spark, write_data(tmp_path / status, rows)))]
 
     assert_rows(predictions("SUCCESS", 1, 5 * DAY), predictions("FAIL", HOUR, 5 * DAY + HOUR))
+
+
+def test_every_one_of_thousands_of_rare_producers_is_learnt(spark, tmp_path):
+    rows = []
+    for number in range(15_000):
+        producer, ms = number % 3000, number // 12_000 * 5 * DAY + number
+        wait = 10 ** (1 + producer % 4) * (100 + number % 7) // 100
+        rows.append(request(number, ms, f"p{number}", "c", headers=[("producer", str(producer))]))
+        rows.append(response(number, ms + wait, f"p{number}-b", ("FAIL", "SUCCESS")[producer % 2]))
+    data = write_data(tmp_path, rows)
+    scores = rows_of(models.predict_booking_failure(spark, data), "fail_probability", "failed")
+    waits = rows_of(models.predict_response_latency(spark, data), "predicted_ms", "actual_ms")
+    assert area_under_roc(scores) == 1
+    assert mean(abs(log1p(predicted) - log1p(actual)) for predicted, actual in waits) < 0.03
+
+
+@pytest.mark.parametrize(("days", "bound"), [(14, 1.15), (21, 0.01)])
+def test_a_weekly_peak_is_not_cut_from_the_forecast(spark, tmp_path, days, bound):
+    times = [day * DAY + 9 * HOUR for day in range(days) for _ in range(603 if day % 7 == 5 else 3)]
+    data = write_data(tmp_path, [request(n, ms, "p", "c") for n, ms in enumerate(times)])
+    usual = sum(ms < (days - 2) * DAY for ms in times) / (days - 2)
+    result = rows_of(models.forecast_request_volume(spark, data))
+    error = sum((row.forecast - row.actual) ** 2 for row in result)
+    assert error <= bound * ((603 - usual) ** 2 + (3 - usual) ** 2)
