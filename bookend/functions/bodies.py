@@ -6,6 +6,7 @@ text is ignored. Only well-formed UTF-8 should be parsed.
 
 from collections.abc import Mapping
 
+from bookend.functions.members import SPACE, source_members
 from bookend.functions.sql import listed, quoted
 from bookend.topics import Field, Topic
 
@@ -14,6 +15,9 @@ _STRICT = "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'"
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+"?)'
 _STRING_TAG = "s"
 _PLAIN_VALUES = {"bigint": "[1-9][0-9]{0,17}", "string": r'"[#-\[\]-~ !]*"'}
+# The start of a member's value that the parser would rewrite, and a size that no name exceeds.
+_REWRITTEN = rf'"{SPACE}:{SPACE}(?:[\[{{]|-0|-?[0-9]++[.eE]|-?[0-9]{{20}})'
+_SAFE_BYTES = 40_000
 
 
 def is_plain(text: str, topic: Topic) -> str:
@@ -40,6 +44,23 @@ def plain_member(text: str, field: Field) -> str:
     return f"if(contains({text}, {label}), {token}, NULL)"
 
 
+def parsable(text: str, topic: Topic) -> str:
+    """``text`` in a form that the parser reads without loss, or null if it is seen to be no object.
+
+    Most texts are fine as they are. In the others, each value that is no string, null or ordinary
+    integer becomes a string of its source, and names too long to be the topic's are left out.
+    """
+    counters = (quoted(f'"{field.name}"') for field in topic.fields if field.type == "bigint")
+    longest_name = 2 + max(len(field.name) for field in topic.fields) * len(r"\u0000")
+    stays = rf"""member.source RLIKE '^(?:"|(?:null|0|-?[1-9][0-9]{{0,18}})\\z)'
+                 OR member.source = '-0' AND member.name IN ({listed("''", *counters)})"""
+    value = f"if({stays}, member.source, btrim(to_json(array(member.source)), '[]'))"
+    entry = f"if(length(member.name) <= {longest_name}, concat(member.name, ':', {value}), NULL)"
+    entries = f"array_join(transform({source_members(text)}, member -> {entry}), ',')"
+    is_fine = f"octet_length({text}) <= {_SAFE_BYTES} AND {text} NOT RLIKE {quoted(_REWRITTEN)}"
+    return f"if({is_fine}, {text}, concat('{{', {entries}, '}}'))"
+
+
 def parse_object(text: str, members: Mapping[str, str]) -> str:
     """A struct of the given members (name to SQL type), or null if ``text`` is blank.
 
@@ -77,16 +98,11 @@ def is_integer_or_absent(text: str, name: str) -> str:
 
 
 def member_types(text: str) -> str:
-    """An array of (name, type) for the object's top-level members, repeats included, in order."""
-    members = f"from_json({_tag_strings(text)}, 'map<string, string>', map({_STRICT}))"
-    return f"""transform(map_entries({members}), member -> named_struct(
-        'name', substring(member.key, 2),
-        'type', CASE WHEN member.value IS NULL THEN 'null'
-                     WHEN startswith(member.value, '{_STRING_TAG}') THEN 'string'
-                     WHEN startswith(member.value, '{{') THEN 'object'
-                     WHEN startswith(member.value, '[') THEN 'array'
-                     WHEN member.value IN ('true', 'false') THEN 'boolean'
-                     ELSE 'number' END))"""
+    """An array of (name, type) for all top-level members, in order; null without an object."""
+    return f"""transform({source_members(text)}, member -> named_struct(
+        'name', from_json(concat('[', member.name, ']'), 'array<string>')[0],
+        'type', decode(left(member.source, 1), '"', 'string', '{{', 'object', '[', 'array',
+                       'n', 'null', 't', 'boolean', 'f', 'boolean', 'number')))"""
 
 
 def plain_member_types(text: str, topic: Topic) -> str:

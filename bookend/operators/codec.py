@@ -8,6 +8,7 @@ from bookend.functions.bodies import (
     is_integer_or_absent,
     is_object,
     is_plain,
+    parsable,
     parse_object,
     plain_member,
     service_json,
@@ -24,10 +25,11 @@ def decode(records: DataFrame, topic: Topic, value: str = "record_value") -> Dat
     The reason is ``empty`` for a null or blank value, ``malformed`` for anything but well-formed
     UTF-8 that starts with a strict JSON object, and ``bad_field`` for an object whose time is no
     integer or whose status is not allowed. Missing fields are null and unknown ones are ignored;
-    of a repeated name the last counts. ``value`` says where in the row the JSON bytes are.
+    of a repeated name the last counts. Any other value than a string in a text field is kept
+    letter for letter. ``value`` says where in the row the JSON bytes are.
     """
     text = f"string({value})"
-    parsed = parse_object(text, {field.name: field.type for field in topic.fields})
+    parsed = parse_object("_json", {field.name: field.type for field in topic.fields})
     # A parse that fails is slow, so text that cannot hold an object is not tried.
     needs_parser = f"NOT _plain AND contains({text}, '}}') AND is_valid_utf8({text})"
     fields = (
@@ -37,13 +39,14 @@ def decode(records: DataFrame, topic: Topic, value: str = "record_value") -> Dat
     examined = records.selectExpr(
         "*",
         f"{is_plain(text, topic)} AS _plain",
-        f"if({needs_parser}, {parsed}, NULL) AS _body",
+        f"if({needs_parser}, {parsable(text, topic)}, NULL) AS _json",
+        f"{parsed} AS _body",
         f"if(_plain, NULL, {_reason(text, topic)}) AS _reason",
     )
     # Spark copies an ordinary column's expression into every filter on it, but pushes no filter
     # through a generator. This way each value is examined once.
     return examined.selectExpr(
-        "* EXCEPT (_plain, _body, _reason)", *fields, "explode(array(_reason)) AS reason"
+        "* EXCEPT (_plain, _json, _body, _reason)", *fields, "explode(array(_reason)) AS reason"
     )
 
 
@@ -56,12 +59,12 @@ def _reason(text: str, topic: Topic) -> str:
         if field.allowed
     ]
     mistyped = [
-        f"({failed} AND NOT {is_integer_or_absent(text, field.name)})"
+        f"({failed} AND NOT {is_integer_or_absent('_json', field.name)})"
         for field in topic.fields
         if field.type == "bigint"
     ]
     # Text fields take any JSON value, so only a number field can make a whole object fail.
-    is_whole = is_object(text) if mistyped else "false"
+    is_whole = is_object("_json") if mistyped else "false"
     return f"""CASE WHEN _body IS NULL THEN if({is_blank(text)}, 'empty', 'malformed')
                     WHEN {failed} AND NOT {is_whole} THEN 'malformed'
                     WHEN {" OR ".join(["false", *forbidden, *mistyped])} THEN 'bad_field' END"""
@@ -77,14 +80,14 @@ def rejected(decoded: DataFrame) -> DataFrame:
     return decoded.where("reason IS NOT NULL").select(*LOG_COLUMNS, "reason")
 
 
-def encode(messages: DataFrame, topic: Topic) -> DataFrame:
-    """Typed messages as log records for ``topic``, keyed by their ``out_key``.
+def encode(messages: DataFrame, topic: Topic, *columns: str) -> DataFrame:
+    """Typed messages as log records for ``topic``, keyed by their ``out_key``, and ``columns``.
 
     A folder assigns no offsets, so each record keeps the position and time of the record that
     caused it. It keeps that record's headers too, except for the sender's class name.
     """
     return messages.select(
-        named(
+        *named(
             record_offset="record_offset",
             partition_no="partition_no",
             topic=quoted(topic.name),
@@ -92,5 +95,6 @@ def encode(messages: DataFrame, topic: Topic) -> DataFrame:
             record_key="binary(out_key)",
             record_value=f"binary({service_json(topic)})",
             headers=without_header(TYPE_HEADER),
-        )
+        ),
+        *columns,
     )

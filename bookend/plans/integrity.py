@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bookend.functions.bodies import is_object, is_plain, member_types, plain_member_types
+from bookend.functions.bodies import is_plain, member_types, plain_member_types
 from bookend.functions.records import KEY_TEXT, TRACE
 from bookend.functions.sql import listed, named, quoted, stacked
 from bookend.operators.codec import valid
@@ -153,7 +153,7 @@ def _with_members(log: DataFrame, topic: Topic) -> DataFrame:
     """Each row's top-level ``members``, by name and type; null if it holds no object."""
     text = "string(record_value)"
     members = f"""CASE WHEN {is_plain(text, topic)} THEN {plain_member_types(text, topic)}
-                       WHEN is_valid_utf8({text}) AND {is_object(text)} THEN {member_types(text)}
+                       WHEN is_valid_utf8({text}) THEN {member_types(text)}
                   END AS members"""
     return log.selectExpr(*RECORD, "record_ts", members)
 

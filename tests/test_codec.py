@@ -51,3 +51,35 @@ def test_values_are_read_and_written_as_a_strict_parser_would(spark, topic):
     written = encode(valid(decoded).selectExpr("*", "'' AS out_key"), topic)
     expected = [(r.offset, compact_json(**r.fields)) for r in records if r.valid]
     assert_rows(rows_of(written, "record_offset", "string(record_value)"), expected)
+
+
+def decoded_requests(spark, values, *columns):
+    log = log_table(row(POSTING_REQUESTS.name, n, 0, None, value) for n, value in enumerate(values))
+    decoded = decode(spark.createDataFrame(log), POSTING_REQUESTS)
+    return rows_of(decoded.orderBy("record_offset"), *columns)
+
+
+def test_other_values_in_a_text_field_are_kept_letter_for_letter(spark):
+    sources = ["1.50", "12345678.9", "12345678901234567890.123", "1e400", "-0", "7" * 1100, "true"]
+    sources += [f'{{ "a\\u0041}}" : [{source} ,{{}}]\n}}' for source in sources]
+    sources += ["[" * 5000 + "]" * 5000]
+    values = [f'{{"paymentUID" : {source} ,"eventTime":3}} ]' for source in sources]
+    expected = [(source, 3, None) for source in sources]
+    assert decoded_requests(spark, values, "payment_uid", "event_time", "reason") == expected
+
+
+def test_ignored_fields_may_be_of_any_size(spark):
+    ignored = ['"x":' + '{"y":' * 1100 + "1" + "}" * 1100, '"x":' + "9" * 1100]
+    ignored += [f'"{"n" * 60_000}":1']
+    values = [f'{{{member},"payload":"p"}}' for member in ignored]
+    assert decoded_requests(spark, values, "payload", "reason") == [("p", None)] * 3
+
+
+def test_slips_in_nested_values_are_judged_as_a_strict_parser_would(spark):
+    nested = b'{"payload":{"a":[1.5e1,{},"\\""],"b":[]},"eventTime":5,"paymentUID":[null]}'
+    values = sorted({*slipped(nested), *(nested[:n] + b"]" + nested[n:] for n in range(70))})
+    log = log_table(row(POSTING_REQUESTS.name, 0, 0, None, value) for value in values)
+    records = [Record(raw, deliveries=1) for raw in plain_rows(log)]
+    expected = [(None, r.fields["payload"]) if r.valid else (r.reason, None) for r in records]
+    payload = "if(reason IS NULL, payload, NULL)"
+    assert decoded_requests(spark, values, "reason", payload) == expected

@@ -3,7 +3,7 @@ from itertools import takewhile
 
 from bookend.plans import integrity
 from tests.support.build import BOOKINGS, CHANGELOG, CONFIRMATIONS
-from tests.support.model import FIELDS, grouped, spelled
+from tests.support.model import FIELDS, Members, grouped, spelled
 from tests.support.results import assert_rows, job
 
 JSON_TYPES = {
@@ -11,7 +11,7 @@ JSON_TYPES = {
     int: "number",
     float: "number",
     bool: "boolean",
-    dict: "object",
+    Members: "object",
     list: "array",
     type(None): "null",
 }
