@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame
 
 from bookend.functions.sql import named, stacked
 from bookend.operators.lookup import SizedTable, lookup, sized
-from bookend.sources.scratch import keep, keep_as_table
+from bookend.sources.scratch import Passes, keep, keep_as_table
+
+_PASSES_PER_MERGE = 16
 
 
 def _simple(edges: DataFrame) -> DataFrame:
@@ -40,7 +42,8 @@ def components(edges: DataFrame) -> DataFrame:
     neighbour with the lowest hash, and that one's in turn. The graph shrinks by a constant share
     each time, whatever its shape, so the number of passes is logarithmic.
     """
-    remaining = sized(_simple(edges), keep_as_table)
+    store = Passes()
+    remaining = sized(_simple(edges), store)
     passes: list[SizedTable] = []
     while remaining.count:
         own, other = (_shuffled(node, seed=len(passes)) for node in ("node", "neighbour"))
@@ -49,7 +52,7 @@ def components(edges: DataFrame) -> DataFrame:
         ancestors = _renumbered(parents.rows, "component", parents)
         leaders = sized(_renumbered(ancestors, "component", parents))
         merged = _renumbered(_renumbered(remaining.rows, "a", leaders), "b", leaders)
-        remaining = sized(_simple(merged), keep_as_table)
+        remaining = sized(_simple(merged), store)
         passes.append(leaders)
 
     if not passes:
@@ -63,56 +66,80 @@ def components(edges: DataFrame) -> DataFrame:
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """Each ``node`` that is or reaches one of ``sources``, with its ``distance`` and ``source``.
 
-    Of equally near sources the least is chosen. Unbranched chains are crossed in one step, so the
-    number of passes follows the number of junctions on a path rather than its length.
+    Of equally near sources the least is chosen. Chains are crossed in one step and dead ends are
+    cut off, again and again, so trees and long paths take a logarithmic number of passes. Only a
+    core that this does not shrink is searched junction by junction.
     """
-    sources = sized(sources.select("node").distinct())
-    stretches = _stretches(keep(_both_ways(_simple(edges))), sources)
-    known = sources.rows.selectExpr("node", "struct(0L AS distance, node AS source) AS route")
-    improved = sized(known)
+    arcs = keep(_both_ways(_simple(edges)).selectExpr("*", "1L AS length"))
+    routes = _routes(arcs, arcs.count(), keep(sources.select("node").distinct()))
+    return routes.select("node", "route.*")
+
+
+def _offers(arcs: DataFrame, routes: SizedTable) -> DataFrame:
+    """For each ``node``, the ``route`` by way of each neighbour that has one."""
+    onward = "struct(route.distance + length AS distance, route.source) AS route"
+    found = lookup(arcs, routes.renamed("neighbour", "route"), ["neighbour"], "inner")
+    return found.selectExpr("node", onward)
+
+
+def _best(*routes: DataFrame) -> DataFrame:
+    return stacked(*routes).groupBy("node").agg(*named(route="min(route)"))
+
+
+def _routes(arcs: DataFrame, arc_count: int, sources: DataFrame) -> DataFrame:
+    """Each ``node``'s best ``route``, from those of the sources and junctions among themselves."""
+    sides = named(degree="count(*)", low="min(neighbour)", high="max(neighbour)")
+    nodes = keep_as_table(arcs.groupBy("node").agg(*sides).join(sources, "node", "anti"))
+    minor = nodes.where("degree <= 2").select("node")
+    stretches = _stretches(arcs, nodes.where("degree = 2").drop("degree"))
+    stretches = keep_as_table(stretches.join(minor.toDF("neighbour"), "neighbour", "anti"))
+    core = stretches.where("node <> neighbour").join(minor, "node", "anti")
+    core = keep_as_table(core.groupBy("node", "neighbour").agg(*named(length="min(length)")))
+    if 0 < 4 * (core_count := core.count()) <= 3 * arc_count:
+        inner = sized(_routes(core, core_count, sources), keep_as_table)
+    else:
+        inner = sized(_searched(core, sources), keep_as_table)
+    return _best(inner.rows, _offers(stretches, inner))
+
+
+def _searched(arcs: DataFrame, sources: DataFrame) -> DataFrame:
+    """The best routes, one arc further in each pass. A pass writes only the routes it improves."""
+    improved = sized(sources.selectExpr("node", "struct(0L AS distance, node AS source) AS route"))
+    known, merged = [improved.rows], Passes()
     while improved.count:
-        offers = lookup(stretches, improved.renamed("end", "route"), ["end"], "inner").selectExpr(
-            "node", "struct(route.distance + length AS distance, route.source) AS offer"
-        )
-        best = named(old="min(route)", route="min(coalesce(route, offer))")
-        routes = keep_as_table(stacked(known, offers).groupBy("node").agg(*best))
-        known = routes.drop("old")
-        improved = sized(routes.where("NOT (old <=> route)").drop("old"))
-    return known.select("node", "route.*")
+        offers, old = _best(_offers(arcs, improved)), stacked(*known).toDF("reached", "old")
+        is_no_better = (offers["node"] == old["reached"]) & (offers["route"] >= old["old"])
+        improved = sized(offers.join(old, is_no_better, "anti"), keep_as_table)
+        known.append(improved.rows)
+        if len(known) > _PASSES_PER_MERGE:
+            known = [merged(_best(*known))]
+    return _best(*known)
 
 
-def _stretches(arcs: DataFrame, sources: SizedTable) -> DataFrame:
-    """For each way out of each ``node``: the first source or junction ahead, and how far it is.
+def _stretches(arcs: DataFrame, links: DataFrame) -> DataFrame:
+    """For each way out of each ``node``: the first ``neighbour`` beyond any ``links``, and how far.
 
-    A walk that stands on a node with just two edges has only one way ``onward``. It continues with
-    the walk that starts there, so lengths double with each pass. Walks on a bare ring never end;
-    they are all that is left once a pass completes none.
+    A walk that stands on a link, a node with just two edges, has only one way ``onward``. It
+    continues with the walk that starts there, so lengths double with each pass. Walks on a bare
+    ring never end; they are all that is left once a pass completes none.
     """
-    sides = named(degree="count(*)", low="min(neighbour)", high="max(neighbour)")
-    links = arcs.groupBy("node").agg(*sides).where("degree = 2").drop("degree")
-    links = links.join(sources.rows, "node", "anti").withColumnRenamed("node", "neighbour")
-    walks = keep_as_table(
-        lookup(arcs, links, ["neighbour"]).selectExpr(
-            "node",
-            "neighbour",
-            "neighbour AS end",
-            "if(low = node, high, low) AS onward",
-            "1L AS length",
+    store = Passes()
+    walks = store(
+        lookup(arcs, links.withColumnRenamed("node", "neighbour"), ["neighbour"]).selectExpr(
+            "node", "neighbour", "neighbour AS end", "if(low = node, high, low) AS onward", "length"
         )
     )
-    done, going_before = walks.where("onward IS NULL"), 0
+    going_before = 0
     while True:
-        going = walks.where("onward IS NOT NULL")
+        done, going = walks.where("onward IS NULL"), walks.where("onward IS NOT NULL")
         if (going_now := going.count()) in (0, going_before):
-            return done.select("node", "end", "length")
-        ahead = stacked(done, going).toDF("end", "onward", "far_end", "far_onward", "far_length")
-        walks = keep_as_table(
-            going.join(ahead, ["end", "onward"]).selectExpr(
-                "node",
-                "neighbour",
-                "far_end AS end",
-                "far_onward AS onward",
-                "length + far_length AS length",
-            )
+            return done.selectExpr("node", "end AS neighbour", "length")
+        ahead = walks.toDF("end", "onward", "far_end", "far_onward", "far_length")
+        further = going.join(ahead, ["end", "onward"]).selectExpr(
+            "node",
+            "neighbour",
+            "far_end AS end",
+            "far_onward AS onward",
+            "length + far_length AS length",
         )
-        done, going_before = stacked(done, walks.where("onward IS NULL")), going_now
+        walks, going_before = store(stacked(done, further)), going_now

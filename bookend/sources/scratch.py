@@ -24,6 +24,18 @@ def runs_locally(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether all that ``rows`` are made from is within the size that Spark aims at for a task."""
+    spark = rows.sparkSession
+    if spark.conf.get("spark.sql.adaptive.enabled") != "true":
+        return False
+    to_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    task_bytes = to_bytes(spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes"))
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (sources.apply(n).computeStats().sizeInBytes() for n in range(sources.size()))
+    return sum(int(str(size)) for size in sizes) <= task_bytes
+
+
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder named by the session, or the temporary folder for a local session without one."""
     path = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
@@ -51,6 +63,23 @@ def keep_as_table(rows: DataFrame) -> DataFrame:
     A checkpoint inherits Spark's size estimate, which every join multiplies until the numbers
     themselves stall planning. A written table starts again from its true size.
     """
-    path = (scratch_folder(rows.sparkSession) / "rows").path
-    rows.write.options(**READ_ONCE).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_folder(rows.sparkSession) / "rows")
+
+
+class Passes:
+    """Stores each pass of a loop as a table, and removes the pass before, which it replaces."""
+
+    def __init__(self) -> None:
+        self._latest: Folder | None = None
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        replaced, self._latest = self._latest, scratch_folder(rows.sparkSession) / "rows"
+        stored = _written(rows, self._latest)
+        if replaced:
+            replaced.withdraw()
+        return stored
+
+
+def _written(rows: DataFrame, folder: Folder) -> DataFrame:
+    folder.publish(lambda staging: rows.write.options(**READ_ONCE).parquet(staging.path))
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
