@@ -2,14 +2,15 @@
 
 Ids are never compared pairwise. Each side lists *clues*, built so that a request and a response
 share one exactly when a rule fits them. For the ``typo`` rule, a ``gap`` clue is an id less one
-character, together with where that character stood.
+character, together with where that character stood. Clues are 128-bit hashes, and the work for an
+id is in proportion to its length.
 """
 
 from pyspark.sql import DataFrame
 
-from bookend.functions.clock import millis_between
+from bookend.functions.clock import millis_between, period_number
 from bookend.functions.records import ascii_lower
-from bookend.functions.sql import listed, quoted, stacked
+from bookend.functions.sql import listed, named, quoted, stacked
 from bookend.operators.correlate import with_latest_request
 from bookend.operators.lookup import lookup
 from bookend.operators.messages import BOOKING_ID_SUFFIX
@@ -21,21 +22,80 @@ from bookend.sources.scratch import keep
 RULES = ("body", "folded", "suffix", "typo")
 
 _FOLDED = ascii_lower("trim(booking_id)")
-_SHORTENED = "if(at <= length(booking_id), overlay(booking_id PLACING '' FROM at FOR 1), NULL)"
-_GAP = "concat('gap ', at)"
+_WHOLE = "-1"
 
 
-def _clue(kind: str, text: str, rule: str | None = None) -> str:
-    rule = "string(NULL)" if rule is None else quoted(rule)
-    return f"struct(concat({kind}, ':', {text}) AS clue, {rule} AS match_rule)"
+def _clue(hashes: str, rule: str) -> str:
+    return f"struct({hashes} AS clue, {quoted(rule)} AS match_rule)"
 
 
-def _clues(rows: DataFrame, once: list[str], per_place: list[str]) -> DataFrame:
-    """One row per clue; those in ``per_place`` are made for each place ``at`` in the id."""
-    places = "explode(sequence(0, coalesce(length(booking_id) + 1, 0))) AS at"
-    clues = f"inline(if(at = 0, array({listed(*once)}), array({listed(*per_place)})))"
-    spread = rows.selectExpr("*", places).selectExpr("booking_id", *REPLAY_ORDER, clues)
-    return spread.where("clue IS NOT NULL").selectExpr("*", "xxhash64(clue) AS clue_hash")
+def _listing(rows: DataFrame, offered: list[str], sought: list[str]) -> DataFrame:
+    """One row for each clue that a request offers or a response seeks."""
+    clues = f"inline(if(is_response, array({listed(*sought)}), array({listed(*offered)})))"
+    return rows.selectExpr(*REPLAY_ORDER, clues).where("clue IS NOT NULL")
+
+
+def _exact_clues(rows: DataFrame) -> DataFrame:
+    def of(text: str, rule: str, kind: str = "whole") -> str:
+        return _clue(f"md5(concat('{kind}', {text}))", rule)
+
+    folded, restored = of(_FOLDED, "folded", "folded"), f"booking_id || {quoted(BOOKING_ID_SUFFIX)}"
+    sought = [of("booking_request_id", "body"), folded, of(restored, "suffix")]
+    return _listing(rows, [of("booking_id", "body"), folded], sought)
+
+
+def _typo_clues(rows: DataFrame) -> DataFrame:
+    """A text's hash is the exclusive or of a hash of each character with its place.
+
+    Deleting a character moves the later ones up, so running totals give all gaps of an id at once.
+    The place after the last character has none to delete, and gives the hash of the whole id.
+    """
+    in_id = f"PARTITION BY {listed(*REPLAY_ORDER)} ORDER BY at ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    so_far, throughout = f"OVER ({in_id} CURRENT ROW)", f"OVER ({in_id} UNBOUNDED FOLLOWING)"
+    wholes, gaps = [], []
+    for seed in range(2):
+        as_is, moved = (f"if(c = '', 0, xxhash64({seed}, c, at - {shift}))" for shift in range(2))
+        after = f"bit_xor({moved}) {throughout} ^ bit_xor({moved}) {so_far}"
+        wholes.append(f"bit_xor({as_is}) {throughout}")
+        gaps.append(f"bit_xor({as_is}) {so_far} ^ {as_is} ^ {after}")
+
+    characters = "posexplode(regexp_extract_all(booking_id, '(?s).?', 0)) AS (at, c)"
+    spread = rows.repartition(*REPLAY_ORDER).selectExpr(*REPLAY_ORDER, characters)
+    hashes = named(whole=f"array({listed(*wholes)})", shortened=f"array({listed(*gaps)})")
+
+    def of(text: str, gap: str) -> str:
+        return _clue(f"concat_ws(' ', {gap}, hex({text}[0]), hex({text}[1]))", "typo")
+
+    offered = [of("shortened", f"if(c = '', {_WHOLE}, at)")]
+    sought = [of("shortened", _WHOLE), of("shortened", "at"), of("whole", "at")]
+    return _listing(spread.select("*", *hashes), offered, sought)
+
+
+def _on_both_sides(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` occurs with a request as well as with a response."""
+    sides = rows.groupBy(key).agg(*named(on_both="min(is_response) < max(is_response)"))
+    return lookup(rows, sides.where("on_both").select(key), [key], "semi")
+
+
+def _sharing_a_half(rows: DataFrame, look_back_ms: int) -> DataFrame:
+    """The rows whose id shares a half with one of the other side, at about the same time.
+
+    A typo leaves one half of the longer id untouched, so no other id need be taken apart.
+    """
+    halves = listed(
+        *(
+            f"xxhash64('{end}', {end}(booking_id, int((length(booking_id) + {more}) div 2)),"
+            f" length(booking_id) + {more})"
+            for end in ("left", "right")
+            for more in (0, 1)
+        )
+    )
+    period = period_number("record_ts", max(look_back_ms, 1))
+    periods = f"explode(sequence({period} - int(is_response), {period})) AS period"
+    spread = rows.selectExpr("*", periods).selectExpr("*", f"explode(array({halves})) AS half")
+    meetings = spread.selectExpr(*REPLAY_ORDER, "xxhash64(half, period) AS meeting")
+    close = _on_both_sides(meetings, "meeting").select(*REPLAY_ORDER)
+    return rows.where("booking_id IS NOT NULL").join(close, list(REPLAY_ORDER), "semi")
 
 
 def likely_requests(responses: DataFrame, requests: DataFrame, look_back_ms: int) -> DataFrame:
@@ -45,39 +105,20 @@ def likely_requests(responses: DataFrame, requests: DataFrame, look_back_ms: int
     once both are ``folded`` to trimmed lower case; the key with its ``suffix`` restored; or one
     ``typo`` away from the key. Under the best rule, the latest request wins.
     """
-    whole, folded = quoted("whole"), quoted("folded")
-    offered = _clues(
-        requests,
-        once=[_clue(whole, "booking_id"), _clue(folded, _FOLDED)],
-        per_place=[_clue(_GAP, _SHORTENED)],
-    )
-    sought = _clues(
-        responses,
-        once=[
-            _clue(whole, "booking_request_id", "body"),
-            _clue(folded, _FOLDED, "folded"),
-            _clue(whole, f"concat(booking_id, {quoted(BOOKING_ID_SUFFIX)})", "suffix"),
-        ],
-        per_place=[
-            _clue(whole, _SHORTENED, "typo"),
-            _clue(_GAP, _SHORTENED, "typo"),
-            _clue(_GAP, "booking_id", "typo"),
-        ],
-    )
-
-    # Few clues occur on both sides. They are picked out by hash before any text is shuffled.
-    shared = offered.select("clue_hash").distinct().intersect(sought.select("clue_hash").distinct())
-    clues = keep(lookup(stacked(offered, sought), shared, ["clue_hash"], "semi"))
-    candidates = with_latest_request(clues, "clue", "booking_id").where(
+    rows = stacked(requests, responses)
+    clues = keep(stacked(_exact_clues(rows), _typo_clues(_sharing_a_half(rows, look_back_ms))))
+    candidates = with_latest_request(keep(_on_both_sides(clues, "clue")), "clue").where(
         f"{millis_between('request.record_ts', 'record_ts')} <= {look_back_ms}"
     )
     merit = f"-array_position(array({listed(*map(quoted, RULES))}), match_rule)"
     candidates = candidates.select(*POSITION, "match_rule", "request")
-    return last_rows(candidates, POSITION, (merit, "request")).selectExpr(
+    best = last_rows(candidates, POSITION, (merit, "request")).selectExpr(
         "partition_no AS response_partition",
         "record_offset AS response_offset",
         "match_rule",
         "request.partition_no AS request_partition",
         "request.record_offset AS request_offset",
-        "request.booking_id",
     )
+    place = ["request_partition", "request_offset"]
+    ids = requests.select(*POSITION, "booking_id").toDF(*place, "booking_id")
+    return best.join(ids, place).select(*best.columns, "booking_id")
