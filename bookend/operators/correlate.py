@@ -17,7 +17,15 @@ from bookend.functions.sql import listed, stacked
 from bookend.operators.sequence import Ordering, last_rows, so_far, with_neighbours, with_totals
 from bookend.operators.traffic import REPLAY_ORDER
 
-REPLAY = Ordering(("booking_id",), REPLAY_ORDER, f"unix_millis(record_ts) div {MINUTE_MS}")
+
+def _by_time(clock: str) -> Ordering:
+    minute = f"unix_millis({clock}) div {MINUTE_MS}"
+    return Ordering(("booking_id",), (clock, *REPLAY_ORDER[1:]), minute, has_bursts=True)
+
+
+# By the senders' clocks, as stored logs are replayed, and by the broker's, as a service met them.
+REPLAY = _by_time("record_ts")
+LIVE = _by_time("arrived_at")
 
 # Conditions on linked records. Records without a booking id have nothing to do with each other.
 AFTER_REQUEST = "(booking_id IS NOT NULL AND prev.is_response <=> false)"

@@ -9,21 +9,30 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from bookend.functions.sql import assign, listed, named, stacked
+from bookend.sources.scratch import fits_one_task
+
+# With a cut at every fourth sampled row, no slice has much more than a thousandth of all rows.
+_SAMPLE_ROWS = 4096
+_CUT_EVERY = 4
+_BEFORE_ALL = -(2**50)
 
 
 @dataclass(frozen=True)
 class Ordering:
     """Sequences of rows: those that agree in ``key``, sorted by the ``order`` expressions.
 
-    ``slice`` is an expression that never decreases along that order. It works best when a large
-    key has about as many slices as a slice has rows.
+    ``slice`` is an integer that never decreases along that order. It works best when a large
+    key has about as many slices as a slice has rows. If it ``has_bursts``, so that nothing bounds
+    the rows of a slice, a crowded slice is cut again at places taken from a sample.
     """
 
     key: tuple[str, ...]
     order: tuple[str, ...]
     slice: str
+    has_bursts: bool = False
 
     def per(self, *key: str) -> "Ordering":
         """The same order, applied to other groups of rows."""
@@ -34,6 +43,27 @@ def _over(partition: Sequence[str], order: Sequence[str], frame: str = "") -> st
     return f"OVER (PARTITION BY {listed(*partition)} ORDER BY {listed(*order)} {frame})"
 
 
+def _sliced(rows: DataFrame, ordering: Ordering) -> DataFrame:
+    """``rows`` with their ``_slice``. Any cuts give the same results; the sample only balances."""
+    sliced = rows.selectExpr("*", f"{ordering.slice} AS _slice")
+    if not ordering.has_bursts or fits_one_task(rows):
+        return sliced
+    own, place = f"xxhash64(_slice, {listed(*ordering.key)})", f"struct({listed(*ordering.order)})"
+    sample = sliced.select(named(_crowded=own, _place=place)).orderBy(F.xxhash64("_place"))
+    spaced = f"filter(sort_array(collect_list(_place)), (place, n) -> (n + 1) % {_CUT_EVERY} = 0)"
+    cuts = sample.limit(_SAMPLE_ROWS).groupBy("_crowded").agg(*named(_cuts=spaced))
+    joined = sliced.join(F.broadcast(cuts), F.expr(f"_crowded = {own}"), "left")
+    halving = listed(*(_SAMPLE_ROWS >> shift for shift in range(_SAMPLE_ROWS.bit_length())))
+    advance = f"(n, step) -> if(get(_cuts, n + step - 1) < {place}, n + step, n)"
+    passed = f"aggregate(if(size(_cuts) > 0, array({halving}), array()), 0, {advance})"
+    # No filter on the key gets past a generator, so the rows and their sample share one shuffle.
+    keyed = joined.selectExpr(
+        f"* EXCEPT ({listed(*ordering.key)})", f"inline(array(struct({listed(*ordering.key)})))"
+    )
+    finer = f"ifnull(_slice, {_BEFORE_ALL}) * {_SAMPLE_ROWS} + {passed} AS _slice"
+    return keyed.selectExpr(*rows.columns, finer)
+
+
 def with_neighbours(
     rows: DataFrame,
     ordering: Ordering,
@@ -58,7 +88,7 @@ def with_neighbours(
         if columns
     }
 
-    sliced = rows.selectExpr("*", f"{ordering.slice} AS _slice").selectExpr(
+    sliced = _sliced(rows, ordering).selectExpr(
         "*",
         f"lag(true) {in_slice} IS NULL AS _first",
         f"lead(true) {in_slice} IS NULL AS _last",
@@ -114,7 +144,7 @@ def with_totals(rows: DataFrame, ordering: Ordering, **totals: Total) -> DataFra
     in what the other slices contribute. ``rows`` is read twice, so it should be cheap to read.
     """
     in_slice = ("_slice", *ordering.key)
-    sliced = rows.selectExpr("*", f"{ordering.slice} AS _slice")
+    sliced = _sliced(rows, ordering)
     subtotals, carried, own, running = {}, {}, {}, {}
     for name, total in totals.items():
         whole_key = total.frame == _EVERYWHERE

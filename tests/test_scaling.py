@@ -4,14 +4,18 @@ import re
 
 import pytest
 
+from bookend.functions.sql import assign
 from bookend.operators.codec import valid
 from bookend.operators.correlate import REPLAY, with_outcomes
+from bookend.operators.graph import nearest_sources
 from bookend.operators.lookup import salted_lookup
 from bookend.operators.sequence import so_far, with_totals
 from bookend.plans.inputs import read_requests
 from bookend.plans.matching import correlate
 from bookend.plans.offsets import offset_gaps
-from tests.support.results import rows_of
+from bookend.plans.repair import suggest_orphan_matches
+from tests.support.build import request, response, write_data
+from tests.support.results import assert_rows, rows_of
 
 TASKS = 20
 ROWS = 120_000
@@ -80,6 +84,48 @@ def test_running_totals_spread_a_busy_booking(lopsided):
     assert_balanced(numbered, f"number = 2 * {earlier_pairs} + int(is_response) + 1")
 
 
+def test_correlation_spreads_a_burst_within_one_minute(lopsided):
+    burst = assign(lopsided, record_ts="timestamp_millis(record_offset div 4)")
+    assert_balanced(with_outcomes(burst), "outcome IN ('confirmed', 'matched')")
+
+
+def test_a_burst_within_one_millisecond_is_spread_too(lopsided):
+    burst = assign(lopsided, record_ts="timestamp_millis(0)")
+    is_paired = f"booking_id <> 'busy' OR record_offset IN (1, {ROWS - 4})"
+    assert_balanced(with_outcomes(burst), f"(outcome IN ('confirmed', 'matched')) = ({is_paired})")
+    place = f"if(booking_id = 'busy', record_offset div 4 + {ROWS // 4 - 1} * int(is_response), 0)"
+    numbered = with_totals(burst, REPLAY, number=so_far("sum", "1"))
+    assert_balanced(numbered, f"number = {place} + int(is_response) + 1")
+
+
+def test_looking_for_bursts_decodes_nothing_twice(spark, data_folder):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    result = correlate(session, data_folder("awkward-0"))
+    assert_rows(result.collect(), correlate(spark, data_folder("awkward-0")).collect())
+    ran = result._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert (ran.count("FileScan"), ran.count("ReusedExchange")) == (2, 1)
+
+
 def test_a_salted_join_spreads_a_busy_booking(lopsided):
     sizes = lopsided.groupBy("booking_id").count()
     assert_balanced(salted_lookup(lopsided, sizes, ["booking_id"]), f"count IN (2, {ROWS // 2})")
+
+
+def test_typos_are_found_in_very_long_ids(spark, tmp_path):
+    payment = "".join(map(str, range(22_000)))
+    rows = [request(0, 0, payment, "c"), response(0, 1, f"{payment[:70_000]}{payment[70_001:]}-b")]
+    suggested = suggest_orphan_matches(spark, write_data(tmp_path, rows))
+    assert rows_of(suggested, "match_rule", "booking_id") == [("typo", f"{payment}-b")]
+
+
+def test_a_long_chain_of_junctions_takes_few_passes(spark):
+    comb = spark.range(1000).selectExpr("stack(2, id, id + 1, id, id + 5000) AS (a, b)")
+    spark.sparkContext.setJobGroup("comb", "counts the jobs of this test")
+    try:
+        reached = nearest_sources(comb, spark.range(1).toDF("node"))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    expected = [(n, n, 0) for n in range(1001)] + [(n + 5000, n + 1, 0) for n in range(1000)]
+    assert_rows(rows_of(reached), expected)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("comb")) < 250
