@@ -81,27 +81,45 @@ def commit_delay(spark: SparkSession, data: Data) -> DataFrame:
     """Measure, per group, topic and day, how long records waited until a commit covered them.
 
     A record is covered by the earliest commit past its offset; later rewinds do not undo that.
+    The commits of all groups cut a partition into stretches whose records are covered together, so
+    records are summed up once, by stretch and day, and only those sums are taken for every group.
     """
     commits = read_commits(spark, data)
     records = read_log(spark, data, *INPUT_TOPICS).select(*RECORD, "record_ts").distinct()
     last_read = commits.selectExpr(*READER, "next_offset - 1 AS record_offset", "committed_at")
-    # Going down the offsets, every commit met so far covers the record at hand.
-    downwards = Ordering(READER, ("record_offset DESC", "record_ts"), f"-({ARRIVAL.slice})")
+    stops = last_read.selectExpr(*RECORD, "record_offset AS stop").distinct()
+
+    # Going down the offsets, every commit met so far covers what is at hand.
+    downwards = Ordering(PARTITION, ("record_offset DESC", "record_ts"), f"-({ARRIVAL.slice})")
+    placed = with_totals(stacked(records, stops), downwards, last=so_far("min", "stop"))
+    stretches = keep(
+        placed.where("record_ts IS NOT NULL")
+        .groupBy(*PARTITION, "last", *named(record_day=utc_day("record_ts")))
+        .agg(
+            *named(
+                record_offset="max(record_offset)",
+                record_ts="min(record_ts)",
+                records="count(*)",
+                total_ms="sum(cast(unix_millis(record_ts) AS decimal(20)))",
+            )
+        )
+    )
     covered = with_totals(
-        stacked(_for_every_group(records, commits), last_read.distinct()),
-        downwards,
+        stacked(_for_every_group(stretches, commits), last_read.distinct()),
+        downwards.per(*READER),
         covered_at=so_far("min", "committed_at"),
     )
-    delay = millis_between("record_ts", "covered_at")
+    waited = "sum(cast(unix_millis(covered_at) AS decimal(17)) * records - total_ms)"
+    covered_records = "sum(if(covered_at IS NULL, 0, records))"
     return (
         covered.where("record_ts IS NOT NULL")
-        .groupBy("consumer_group", "topic", *named(record_day=utc_day("record_ts")))
+        .groupBy("consumer_group", "topic", "record_day")
         .agg(
             *named(
-                records="count(*)",
-                covered="count(covered_at)",
-                mean_delay_ms=f"avg({delay})",
-                max_delay_ms=f"max({delay})",
+                records="sum(records)",
+                covered=covered_records,
+                mean_delay_ms=f"try_divide(double({waited}), {covered_records})",
+                max_delay_ms=f"max({millis_between('record_ts', 'covered_at')})",
             )
         )
     )
