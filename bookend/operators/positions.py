@@ -1,13 +1,15 @@
 """Operators that follow the offsets of a partition."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
 from bookend.functions.clock import MINUTE_MS, millis_between
-from bookend.functions.sql import named
-from bookend.operators.sequence import Ordering, before, last_rows, with_totals
-from bookend.sources.logs import PARTITION
+from bookend.functions.sql import named, stacked
+from bookend.operators.lookup import lookup
+from bookend.operators.sequence import Ordering, before, last_rows, so_far, with_totals
+from bookend.sources.logs import PARTITION, RECORD
 
 OFFSETS_PER_SLICE = 65_536
 ARRIVAL = Ordering(PARTITION, ("record_offset",), f"record_offset div {OFFSETS_PER_SLICE}")
@@ -16,6 +18,21 @@ ALLOWED_DISORDER_MS = 10 * MINUTE_MS
 # Offsets are dense, so a set of them is kept as one bit each, in words of 64 neighbours.
 OFFSET_WORD = "shiftright(record_offset, 6)"
 OFFSET_BIT = "shiftleft(1L, int(record_offset & 63))"
+WORD = (*PARTITION, "word")
+WORDS_SCHEMA = "topic string, partition_no int, word bigint, bits bigint"
+
+
+def position_words(records: DataFrame) -> DataFrame:
+    """The positions of ``records``, as the ``bits`` of each ``word`` of each partition."""
+    placed = records.where("record_offset IS NOT NULL").selectExpr("*", f"{OFFSET_WORD} AS word")
+    return placed.groupBy(*WORD).agg(*named(bits=f"bit_or({OFFSET_BIT})"))
+
+
+def without_positions(records: DataFrame, words: DataFrame) -> DataFrame:
+    """The ``records`` whose position is in none of ``words``."""
+    seen = words.groupBy(*WORD).agg(*named(bits="bit_or(bits)"))
+    placed = lookup(records.selectExpr("*", f"{OFFSET_WORD} AS word"), seen, WORD)
+    return placed.where(f"bits IS NULL OR bits & {OFFSET_BIT} = 0").select(*records.columns)
 
 
 def count_records(rows: DataFrame, key: Sequence[str], **extremes: tuple[str, str]) -> DataFrame:
@@ -43,6 +60,18 @@ def with_lateness(records: DataFrame) -> DataFrame:
     return timed.selectExpr("* EXCEPT (_newest)", lateness)
 
 
+def with_arrival_times(records: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Add ``arrived_at``: the latest of ``arrivals`` at or below a record's offset, if any.
+
+    That fills the gaps in the broker's notes, and evens out steps back of its clock.
+    """
+    notes = arrivals.selectExpr(*RECORD, "arrived_at AS _noted").distinct()
+    both = stacked(notes, records.selectExpr("*", "true AS _is_record"))
+    notes_first = replace(ARRIVAL, order=(*ARRIVAL.order, "_is_record"))
+    timed = with_totals(both, notes_first, arrived_at=so_far("max", "_noted"))
+    return timed.where("_is_record").drop("_is_record", "_noted")
+
+
 def current_positions(commits: DataFrame) -> DataFrame:
     """Each group's latest commit on each partition, even if an earlier one went further."""
     return last_rows(commits, ("consumer_group", *PARTITION), ("committed_at", "next_offset"))

@@ -7,6 +7,7 @@ effect exactly once. A table has one writer at a time.
 
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -16,7 +17,11 @@ from bookend.sources.folders import Folder
 from bookend.sources.parallel import side_by_side
 from bookend.sources.scratch import keep
 
+# Rows that have a column of this name are stored in a subfolder for each of its values.
+PART = "part"
+
 _BATCH_PREFIX = "batch="
+_MOST_PARTS = 65_536
 
 
 class _BatchFolders:
@@ -64,9 +69,10 @@ class _Table(_BatchFolders):
         """
 
         def fill(staging: Folder) -> None:
-            side_by_side(staging.spark, partial(rows.write.parquet, staging.path), *first)
+            writer = rows.write.partitionBy(PART) if PART in rows.columns else rows.write
+            side_by_side(staging.spark, partial(writer.parquet, staging.path), *first)
 
-        self.schema = self.schema or rows.schema
+        self.schema = self.schema or StructType([f for f in rows.schema if f.name != PART])
         self._written.setdefault(batch, self.batch_folder(batch)).publish(fill)
 
     def retire(self, before: int) -> None:
@@ -75,10 +81,13 @@ class _Table(_BatchFolders):
             self._written.pop(batch).withdraw()
 
     def read_batches(self, batches: Sequence[int]) -> DataFrame:
+        return self._read_folders([self.batch_folder(batch) for batch in batches])
+
+    def _read_folders(self, folders: Sequence[Folder]) -> DataFrame:
         spark = self.folder.spark
-        if batches:
+        if folders:
             reader = spark.read.schema(self.schema) if self.schema else spark.read
-            return reader.parquet(*(self.batch_folder(batch).path for batch in batches))
+            return reader.parquet(*map(str, folders), recursiveFileLookup=True)
         if self.schema is None:
             raise FileNotFoundError(f"nothing has been written to {self.folder}")
         return spark.createDataFrame([], self.schema).where("false")
@@ -94,10 +103,16 @@ class AppendTable(_Table):
         """Append the rows that the table lacks, so that overlapping loads add no duplicates.
 
         Rows are compared by ``key``. Without one they are compared whole, and each repeat counts.
+        Of stored records, only those within the load's range of offsets are read.
         """
         if self.batches():
-            stored = self.read()
+            rows, stored = keep(rows), self.read()
+            if "record_offset" in rows.columns:
+                low, high = rows.selectExpr("min(record_offset)", "max(record_offset)").first()
+                offset = stored["record_offset"]
+                stored = stored.where(offset.between(low, high) | offset.isNull())
             rows = keep(rows.join(stored, list(key), "anti") if key else rows.exceptAll(stored))
+            rows = rows.select(*stored.columns)
             if rows.isEmpty():
                 return
         self.write(rows, self.next_batch())
@@ -121,50 +136,102 @@ class VersionedTable(_Table):
         self.retire(before=batch - 1)
 
 
+class _Layer(VersionedTable):
+    """Versions of a keyed table, in parts by a ``placement`` hash, to be read only as needed."""
+
+    def __init__(self, folder: Folder, schema: str, placement: str):
+        super().__init__(folder, schema)
+        self._placement = placement
+
+    def _part_name(self, parts: int | str) -> str:
+        return f"concat(pmod({self._placement}, {parts}), '-of-{parts}') AS {PART}"
+
+    def store(self, rows: DataFrame, batch: int, parts: int) -> None:
+        if parts > 1:
+            rows = rows.selectExpr("*", self._part_name(min(parts, _MOST_PARTS))).repartition(PART)
+        self.write(rows, batch)
+
+    def read_parts(self, batch: int, keys: DataFrame | None) -> DataFrame:
+        """A version's rows: all of them, or those of the parts in which ``keys`` belong."""
+        folder = self.batch_folder(batch)
+        names = {name for name in folder.names() if name.startswith(f"{PART}=")}
+        if keys is None or not names:
+            return self._read_folders([folder])
+        parts = keys.selectExpr(self._part_name(min(names).rpartition("-")[2])).distinct()
+        wanted = names & {f"{PART}={part}" for (part,) in parts.collect()}
+        return self._read_folders([folder / name for name in sorted(wanted)])
+
+
 class KeyedTable:
     """A table with one row per key that takes inserts, updates and deletes in batches.
 
-    A merge writes only the changed rows. Every ``fold_every`` merges, the changes are folded into
-    a new base, so a key never has more than that many versions to choose from. The key's columns
-    come first in the schema.
+    A merge writes only the changed rows. Every ``fold_every`` merges the changes are folded into
+    one set, and into a new base once they are a quarter of its size. Both are stored in parts of
+    about ``part_rows`` rows, by a hash of the key or of its ``locality``, so looking up a few keys
+    reads a few parts. The key's columns come first in the schema.
     """
 
-    def __init__(self, folder: Folder, schema: str, key: Sequence[str], fold_every: int = 16):
+    def __init__(
+        self,
+        folder: Folder,
+        schema: str,
+        key: Sequence[str],
+        fold_every: int = 16,
+        part_rows: int = 1_000_000,
+        locality: Sequence[str] = (),
+    ):
         self.key = list(key)
         self.fold_every = fold_every
-        self._base = VersionedTable(folder / "base", schema)
-        self._changes = AppendTable(folder / "changes", f"{schema}, _batch bigint, _live boolean")
+        self.part_rows = part_rows
+        placement = f"xxhash64({listed(*locality or key)})"
+        versioned = f"{schema}, _batch bigint, _live boolean"
+        self._base = _Layer(folder / "base", schema, placement)
+        self._folded = _Layer(folder / "folded", versioned, placement)
+        self._changes = AppendTable(folder / "changes", versioned)
+
+    def next_batch(self) -> int:
+        return self._changes.next_batch()
 
     def start_from(self, rows: DataFrame) -> None:
         """Give a new table its first rows; a table that has been written to is left as it is."""
         if not self._base.batches() and not self._changes.batches():
-            self._base.write(rows, -1)
+            rows = keep(rows)
+            self._base.store(rows, -1, ceil(rows.count() / self.part_rows))
 
-    def versions(self, before: int | None = None) -> DataFrame:
-        """The base rows and all changes since, with their ``_batch``; deletes are not ``_live``."""
+    def _in_force(self, before: int | None) -> list[list[int]]:
+        """The batches of the base, the folded changes and the later ones that make up the table."""
         base = self._base.batches(before)[-1:]
-        recent = [batch for batch in self._changes.batches(before) if not base or batch > base[0]]
-        rows = self._changes.read_batches(recent)
-        if base:
-            rows = stacked(rows, self._base.read_batches(base).selectExpr("*", "true AS _live"))
-        return rows
-
-    def resolve(self, versions: DataFrame) -> DataFrame:
-        """The row that stands for each key: its newest version, unless that is a delete."""
+        folded = [batch for batch in self._folded.batches(before)[-1:] if [batch] > base]
+        later = [batch for batch in self._changes.batches(before) if [batch] > (folded or base)]
+        return [base, folded, later]
+
+    def versions(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The base rows and all changes since, with their ``_batch``; deletes are not ``_live``.
+
+        With ``keys``, parts that cannot hold any of them are left out.
+        """
+        base, folded, later = self._in_force(before)
+        return stacked(
+            self._changes.read_batches(later),
+            *(self._folded.read_parts(batch, keys) for batch in folded),
+            *(self._base.read_parts(n, keys).selectExpr("*", "true AS _live") for n in base),
+        )
+
+    def newest(self, versions: DataFrame) -> DataFrame:
+        """The one version that stands for all of its key."""
         values = listed(*(column for column in versions.columns if column not in self.key))
         newest = named(newest=f"max_by(struct({values}), struct(_batch, _live))")
-        rows = versions.groupBy(*self.key).agg(*newest).selectExpr(*self.key, "newest.*")
-        return rows.where("_live").drop("_batch", "_live")
+        return versions.groupBy(*self.key).agg(*newest).selectExpr(*self.key, "newest.*")
 
     def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or those that the merge numbered ``before`` started from.
 
         With ``keys``, only the rows under those keys are resolved and returned.
         """
-        versions = self.versions(before)
+        versions = self.versions(before, keys)
         if keys is not None:
             versions = versions.join(keys.selectExpr(*self.key).distinct(), self.key, "semi")
-        return self.resolve(versions)
+        return self.newest(versions).where("_live").drop("_batch", "_live")
 
     def merge(self, batch: int, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
         """Remove the keys in ``deletes``, then store ``upserts``, which hold each key once."""
@@ -176,8 +243,14 @@ class KeyedTable:
             self._fold(batch)
 
     def _fold(self, batch: int) -> None:
-        """Write a new base. The one before stays, with its changes, for retries and readers."""
-        self._base.write(self.read(before=batch + 1), batch)
-        for previous in self._base.batches(before=batch)[-1:]:
-            self._base.retire(before=previous)
-            self._changes.retire(before=previous + 1)
+        """Fold the changes. What the batch started from stays, for retries and readers."""
+        base, folded, later = self._in_force(before=batch)
+        versions = self.versions(before=batch + 1)
+        total, settled = versions.count(), self._base.read_batches(base).count()
+        if 4 * (total - settled) >= settled:
+            self._base.store(self.read(before=batch + 1), batch, ceil(total / self.part_rows))
+        else:
+            changes = self.newest(versions.where("_batch IS NOT NULL"))
+            self._folded.store(changes, batch, ceil((total - settled) / self.part_rows))
+        for table, needed in ((self._base, base), (self._folded, folded), (self._changes, later)):
+            table.retire(before=min(needed, default=batch))

@@ -7,8 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from bookend.functions.sql import named
-from bookend.operators.lookup import lookup
-from bookend.operators.positions import OFFSET_BIT, OFFSET_WORD
+from bookend.operators.positions import WORD, WORDS_SCHEMA, position_words, without_positions
 from bookend.sources.folders import Folder
 from bookend.sources.logs import PARTITION
 from bookend.sources.outputs import Outputs
@@ -55,24 +54,20 @@ class SeenPositions(KeyedTable):
     """
 
     def __init__(self, folder: Folder):
-        schema = "topic string, partition_no int, word bigint, bits bigint"
-        super().__init__(folder, schema, key=[*PARTITION, "word"])
+        # A batch's offsets are close together, and so are their words in the table.
+        super().__init__(folder, WORDS_SCHEMA, WORD, locality=(*PARTITION, "word div 65536"))
 
-    def resolve(self, versions: DataFrame) -> DataFrame:
+    def newest(self, versions: DataFrame) -> DataFrame:
         """A position stays seen, so the versions of a word add up."""
-        return versions.groupBy(*self.key).agg(*named(bits="bit_or(bits)"))
+        united = named(bits="bit_or(bits)", _batch="max(_batch)", _live="any(_live)")
+        return versions.groupBy(*self.key).agg(*united)
 
     def first_deliveries(self, rows: DataFrame, batch: Batch) -> DataFrame:
         """Each record that no earlier batch held, once. They count as seen when the batch ends."""
         records = batch.cached(rows.distinct())
-        placed = records.selectExpr("*", f"{OFFSET_WORD} AS word", f"{OFFSET_BIT} AS bits")
-        words = self.resolve(placed.where("word IS NOT NULL"))
+        words = position_words(records)
         batch.defer(self.merge, batch.number, words)
 
-        earlier = self.versions(before=batch.number).selectExpr(*self.key, "bits AS seen")
-        repeats = earlier.join(words, self.key).where("bits & seen <> 0")
-        if repeats.isEmpty():
-            return records
-        seen = repeats.groupBy(*self.key).agg(*named(seen="bit_or(seen)"))
-        unseen = lookup(placed, seen, self.key).where("bits & coalesce(seen, 0) = 0")
-        return unseen.select(*records.columns)
+        earlier = self.versions(before=batch.number, keys=words)
+        repeats = earlier.join(words.toDF(*WORD, "arrived"), self.key).where("bits & arrived <> 0")
+        return records if repeats.isEmpty() else without_positions(records, repeats)

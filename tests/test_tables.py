@@ -123,3 +123,23 @@ def test_broker_rows_convert_to_log_records_and_back(spark):
     trace, source = {"key": "trace", "value": b"\3"}, {"key": "source-position", "value": b"3:44"}
     expected = [("t", b"\1", b"\2", [trace, source]), ("t", b"\1", b"\2", [source])]
     assert_rows(rows_of(to_kafka_layout(records)), expected)
+
+
+def test_a_small_batch_reads_and_folds_little_of_a_large_table(spark, folder, rows):
+    table = KeyedTable(folder, SCHEMA, ["id"], fold_every=2, part_rows=100)
+    table.start_from(spark.range(2000).selectExpr("concat('k', id) AS id", "0 AS value"))
+    for batch in range(4):
+        table.merge(batch, upserts=rows(k1=batch, new=1), deletes=rows(k2=0).limit(int(batch == 0)))
+    keys = rows(k1=0, k2=0, k3=0)
+    assert_rows(rows_of(table.read(keys=keys)), [("k1", 3), ("k3", 0)])
+    assert_rows(rows_of(table.read(before=3, keys=keys)), [("k1", 2), ("k3", 0)])
+    assert len(table.read(keys=keys).inputFiles()) <= 4 < 20 <= len(table.read().inputFiles())
+    assert (table.read().count(), (folder / "base").names()) == (2000, ["batch=-1"])
+
+
+def test_each_pass_of_a_loop_frees_the_one_before(spark, rows):
+    store = scratch.Passes()
+    first = store(rows(a=1))
+    files = first.inputFiles()
+    assert rows_of(store(first)) == [("a", 1)]
+    assert not any(Folder(spark, file).exists() for file in files)
