@@ -7,8 +7,12 @@ from bookend.operators import messages
 from bookend.operators.codec import encode, valid
 from bookend.operators.correlate import MATCHED, ORPHAN
 from bookend.operators.traffic import REPLAY_ORDER
-from bookend.sources.logs import LOG_COLUMNS
-from bookend.topics import BOOKING_REQUESTS, BOOKING_RESPONSES, CONFIRMATIONS
+from bookend.sources.logs import LOG_COLUMNS, LOG_SCHEMA, POSITION
+from bookend.sources.tables import PART
+from bookend.topics import BOOKING_REQUESTS, BOOKING_RESPONSES, CONFIRMATIONS, REKEYED_REQUESTS
+
+TARGET_PARTITIONS = 16
+REKEYED_SCHEMA = f"{LOG_SCHEMA}, target_partition int"
 
 # What a confirmation takes from its request.
 CALLER = ("payment_uid", "correlation_id")
@@ -59,9 +63,25 @@ def acknowledgement_records(decoded: DataFrame) -> DataFrame:
     return encode(messages.acknowledgements(valid(decoded)), BOOKING_RESPONSES)
 
 
-def confirmation_records(linked: DataFrame) -> DataFrame:
-    """A confirmation record, with the response's headers, for each response that matched."""
-    return encode(messages.confirmations(linked.where(MATCHED)), CONFIRMATIONS)
+def rekeyed_records(requests: DataFrame, partitions: int = TARGET_PARTITIONS) -> DataFrame:
+    """Each valid request keyed by its booking id, in a ``target_partition`` that the id decides.
+
+    Partitions are laid out as sorted ranges, so a busy id continues, in replay order, from one file
+    into the next.
+    """
+    target = f"int(pmod(xxhash64(record_key), {partitions}))"
+    records = encode(messages.rekey(valid(requests)), REKEYED_REQUESTS)
+    placed = records.selectExpr("*", f"{target} AS target_partition", f"{target} AS {PART}")
+    order = (PART, "record_key", "record_ts", *POSITION)
+    return placed.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
+def confirmation_records(linked: DataFrame, *columns: str, clock: str = "record_ts") -> DataFrame:
+    """A confirmation record, with the response's headers, for each response that matched.
+
+    ``clock`` gives its event time, and ``columns`` are passed on beside it.
+    """
+    return encode(messages.confirmations(linked.where(MATCHED), clock), CONFIRMATIONS, *columns)
 
 
 def orphan_records(linked: DataFrame) -> DataFrame:

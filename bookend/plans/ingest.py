@@ -3,21 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from bookend.functions.records import KEY_TEXT
-from bookend.operators.codec import decode, encode, rejected, valid
-from bookend.operators.messages import rekey
+from bookend.functions.sql import stacked
+from bookend.operators.codec import decode, rejected, valid
+from bookend.operators.service import REKEYED_SCHEMA, TARGET_PARTITIONS, raw_where, rekeyed_records
 from bookend.plans.inputs import read_decoded, read_requests, read_traffic
 from bookend.sources.folders import Location
 from bookend.sources.logs import POSITION, RECORD, Data
 from bookend.sources.outputs import DEAD_LETTERS, Outputs
+from bookend.sources.scratch import keep
+from bookend.sources.tables import VersionedTable
 from bookend.topics import BOOKING_RESPONSES, POSTING_REQUESTS, REKEYED_REQUESTS, Topic
 
-TARGET_PARTITIONS = 16
-
 
 def _ingest(decoded: DataFrame, topic: Topic, key_name: str, outputs: Outputs) -> DataFrame:
-    key = f"{KEY_TEXT} AS {key_name}"
-    typed = valid(decoded).selectExpr(*POSITION, "record_ts", key, *topic.columns)
-    outputs.add_records({topic.table: typed.distinct(), DEAD_LETTERS: rejected(decoded).distinct()})
+    typed = (*POSITION, "record_ts", key_name, *topic.columns)
+    keyed = decoded.selectExpr("*", f"{KEY_TEXT} AS {key_name}")
+    records = keyed.selectExpr(*typed, "reason", *raw_where("reason IS NOT NULL", "topic"))
+    records = keep(records.distinct())
+    outputs.add_records(
+        {topic.table: valid(records).select(*typed), DEAD_LETTERS: rejected(records)}
+    )
     return outputs.read(topic.table)
 
 
@@ -68,17 +73,16 @@ def repartition_requests(
 ) -> DataFrame:
     """Store requests keyed by booking id, with equal ids together, and read the copy back.
 
-    An id's target partition is a hash of the id alone. Each partition is written as sorted ranges,
-    so a busy id continues, in replay order, from one file into the next. The copy is written once.
+    An id's target partition is a hash of the id alone, and its records are in replay order. A run
+    with requests that the copy lacks stores a new version of it, which has them in their places.
     """
-    records = encode(rekey(valid(read_requests(spark, data))), REKEYED_REQUESTS).distinct()
-    target = f"int(pmod(xxhash64(record_key), {partitions})) AS target_partition"
-    order = ("target_partition", "record_key", "record_ts", *POSITION)
-    placed = records.selectExpr("*", target).repartitionByRange(*order).sortWithinPartitions(*order)
-
-    folder = Outputs(spark, output_dir).folder / REKEYED_REQUESTS.name
-    folder.publish(lambda copy: placed.write.partitionBy("target_partition").parquet(copy.path))
-    stored = spark.read.schema(placed.schema).parquet(folder.path)
+    requests = valid(read_requests(spark, data))
+    copy = VersionedTable(Outputs(spark, output_dir).folder / REKEYED_REQUESTS.name, REKEYED_SCHEMA)
+    stored = copy.read()
+    if not (copy.batches() and requests.join(stored, list(POSITION), "anti").isEmpty()):
+        needed = (*POSITION, "record_ts", "headers", "reason", *REKEYED_REQUESTS.columns)
+        both = stacked(requests, decode(stored, REKEYED_REQUESTS)).select(*needed).distinct()
+        stored = copy.replace(rekeyed_records(both, partitions))
     return decode(stored, REKEYED_REQUESTS).selectExpr(
         *POSITION,
         "record_ts",

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bookend.operators.codec import valid
 from bookend.operators.correlate import (
     CONFIRMED,
+    LIVE,
     ORPHAN,
     REPLAY,
     SINCE_PREVIOUS_MS,
@@ -16,12 +17,13 @@ from bookend.operators.correlate import (
     with_previous,
 )
 from bookend.operators.lookup import salted_lookup
-from bookend.operators.sequence import overall, with_totals
+from bookend.operators.positions import with_arrival_times
+from bookend.operators.sequence import overall, with_neighbours, with_totals
 from bookend.operators.service import CALLER, RAW_IF_NEEDED
 from bookend.operators.traffic import REPLAY_ORDER
 from bookend.plans.inputs import read_events, read_traffic
 from bookend.sources.folders import Location
-from bookend.sources.logs import LOG_COLUMNS, POSITION, Data
+from bookend.sources.logs import LOG_COLUMNS, POSITION, Data, read_arrivals
 from bookend.sources.outputs import Outputs
 from bookend.sources.scratch import keep
 from bookend.topics import POSTING_REQUESTS
@@ -102,3 +104,30 @@ def superseded_requests(spark: SparkSession, data: Data) -> DataFrame:
         f"{UNTIL_NEXT_MS} AS gap_ms",
         "answered IS NOT NULL AS caller_answered",
     )
+
+
+def reconcile_live_with_replay(spark: SparkSession, data: Data) -> DataFrame:
+    """List the requests whose confirmation a backfill would add, withdraw or change.
+
+    The live service met records as the broker appended them, and a backfill takes them by their own
+    timestamps. ``difference`` is ``live_only``, ``replay_only``, ``other_status`` or, for another
+    response with the same status, ``other_response``.
+    """
+    events = keep(read_events(spark, data, "topic", "correlation_id", "status"))
+    events = keep(with_arrival_times(events, read_arrivals(spark, data)).drop("topic"))
+    answer = ("is_response", *POSITION, "status")
+    for name, ordering in (("live", LIVE), ("replay", REPLAY)):
+        linked = with_neighbours(events, ordering, following=answer)
+        events = linked.selectExpr("* EXCEPT (next)", f"if({CONFIRMED}, next, NULL) AS {name}")
+    difference = """CASE WHEN replay IS NULL THEN 'live_only'
+                         WHEN live IS NULL THEN 'replay_only'
+                         WHEN live.status <=> replay.status THEN 'other_response'
+                         ELSE 'other_status' END AS difference"""
+    parts = {"partition": "partition_no", "offset": "record_offset", "status": "status"}
+    return events.where("NOT live <=> replay").selectExpr(
+        *POSITION,
+        "booking_id",
+        "correlation_id",
+        difference,
+        *(f"{way}.{parts[part]} AS {way}_{part}" for way in ("live", "replay") for part in parts),
+    )

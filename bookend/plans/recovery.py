@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bookend.functions.bodies import service_json
 from bookend.functions.clock import utc_hour
 from bookend.functions.records import KEY_TEXT
-from bookend.functions.sql import named, quoted, stacked
+from bookend.functions.sql import listed, named, quoted, stacked
 from bookend.operators.codec import decode, rejected, valid
 from bookend.operators.correlate import (
     IS_ENTRY,
@@ -28,6 +28,7 @@ from bookend.operators.service import (
     confirmation_records,
     forwarded_records,
     orphan_records,
+    raw_where,
     trimmed,
 )
 from bookend.operators.traffic import REPLAY_ORDER
@@ -47,7 +48,7 @@ from bookend.sources.logs import (
 from bookend.sources.outputs import DEAD_LETTERS, ORPHANS, Outputs
 from bookend.sources.pending import PendingStore
 from bookend.sources.scratch import keep
-from bookend.sources.tables import TableSet
+from bookend.sources.tables import KeyedTable, TableSet
 from bookend.topics import (
     BOOKING_REQUESTS,
     CONFIRMATIONS,
@@ -63,6 +64,10 @@ _ENTRY = f"""concat(unhex(lpad(hex(unix_millis(record_ts)), 16, '0')),
                     binary({service_json(STORE_CHANGELOG)}))"""
 _ENTRY_STORED_AT = "bigint(conv(hex(substring(record_value, 1, 8)), 16, -10))"
 _ENTRY_BODY = "substring(record_value, 9)"
+_APPLIED_SCHEMA = (
+    "booking_id string, record_ts timestamp, is_response boolean, partition_no int, "
+    "record_offset bigint"
+)
 
 
 def publish_store_changelog(
@@ -71,8 +76,9 @@ def publish_store_changelog(
     """Write the log of stored and deleted entries that the traffic causes, and list it.
 
     Each request stores an entry and each match deletes one. A booking stays in one partition, and
-    offsets follow replay order. The log is written once, into an output folder that
-    ``restore_pending_store`` can read as its data folder.
+    offsets follow replay order. ``restore_pending_store`` can read the output folder as its data
+    folder. A later run appends what newer traffic causes, and refuses traffic that would alter
+    entries already published.
     """
     events = read_events(spark, data, f"if(is_response, NULL, {_ENTRY}) AS entry")
     target = f"int(pmod(xxhash64(booking_id), {partitions})) AS target"
@@ -89,7 +95,11 @@ def publish_store_changelog(
         )
     )
     table = Outputs(spark, output_dir).table(table_name(STORE_CHANGELOG.table))
-    table.write(records, batch=0)
+    if table.batches():
+        records = keep(records)
+        if not table.read().exceptAll(records).isEmpty():
+            raise ValueError(f"the traffic does not continue the log in {table.folder}")
+    table.add_missing(records, POSITION)
     return table.read().selectExpr(
         *POSITION,
         "record_ts",
@@ -108,14 +118,11 @@ def restore_pending_store(
     the latest time. Damaged entries are quarantined and change nothing.
     """
     decoded = decode(read_log(spark, data, STORE_CHANGELOG), STORE_CHANGELOG, _ENTRY_BODY)
-    changes = decoded.where("reason IS NULL OR record_value IS NULL").selectExpr(
-        f"{KEY_TEXT} AS booking_id",
-        "partition_no",
-        "record_offset",
-        "record_ts",
-        *STORE_CHANGELOG.columns,
-        f"{_ENTRY_STORED_AT} AS stored_at",
-    )
+    stored_at, is_damaged = f"{_ENTRY_STORED_AT} AS stored_at", "reason IS NOT NULL"
+    change = ("booking_id", *POSITION, "record_ts", *STORE_CHANGELOG.columns, "stored_at")
+    decoded = decoded.selectExpr("*", f"{KEY_TEXT} AS booking_id", stored_at)
+    decoded = keep(decoded.selectExpr(*change, "reason", *raw_where(is_damaged, "topic")))
+    changes = decoded.where("record_value IS NULL").select(*change)
     per_partition = last_rows(changes, ("booking_id", "partition_no"), ("record_offset",))
     winners = last_rows(per_partition, ("booking_id",), ("record_ts", "partition_no"))
     entries = winners.where("stored_at IS NOT NULL")
@@ -173,12 +180,20 @@ def resume_from_commits(
     return runs.newest("outcomes")
 
 
-def merge_load(store: PendingStore, load: int, decoded: DataFrame) -> None:
-    """Apply one numbered load of decoded traffic, newer than all before it, to the store."""
+def merge_load(store: PendingStore, applied: KeyedTable, decoded: DataFrame) -> None:
+    """Apply a load of decoded traffic to the store, as far as it is newer than what that reflects.
+
+    ``applied`` has the place in replay order of the last record applied for each booking id.
+    """
     records = valid(decoded).select("booking_id", *REPLAY_ORDER, *POSTING_REQUESTS.columns)
-    last = keep(last_events(records))
-    answered = store.read(before=load, keys=last.where("is_response"))
-    store.apply(load, requests=last.where("NOT is_response"), removed=answered)
+    last, place = keep(last_events(records)), f"struct({listed(*REPLAY_ORDER)})"
+    reached = applied.read(keys=last).selectExpr("booking_id", f"{place} AS reached")
+    news = keep(last.join(reached, "booking_id", "left").where(f"({place} <= reached) IS NOT TRUE"))
+    if news.isEmpty():
+        return
+    answered = store.read(keys=news.where("is_response"))
+    store.apply(store.next_batch(), requests=news.where("NOT is_response"), removed=answered)
+    applied.merge(applied.next_batch(), news.select("booking_id", *REPLAY_ORDER))
 
 
 def merge_pending_table(
@@ -187,16 +202,19 @@ def merge_pending_table(
     """Bring the snapshot of pending requests up to date, load by load, and return the table.
 
     The logs are cut into ``loads`` by time. Each load reads only its own records and the stored
-    table, takes effect atomically, and does nothing if it is applied again.
+    table, takes effect atomically, and does nothing if it is applied again. A later run may bring
+    any further records, late ones too, and ends as one run over all of them would.
     """
-    store = PendingStore(Outputs(spark, output_dir).folder / "pending")
+    folder = Outputs(spark, output_dir).folder
+    store = PendingStore(folder / "pending")
+    applied = KeyedTable(folder / "applied", _APPLIED_SCHEMA, ["booking_id"])
     store.start_from_snapshot(read_snapshot(spark, data))
     decoded = read_traffic(spark, data)
     cuts = time_cuts(read_log(spark, data, *INPUT_TOPICS), loads)
-    for load, (start, end) in enumerate(pairwise([None, *cuts, None])):
+    for start, end in pairwise([None, *cuts, None]):
         after = "true" if start is None else f"record_ts > timestamp_millis({start})"
         up_to = "true" if end is None else f"record_ts <= timestamp_millis({end})"
-        merge_load(store, load, decoded.where(f"{after} AND {up_to}"))
+        merge_load(store, applied, decoded.where(f"{after} AND {up_to}"))
     return store.read()
 
 

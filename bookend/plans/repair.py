@@ -4,8 +4,9 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bookend.functions.bodies import is_integer_or_absent, service_json
+from bookend.functions.bodies import is_integer_or_absent, parsable, service_json
 from bookend.functions.clock import HOUR_MS, SECOND_MS
+from bookend.functions.members import SPACE, after_object
 from bookend.functions.records import KEY_TEXT, ascii_upper
 from bookend.functions.sql import assign, listed, named, quoted, stacked
 from bookend.operators import messages
@@ -45,10 +46,13 @@ def repaired(dead_letters: DataFrame, topic: Topic) -> DataFrame:
     quotes, and an allowed word in the wrong case or padded with spaces.
     """
     text = "string(record_value)"
-    is_wrapped = rf"""is_valid_utf8({text}) AND json_array_length({text}) = 1
-                      AND {text} RLIKE '\\][ \t\r\n]*\\z'"""
-    unwrapped = f"if({is_wrapped}, substring({text}, instr({text}, '[') + 1), {text}) AS unwrapped"
-    own = dead_letters.where(f"topic = {quoted(topic.name)}").selectExpr(*LOG_COLUMNS, unwrapped)
+    inner = f"regexp_extract({text}, {quoted(rf'(?s)^{SPACE}\[(.*)')})"
+    closes = f"{after_object(inner)} RLIKE {quoted(rf'^{SPACE}\]{SPACE}\z')}"
+    own = dead_letters.where(f"topic = {quoted(topic.name)} AND is_valid_utf8({text})").selectExpr(
+        *LOG_COLUMNS,
+        f"if({closes}, {inner}, {text}) AS single",
+        f"{parsable('single', topic)} AS unwrapped",
+    )
     text_fields = tuple(Field(field.name, field.column) for field in topic.fields)
     rows = valid(decode(own, replace(topic, fields=text_fields), value="unwrapped"))
 
@@ -195,7 +199,8 @@ def restate_late_arrivals(
     """Store the outcomes of punctual records, correct them for late ones, and list the changes.
 
     A record is late if its partition had already seen a time more than ``allowed_ms`` after its
-    own. Only bookings with a late record are replayed, and only changed rows are written.
+    own. Only bookings with a late record, or with one that the table lacks, are replayed, and only
+    changed rows are written. So the job can be run again as the logs grow.
     """
     timed = keep(with_lateness(keep(read_events(spark, data, "topic"))))
     is_late = f"lateness_ms > {allowed_ms}"
@@ -203,15 +208,20 @@ def restate_late_arrivals(
     table = outcome_table(Outputs(spark, output_dir))
     table.start_from(with_outcomes(timed.where(f"NOT {is_late}")).select(*columns))
 
-    disturbed = timed.where(is_late).select("booking_id").distinct()
-    affected = lookup(timed.where(f"NOT {is_late}"), disturbed, ["booking_id"], "semi")
-    replayed = with_outcomes(stacked(affected, timed.where(is_late))).select(*columns)
-    stored = table.read(before=0).selectExpr(*RECORD, "outcome AS old_outcome")
-    changes = keep(replayed.join(stored, list(RECORD), "left").where("NOT outcome <=> old_outcome"))
-    table.merge(0, changes.select(*columns))
-    return changes.selectExpr(
-        *RECORD,
-        "booking_id",
-        "coalesce(old_outcome, 'absent') AS old_outcome",
-        "outcome AS new_outcome",
+    stored = table.read().selectExpr(*RECORD, "outcome AS stored_outcome")
+    compared = keep(timed.join(stored, list(RECORD), "left"))
+    disturbs = f"({is_late} OR stored_outcome IS NULL)"
+    disturbed = compared.where(disturbs).select("booking_id").distinct()
+    bystanders = lookup(compared.where(f"NOT {disturbs}"), disturbed, ["booking_id"], "semi")
+    affected = stacked(bystanders, compared.where(disturbs))
+    replayed = keep(with_outcomes(affected).drop("prev", "next"))
+    corrections = replayed.where("NOT outcome <=> stored_outcome").select(*columns)
+    if not corrections.isEmpty():
+        table.merge(table.next_batch(), corrections)
+
+    final = replayed.withColumnRenamed("outcome", "new_outcome")
+    late = final.where(is_late).selectExpr("*", "'absent' AS outcome")
+    both_ways = stacked(with_outcomes(final.where(f"NOT {is_late}")), late)
+    return both_ways.where("outcome <> new_outcome").selectExpr(
+        *RECORD, "booking_id", "outcome AS old_outcome", "new_outcome"
     )

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from bookend.functions.records import KEY_TEXT, TRACE
-from bookend.functions.sql import named, quoted, stacked
+from bookend.functions.sql import assign, named, quoted, stacked
 from bookend.operators.codec import decode, rejected, valid
 from bookend.operators.correlate import ORPHAN, with_outcomes, with_previous
 from bookend.operators.lookup import lookup
@@ -13,6 +13,7 @@ from bookend.operators.messages import booking_id_of
 from bookend.operators.positions import count_records
 from bookend.operators.service import (
     CALLER,
+    MAY_BE_SET_ASIDE,
     RAW_IF_NEEDED,
     FatalRecordError,
     acknowledgement_records,
@@ -46,21 +47,43 @@ class UnbalancedOutputError(RuntimeError):
     """The stored outputs do not account for the input."""
 
 
-def _publish_responses(decoded: DataFrame, outputs: Outputs) -> DataFrame:
+def _unpublished(linked: DataFrame, outputs: Outputs) -> DataFrame:
+    """The linked responses that have no confirmation yet, with the position of their ``request``.
+
+    One whose request an earlier load has confirmed has found nothing pending.
+    """
+    request = "struct(prev.partition_no, prev.record_offset) AS request"
+    responses = linked.where("is_response").selectExpr("*", request)
+    if not outputs.table(CONFIRMATIONS.name).batches():
+        return responses
+    published = outputs.read(CONFIRMATIONS.name)
+    consumed = published.selectExpr("request", "true AS is_consumed")
+    rest = responses.join(published, list(POSITION), "anti").join(consumed, "request", "left")
+    return keep(assign(rest, prev="if(is_consumed, NULL, prev)"))
+
+
+def _publish_responses(decoded: DataFrame, outputs: Outputs, clock: str = "record_ts") -> DataFrame:
     """Publish confirmations, set orphans and invalid records aside, and return the topic."""
     carried = ("booking_id", *REPLAY_ORDER, *CALLER, "status", "reason", *RAW_IF_NEEDED)
     records = decoded.selectExpr(*carried).distinct()
-    linked = keep(with_previous(records, *CALLER, among="is_response OR reason IS NOT NULL"))
+    linked = keep(with_previous(records, *CALLER, *POSITION, among=MAY_BE_SET_ASIDE))
+    responses = _unpublished(valid(linked), outputs)
     outputs.add_records(
         {
-            CONFIRMATIONS.name: confirmation_records(linked),
-            ORPHANS: orphan_records(valid(linked)),
+            CONFIRMATIONS.name: confirmation_records(responses, "request", clock=clock),
+            ORPHANS: orphan_records(responses),
             DEAD_LETTERS: rejected(linked),
         }
     )
     return decode(outputs.read(CONFIRMATIONS.name), CONFIRMATIONS)
 
 
+def _distinct_requests(spark: SparkSession, data: Data) -> DataFrame:
+    """Each record of the request topic, decoded once, with what forwarding and matching need."""
+    requests = trimmed(read_requests(spark, data)).drop("event_time", "payload")
+    return keep(requests.distinct())
+
+
 def forward_booking_requests(
     spark: SparkSession, data: Data, output_dir: Location | None = None
 ) -> DataFrame:
@@ -68,13 +91,10 @@ def forward_booking_requests(
 
     Retries and resends are each forwarded. Requests that were forwarded before are skipped.
     """
-    requests = read_requests(spark, data)
+    requests = _distinct_requests(spark, data)
     outputs = Outputs(spark, output_dir)
     outputs.add_records(
-        {
-            BOOKING_REQUESTS.name: forwarded_records(requests).distinct(),
-            DEAD_LETTERS: rejected(requests).distinct(),
-        }
+        {BOOKING_REQUESTS.name: forwarded_records(requests), DEAD_LETTERS: rejected(requests)}
     )
     return decode(outputs.read(BOOKING_REQUESTS.name), BOOKING_REQUESTS).selectExpr(
         *POSITION,
@@ -86,15 +106,16 @@ def forward_booking_requests(
 
 
 def publish_confirmations(
-    spark: SparkSession, data: Data, output_dir: Location | None = None
+    spark: SparkSession, data: Data, output_dir: Location | None = None, clock: str = "record_ts"
 ) -> DataFrame:
     """Publish a confirmation for every response that matches, and read the topic back.
 
     Orphans and invalid records are set aside. Responses that were published before are skipped,
-    so the job can be run again as newer records arrive. Nothing is ever retracted: for records
-    that belong before those already published, see ``restate_late_arrivals``.
+    so the job can be run again as newer records arrive. Nothing is ever retracted, and a late
+    response to a request that is confirmed already is an orphan; see ``restate_late_arrivals``.
+    A ``clock`` of ``now()`` stamps confirmations with the wall clock.
     """
-    published = _publish_responses(read_traffic(spark, data), Outputs(spark, output_dir))
+    published = _publish_responses(read_traffic(spark, data), Outputs(spark, output_dir), clock)
     return published.selectExpr(
         *POSITION,
         f"{KEY_TEXT} AS out_key",
@@ -112,9 +133,9 @@ def round_trip(spark: SparkSession, data: Data, output_dir: Location | None = No
     Each stage reads the topic that the stage before it wrote. An acknowledgement has the time of
     its request, so of simultaneous requests for one payment only the last is confirmed.
     """
-    requests = read_requests(spark, data)
+    requests = _distinct_requests(spark, data)
     outputs = Outputs(spark, output_dir)
-    outputs.add_records({BOOKING_REQUESTS.name: forwarded_records(requests).distinct()})
+    outputs.add_records({BOOKING_REQUESTS.name: forwarded_records(requests)})
     bookings = decode(outputs.read(BOOKING_REQUESTS.name), BOOKING_REQUESTS)
     outputs.add_records({BOOKING_RESPONSES.name: acknowledgement_records(bookings)})
     responses = typed_responses(outputs.read(BOOKING_RESPONSES.name))
@@ -201,13 +222,16 @@ def with_fatal_causes(decoded: DataFrame) -> DataFrame:
         "record_value IS NULL AS is_null",
     )
     cause = f"CASE WHEN is_null THEN 'null_value' WHEN is_valid AND {ORPHAN} THEN 'orphan' END"
-    return with_previous(records.distinct(), *CALLER).selectExpr("*", f"{cause} AS cause")
+    linked = with_previous(records.distinct(), *CALLER, *POSITION)
+    return linked.selectExpr("*", f"{cause} AS cause")
 
 
 def publish_strictly(checked: DataFrame, outputs: Outputs) -> None:
     """Publish all confirmations of ``with_fatal_causes``, or none and raise if any is fatal."""
     stop_at_first(checked.where("cause IS NOT NULL"))
-    outputs.add_records({CONFIRMATIONS.name: confirmation_records(checked)})
+    responses = _unpublished(checked, outputs)
+    stop_at_first(responses.where(f"is_valid AND {ORPHAN}").fillna({"cause": "orphan"}))
+    outputs.add_records({CONFIRMATIONS.name: confirmation_records(responses, "request")})
 
 
 def strict_correlation_gate(

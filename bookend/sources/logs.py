@@ -4,12 +4,12 @@ A data folder holds each table as ``<name>.parquet``, either one file or a folde
 place, a mapping from table names to DataFrames brings in catalog tables or a chosen period.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from bookend.functions.sql import stacked
+from bookend.functions.sql import quoted, stacked
 from bookend.sources.folders import Folder, Location
 from bookend.topics import Topic
 
@@ -41,6 +41,8 @@ COMMITS_SCHEMA = (
     "consumer_group string, topic string, partition_no int, next_offset bigint, "
     "committed_at timestamp"
 )
+ARRIVALS = "record_arrivals"
+ARRIVALS_SCHEMA = "topic string, partition_no int, record_offset bigint, arrived_at timestamp"
 ACKS_SCHEMA = (
     "acked_at timestamp, topic string, partition_no int, record_offset bigint, "
     "record_ts timestamp, error_name string"
@@ -72,6 +74,22 @@ def stream_log(spark: SparkSession, folder: Location, **options: str) -> DataFra
     return reader.parquet(Folder(spark, folder).create().path)
 
 
+def limited_feed(
+    spark: SparkSession, folder: Location, topics: Sequence[Topic], batch_bytes: int
+) -> Callable[[Topic], DataFrame]:
+    """The streams of ``topics``, from their subfolders, at about ``batch_bytes`` per micro-batch.
+
+    They share one source, which takes files in the order in which they were written. Separate
+    limits would let responses run ahead of their requests.
+    """
+    for topic in topics:
+        (Folder(spark, folder) / topic.name).create()
+    options = {"recursiveFileLookup": True, "maxBytesPerTrigger": batch_bytes}
+    pattern = f"{folder}/{{{','.join(topic.name for topic in topics)}}}"
+    records = spark.readStream.schema(LOG_SCHEMA).options(**options).parquet(pattern)
+    return lambda topic: records.where(f"topic = {quoted(topic.name)}")
+
+
 def read_snapshot(spark: SparkSession, data: Data) -> DataFrame:
     """The requests that were pending when the logs begin, one per booking id."""
     return read_tables(spark, data, SNAPSHOT_SCHEMA, "pending_snapshot")
@@ -85,3 +103,8 @@ def read_commits(spark: SparkSession, data: Data) -> DataFrame:
 def read_acks(spark: SparkSession, data: Data) -> DataFrame:
     """The broker's reports on sent records, repeats included."""
     return read_tables(spark, data, ACKS_SCHEMA, "send_acks")
+
+
+def read_arrivals(spark: SparkSession, data: Data) -> DataFrame:
+    """When the broker appended the records of the input topics, repeats included."""
+    return read_tables(spark, data, ARRIVALS_SCHEMA, ARRIVALS)

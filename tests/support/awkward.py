@@ -64,6 +64,9 @@ CORRUPT_VALUES = [
     b'{"eventTime":{"a":1,"a":2},"status":["FAIL"]}',
     b'{"eventTime":3,"eventTime":"3","status":"FAIL","status":"fail"}',
     b"<fault/>",
+    b'[{"paymentUID":"a"}] x',
+    b'[{"paymentUID":"a"}] x ]',
+    b'[{"paymentUID":1.50,"payload":[ 1e400 ]}]',
 ]
 UNUSUAL_VALUES = [
     b"{}",
@@ -72,6 +75,7 @@ UNUSUAL_VALUES = [
     b'{"eventTime":"x","eventTime":-9223372036854775808,"status":1,"status":null}',
     b'{"paymentUID":"p1","paymentUID":"p2","_unread":"x","meta":{"status":"NEW"},"ok":false}',
     b'{"eventTime":9223372036854775807,"paymentUID":true,"payload":["\\"",{}]}',
+    b'{"eventTime":-0,"paymentUID":1.50,"correlationId":-0,"payload":{ "a" : 12345678.90 }}',
 ]
 FIRST_OFFSETS = {0: 0, 1: 65_500, 2: 2**32 - 40}
 
@@ -182,6 +186,13 @@ class _Maker:
                 acks.append((acked_at, r["topic"], partition, offset, r["record_ts"], error))
         return acks
 
+    def arrivals(self, rows) -> list[tuple]:
+        times = {(r["topic"], r["partition_no"], r["record_offset"]): r["record_ts"] for r in rows}
+        times[REQUESTS, 0, 10**12] = START
+        noted = [place for place in times if place[0] in (REQUESTS, RESPONSES) and place[2]]
+        notes = [(*place, times[place] + self.pick(0, 3, 3, -2, SECOND)) for place in noted]
+        return [note for note in notes for _ in range(self.pick(0, 2, *[1] * 20))]
+
 
 def write_awkward_data(folder: Path, seed: int = 0) -> str:
     make = _Maker(seed)
@@ -205,7 +216,11 @@ def write_awkward_data(folder: Path, seed: int = 0) -> str:
         (booking, make.pick(None, 5), booking[:-2], f"s{age}", make.pick(None, "€"), START - age)
         for booking, age in zip(waiting, (0, 1, DAY, 90 * DAY, -20 * DAY, -9 * DAY, -5 * DAY))
     ]
-    commits, acks = make.commits(rows), make.acks(rows)
     return write_data(
-        folder, rows, pending_snapshot=snapshot, offset_commits=commits, send_acks=acks
+        folder,
+        rows,
+        pending_snapshot=snapshot,
+        offset_commits=make.commits(rows),
+        send_acks=make.acks(rows),
+        record_arrivals=make.arrivals(rows),
     )

@@ -61,6 +61,12 @@ _SIDE_TABLES = {
         "record_ts": _TIME,
         "error_name": pa.string(),
     },
+    "record_arrivals": {
+        "topic": pa.string(),
+        "partition_no": pa.int32(),
+        "record_offset": pa.int64(),
+        "arrived_at": _TIME,
+    },
 }
 
 

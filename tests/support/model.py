@@ -4,6 +4,7 @@ import json
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 from functools import cached_property
+from math import inf
 
 import pyarrow.parquet as pq
 
@@ -36,7 +37,34 @@ def _refuse(constant):
     raise ValueError(constant)
 
 
+class Members(dict):
+    """A JSON object, with the ``sources`` of its values as they were written."""
+
+    sources: dict[str, str]
+
+    def __or__(self, changes):
+        changed = Members({**self, **changes})
+        changed.sources = self.sources
+        return changed
+
+
+def _parse_object(text_and_start, strict, scan, *_):
+    sources = []
+
+    def scan_and_note(text, start):
+        value, end = scan(text, start)
+        sources.append(text[start:end])
+        return value, end
+
+    pairs, end = json.decoder.JSONObject(text_and_start, strict, scan_and_note, None, list)
+    members = Members(pairs)
+    members.sources = {name: source for (name, _), source in zip(pairs, sources)}
+    return members, end
+
+
 STRICT_JSON = json.JSONDecoder(parse_constant=_refuse)
+STRICT_JSON.parse_object = _parse_object
+STRICT_JSON.scan_once = json.scanner.py_make_scanner(STRICT_JSON)
 
 
 def text(raw):
@@ -81,7 +109,7 @@ def typed_fields(topic, members):
         return None
     for name, value in fields.items():
         if name != "eventTime" and not isinstance(value, str | None):
-            fields[name] = json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+            fields[name] = members.sources[name]
     return fields
 
 
@@ -230,3 +258,18 @@ class Logs:
         """The offset of the latest commit of each group, topic and partition."""
         in_time = sorted(self.commits, key=lambda c: (c.committed_at, c.next_offset))
         return {commit[:3]: commit.next_offset for commit in in_time}
+
+    @cached_property
+    def live_run(self):
+        """What the service makes of the records in the order in which the broker appended them."""
+        notes = [
+            ((a.topic, a.partition_no, a.record_offset), False, a.arrived_at)
+            for a in self._rows("record_arrivals")
+        ]
+        latest, arrived = defaultdict(lambda: -inf), {}
+        for place, is_record, item in sorted(notes + [(r.place, True, r) for r in self.events]):
+            if is_record:
+                arrived[item] = latest[place[:2]]
+            else:
+                latest[place[:2]] = max(latest[place[:2]], item)
+        return Run(sorted(self.events, key=lambda r: (arrived[r], *r.order[1:])))

@@ -37,7 +37,7 @@ def test_repartitioning_keeps_each_booking_together_and_in_order(logs, result):
     assert_rows(result, expected)
     assert_rows(result.again, result)
 
-    files = sorted((result.output / "posting.booking.repartition").glob("*/*.parquet"))
+    files = sorted((result.output / "posting.booking.repartition").glob("*/*/*.parquet"))
     in_files = grouped((row for file in files for row in stored(file)), lambda row: row.record_key)
     for booking, requests in grouped(logs.requests, lambda q: q.booking).items():
         values = [row.record_value.decode() for row in in_files[booking.encode()]]

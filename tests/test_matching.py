@@ -53,3 +53,22 @@ def test_a_job_can_be_given_dataframes_instead_of_a_folder(spark):
         "booking_responses": spark.createDataFrame(log_table([response(0, 2, "p-b")])),
     }
     assert rows_of(matching.correlate(spark, data), "correlation_id") == [("kept",)]
+
+
+@job(matching.reconcile_live_with_replay)
+def test_requests_answered_differently_live_and_in_replay_are_listed(logs, result):
+    def difference(live, replay):
+        if live and replay:
+            return "other_response" if live.status == replay.status else "other_status"
+        return "live_only" if live else "replay_only"
+
+    def told(answer):
+        return (*answer.position, answer.status) if answer else (None,) * 3
+
+    expected = [
+        (*q.position, q.booking, q.caller, difference(live, replay), *told(live), *told(replay))
+        for q in logs.requests
+        for live, replay in [(logs.live_run.answer_to.get(q), logs.run.answer_to.get(q))]
+        if live is not replay
+    ]
+    assert_rows(result, expected)
