@@ -27,6 +27,7 @@ from bookend.streaming import (
     expiry,
     loop,
     monitors,
+    relay,
     retries,
 )
 from bookend.streaming import service as service_streams
@@ -44,6 +45,7 @@ _JOBS = (
     matching.pending_requests,
     matching.orphan_responses,
     matching.superseded_requests,
+    matching.reconcile_live_with_replay,
     service.forward_booking_requests,
     service.publish_confirmations,
     service.round_trip,
@@ -103,6 +105,7 @@ _JOBS = (
     triage.cluster_dead_letters,
     service_streams.correlation_service_stream,
     service_streams.resume_from_snapshot_stream,
+    relay.topic_to_topic_stream,
     correlator.correlate_stream,
     correlator.correlate_live_order_stream,
     correlator.pending_requests_stream,
@@ -123,6 +126,8 @@ JOBS = {job.__name__: job for job in _JOBS}
 
 STREAMS = {
     "service": service_streams.CorrelationService,
+    "topic_service": relay.TopicService,
+    "rekeyer": relay.Rekeyer,
     "correlator": correlator.Correlator,
     "live_order_correlator": correlator.LiveOrderCorrelator,
     "disordered_correlator": disorder.DisorderedCorrelator,

@@ -4,16 +4,16 @@ import argparse
 import inspect
 import json
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bookend.catalog import JOBS, STREAMS
 from bookend.session import submitted_session
 from bookend.sources.folders import Folder
-from bookend.sources.kafka import stream_topic, topic_writer
-from bookend.sources.logs import SNAPSHOT_SCHEMA, stream_log
+from bookend.sources.kafka import kafka_feed, topic_writer
+from bookend.sources.logs import SNAPSHOT_SCHEMA, limited_feed, stream_log
 from bookend.sources.tables import VersionedTable
+from bookend.streaming.jobs import Feed
 
 
 def _option(text: str) -> tuple[str, object]:
@@ -48,6 +48,12 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--output", required=True, help="folder for the stream's tables")
     stream.add_argument("--state", required=True, help="folder for the stream's saved state")
     stream.add_argument("--snapshot", help="pending requests for the service's first start")
+    stream.add_argument(
+        "--batch-limit",
+        type=int,
+        metavar="N",
+        help="bytes of files, or Kafka records, per micro-batch; give it from the first start on",
+    )
     pace = stream.add_mutually_exclusive_group()
     pace.add_argument("--every", metavar="INTERVAL", help="keep running; else catch up and stop")
     pace.add_argument("--final", action="store_true", help="the input has ended: close all")
@@ -103,14 +109,23 @@ def _snapshot(folder: Folder) -> DataFrame:
     return folder.spark.read.schema(SNAPSHOT_SCHEMA).parquet(folder.path)
 
 
+def _source(spark: SparkSession, args: argparse.Namespace) -> str | Feed:
+    topics, limit = STREAMS[args.job].TOPICS, args.batch_limit
+    if args.kafka:
+        options = {"maxOffsetsPerTrigger": str(limit)} if limit else {}
+        return kafka_feed(spark, args.kafka, topics, **options)
+    return limited_feed(spark, args.input, topics, limit) if limit else args.input
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    source = args.input or partial(stream_topic, spark, args.kafka)
-    options = dict(args.set)
+    source, options = _source(spark, args), dict(args.set)
+    if args.kafka and "servers" in inspect.signature(STREAMS[args.job]).parameters:
+        options.setdefault("servers", args.kafka)
     if args.snapshot:
         options["snapshot"] = _snapshot(Folder(spark, args.snapshot))
     job = _call(STREAMS[args.job], args.job, spark, source, args.output, args.state, **options)
     if args.every:
-        job.start(processingTime=args.every).awaitTermination()
+        job.keep_running(args.every)
     else:
         print(f"read {job.catch_up(final=args.final)} rows")
 

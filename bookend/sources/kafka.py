@@ -3,10 +3,12 @@
 Reading and writing need Spark's ``spark-sql-kafka-0-10`` package on the class path.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from bookend.functions.sql import named
+from bookend.functions.sql import named, quoted
 from bookend.sources.folders import Location
 from bookend.sources.logs import HEADERS_TYPE
 from bookend.topics import Topic
@@ -42,16 +44,22 @@ def to_kafka_layout(records: DataFrame) -> DataFrame:
     return records.select("topic", *named(key="record_key", value="record_value", headers=headers))
 
 
-def stream_topic(spark: SparkSession, servers: str, topic: Topic, **options: str) -> DataFrame:
-    """A topic's committed records as a stream in log layout; ``options`` go to the source."""
+def kafka_feed(
+    spark: SparkSession, servers: str, topics: Sequence[Topic], **options: str
+) -> Callable[[Topic], DataFrame]:
+    """The committed records of ``topics`` as streams in log layout; ``options`` go to the source.
+
+    They share one subscription, so ``maxOffsetsPerTrigger`` advances all of them in proportion.
+    """
     settings = {
         "kafka.bootstrap.servers": servers,
         "kafka.isolation.level": "read_committed",
-        "subscribe": topic.name,
+        "subscribe": ",".join(topic.name for topic in topics),
         "startingOffsets": "earliest",
         "includeHeaders": "true",
     }
-    return from_kafka_layout(spark.readStream.format("kafka").options(**settings | options).load())
+    rows = spark.readStream.format("kafka").options(**settings | options).load()
+    return lambda topic: from_kafka_layout(rows).where(f"topic = {quoted(topic.name)}")
 
 
 def topic_writer(

@@ -11,7 +11,7 @@ from bookend.sources.outputs import CONSUMED
 from bookend.sources.tables import VersionedTable
 from bookend.streaming.batches import Batch
 from bookend.streaming.jobs import MicroBatchJob
-from bookend.streaming.replay import Replay, in_offset_order
+from bookend.streaming.replay import DELIVERIES, Replay, in_offset_order
 from bookend.topics import INPUT_TOPICS
 
 
@@ -45,7 +45,9 @@ def audit_consumed_stream(
     data_dir: Location,
     output_dir: Location | None = None,
     state_dir: Location | None = None,
+    deliveries: int = DELIVERIES,
 ) -> DataFrame:
     """Stream both input topics into an audit table, and return how far each partition is copied."""
-    job = Replay(spark, data_dir, output_dir, state_dir).through(Archiver, in_offset_order)
+    replay = Replay(spark, data_dir, output_dir, state_dir, deliveries)
+    job = replay.through(Archiver, in_offset_order)
     return job.positions.read()

@@ -15,7 +15,7 @@ from bookend.sources.outputs import DEAD_LETTERS
 from bookend.sources.tables import KeyedTable
 from bookend.streaming.batches import Batch
 from bookend.streaming.jobs import MicroBatchJob
-from bookend.streaming.replay import Replay, in_any_order
+from bookend.streaming.replay import DELIVERIES, Replay, in_any_order
 from bookend.topics import BOOKING_REQUESTS, BOOKING_RESPONSES, CONFIRMATIONS
 
 LANDED = "confirmations"
@@ -90,9 +90,11 @@ def acknowledge_bookings_stream(
     data_dir: Location,
     output_dir: Location | None = None,
     state_dir: Location | None = None,
+    deliveries: int = DELIVERIES,
 ) -> DataFrame:
     """Stream the received booking requests, acknowledge each, and return the responses."""
-    job = Replay(spark, data_dir, output_dir, state_dir).through(Acknowledger, in_any_order)
+    replay = Replay(spark, data_dir, output_dir, state_dir, deliveries)
+    job = replay.through(Acknowledger, in_any_order)
     return job.outputs.read(BOOKING_RESPONSES.name).selectExpr(
         *POSITION, "record_ts", f"{KEY_TEXT} AS out_key", "string(record_value) AS out_value"
     )
@@ -103,9 +105,11 @@ def land_confirmations_stream(
     data_dir: Location,
     output_dir: Location | None = None,
     state_dir: Location | None = None,
+    deliveries: int = DELIVERIES,
 ) -> DataFrame:
     """Stream the confirmations into a typed table, repeats included, and return the table."""
-    job = Replay(spark, data_dir, output_dir, state_dir).through(ConfirmationLander, in_any_order)
+    replay = Replay(spark, data_dir, output_dir, state_dir, deliveries)
+    job = replay.through(ConfirmationLander, in_any_order)
     return job.outputs.read(LANDED)
 
 
@@ -114,7 +118,9 @@ def upsert_payment_status_stream(
     data_dir: Location,
     output_dir: Location | None = None,
     state_dir: Location | None = None,
+    deliveries: int = DELIVERIES,
 ) -> DataFrame:
     """Stream the confirmations into a table of each payment's current status, and return it."""
-    job = Replay(spark, data_dir, output_dir, state_dir).through(PaymentStatusKeeper, in_any_order)
+    replay = Replay(spark, data_dir, output_dir, state_dir, deliveries)
+    job = replay.through(PaymentStatusKeeper, in_any_order)
     return job.table.read()

@@ -5,24 +5,24 @@ of the booking ids that it mentions. A per-key state function would instead take
 id through one task, and every id through Python.
 """
 
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bookend.functions.clock import MINUTE_MS
 from bookend.operators.codec import rejected, valid
-from bookend.operators.correlate import IS_ENTRY, REPLAY, preceded_by, with_outcomes
-from bookend.operators.positions import ARRIVAL
-from bookend.operators.sequence import Ordering, so_far, with_totals
+from bookend.operators.correlate import IS_ENTRY, LIVE, REPLAY, preceded_by, with_outcomes
+from bookend.operators.positions import with_arrival_times
 from bookend.operators.service import CALLER, raw_where
 from bookend.operators.traffic import REPLAY_ORDER, traffic
 from bookend.sources.folders import Location
-from bookend.sources.logs import POSITION
+from bookend.sources.logs import ARRIVALS, POSITION, RECORD, read_arrivals, read_log, table_name
 from bookend.sources.outputs import DEAD_LETTERS
 from bookend.sources.pending import PendingStore
+from bookend.sources.scratch import keep_as_table
 from bookend.streaming.batches import Batch
 from bookend.streaming.jobs import MicroBatchJob
-from bookend.streaming.replay import Replay, in_offset_order
+from bookend.streaming.replay import DELIVERIES, Replay, in_arrival_order, in_even_shares
 from bookend.topics import INPUT_TOPICS, POSTING_REQUESTS
 
 OUTCOMES = "outcomes"
@@ -83,22 +83,25 @@ class Correlator(MicroBatchJob):
         batch.append({OUTCOMES: response_outcomes(settled), DEAD_LETTERS: rejected(rows)})
 
 
+@dataclass
 class LiveOrderCorrelator(Correlator):
-    """Correlates in order of arrival: no record is held back, moved or refused for its timestamp.
+    """Correlates in order of arrival: a record's own timestamp plays no part.
 
-    Each partition is taken strictly by offset. Which of two partitions delivered first within one
-    micro-batch is not recorded, so they are interleaved as a consumer with several buffers does
-    it: the partition whose next record looks oldest goes first.
+    Within a micro-batch, records go by when the broker appended them, if its ``arrivals`` are
+    given. Otherwise, and on ties, requests go first, then partitions and offsets decide.
     """
 
-    ORDERING = Ordering(
-        REPLAY.key, ("turn", "is_response", *POSITION), f"unix_millis(turn) div {MINUTE_MS}"
-    )
+    ORDERING = LIVE
+
+    arrivals: DataFrame | None = None
 
     def events(self, records: DataFrame) -> DataFrame:
-        arrivals = records.select("topic", "reason", *EVENT_COLUMNS)
-        in_turn = with_totals(arrivals, ARRIVAL, turn=so_far("max", "record_ts"))
-        return valid(in_turn).select(*EVENT_COLUMNS, "turn")
+        events = valid(records).select("topic", *EVENT_COLUMNS)
+        if self.arrivals is None:
+            return events.selectExpr("*", "timestamp(NULL) AS arrived_at")
+        low, high = records.selectExpr("min(record_offset)", "max(record_offset)").first()
+        nearby = self.arrivals.where(self.arrivals["record_offset"].between(low, high))
+        return with_arrival_times(events, nearby)
 
 
 def correlate_stream(
@@ -106,9 +109,10 @@ def correlate_stream(
     data_dir: Location,
     output_dir: Location | None = None,
     state_dir: Location | None = None,
+    deliveries: int = DELIVERIES,
 ) -> DataFrame:
     """Correlate the logs as streams in replay order, and return the outcome of every response."""
-    job = Replay(spark, data_dir, output_dir, state_dir).through(Correlator)
+    job = Replay(spark, data_dir, output_dir, state_dir, deliveries).through(Correlator)
     return job.outputs.read(OUTCOMES).drop("matched_from")
 
 
@@ -117,13 +121,22 @@ def correlate_live_order_stream(
     data_dir: Location,
     output_dir: Location | None = None,
     state_dir: Location | None = None,
+    deliveries: int = DELIVERIES,
 ) -> DataFrame:
     """Correlate the logs as they arrived, with the least delay, and return each response's outcome.
 
-    A response that overtook its request is an orphan here, whatever the timestamps say.
+    A response that overtook its request is an orphan here, whatever the timestamps say. The
+    broker's notes in ``record_arrivals`` tell the order; without them, the logs are taken to
+    advance evenly.
     """
-    replay = Replay(spark, data_dir, output_dir, state_dir)
-    job = replay.through(LiveOrderCorrelator, in_offset_order)
+    replay = Replay(spark, data_dir, output_dir, state_dir, deliveries)
+    if (replay.data / table_name(ARRIVALS)).exists():
+        notes = read_arrivals(spark, data_dir)
+        positions = read_log(spark, data_dir, *INPUT_TOPICS).select(*RECORD)
+        arrivals = keep_as_table(with_arrival_times(positions, notes))
+        job = replay.through(LiveOrderCorrelator, in_arrival_order(arrivals), arrivals=arrivals)
+    else:
+        job = replay.through(LiveOrderCorrelator, in_even_shares)
     return job.outputs.read(OUTCOMES).drop("matched_from")
 
 
@@ -132,7 +145,8 @@ def pending_requests_stream(
     data_dir: Location,
     output_dir: Location | None = None,
     state_dir: Location | None = None,
+    deliveries: int = DELIVERIES,
 ) -> DataFrame:
     """Correlate the logs as streams, stop, and return what the saved state still remembers."""
-    job = Replay(spark, data_dir, output_dir, state_dir).through(Correlator)
+    job = Replay(spark, data_dir, output_dir, state_dir, deliveries).through(Correlator)
     return job.store.read().select("booking_id", *CALLER, "stored_at")

@@ -4,20 +4,24 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bookend.functions.sql import named, stacked
+from bookend.functions.sql import assign, named, stacked
 from bookend.operators.codec import rejected, valid
 from bookend.operators.positions import ALLOWED_DISORDER_MS, with_lateness
+from bookend.plans.inputs import read_traffic
 from bookend.sources.folders import Location
-from bookend.sources.logs import PARTITION, POSITION, read_log
+from bookend.sources.logs import PARTITION, POSITION
 from bookend.sources.outputs import DEAD_LETTERS
 from bookend.sources.tables import VersionedTable
 from bookend.streaming.batches import Batch
 from bookend.streaming.correlator import EVENT_COLUMNS, OUTCOMES, Correlator, response_outcomes
-from bookend.streaming.replay import Replay, in_offset_order
-from bookend.topics import INPUT_TOPICS
+from bookend.streaming.replay import DELIVERIES, Replay, in_offset_order
 
 LATE = "late"
 
+_MILLIS = "unix_millis(record_ts)"
+_FOREVER_MS = 2**62
+_SPANS = "held_in bigint, from_ms bigint, to_ms bigint"
+
 
 @dataclass
 class DisorderedCorrelator(Correlator):
@@ -28,10 +32,16 @@ class DisorderedCorrelator(Correlator):
     depend on how batches are cut. The rest are held until the slowest of all ``partitions``, of
     both topics together, has moved past them. Spark's watermark cannot do this: it follows the
     fastest partition, and would drop the slow ones' records.
+
+    With ``idle_ms``, a partition that is silent, or more than that behind the fastest, is not
+    waited for. What it brings from before the time reached is then correlated as it arrives.
     """
 
+    CLOSES_AT_END = True
+
     partitions: int = field(kw_only=True)
     allowed_ms: int = ALLOWED_DISORDER_MS
+    idle_ms: int | None = None
 
     @property
     def _clocks(self) -> VersionedTable:
@@ -41,35 +51,55 @@ class DisorderedCorrelator(Correlator):
     def rows(self) -> DataFrame:
         return self.with_end_marker(super().rows())
 
-    def _advance_clocks(self, arrivals: DataFrame, batch: int) -> str:
-        """Save the clocks, and return the condition that no punctual record to come can meet."""
+    def _advance_clocks(self, arrivals: DataFrame, batch: int) -> int:
+        """Save the clocks, and return the millisecond before which nothing is to come."""
         clocks = arrivals.groupBy(*PARTITION).agg(*named(record_ts="max(record_ts)"))
         self._clocks.advance(clocks, batch)
-        heard, ended, slowest_ms = (
-            self._clocks.read(before=batch + 1)
-            .selectExpr("count(topic)", "any(topic IS NULL)", "min(unix_millis(record_ts))")
-            .first()
-        )
+        times = self._clocks.read(before=batch + 1).selectExpr("topic", f"{_MILLIS} AS ms")
+        summary = times.selectExpr("count(topic)", "any(topic IS NULL)", "min(ms)", "max(ms)")
+        heard, ended, slowest_ms, fastest_ms = summary.first()
         if ended:
-            return "true"
-        if heard < self.partitions or slowest_ms is None:
-            return "false"
-        return f"record_ts < timestamp_millis({slowest_ms - self.allowed_ms})"
+            return _FOREVER_MS
+        reached_ms = slowest_ms if heard and heard >= self.partitions else -_FOREVER_MS
+        if heard and self.idle_ms is not None:
+            reached_ms = max(reached_ms, fastest_ms - self.idle_ms)
+        return reached_ms - self.allowed_ms
+
+    def _due(self, punctual: DataFrame, horizon_ms: int, batch: Batch) -> DataFrame:
+        """The records from before the horizon, new or held. The other new ones are held in turn.
+
+        Held rows are written once. A small table says which span of time each batch of them has
+        left, so only batches with something due are read.
+        """
+        rows, spans = self.appended("held_rows", punctual.schema), self.carried("held", _SPANS)
+        earlier = spans.read(before=batch.number)
+        oldest, opened = earlier.selectExpr(
+            "min(held_in)", f"collect_list(held_in) FILTER (WHERE from_ms < {horizon_ms})"
+        ).first()
+        rows.retire(before=batch.number if oldest is None else oldest)
+
+        is_due = f"{_MILLIS} < {horizon_ms}"
+        waiting = punctual.where(f"NOT {is_due}")
+        span = named(from_ms=f"min({_MILLIS})", to_ms=f"max({_MILLIS})")
+        added = waiting.groupBy("held_in").agg(*span)
+        left = assign(earlier, from_ms=f"greatest(from_ms, {horizon_ms})").where("from_ms <= to_ms")
+        batch.defer(rows.write, waiting, batch.number)
+        batch.defer(spans.advance, stacked(left, added), batch.number)
+        held = rows.read_batches(opened).join(earlier, "held_in").where(f"{_MILLIS} >= from_ms")
+        return stacked(held, punctual).where(is_due).select(*EVENT_COLUMNS)
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
         fresh = valid(rows).select("topic", *EVENT_COLUMNS)
         # Having no offset, a saved clock comes first in its partition.
         arrivals = stacked(fresh, self._clocks.read(before=batch.number))
-        is_due = self._advance_clocks(arrivals, batch.number)
+        horizon_ms = self._advance_clocks(arrivals, batch.number)
         timed = batch.cached(with_lateness(arrivals).where("record_offset IS NOT NULL"))
         late = timed.where(f"lateness_ms > {self.allowed_ms}")
-        punctual = timed.where(f"lateness_ms <= {self.allowed_ms}").select(*EVENT_COLUMNS)
-
-        held = self.carried("held", punctual.schema)
-        waiting = stacked(held.read(before=batch.number), punctual)
-        batch.defer(held.advance, waiting.where(f"NOT ({is_due})"), batch.number)
+        punctual = timed.where(f"lateness_ms <= {self.allowed_ms}").selectExpr(
+            *EVENT_COLUMNS, f"bigint({batch.number}) AS held_in"
+        )
 
-        settled = self.settle(waiting.where(is_due), batch)
+        settled = self.settle(self._due(punctual, horizon_ms, batch), batch)
         batch.defer(self.remember, settled, batch.number)
         outcomes = response_outcomes(stacked(settled, late.selectExpr("*", "'late' AS outcome")))
         batch.append({OUTCOMES: outcomes, LATE: late, DEAD_LETTERS: rejected(rows)})
@@ -80,13 +110,14 @@ def correlate_disordered_stream(
     data_dir: Location,
     output_dir: Location | None = None,
     state_dir: Location | None = None,
+    deliveries: int = DELIVERIES,
 ) -> DataFrame:
     """Correlate the logs as they arrived, tolerating ten minutes of disorder.
 
     Returns each response with its final outcome: ``matched``, ``orphan`` or ``late``.
     """
-    partitions = read_log(spark, data_dir, *INPUT_TOPICS).select(*PARTITION).distinct().count()
-    replay = Replay(spark, data_dir, output_dir, state_dir)
+    partitions = valid(read_traffic(spark, data_dir)).select(*PARTITION).distinct().count()
+    replay = Replay(spark, data_dir, output_dir, state_dir, deliveries)
     job = replay.through(DisorderedCorrelator, in_offset_order, partitions=partitions)
     outcomes = job.outputs.read(OUTCOMES)
     return outcomes.select(*POSITION, "booking_id", "status", "outcome", "correlation_id")

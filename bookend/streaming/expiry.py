@@ -16,7 +16,7 @@ from bookend.sources.logs import LOG_COLUMNS, POSITION
 from bookend.sources.outputs import DEAD_LETTERS, ORPHANS
 from bookend.streaming.batches import Batch
 from bookend.streaming.jobs import MicroBatchJob
-from bookend.streaming.replay import Replay
+from bookend.streaming.replay import DELIVERIES, Replay
 from bookend.topics import INPUT_TOPICS
 
 CLOSED = "closed_requests"
@@ -74,7 +74,8 @@ def expire_pending_stream(
     data_dir: Location,
     output_dir: Location | None = None,
     state_dir: Location | None = None,
+    deliveries: int = DELIVERIES,
 ) -> DataFrame:
     """Correlate the logs as streams with a five-minute timeout, and return the closed requests."""
-    job = Replay(spark, data_dir, output_dir, state_dir).through(ExpiringCorrelator)
+    job = Replay(spark, data_dir, output_dir, state_dir, deliveries).through(ExpiringCorrelator)
     return job.outputs.read(CLOSED)

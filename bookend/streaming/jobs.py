@@ -17,7 +17,7 @@ from bookend.sources.folders import Folder, Location
 from bookend.sources.logs import stream_log
 from bookend.sources.outputs import Outputs
 from bookend.sources.scratch import runs_locally
-from bookend.sources.tables import VersionedTable
+from bookend.sources.tables import AppendTable, VersionedTable
 from bookend.streaming.batches import Batch, SeenPositions
 from bookend.topics import Topic
 
@@ -33,6 +33,7 @@ _LOCAL_CHECKPOINTS = {
         ".FileSystemBasedCheckpointFileManager"
     )
 }
+_ALL_PROGRESS = {"spark.sql.streaming.numRecentProgressUpdates": str(2**31 - 1)}
 
 _log = logging.getLogger(__name__)
 
@@ -59,6 +60,8 @@ class StreamJob(ABC):
     """
 
     TOPICS: ClassVar[tuple[Topic, ...]]
+    # Whether the end of input settles things for good, so that no more input may follow it.
+    CLOSES_AT_END: ClassVar[bool] = False
 
     spark: SparkSession
     source: Location | Feed
@@ -108,6 +111,10 @@ class StreamJob(ABC):
         with _defaults(self.spark, self.settings()):
             return self.sink(writer.trigger(**trigger) if trigger else writer).start()
 
+    def keep_running(self, interval: str) -> None:
+        """Process what has arrived once in every ``interval``, such as ``30 seconds``."""
+        self.start(processingTime=interval).awaitTermination()
+
     def catch_up(self, final: bool = False) -> int:
         """Process what has arrived, stop, and return the number of rows that were read.
 
@@ -116,7 +123,7 @@ class StreamJob(ABC):
         if final:
             marker = self.spark.sql(f"SELECT {END_OF_TIME} AS record_ts").write
             (self._end_of_input / "marker").publish(lambda folder: marker.parquet(folder.path))
-        with _defaults(self.spark, self.settings()):
+        with _defaults(self.spark, self.settings() | _ALL_PROGRESS):
             query = self.start(availableNow=True)
             try:
                 query.awaitTermination()
@@ -143,6 +150,7 @@ class MicroBatchJob(StreamJob):
         super().__post_init__()
         self._seen = SeenPositions(self.state / "seen")
         self._carried: dict[str, VersionedTable] = {}
+        self._appended: dict[str, AppendTable] = {}
 
     @abstractmethod
     def process(self, rows: DataFrame, batch: Batch) -> None:
@@ -152,6 +160,10 @@ class MicroBatchJob(StreamJob):
         """A table in the saved state that each batch replaces for the next."""
         return self._carried.setdefault(name, VersionedTable(self.state / name, schema))
 
+    def appended(self, name: str, schema: StructType | str) -> AppendTable:
+        """A table in the saved state that each batch adds to."""
+        return self._appended.setdefault(name, AppendTable(self.state / name, schema))
+
     def start(self, **trigger) -> StreamingQuery:
         # New state numbers its batches from 0 again, and they would be taken for repeats.
         if not self._checkpoint.exists():

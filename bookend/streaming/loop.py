@@ -12,7 +12,7 @@ from bookend.sources.folders import Location
 from bookend.sources.logs import POSITION, stream_log
 from bookend.sources.outputs import ORPHANS
 from bookend.streaming.consumers import LANDED, Acknowledger, ConfirmationLander
-from bookend.streaming.replay import Replay
+from bookend.streaming.replay import DELIVERIES, Replay
 from bookend.streaming.service import CorrelationService
 from bookend.topics import BOOKING_REQUESTS, BOOKING_RESPONSES, POSTING_REQUESTS, Topic
 
@@ -22,13 +22,14 @@ def round_trip_stream(
     data_dir: Location,
     output_dir: Location | None = None,
     state_dir: Location | None = None,
+    deliveries: int = DELIVERIES,
 ) -> DataFrame:
     """Stream the requests through the loop until all are answered, and sum up each booking.
 
     Every request is forwarded and acknowledged. How many answers confirm and how many are orphans
     depends on timing, as a request can replace another that is still in flight.
     """
-    replay = Replay(spark, data_dir, output_dir, state_dir)
+    replay = Replay(spark, data_dir, output_dir, state_dir, deliveries)
     output, state = replay.output, replay.state
 
     def service_input(topic: Topic) -> DataFrame:

@@ -26,8 +26,8 @@ from bookend.sources.logs import RECORD
 from bookend.sources.tables import KeyedTable
 from bookend.streaming.batches import Batch
 from bookend.streaming.jobs import MicroBatchJob, StreamJob
-from bookend.streaming.replay import Replay, in_offset_order
-from bookend.streaming.service import CorrelationService
+from bookend.streaming.replay import DELIVERIES, Replay, in_offset_order
+from bookend.streaming.service import Confirmer
 from bookend.topics import CONFIRMATIONS, INPUT_TOPICS
 
 ALERTS = "alerts"
@@ -83,6 +83,7 @@ class FailureAlerter(StreamJob):
     """
 
     TOPICS = (CONFIRMATIONS,)
+    CLOSES_AT_END = True
 
     window: str = "60 minutes"
     slide: str = "15 minutes"
@@ -125,6 +126,7 @@ class TraceJoiner(MicroBatchJob):
     """
 
     TOPICS = INPUT_TOPICS
+    CLOSES_AT_END = True
 
     wait_ms: int = 5 * MINUTE_MS
 
@@ -169,9 +171,11 @@ def throughput_windows_stream(
     data_dir: Location,
     output_dir: Location | None = None,
     state_dir: Location | None = None,
+    deliveries: int = DELIVERIES,
 ) -> DataFrame:
     """Stream both input topics and return their hourly counts of records, bytes and defects."""
-    job = Replay(spark, data_dir, output_dir, state_dir).through(ThroughputMeter, in_offset_order)
+    replay = Replay(spark, data_dir, output_dir, state_dir, deliveries)
+    job = replay.through(ThroughputMeter, in_offset_order)
     return job.table.read()
 
 
@@ -180,17 +184,18 @@ def failure_alerts_stream(
     data_dir: Location,
     output_dir: Location | None = None,
     state_dir: Location | None = None,
+    deliveries: int = DELIVERIES,
 ) -> DataFrame:
-    """Run the service with an alerter on its confirmations, and return the alerts.
+    """Correlate the logs with an alerter on the confirmations, and return the alerts.
 
     An hour, looked at every quarter, raises one if at least two and at least 30% of them failed.
     """
-    replay = Replay(spark, data_dir, output_dir, state_dir)
+    replay = Replay(spark, data_dir, output_dir, state_dir, deliveries)
     output, state = replay.output, replay.state
-    service = CorrelationService(spark, replay.inbox, output / "service", state / "service")
+    service = Confirmer(spark, replay.inbox, output / "service", state / "service")
     alerter = FailureAlerter(spark, output / "service", output / "alerter", state / "alerter")
     with replay:
-        for is_last in replay.deliver(INPUT_TOPICS):
+        for is_last in replay.deliver(INPUT_TOPICS, closes=True):
             service.catch_up()
             alerter.catch_up(final=is_last)
     return alerter.alerts()
@@ -201,7 +206,8 @@ def trace_join_stream(
     data_dir: Location,
     output_dir: Location | None = None,
     state_dir: Location | None = None,
+    deliveries: int = DELIVERIES,
 ) -> DataFrame:
     """Stream both input topics and return requests stitched to responses by their trace header."""
-    job = Replay(spark, data_dir, output_dir, state_dir).through(TraceJoiner)
+    job = Replay(spark, data_dir, output_dir, state_dir, deliveries).through(TraceJoiner)
     return job.outputs.read(TRACES)

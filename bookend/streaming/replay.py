@@ -5,26 +5,28 @@ stopped after it, so whatever they carry from one to the next goes through their
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from typing import TypeVar
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bookend.functions.sql import listed, named
 from bookend.operators.lookup import lookup
 from bookend.operators.periods import time_cuts
+from bookend.operators.positions import WORDS_SCHEMA, position_words, without_positions
 from bookend.sources.folders import Folder, Location
-from bookend.sources.logs import PARTITION, POSITION, read_log, table_name
+from bookend.sources.logs import LOG_SCHEMA, PARTITION, POSITION, read_log
 from bookend.sources.outputs import Outputs
 from bookend.sources.scratch import READ_ONCE
-from bookend.streaming.jobs import StreamJob
+from bookend.sources.tables import AppendTable
 from bookend.topics import Topic
 
-LEAST_DELIVERIES = 3
-DELIVERY_BYTES = 256 * 1024**3
+DELIVERIES = 3
 
 # Adds a ``delivery`` number, below the given count, to each row of a log.
 Cut = Callable[[DataFrame, int], DataFrame]
-Job = TypeVar("Job", bound=StreamJob)
+Job = TypeVar("Job")
 
 
 def _cuts_passed(cuts: str, value: str) -> str:
@@ -37,31 +39,44 @@ def in_replay_order(log: DataFrame, deliveries: int) -> DataFrame:
     return log.selectExpr("*", _cuts_passed(cuts, "unix_millis(record_ts)"))
 
 
-def in_offset_order(log: DataFrame, deliveries: int) -> DataFrame:
-    """Each partition arrives as it was written, pausing before its first record past a cut."""
+def in_offset_order(log: DataFrame, deliveries: int, times: DataFrame | None = None) -> DataFrame:
+    """Each partition arrives as it was written, pausing before its first record past a cut.
+
+    The cuts go by the ``record_ts`` of each position in ``times``, by default in the log itself.
+    """
+    times = log if times is None else times
     pauses = (
         f"min(record_offset) FILTER (WHERE unix_millis(record_ts) > {cut}) - 1"
-        for cut in time_cuts(log, deliveries)
+        for cut in time_cuts(times, deliveries)
     )
-    cuts = log.groupBy(*PARTITION).agg(*named(cuts=f"array({listed(*pauses)})"))
+    cuts = times.groupBy(*PARTITION).agg(*named(cuts=f"array({listed(*pauses)})"))
     placed = lookup(log, cuts, PARTITION)
     return placed.selectExpr(*log.columns, _cuts_passed("cuts", "record_offset"))
 
 
+def in_even_shares(log: DataFrame, deliveries: int) -> DataFrame:
+    """Each partition arrives as it was written, an equal share of its offsets at a time."""
+    spans = log.groupBy(*PARTITION).agg(*named(low="min(record_offset)", high="max(record_offset)"))
+    share = f"(record_offset - low) div ((high - low) div {deliveries} + 1) AS delivery"
+    return lookup(log, spans, PARTITION).selectExpr(*log.columns, share)
+
+
 def in_any_order(log: DataFrame, deliveries: int) -> DataFrame:
     """Records are scattered over the deliveries without regard to time or offset."""
     return log.selectExpr("*", f"pmod(hash({listed(*POSITION)}), {deliveries}) AS delivery")
 
 
-def _parcel(queue: Folder, delivery: int, topic: Topic) -> Folder:
-    return queue / f"delivery={delivery}/log={topic.name}"
+def in_arrival_order(arrivals: DataFrame) -> Cut:
+    """Each partition arrives as it was written, paced by the broker's ``arrivals`` alone."""
+    return partial(in_offset_order, times=arrivals.withColumnRenamed("arrived_at", "record_ts"))
 
 
 class Replay:
-    """One replay of a data folder. Made again with the same folders, it resumes where it stopped.
+    """A replay of a data folder, in so many ``deliveries``.
 
-    The state folder defaults to ``state`` inside the output folder. To feed several jobs, call
-    ``deliver`` inside a ``with`` block.
+    Made again with the same folders, it resumes where it stopped, and goes on with the records that
+    the logs have gained. The state folder defaults to ``state`` inside the output folder. To feed
+    several jobs, call ``deliver`` inside a ``with`` block.
     """
 
     def __init__(
@@ -70,53 +85,79 @@ class Replay:
         data_dir: Location,
         output_dir: Location | None = None,
         state_dir: Location | None = None,
+        deliveries: int = DELIVERIES,
     ):
         self.spark = spark
         self.data = Folder(spark, data_dir)
         self.output = Outputs(spark, output_dir).folder
         self.state = Folder(spark, state_dir) if state_dir else self.output / "state"
+        self.deliveries = deliveries
         self._queue = self.state / "replay"
+        self._queued = AppendTable(self.state / "replayed", WORDS_SCHEMA)
         self._finished = self.state / "replay_finished"
         self.inbox = self._queue / "inbox"
 
     def __enter__(self) -> "Replay":
+        self._queue.publish(Folder.create)
         return self
 
     def __exit__(self, error_type, error, traceback) -> None:
         """After a success, give up the copy of the logs, provided that this replay made it."""
         if error is None:
-            self._finished.create()
             self._queue.withdraw()
 
-    def deliver(self, topics: Sequence[Topic], cut: Cut = in_replay_order) -> Iterator[bool]:
-        """Put each delivery into the inbox in turn, and yield whether it was the last."""
-        if self._finished.exists():
-            return
-        size = sum((self.data / table_name(topic.table)).size_bytes() for topic in topics)
-        deliveries = max(LEAST_DELIVERIES, size // DELIVERY_BYTES + 1)
-
-        def write_queue(folder: Folder) -> None:
-            log = read_log(self.spark, self.data, *topics)
-            rows = cut(log, deliveries).selectExpr("*", "topic AS log")
+    def _enqueue(self, topics: Sequence[Topic], cut: Cut, closes: bool) -> None:
+        """Cut the records that no earlier replay took into a new load of deliveries."""
+        log, load = read_log(self.spark, self.data, *topics), self._queued.next_batch()
+        if load:
+            log = without_positions(log, self._queued.read())
+            if log.isEmpty():
+                return
+            if closes and self._finished.exists():
+                raise ValueError(f"the logs have grown, but the input of {self.state} has ended")
+
+        def write_parcels(folder: Folder) -> None:
+            rows = cut(log, self.deliveries).selectExpr("*", "topic AS log")
             rows.write.options(**READ_ONCE).partitionBy("delivery", "log").parquet(folder.path)
-            if not any(name.startswith("delivery=") for name in folder.names()):
+            if not _deliveries_in(folder):
                 # Empty logs still make one batch, so that the jobs create their tables.
-                log.write.parquet(_parcel(folder, 0, topics[0]).path)
-
-        self._queue.publish(write_queue)
-        for delivery in range(deliveries):
-            parcels = {topic: _parcel(self._queue, delivery, topic) for topic in topics}
-            waiting = [topic for topic, parcel in parcels.items() if parcel.exists()]
-            for topic in waiting:
-                parcels[topic].move_to((self.inbox / topic.name).create() / f"delivery-{delivery}")
-            is_last = delivery == deliveries - 1
-            if waiting or is_last:
-                yield is_last
+                log.write.parquet(f"{folder}/delivery=0/log={topics[0].name}")
+
+        parcels = self._queue / f"load-{load}"
+        if parcels.exists():
+            log = self.spark.read.schema(LOG_SCHEMA).parquet(parcels.path)
+        self._queued.write(position_words(log), load, partial(parcels.publish, write_parcels))
+
+    def deliver(
+        self, topics: Sequence[Topic], cut: Cut = in_replay_order, closes: bool = False
+    ) -> Iterator[bool]:
+        """Put each delivery into the inbox in turn, and yield whether it was the last.
+
+        If the last one ``closes`` the jobs' input for good, logs that grow afterwards are refused.
+        """
+        self._enqueue(topics, cut, closes)
+        loads = (self._queue / f"load-{load}" for load in self._queued.batches())
+        waiting = [delivery for load in loads for delivery in _deliveries_in(load)]
+        for number, delivery in enumerate(waiting):
+            if number:
+                yield False
+            for topic in topics:
+                if (parcel := delivery / f"log={topic.name}").exists():
+                    parcel.move_to((self.inbox / topic.name).create() / f"delivery-{uuid4().hex}")
+        self._finished.create()
+        yield True
 
     def through(self, job_type: type[Job], cut: Cut = in_replay_order, **options) -> Job:
         """Run all deliveries through a job made with ``options``, and return the finished job."""
         job = job_type(self.spark, self.inbox, self.output, self.state, **options)
         with self:
-            for is_last in self.deliver(job_type.TOPICS, cut):
+            for is_last in self.deliver(job_type.TOPICS, cut, job_type.CLOSES_AT_END):
                 job.catch_up(final=is_last)
         return job
+
+
+def _deliveries_in(load: Folder) -> list[Folder]:
+    """The deliveries of a load that still hold a parcel, in order."""
+    numbers = (name.partition("=")[2] for name in load.names() if name.startswith("delivery="))
+    deliveries = (load / f"delivery={number}" for number in sorted(numbers, key=int))
+    return [delivery for delivery in deliveries if delivery.names()]

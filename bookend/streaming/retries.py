@@ -2,12 +2,13 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from bookend.functions.clock import HOUR_MS, MINUTE_MS, millis_between, period_number
-from bookend.functions.sql import named, stacked
+from bookend.functions.sql import assign, named, stacked
 from bookend.operators.codec import rejected, valid
 from bookend.operators.correlate import REPLAY, SINCE_PREVIOUS_MS
+from bookend.operators.lookup import salted_lookup
 from bookend.operators.periods import newest_ms
 from bookend.operators.sequence import with_neighbours
 from bookend.operators.traffic import REPLAY_ORDER, typed_requests
@@ -16,12 +17,13 @@ from bookend.sources.logs import LOG_COLUMNS, POSITION, RECORD
 from bookend.sources.outputs import DEAD_LETTERS
 from bookend.streaming.batches import Batch
 from bookend.streaming.jobs import MicroBatchJob
-from bookend.streaming.replay import Replay
+from bookend.streaming.replay import DELIVERIES, Replay
 from bookend.topics import POSTING_REQUESTS
 
 DUPLICATES = "duplicates"
 BURSTS = "bursts"
 _CALL = ("booking_id", "correlation_id")
+_BURST = ("booking_id", "started_at")
 
 
 @dataclass
@@ -72,11 +74,13 @@ class BurstDetector(MicroBatchJob):
     """Reports, once it has closed, each run of requests for one booking at most ``gap_ms`` apart.
 
     Batches must respect replay order. A busy booking may be one endless burst with a correlation
-    id per request, too many for one state value. So open bursts are saved as rows, one per
-    correlation id and slot of ``gap_ms``; requests that share a slot always share a burst.
+    id per request. So an open burst is saved as one summary row, and its correlation ids are
+    appended to a table that is read when it closes. Requests are first summed up by slots of
+    ``gap_ms``; those that share a slot always share a burst.
     """
 
     TOPICS = (POSTING_REQUESTS,)
+    CLOSES_AT_END = True
 
     gap_ms: int = 5 * MINUTE_MS
     least_requests: int = 3
@@ -90,9 +94,10 @@ class BurstDetector(MicroBatchJob):
         in_order = "OVER (PARTITION BY booking_id ORDER BY slot)"
         in_burst = "OVER (PARTITION BY booking_id, started_at)"
         gap = millis_between(f"lag(last_ts) {in_order}", "first_ts")
+        span = named(first_ts="min(first_ts)", last_ts="max(last_ts)")
         return (
             parts.groupBy("booking_id", "slot")
-            .agg(*_merged_parts())
+            .agg(*span, *named(sent="sum(sent)", since="min(since)"))
             .selectExpr("*", f"if({gap} <= {self.gap_ms}, NULL, first_ts) AS opens_at")
             .selectExpr("*", f"max(opens_at) {in_order} AS started_at")
             .selectExpr(
@@ -101,6 +106,7 @@ class BurstDetector(MicroBatchJob):
                 "started_at",
                 f"max(last_ts) {in_burst} AS ended_at",
                 f"sum(sent) {in_burst} AS requests",
+                f"min(since) {in_burst} AS since",
             )
         )
 
@@ -111,26 +117,32 @@ class BurstDetector(MicroBatchJob):
             "record_ts AS first_ts",
             "record_ts AS last_ts",
             "1L AS sent",
+            f"bigint({batch.number}) AS since",
         )
-        open_bursts = self.carried("open_bursts", fresh.schema)
-        parts = stacked(open_bursts.read(before=batch.number), fresh)
+        open_bursts = self.carried("open_bursts", fresh.drop("correlation_id").schema)
+        earlier = open_bursts.read(before=batch.number)
 
         is_open = f"(unix_millis(ended_at) + {self.gap_ms} < {newest_ms(rows)}) IS NOT TRUE"
-        bursts = self._bursts_of_slots(parts).selectExpr("*", f"{is_open} AS is_open")
-        notable = bursts.where(f"is_open OR requests >= {self.least_requests}")
-        members = batch.cached(parts.join(notable, ["booking_id", "slot"]))
-
-        closed = members.where("NOT is_open").groupBy(
-            "booking_id", "started_at", "ended_at", "requests"
-        )
-        closed = closed.agg(*named(correlation_ids="count(DISTINCT correlation_id)"))
-        carried = members.where("is_open").groupBy(*_CALL, "slot").agg(*_merged_parts())
-        batch.append({BURSTS: closed})
+        slots = assign(self._bursts_of_slots(stacked(earlier, fresh)), is_open=is_open)
+        slots = batch.cached(slots.where(f"is_open OR requests >= {self.least_requests}"))
+        bursts = slots.groupBy(slots.drop("slot").columns).agg(*named(slot="max(slot)"))
+        summary = named(first_ts="started_at", last_ts="ended_at", sent="requests")
+        carried = bursts.where("is_open").select("booking_id", "slot", *summary, "since")
         batch.defer(open_bursts.advance, carried, batch.number)
 
+        used = salted_lookup(fresh.select(*_CALL, "slot"), slots, ["booking_id", "slot"], "inner")
+        used = batch.cached(used.select(*_BURST, "correlation_id", "is_open").distinct())
+        saved_ids = self.appended("burst_ids", used.schema)
+        batch.defer(saved_ids.write, used.where("is_open"), batch.number)
 
-def _merged_parts() -> list[Column]:
-    return named(first_ts="min(first_ts)", last_ts="max(last_ts)", sent="sum(sent)")
+        closed = bursts.where("NOT is_open")
+        (oldest,) = earlier.selectExpr(f"ifnull(min(since), {batch.number})").first()
+        (needed,) = closed.selectExpr(f"ifnull(min(since), {batch.number})").first()
+        saved_ids.retire(before=oldest)
+        ids = stacked(saved_ids.read_batches(range(needed, batch.number)), used)
+        members = ids.drop("is_open").join(closed, list(_BURST))
+        counted = named(correlation_ids="count(DISTINCT correlation_id)")
+        batch.append({BURSTS: members.groupBy(*_BURST, "ended_at", "requests").agg(*counted)})
 
 
 def dedupe_requests_stream(
@@ -138,12 +150,13 @@ def dedupe_requests_stream(
     data_dir: Location,
     output_dir: Location | None = None,
     state_dir: Location | None = None,
+    deliveries: int = DELIVERIES,
 ) -> DataFrame:
     """Stream the requests, drop those resent within an hour, and return the ones that are kept.
 
     Left in, each resend would cause a second booking and an orphan response.
     """
-    job = Replay(spark, data_dir, output_dir, state_dir).through(RequestDeduplicator)
+    job = Replay(spark, data_dir, output_dir, state_dir, deliveries).through(RequestDeduplicator)
     return job.outputs.read(POSTING_REQUESTS.name).select(*POSITION, "record_ts", *_CALL)
 
 
@@ -152,7 +165,8 @@ def retry_bursts_stream(
     data_dir: Location,
     output_dir: Location | None = None,
     state_dir: Location | None = None,
+    deliveries: int = DELIVERIES,
 ) -> DataFrame:
     """Stream the requests and return each run of three or more, at most five minutes apart."""
-    job = Replay(spark, data_dir, output_dir, state_dir).through(BurstDetector)
+    job = Replay(spark, data_dir, output_dir, state_dir, deliveries).through(BurstDetector)
     return job.outputs.read(BURSTS)

@@ -21,11 +21,11 @@ from bookend.operators.service import (
 from bookend.operators.taps import tapped
 from bookend.operators.traffic import traffic
 from bookend.sources.folders import Location
-from bookend.sources.logs import POSITION, read_snapshot
+from bookend.sources.logs import HEADERS_TYPE, POSITION, read_snapshot
 from bookend.sources.outputs import DEAD_LETTERS, ORPHANS, TAPS
 from bookend.streaming.batches import Batch
 from bookend.streaming.correlator import EVENT_COLUMNS, OUTCOMES, Correlator, response_outcomes
-from bookend.streaming.replay import Replay
+from bookend.streaming.replay import DELIVERIES, Replay
 from bookend.topics import BOOKING_REQUESTS, CONFIRMATIONS, OUTPUT_TOPICS
 
 
@@ -36,12 +36,14 @@ class CorrelationService(Correlator):
     Each output topic has its own folder, beside the outcomes, orphans and dead letters. A
     ``snapshot`` of pending requests is loaded on the first start only, and is not forwarded again.
     With ``taps``, all keys and values are recorded for audit. With ``strict``, an orphan or a null
-    value stops the stream before anything of its batch is published.
+    value stops the stream before anything of its batch is published. A ``clock`` of ``now()``
+    stamps confirmations with the wall clock in place of the response's time.
     """
 
     snapshot: DataFrame | None = None
     taps: bool = False
     strict: bool = False
+    clock: str = "record_ts"
 
     def __post_init__(self) -> None:
         super().__post_init__()
@@ -70,7 +72,7 @@ class CorrelationService(Correlator):
         batch.defer(bookings.write, forwarded_records(rows), batch.number, remember)
         batch.append(
             {
-                CONFIRMATIONS.name: confirmation_records(settled),
+                CONFIRMATIONS.name: confirmation_records(settled, clock=self.clock),
                 OUTCOMES: response_outcomes(settled),
                 ORPHANS: orphan_records(settled),
                 DEAD_LETTERS: rejected(rows),
@@ -78,14 +80,25 @@ class CorrelationService(Correlator):
         )
 
 
+class Confirmer(Correlator):
+    """Publishes just the confirmations, without headers, for a monitor that needs nothing else."""
+
+    def process(self, rows: DataFrame, batch: Batch) -> None:
+        settled = self.settle(self.events(rows), batch)
+        batch.defer(self.remember, settled, batch.number)
+        bare = settled.selectExpr("*", f"cast(NULL AS {HEADERS_TYPE}) AS headers")
+        batch.append({CONFIRMATIONS.name: confirmation_records(bare)})
+
+
 def correlation_service_stream(
     spark: SparkSession,
     data_dir: Location,
     output_dir: Location | None = None,
     state_dir: Location | None = None,
+    deliveries: int = DELIVERIES,
 ) -> DataFrame:
     """Run the whole service on the logs as streams, and return every record that it published."""
-    job = Replay(spark, data_dir, output_dir, state_dir).through(CorrelationService)
+    job = Replay(spark, data_dir, output_dir, state_dir, deliveries).through(CorrelationService)
     return stacked(*(job.outputs.read(topic.name) for topic in OUTPUT_TOPICS)).selectExpr(
         "topic AS out_topic",
         *POSITION,
@@ -101,13 +114,14 @@ def resume_from_snapshot_stream(
     data_dir: Location,
     output_dir: Location | None = None,
     state_dir: Location | None = None,
+    deliveries: int = DELIVERIES,
 ) -> DataFrame:
     """Start the service from saved pending requests, and return where each response found its own.
 
     ``matched_from`` is ``snapshot`` for a request made before the stop, ``log`` for a later one,
     and ``none`` for an orphan.
     """
-    replay = Replay(spark, data_dir, output_dir, state_dir)
+    replay = Replay(spark, data_dir, output_dir, state_dir, deliveries)
     job = replay.through(CorrelationService, snapshot=read_snapshot(spark, data_dir))
     outcomes = job.outputs.read(OUTCOMES)
     return outcomes.select(*POSITION, "booking_id", "status", "matched_from", *CALLER)

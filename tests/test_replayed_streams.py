@@ -10,6 +10,7 @@ from bookend.streaming import (
     expiry,
     loop,
     monitors,
+    relay,
     retries,
     service,
 )
@@ -21,7 +22,6 @@ from tests.support.model import (
     confirmation,
     grouped,
     hour_of,
-    lateness,
     quarantined,
 )
 from tests.support.results import assert_rows, job
@@ -72,10 +72,24 @@ def test_streamed_outcomes_equal_those_of_one_run(logs, result):
 
 
 @job(correlator.correlate_live_order_stream)
-def test_live_order_takes_each_partition_by_offset(logs, result):
-    behind = lateness(logs.inputs)
-    arrivals = sorted(logs.events, key=lambda r: (r.ms + behind[r], *r.order[1:]))
-    assert_rows(result, outcome_rows(Run(arrivals), logs.responses))
+def test_live_order_is_that_of_the_brokers_notes(logs, result):
+    assert_rows(result, outcome_rows(logs.live_run, logs.responses))
+
+
+@job(relay.topic_to_topic_stream)
+def test_two_stages_fill_the_rekeyed_topic_and_both_output_topics(logs, result):
+    rekeyed = "posting.booking.repartition"
+    target = {row.out_key: row.target_partition for row in result if row.out_topic == rekeyed}
+    sent = [(rekeyed, q, q.booking, q.fields, target[q.booking]) for q in logs.requests]
+    sent += [(BOOKINGS, q, q.booking, booking_request(q), None) for q in logs.requests]
+    sent += [(CONFIRMATIONS, r, q.payment, confirmation(q, r), None) for q, r in logs.run.pairs]
+    assert set(target.values()) <= set(range(16))
+    assert_rows(
+        result,
+        [(to, *r.position, key, compact_json(**body), r.trace, n) for to, r, key, body, n in sent],
+    )
+    set_aside = result.table("rekeyed/dead_letters") + result.table("service/dead_letters")
+    assert_rows(set_aside, quarantined(logs.inputs))
 
 
 @job(correlator.pending_requests_stream)
