@@ -1,5 +1,7 @@
 from collections import Counter
 
+import pytest
+
 from bookend.plans import sketches
 from tests.support.model import day_of, grouped
 from tests.support.results import assert_rows, job
@@ -47,3 +49,17 @@ def test_the_screen_is_small_and_never_rejects_a_known_key(logs, result):
     assert_rows(result, [(*r.position, r.booking) for r in logs.responses if r.booking in rejected])
     files = (result.output / "known_ids").rglob("*.parquet")
     assert sum(file.stat().st_size for file in files) <= 4 * len(known) + 8_000
+
+
+def test_hot_keys_stand_out_among_far_more_ids_than_the_sketch_holds(spark):
+    key = "CASE WHEN id % 10 = 0 THEN 'hot' WHEN id % 170 = 1 THEN 'warm' ELSE string(id) END"
+    responses = spark.range(170_000).selectExpr(
+        "id AS record_offset",
+        "0 AS partition_no",
+        "timestamp_millis(id) AS record_ts",
+        f"binary({key}) AS record_key",
+        "binary('{}') AS record_value",
+    )
+    data = {"posting_requests": responses.limit(0), "booking_responses": responses}
+    found = {key: count for key, count, _ in sketches.approx_hot_keys(spark, data).collect()}
+    assert found == pytest.approx({"hot": 17_000, "warm": 1_000}, abs=340)
