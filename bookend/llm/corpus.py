@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookend.sources.logs import Data, read_tables
-from bookend.sources.scratch import keep
+from bookend.sources.scratch import fits_one_task, keep
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -29,8 +29,14 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_table(spark: SparkSession, data: Data, table: str) -> DataFrame:
-    """One of the tables of ``SCHEMAS``, from a data folder or from DataFrames by name."""
-    return read_tables(spark, data, SCHEMAS[table], table)
+    """One of the tables of ``SCHEMAS``, from a data folder or from DataFrames by name.
+
+    One small file of documents would leave all work on them to one task, so it is dealt out.
+    """
+    rows = read_tables(spark, data, SCHEMAS[table], table)
+    if table == "documents" and len(rows.inputFiles()) == 1 and fits_one_task(rows):
+        return rows.repartition(spark.sparkContext.defaultParallelism)
+    return rows
 
 
 def held_out() -> Column:

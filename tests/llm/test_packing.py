@@ -1,5 +1,5 @@
 import random
-from collections import Counter, defaultdict
+from collections import Counter
 
 import numpy as np
 from hypothesis import given, settings
@@ -9,7 +9,14 @@ from tokenizers import Tokenizer
 from bookend.llm.jobs import TRAINING_TOKENIZER
 from bookend.llm.packing import assemble, cut_pieces, pack, plan_slots
 from bookend.llm.tokenizer import tokenizer_path
-from tests.llm.support import ODD_TEXTS, assert_columns_survive, frame, prose, with_clashing_columns
+from tests.llm.support import (
+    ODD_TEXTS,
+    assert_columns_survive,
+    frame,
+    gapless_loads,
+    prose,
+    with_clashing_columns,
+)
 
 
 def best_fit_decreasing(lengths: list[int], capacity: int) -> list[int]:
@@ -22,16 +29,6 @@ def best_fit_decreasing(lengths: list[int], capacity: int) -> list[int]:
     return sorted(loads)
 
 
-def gapless_loads(placed) -> list[int]:
-    """How full each sequence is, given each piece's sequence, offset and length."""
-    loads = defaultdict(int)
-    for sequence, offset, length in sorted(placed):
-        assert offset == loads[sequence]
-        loads[sequence] += length
-    assert list(loads) == list(range(len(loads)))
-    return sorted(loads.values())
-
-
 @given(st.dictionaries(st.integers(1, 30), st.integers(1, 25)))
 @settings(deadline=None)
 def test_planning_by_counts_equals_placing_piece_by_piece(histogram):
