@@ -17,7 +17,7 @@ from bookend.llm.near_dedup import drop_near_duplicates
 from bookend.llm.packing import cut_pieces, pack
 from bookend.llm.quality_classifier import fit_quality_model, score_quality
 from bookend.llm.tokenizer import tokenizer_path
-from bookend.sources.scratch import keep_as_table
+from bookend.sources.scratch import Passes
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -81,9 +81,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     Each stage's result is written as Parquet to the shared checkpoint folder and read from there,
     so a lost executor never costs the work of an earlier stage.
     """
-    docs = read_table(spark, sf_dir, "documents")
+    docs, store = read_table(spark, sf_dir, "documents"), Passes()
     for _, stage in STAGES:
-        docs = keep_as_table(stage(spark, docs, sf_dir))
+        docs = store(stage(spark, docs, sf_dir))
     return docs
 
 
