@@ -10,8 +10,7 @@ from importlib.resources import files
 
 def equivalent_sql(job: Callable) -> str | None:
     """A DuckDB query with the same result as ``job``, or None if SQL cannot state that result."""
-    package, _, _ = job.__module__.rpartition(".")
-    statement = files(package) / "sql" / f"{job.__name__}.sql"
+    statement = files(job.__module__) / "sql" / f"{job.__name__}.sql"
     if not statement.is_file():
         return None
     relations = files("bookend.operators") / "sql" / "replayed_logs.sql"
