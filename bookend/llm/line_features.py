@@ -12,7 +12,7 @@ from bookend.llm.words import Words, all_characters, code_points, terminated, wi
 CHARACTER_KINDS = ("symbol", "letter", "capital", "digit", "space", "punctuation", "exclamation")
 FEATURES = (
     *CHARACTER_KINDS,
-    "log_length",
+    "brevity",
     "short_words",
     "repeated_phrases",
     "repeated_line",
@@ -52,7 +52,7 @@ def describe_lines(texts: pa.Array) -> Lines:
 
     columns = (
         np.sqrt(kinds / lengths[:, None]),
-        np.log(lengths),
+        1 / np.sqrt(word_counts),
         sums(words.ends - words.starts <= _SHORT_WORD_BYTES, by_line) / word_counts,
         sums(repeats_phrase, by_line) / word_counts,
         _seen_before(line_hashes, owners(offsets)),
