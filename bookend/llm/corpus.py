@@ -84,7 +84,8 @@ def with_facts(
     """``documents`` with the fields of ``result(fact)``, where ``fact`` is their row of ``facts``.
 
     ``facts`` has at most one row for each identity, or else for each value of the columns named in
-    ``on``. ``fact`` is null for a document without one.
+    ``on``. ``fact`` is null for a document without one. If ``facts`` are ``settled``, adaptive
+    execution is free to split the rows of a document that is repeated very often.
     """
     name = _unused_name()
     keys = on or dict(zip(IDENTITY, identity(), strict=True))

@@ -12,7 +12,7 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bookend.functions.sql import stacked
@@ -63,7 +63,7 @@ def find_contamination(
     found = stacked(*(_overlaps(texts, items.where(block_of_item == n)) for n in range(blocks)))
     overlaps = F.sort_array(F.collect_set(F.struct("item_id", "start", "end"))).alias("overlaps")
 
-    def result(fact):
+    def result(fact: Column) -> Column:
         own = F.coalesce(fact["overlaps"], F.array())
         return F.struct(
             fact.isNotNull().alias("contaminated"),
@@ -71,7 +71,7 @@ def find_contamination(
             own.alias("overlaps"),
         )
 
-    return with_facts(documents, found.groupBy(IDENTITY).agg(overlaps), result)
+    return with_facts(documents, settled(found.groupBy(IDENTITY).agg(overlaps)), result)
 
 
 def _overlaps(texts: DataFrame, items: DataFrame) -> DataFrame:

@@ -97,7 +97,7 @@ def _groups(documents: DataFrame, threshold: float, shingle_words: int, recall:
         "coalesce(first, document).doc_id AS component_id",
         "coalesce(first, document) = document AS kept",
     )
-    return results.dropDuplicates(IDENTITY)
+    return settled(results.dropDuplicates(IDENTITY))
 
 
 def _profiles(documents: DataFrame, shingle_words: int) -> DataFrame:

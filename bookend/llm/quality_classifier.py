@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookend.llm.arrays import lists, owners, struct, sums, unlisted
-from bookend.llm.corpus import valid_text, with_fields
+from bookend.llm.corpus import WORD, settled, valid_text, with_fields
 from bookend.llm.crf import ChainModel, fit_chains
 from bookend.llm.line_features import FEATURES, describe_lines, with_neighbours
 from bookend.llm.workers import column_function
@@ -90,18 +90,19 @@ def _sample(documents: DataFrame, labels: DataFrame, most: int, most_lines: int)
         .where("quality = highest")
     )
     present = agreed.join(documents.select("doc_id").distinct(), "doc_id")
-    draw = [F.xxhash64("doc_id"), "doc_id"]
-    chosen = present.orderBy(*draw).limit(most).select("doc_id", "quality")
+    chosen = present.orderBy(F.xxhash64("doc_id")).limit(most).select("doc_id", "quality")
     texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").distinct()
+    texts = settled(texts.withColumn("draw", F.xxhash64("doc_id", "text")))
+
+    lines = F.size(F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))).alias("lines")
+    sizes = texts.select("draw", lines).where(F.col("lines").between(1, most_lines))
+    so_far = F.sum("lines").over(Window.orderBy("draw"))
+    taken = sizes.orderBy("draw").limit(most).withColumn("place", so_far)
 
     def line_features(texts: pa.Array) -> pa.Array:
         lines = describe_lines(texts)
         return lists(lines.features.ravel(), lines.offsets * len(FEATURES))
 
     describe = column_function(documents.sparkSession, line_features, "array<double>")
-    described = texts.select("doc_id", "quality", describe(valid_text()).alias("features"))
-    drawn = described.orderBy(*draw, "features").limit(most)
-    lines = F.size("features") / len(FEATURES)
-    so_far = Window.orderBy(*draw, "features").rowsBetween(Window.unboundedPreceding, 0)
-    usable = drawn.where(lines.between(1, most_lines))
-    return usable.withColumn("place", F.sum(lines).over(so_far)).where(F.col("place") <= most_lines)
+    sample = texts.join(F.broadcast(taken.where(F.col("place") <= most_lines)), "draw")
+    return sample.select("place", "quality", describe(valid_text()).alias("features"))

@@ -15,8 +15,19 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bookend.llm import arrays
-from bookend.llm.arrays import combine, lists, mix, offsets_of, owners, ranges, struct, sums
+from bookend.llm.arrays import (
+    byte_strings,
+    combine,
+    lists,
+    mix,
+    offsets_of,
+    owners,
+    ranges,
+    run_starts,
+    struct,
+    sums,
+    unlisted,
+)
 from bookend.llm.corpus import identity, settled, valid_text, with_facts
 from bookend.llm.window_index import BLOCK_WINDOWS, BUCKET_BYTES, SOURCE, earlier_blocks
 from bookend.llm.words import Words, window_hashes
@@ -94,7 +105,7 @@ def _excerpt(window: int) -> Column:
 
 def _copied(words: Words, excerpts: pa.Array, window: int) -> np.ndarray:
     """Whether each of ``words`` lies in a long factor from the ``excerpts`` of its own row."""
-    flat, by_row = arrays.unlisted(excerpts)
+    flat, by_row = unlisted(excerpts)
     reference = Words.of(flat.field("words"))
     spelled = pa.concat_arrays([words.strings(), reference.strings()])
     codes = pc.dictionary_encode(spelled).indices.to_numpy()
@@ -154,7 +165,7 @@ def _long_factors(
 def _without(words: Words, removed: np.ndarray, is_null: pa.Array) -> pa.Array:
     """The results for the texts of ``words``, of which those marked ``removed`` go."""
     row = owners(words.offsets)
-    edges = np.append(np.flatnonzero(arrays.run_starts(removed, row)), len(row))
+    edges = np.append(np.flatnonzero(run_starts(removed, row)), len(row))
     is_span = removed[edges[:-1]]
     first, after = edges[:-1][is_span], edges[1:][is_span]
     row = row[first]
@@ -168,7 +179,7 @@ def _without(words: Words, removed: np.ndarray, is_null: pa.Array) -> pa.Array:
     lengths = np.diff(words.byte_offsets) - 1 - sums(sizes, by_text)
     spans = struct(start=first - words.offsets[row], end=after - words.offsets[row])
     return struct(
-        text=pc.if_else(is_null, None, arrays.byte_strings(data, offsets_of(lengths), pa.string())),
+        text=pc.if_else(is_null, None, byte_strings(data, offsets_of(lengths), pa.string())),
         n_words=words.counts,
         n_removed=sums(after - first, by_text),
         removed_spans=lists(spans, by_text),
