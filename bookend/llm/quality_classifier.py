@@ -49,7 +49,7 @@ def fit_quality_model(
     """
     sample = _sample(documents, labels, sample_documents, sample_lines).toArrow().sort_by("place")
     values, offsets = unlisted(sample["features"].combine_chunks())
-    features = values.to_numpy().reshape(-1, len(FEATURES))
+    features = values.to_numpy().astype(float).reshape(-1, len(FEATURES))
     good = np.repeat(sample["quality"].to_numpy(), np.diff(offsets) // len(FEATURES))
 
     centre = features.sum(axis=0) / max(len(features), 1)
@@ -101,8 +101,8 @@ def _sample(documents: DataFrame, labels: DataFrame, most: int, most_lines: int)
 
     def line_features(texts: pa.Array) -> pa.Array:
         lines = describe_lines(texts)
-        return lists(lines.features.ravel(), lines.offsets * len(FEATURES))
+        return lists(lines.features.astype(np.float32).ravel(), lines.offsets * len(FEATURES))
 
-    describe = column_function(documents.sparkSession, line_features, "array<double>")
+    describe = column_function(documents.sparkSession, line_features, "array<float>")
     sample = texts.join(F.broadcast(taken.where(F.col("place") <= most_lines)), "draw")
     return sample.select("place", "quality", describe(valid_text()).alias("features"))

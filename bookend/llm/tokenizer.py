@@ -57,7 +57,10 @@ def pre_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 class Encoder:
-    """A tokenizer with a bounded memory of the pre-tokens that it met most recently."""
+    """A tokenizer with a bounded memory of the pre-tokens that it met most recently.
+
+    A tokenizer whose tokens are seen to depend on text across white space is refused.
+    """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
@@ -65,6 +68,10 @@ class Encoder:
         self.tokenizer.no_truncation()
         self._known = pa.array([], pa.string())
         self._known_ids = self._encoded(self._known)
+        ids, which = self.encode(pre_tokens(pa.array([_PROBE]))[0])
+        whole = self.tokenizer.encode(_PROBE, add_special_tokens=False).ids
+        if ids.take(which).flatten().to_pylist() != whole:
+            raise ValueError("the tokenizer does not encode words independently of each other")
 
     def encode(self, pieces: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
         """The ids of each distinct one of the pre-tokens ``pieces``, and which one each is."""
@@ -105,14 +112,7 @@ class SharedTokenizer:
 
     @classmethod
     def read(cls, spark: SparkSession, path: str | os.PathLike) -> "SharedTokenizer":
-        """Refuses a tokenizer whose tokens are seen to depend on text across white space."""
-        definition = Path(path).read_text("utf-8")
-        encoder = Encoder(definition)
-        ids, which = encoder.encode(pre_tokens(pa.array([_PROBE]))[0])
-        whole = encoder.tokenizer.encode(_PROBE, add_special_tokens=False).ids
-        if ids.take(which).flatten().to_pylist() != whole:
-            raise ValueError(f"{path} does not encode words independently of each other")
-        return cls(spark.sparkContext.broadcast(definition))
+        return cls(spark.sparkContext.broadcast(Path(path).read_text("utf-8")))
 
     @property
     def encoder(self) -> Encoder:
