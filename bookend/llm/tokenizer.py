@@ -6,9 +6,9 @@ the pre-tokens it has met lately, and calls the tokenizer only for the others.
 """
 
 import os
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from bookend.llm.arrays import byte_strings, lists, offsets_of, portions
+from bookend.llm.arrays import byte_strings, lists, portions
 from bookend.llm.words import is_space, utf8
 from bookend.llm.workers import MEGABYTE
 
@@ -29,6 +29,9 @@ CHUNK_BYTES = 6 * MEGABYTE
 _REMEMBERED = 1_000_000
 _LONGEST_REMEMBERED = 48
 _BYTES_PER_CALL = 4096
+# A pre-token from within a text, which may stand beside any other, and one to put between them.
+_INNER = r"(?s)^[\x20\x09-\x0D].*[^\pZ\pC]\z"
+_DIVIDER = " ^"
 _PROBE = "It's 1,024  words,\n\n\tor so (Ünḯ ΟΔΟΣ 語).  　\nThe end. "
 
 # The last two bytes of each white space character beyond ASCII.
@@ -66,11 +69,11 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
+        self._divider_ids = self._ids([_DIVIDER])[0]
         self._known = pa.array([], pa.string())
-        self._known_ids = self._encoded(self._known)
+        self._known_ids = self._singly(self._known)
         ids, which = self.encode(pre_tokens(pa.array([_PROBE]))[0])
-        whole = self.tokenizer.encode(_PROBE, add_special_tokens=False).ids
-        if ids.take(which).flatten().to_pylist() != whole:
+        if [ids.take(which).flatten().to_pylist()] != self._ids([_PROBE]):
             raise ValueError("the tokenizer does not encode words independently of each other")
 
     def encode(self, pieces: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
@@ -81,24 +84,38 @@ class Encoder:
         source = np.full(len(distinct), -1)
         source[place[place >= 0]] = np.flatnonzero(place >= 0)
         new = np.flatnonzero(source < 0)
-        source[new] = len(place) + np.arange(len(new))
-
-        known = pa.concat_arrays([self._known, distinct.take(new)])
-        known_ids = pa.concat_arrays([self._known_ids, self._encoded(distinct.take(new))])
+        is_inner = pc.match_substring_regex(distinct.take(new), _INNER).to_numpy(False)
+        inner, outer = new[is_inner], new[~is_inner]
+        source[np.append(inner, outer)] = len(place) + np.arange(len(new))
+
+        inner, outer = distinct.take(inner), distinct.take(outer)
+        encoded = [*map(self._together, _calls(inner)), *map(self._singly, _calls(outer))]
+        known = pa.concat_arrays([self._known, inner, outer])
+        known_ids = pa.concat_arrays([self._known_ids, *encoded])
         is_short = pc.binary_length(distinct).to_numpy() <= _LONGEST_REMEMBERED
         recent = np.append(source[is_short], np.flatnonzero(place < 0))[:_REMEMBERED]
         self._known, self._known_ids = known.take(recent), known_ids.take(recent)
         return known_ids.take(source), coded.indices.to_numpy()
 
-    def _encoded(self, pieces: pa.Array) -> pa.ListArray:
-        ids, counts = [np.empty(0, np.uint32)], []
-        for part in portions(pc.binary_length(pieces).to_numpy(), _BYTES_PER_CALL):
-            batch = pieces[part].to_numpy(zero_copy_only=False).tolist()
-            encodings = self.tokenizer.encode_batch_fast(batch, add_special_tokens=False)
-            each = [encoding.ids for encoding in encodings]
-            ids.append(np.fromiter(chain.from_iterable(each), np.uint32))
-            counts.extend(map(len, each))
-        return lists(np.concatenate(ids), offsets_of(np.array(counts)))
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [encoding.ids for encoding in encodings]
+
+    def _singly(self, pieces: pa.Array) -> pa.ListArray:
+        return pa.array(self._ids(pieces.to_pylist()), pa.list_(pa.uint32()))
+
+    def _together(self, pieces: pa.Array) -> pa.ListArray:
+        """Encode inner pre-tokens as one text with dividers, which is about twice as fast."""
+        joined = _DIVIDER.join(pieces.to_numpy(zero_copy_only=False)) + _DIVIDER
+        ids = np.array(self._ids([joined])[0], np.uint32)
+        ends = np.flatnonzero(np.isin(ids, self._divider_ids))
+        if len(ends) != len(pieces):
+            return self._singly(pieces)
+        return lists(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
+
+
+def _calls(pieces: pa.Array) -> Iterator[pa.Array]:
+    return (pieces[part] for part in portions(pc.binary_length(pieces).to_numpy(), _BYTES_PER_CALL))
 
 
 _encoder = lru_cache(maxsize=1)(Encoder)
