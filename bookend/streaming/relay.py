@@ -1,7 +1,7 @@
 """The service from input topics to output topics, in two stages joined by a re-keyed topic."""
 
-import time
 from dataclasses import dataclass
+from time import monotonic, sleep
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -46,11 +46,11 @@ class Rekeyer(MicroBatchJob):
         return stacked(typed_requests(self.log(POSTING_REQUESTS)), self.log(BOOKING_RESPONSES))
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        requests = rows.where("NOT is_response")
+        requests, responses = (rows.where(f"topic = {quoted(t.name)}") for t in INPUT_TOPICS)
         batch.append(
             {
                 REKEYED_REQUESTS.name: rekeyed_records(requests, self.partitions),
-                BOOKING_RESPONSES.name: rows.where("is_response IS NULL").select(*LOG_COLUMNS),
+                BOOKING_RESPONSES.name: responses.select(*LOG_COLUMNS),
                 DEAD_LETTERS: rejected(requests),
             }
         )
@@ -127,9 +127,9 @@ class TopicService:
         """Catch up once in every ``interval``, such as ``30 seconds``, until interrupted."""
         (pause,) = self.rekeyer.spark.sql(f"SELECT INTERVAL {quoted(interval)}").first()
         while True:
-            due = time.monotonic() + pause.total_seconds()
+            due = monotonic() + pause.total_seconds()
             self.catch_up()
-            time.sleep(max(due - time.monotonic(), 0))
+            sleep(max(due - monotonic(), 0))
 
 
 def topic_to_topic_stream(

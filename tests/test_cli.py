@@ -1,8 +1,20 @@
+import json
+import time
+
 import pytest
 
 from bookend.catalog import JOBS, STREAMS
 from bookend.cli import main
-from tests.support.build import BOOKINGS, CONFIRMATIONS, deliver, request, response, write_data
+from bookend.streaming import relay
+from tests.support.build import (
+    BOOKINGS,
+    CONFIRMATIONS,
+    HOUR,
+    deliver,
+    request,
+    response,
+    write_data,
+)
 from tests.support.results import stored
 
 
@@ -42,3 +54,18 @@ def test_a_restored_store_starts_the_service(spark, tmp_path):
     folders = [f"--{name}={tmp_path / name}" for name in ("input", "output", "state")]
     main(["stream", "service", *folders, f"--snapshot={restored}/pending_snapshot"], spark)
     assert stored(tmp_path / "output" / CONFIRMATIONS, "record_key") == [(b"p",)]
+
+
+def test_one_command_keeps_running_from_input_topics_to_output_topics(spark, tmp_path, monkeypatch):
+    def interrupt(seconds: float) -> None:
+        assert 0 < seconds <= 3600
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(relay, "sleep", interrupt)
+    deliver(tmp_path / "input", request(0, 0, "p", "c"), response(0, 5, "p-b"))
+    options = [f"--{name}={tmp_path / name}" for name in ("input", "output", "state")]
+    options += ["--every=1 hour", "--batch-limit=1000000", "--set=clock=now()"]
+    with pytest.raises(KeyboardInterrupt):
+        main(["stream", "topic_service", *options], spark)
+    [(confirmation,)] = stored(tmp_path / "output" / "sent" / CONFIRMATIONS, "record_value")
+    assert json.loads(confirmation)["eventTime"] == pytest.approx(time.time() * 1000, abs=HOUR)
