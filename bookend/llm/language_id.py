@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bookend.llm.arrays import combine, lists, mix, offsets_of, struct, sums
+from bookend.llm.arrays import combine, lists, mix, offsets_of, portions, struct, sums
 from bookend.llm.corpus import settled, valid_text, with_fields
 from bookend.llm.words import all_characters, code_points, terminated
 from bookend.llm.workers import column_function, map_rows
@@ -30,8 +30,8 @@ _SPACE = ord(" ")
 _LETTER_BITS = 21
 # Profiles are scaled to this length and rounded, so that their sum is the same in any order.
 _PROFILE_LENGTH = 2**20
-# So many vectors of bits can be added in counters of one byte.
-_BYTE_COUNT = 255
+# Vectors of bits with this weight in all, and one more, can be added in counters of one byte.
+_BYTE_COUNT = 220
 
 
 @dataclass(frozen=True)
@@ -129,15 +129,14 @@ def _profiles(texts: pa.Array, dimensions: int) -> Iterator[np.ndarray]:
             yield np.zeros(dimensions)
             continue
         distinct, counts = np.unique(trigrams[start : end - 1], return_counts=True)
-        weighted = np.repeat(distinct, np.frexp(counts)[1])
-        places = [weighted >> place * _LETTER_BITS & (2**_LETTER_BITS - 1) for place in range(3)]
+        weights = np.frexp(counts)[1].astype(np.uint64)
+        places = [distinct >> place * _LETTER_BITS & (2**_LETTER_BITS - 1) for place in range(3)]
         negatives = np.zeros(dimensions, np.int32)
-        for at in range(0, len(weighted), _BYTE_COUNT):
-            last, middle, first = (
-                table.take(place[at : at + _BYTE_COUNT], axis=0)
-                for table, place in zip(rotated, places)
-            )
-            bits = np.unpackbits((first ^ middle ^ last).view(np.uint8), axis=1)
-            negatives += bits.view(np.uint64).sum(axis=0).view(np.uint8)
-        profile = len(weighted) - 2.0 * negatives
+        for part in portions(weights, _BYTE_COUNT):
+            bound = rotated[0].take(places[0][part], axis=0)
+            bound ^= rotated[1].take(places[1][part], axis=0)
+            bound ^= rotated[2].take(places[2][part], axis=0)
+            counters = np.unpackbits(bound.view(np.uint8), axis=1).view(np.uint64)
+            negatives += np.einsum("i,ij->j", weights[part], counters).view(np.uint8)
+        profile = weights.sum() - 2.0 * negatives
         yield profile / np.linalg.norm(profile)
