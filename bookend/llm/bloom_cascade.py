@@ -18,11 +18,39 @@ from bookend.llm.corpus import settled
 from bookend.llm.words import utf8
 from bookend.llm.workers import MEGABYTE, column_function, map_rows
 
-MOST_BYTES = 256 * MEGABYTE
+MOST_BYTES = 64 * MEGABYTE
+_LEAST_BYTES = 1024
 # Each probe halves the mistakes of a filter. More of them make for fewer levels, and so fewer jobs.
 _LEAST_PROBES = 6
 
 
+class CascadeTooLarge(ValueError):
+    """The filters for some keys would take more room than they were given."""
+
+
+@dataclass(frozen=True)
+class Share:
+    """The keys whose digest's first four bytes leave the remainder ``number`` over ``count``."""
+
+    number: int
+    count: int
+
+    def halves(self) -> list["Share"]:
+        return [Share(self.number + step, 2 * self.count) for step in (0, self.count)]
+
+    def of_table(self, digests: DataFrame) -> DataFrame:
+        if self.count == 1:
+            return digests
+        leading = F.conv(F.hex(F.substring("digest", 1, 4)), 16, 10).cast("bigint")
+        return digests.where(leading % self.count == self.number)
+
+    def indices(self, digests: np.ndarray) -> np.ndarray:
+        return np.flatnonzero(digests.view(">u4")[:, 0] % self.count == self.number)
+
+
+ALL_KEYS = Share(0, 1)
+
+
 @dataclass(frozen=True)
 class _Level:
     """One Bloom filter over 128-bit digests. Its ``number`` gives it hash functions of its own."""
@@ -42,9 +70,13 @@ class _Level:
 
 @dataclass(frozen=True)
 class BloomCascade:
-    """Answers exactly for every listed key, and for every key of the universe it was built for."""
+    """Answers exactly for every listed key, and for every key of the universe it was built for.
+
+    Keys outside its ``share`` count as not listed.
+    """
 
     levels: tuple[_Level, ...]
+    share: Share
 
     @property
     def size_bytes(self) -> int:
@@ -52,12 +84,13 @@ class BloomCascade:
 
     def first_listed(self, spark: SparkSession, keys: Column) -> Column:
         """The index of the first listed one in an array of non-null string ``keys``, or null."""
-        shared = spark.sparkContext.broadcast(self.levels)
+        shared = spark.sparkContext.broadcast(self)
 
         def probe_cascade(arrays: pa.Array) -> pa.Array:
             flat, offsets = unlisted(arrays)
-            digests, listed, left = _halves(flat), np.zeros(len(flat), bool), np.arange(len(flat))
-            for level in shared.value:
+            digests, listed = _halves(flat), np.zeros(len(flat), bool)
+            left = shared.value.share.indices(digests)
+            for level in shared.value.levels:
                 left = left[level.accepts(digests[left])]
                 listed[left] = ~listed[left]
             hits = np.append(np.flatnonzero(listed), len(flat))
@@ -67,28 +100,54 @@ class BloomCascade:
         return column_function(spark, probe_cascade, "int")(F.transform(keys, _digest))
 
 
+def with_first_listed(
+    rows: DataFrame, name: str, keys: Column, listed: DataFrame, most_bytes: int = MOST_BYTES
+) -> DataFrame:
+    """``rows`` with a column ``name``: the index of the first of their ``keys`` that is ``listed``.
+
+    No more than ``most_bytes`` of filters are broadcast at once. A list that needs more is halved
+    by hash until each share fits, and each share then takes its own pass over the rows.
+    """
+    if most_bytes < _LEAST_BYTES:
+        raise ValueError(f"the filters need room for at least {_LEAST_BYTES} bytes")
+    universe = rows.select(F.explode(keys).alias("key"))
+    rows, waiting = rows.withColumn(name, F.lit(None).cast("int")), [ALL_KEYS]
+    while waiting:
+        share = waiting.pop()
+        try:
+            cascade = build_cascade(listed, universe, most_bytes, share)
+        except CascadeTooLarge:
+            waiting += share.halves()
+            continue
+        rows = rows.withColumn(name, F.least(name, cascade.first_listed(rows.sparkSession, keys)))
+        if waiting:
+            rows = settled(rows)
+    return rows
+
+
 def build_cascade(
-    listed: DataFrame, universe: DataFrame, most_bytes: int = MOST_BYTES
+    listed: DataFrame, universe: DataFrame, most_bytes: int = MOST_BYTES, share: Share = ALL_KEYS
 ) -> BloomCascade:
-    """The cascade for two tables of strings named ``key``, which may repeat or be null.
+    """The cascade for a ``share`` of two tables of a string ``key``, which may repeat or be null.
 
     Each filter is sized to make no more mistakes than it has members. The cascade therefore takes
     a few bytes per listed key and grows only with the logarithm of the universe, of which just the
     first filter's positives are shuffled. One that would exceed ``most_bytes`` is refused.
     """
-    members, others = settled(_digests(listed).distinct()), _digests(universe)
+    members = settled(share.of_table(_digests(listed)).distinct())
+    others = share.of_table(_digests(universe))
     member_count, other_count = members.count(), others.count()
-    cascade = BloomCascade(())
+    cascade = BloomCascade((), share)
     while member_count:
         probes = max(_LEAST_PROBES, ceil(log2(1 + other_count / member_count)))
         word_count = ceil(member_count * probes / log(2) / 64)
         if cascade.size_bytes + 8 * word_count > most_bytes:
-            raise ValueError(f"a cascade for these keys needs more than {most_bytes} bytes")
+            raise CascadeTooLarge(f"a cascade for these keys needs more than {most_bytes} bytes")
         level = _filled(members, len(cascade.levels), probes, word_count)
         mistakes = _accepted(others, level)
         if not cascade.levels:
             mistakes = mistakes.distinct().join(members, "digest", "anti")
-        cascade = BloomCascade((*cascade.levels, level))
+        cascade = BloomCascade((*cascade.levels, level), share)
         members, others = settled(mistakes), members
         member_count, other_count = members.count(), member_count
     return cascade

@@ -10,7 +10,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bookend.llm.bloom_cascade import MOST_BYTES, build_cascade
+from bookend.llm.bloom_cascade import MOST_BYTES, with_first_listed
 
 RULES_SCHEMA = "verdict string, host string, path string"
 VERDICTS = ("allow", "block")
@@ -30,8 +30,9 @@ def judge_urls(
 
     ``rules`` has the columns of ``RULES_SCHEMA``. A null path fits every path. Repeated rules count
     once, and a rule without a host or a known verdict, or whose path lacks the leading slash, fits
-    nothing. The filters are broadcast, and may take up to ``most_bytes``. Each page is judged on
-    its own. ``pages`` is read more than once, and must have the same URLs each time.
+    nothing. Up to ``most_bytes`` of filters are broadcast at once; rules that need more are taken
+    in shares, with the same result. Each page is judged on its own. ``pages`` is read more than
+    once, and must have the same URLs each time.
     """
     if default not in VERDICTS:
         raise ValueError(f"the default verdict must be one of {VERDICTS}")
@@ -45,17 +46,13 @@ def judge_urls(
     possible = _possible_rules(usable)
     keys = F.transform(possible, lambda rule: _key(rule["verdict"], rule["host"], rule["path"]))
 
-    cascade = build_cascade(
-        usable.select(_key("verdict", "host", "path").alias("key")),
-        parsed.select(F.explode(keys).alias("key")),
-        most_bytes,
-    )
-    best = F.get(possible, cascade.first_listed(pages.sparkSession, keys))
+    listed = usable.select(_key("verdict", "host", "path").alias("key"))
+    probed = with_first_listed(parsed, "rule", keys, listed, most_bytes)
     outcome = {
         "rule": F.concat("rule.host", "rule.path"),
         "verdict": F.coalesce("rule.verdict", F.lit(default)),
     }
-    return parsed.withColumn("rule", best).withColumns(outcome)
+    return probed.withColumn("rule", F.get(possible, F.col("rule"))).withColumns(outcome)
 
 
 def _lowered(host: Column) -> Column:

@@ -4,7 +4,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from bookend.llm.bloom_cascade import build_cascade
+from bookend.llm.bloom_cascade import BloomCascade, build_cascade
 from bookend.llm.jobs import URL_RULES
 from bookend.llm.url_filter import RULES_SCHEMA, judge_urls
 from tests.llm.support import assert_columns_survive, frame, with_clashing_columns
@@ -71,6 +71,25 @@ def test_the_longest_fitting_rule_decides(spark):
     assert_columns_survive(result)
 
 
+def test_rules_beyond_the_broadcast_bound_are_taken_in_shares(spark, monkeypatch):
+    sent, probe = [], BloomCascade.first_listed
+
+    def recording(cascade, *arguments):
+        sent.append(cascade.size_bytes)
+        return probe(cascade, *arguments)
+
+    monkeypatch.setattr(BloomCascade, "first_listed", recording)
+    rules = [("block", f"{n}.test", "/") for n in range(900)]
+    rules += [("allow", f"{n}.test", "/x") for n in range(0, 900, 3)]
+    urls = [None, *(f"http://www.{n}.test/x" for n in range(0, 1200, 2))]
+    listed = spark.createDataFrame(rules, RULES_SCHEMA)
+    result = judge_urls(with_clashing_columns(pages(spark, urls)), listed, "allow", 1024).collect()
+    assert len(result) == len(urls) and len(sent) > 1 and max(sent) <= 1024
+    for row in result:
+        assert (row.host, row.path, row.rule, row.verdict) == expected(row.url, rules, "allow")
+    assert_columns_survive(result)
+
+
 def test_odd_rules(spark):
     rules = [("block", "A.Test", None), ("allow", "b.test", "/"), ("block", "b.test", "/")] * 2
     rules += [(None, "c.test", "/"), ("block", None, "/"), ("block", "c.te", "st/")]
