@@ -6,19 +6,23 @@ from pyspark.sql import DataFrame
 
 from bookend.functions.sql import listed
 
+_STRETCH = 4096
+
 
 def fill_periods(series: DataFrame, period: str, key: Sequence[str] = ()) -> DataFrame:
     """Add a row of zeros for each period number missing between a key's first and last.
 
     ``series`` has one row per key and hour or day, so its length follows the calendar rather than
-    the traffic.
+    the traffic. A gap is filled a stretch at a time, so a far-off timestamp builds no huge array.
     """
     partition = f"PARTITION BY {listed(*key)}" if key else ""
     gap_end = f"coalesce(lead({period}) OVER ({partition} ORDER BY {period}) - 1, {period})"
+    stretch_end = f"least(_start + {_STRETCH - 1}, _gap_end)"
     measures = [column for column in series.columns if column not in (*key, period)]
     return (
         series.selectExpr("*", f"{gap_end} AS _gap_end")
-        .selectExpr("*", f"explode(sequence({period}, _gap_end)) AS _filled")
+        .selectExpr("*", f"explode(sequence({period}, _gap_end, {_STRETCH})) AS _start")
+        .selectExpr("*", f"explode(sequence(_start, {stretch_end})) AS _filled")
         .selectExpr(
             *key,
             *(f"if(_filled = {period}, {measure}, 0) AS {measure}" for measure in measures),
