@@ -14,7 +14,9 @@ UNREAD = "_unread"
 _STRICT = "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'"
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+"?)'
 _STRING_TAG = "s"
-_PLAIN_VALUES = {"bigint": "[1-9][0-9]{0,17}", "string": r'"[#-\[\]-~ !]*"'}
+# Listed one by one, the characters are looked up in a table; ranges would be tried in turn.
+_UNESCAPED = "".join(rf"\x{code:02X}" for code in range(0x20, 0x7F) if chr(code) not in '"\\')
+_PLAIN_VALUES = {"bigint": "[1-9][0-9]{0,17}", "string": f'"[{_UNESCAPED}]*"'}
 # The start of a member's value that the parser would rewrite, and a size that no name exceeds.
 _REWRITTEN = rf'"{SPACE}:{SPACE}(?:[\[{{]|-0|-?[0-9]++[.eE]|-?[0-9]{{20}})'
 _SAFE_BYTES = 40_000

@@ -5,6 +5,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+KEY_HASH = "_key_hash"
+
 
 def quoted(text: str) -> str:
     """The SQL literal for ``text``."""
@@ -26,6 +28,14 @@ def assign(rows: DataFrame, **expressions: str) -> DataFrame:
     return rows.withColumns({name: F.expr(expression) for name, expression in expressions.items()})
 
 
+def with_key_hash(rows: DataFrame, *key: str) -> DataFrame:
+    """``rows`` with a ``KEY_HASH``, to be put before ``key`` wherever Spark has to sort by it.
+
+    A sort is quick only while the first eight bytes decide, and ids tend to begin alike.
+    """
+    return rows.selectExpr("*", f"xxhash64({listed(*key)}) AS {KEY_HASH}")
+
+
 def stacked(*parts: DataFrame) -> DataFrame:
     """All rows of all ``parts``, aligned by column name; columns that a part lacks are null."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)

@@ -69,13 +69,15 @@ def with_outcomes(
     previous: Sequence[str] = (),
     following: Sequence[str] = (),
     ordering: Ordering = REPLAY,
+    busy: Sequence[int] | None = None,
 ) -> DataFrame:
     """All events with ``prev``, ``next`` and their ``outcome``.
 
     A request is ``confirmed``, ``superseded`` or ``pending``; a response ``matched`` or ``orphan``.
+    ``busy`` is that of ``with_neighbours``.
     """
     linked = with_neighbours(
-        events, ordering, ("is_response", *previous), ("is_response", *following)
+        events, ordering, ("is_response", *previous), ("is_response", *following), busy=busy
     )
     return linked.selectExpr("*", f"{OUTCOME} AS outcome")
 

@@ -22,6 +22,11 @@ class SizedTable:
     count: int
     size_bytes: int
 
+    @property
+    def fits_broadcast(self) -> bool:
+        limit = self.rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))
+        return self.size_bytes <= int(limit)
+
     def renamed(self, *columns: str) -> "SizedTable":
         return replace(self, rows=self.rows.toDF(*columns))
 
@@ -51,8 +56,7 @@ def lookup(
     beyond that the join is salted. ``how`` is ``left``, ``inner``, ``semi`` or ``anti``.
     """
     table = table if isinstance(table, SizedTable) else sized(table)
-    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    if table.size_bytes <= limit:
+    if table.fits_broadcast:
         return rows.join(F.broadcast(table.rows), list(on), how)
     return salted_lookup(rows, table.rows, on, how)
 

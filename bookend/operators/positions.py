@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from bookend.functions.clock import MINUTE_MS, millis_between
 from bookend.functions.sql import named, stacked
-from bookend.operators.lookup import lookup
+from bookend.operators.lookup import SizedTable, lookup
 from bookend.operators.sequence import Ordering, before, last_rows, so_far, with_totals
 from bookend.sources.logs import PARTITION, RECORD
 
@@ -28,6 +28,27 @@ def position_words(records: DataFrame) -> DataFrame:
     return placed.groupBy(*WORD).agg(*named(bits=f"bit_or({OFFSET_BIT})"))
 
 
+def words_with_repeats(rows: DataFrame) -> DataFrame:
+    """``position_words``, with ``repeated`` bits for at least each position that comes again.
+
+    If no position of a word comes more than twice, those are the ones that come an even number of
+    times. Otherwise the whole word is marked. Rows without an offset make a word of nulls.
+    """
+    placed = rows.selectExpr(*PARTITION, f"{OFFSET_WORD} AS word", f"{OFFSET_BIT} AS bit")
+    present, even = "bit_or(bit)", "bit_or(bit) & ~bit_xor(bit)"
+    repeated = f"if(count(*) = bit_count({present}) + bit_count({even}), {even}, {present})"
+    return placed.groupBy(*WORD).agg(*named(bits=present, repeated=repeated))
+
+
+def split_off_repeats(rows: DataFrame, words: SizedTable) -> tuple[DataFrame, DataFrame]:
+    """The rows that are alone at their position, by the ``repeated`` of ``words``, and the rest."""
+    placed = lookup(rows.selectExpr("*", f"{OFFSET_WORD} AS word"), words, WORD)
+    has_position = " AND ".join(f"{column} IS NOT NULL" for column in RECORD)
+    is_alone = f"({has_position} AND ifnull(repeated, 0) & {OFFSET_BIT} = 0)"
+    alone, others = placed.where(is_alone), placed.where(f"NOT {is_alone}")
+    return alone.select(*rows.columns), others.select(*rows.columns)
+
+
 def without_positions(records: DataFrame, words: DataFrame) -> DataFrame:
     """The ``records`` whose position is in none of ``words``."""
     seen = words.groupBy(*WORD).agg(*named(bits="bit_or(bits)"))

@@ -11,7 +11,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bookend.functions.sql import assign, listed, named, stacked
+from bookend.functions.sql import KEY_HASH, assign, listed, named, stacked, with_key_hash
 from bookend.sources.scratch import fits_one_task
 
 # With a cut at every fourth sampled row, no slice has much more than a thousandth of all rows.
@@ -64,6 +64,19 @@ def _sliced(rows: DataFrame, ordering: Ordering) -> DataFrame:
     return keyed.selectExpr(*rows.columns, finer)
 
 
+def busy_keys(rows: DataFrame, ordering: Ordering) -> list[int]:
+    """The hashes of the keys that have about a thousandth of all rows or more, by a sample.
+
+    No key is busy if one task could take all rows.
+    """
+    if fits_one_task(rows):
+        return []
+    draw = f"xxhash64({listed(*ordering.order)}) AS _draw"
+    sample = with_key_hash(rows, *ordering.key).selectExpr(KEY_HASH, draw).orderBy("_draw")
+    counted = sample.limit(_SAMPLE_ROWS).groupBy(KEY_HASH).count()
+    return sorted(key for key, _ in counted.where(f"count >= {_CUT_EVERY}").collect())
+
+
 def with_neighbours(
     rows: DataFrame,
     ordering: Ordering,
@@ -71,6 +84,7 @@ def with_neighbours(
     following: Sequence[str] = (),
     among: str = "true",
     where: str = "true",
+    busy: Sequence[int] | None = None,
 ) -> DataFrame:
     """Add the structs ``prev`` and ``next``, holding the given columns of the adjacent rows.
 
@@ -78,6 +92,9 @@ def with_neighbours(
     must have no ties. Only rows that satisfy ``among``, a condition on their own columns, and
     ``where``, which may use the structs, are returned; all rows count as neighbours. Stating
     conditions here lets most unwanted rows go before the second shuffle.
+
+    Given the ``busy_keys``, only those are sliced, and all others take one shuffle and one sort.
+    Any choice of them gives the same result. ``rows`` is then read again for the busy ones.
     """
     in_slice = _over(("_slice", *ordering.key), ordering.order)
     across_slices = _over((*ordering.key, "_lane"), ordering.order)
@@ -88,6 +105,18 @@ def with_neighbours(
         if columns
     }
 
+    if busy is not None:
+        in_key = _over((KEY_HASH, *ordering.key), ordering.order)
+        neighbours = {name: f"{struct} {in_key}" for name, struct in structs.items()}
+        hashed = with_key_hash(rows, *ordering.key)
+        is_busy = f"{KEY_HASH} IN ({listed(*busy)})" if busy else "false"
+        quiet = assign(hashed.where(f"NOT ({is_busy})"), **neighbours).drop(KEY_HASH)
+        quiet = quiet.where(f"({among}) AND ({where})")
+        if not busy:
+            return quiet
+        crowded = hashed.where(is_busy).drop(KEY_HASH)
+        return stacked(quiet, with_neighbours(crowded, ordering, previous, following, among, where))
+
     sliced = _sliced(rows, ordering).selectExpr(
         "*",
         f"lag(true) {in_slice} IS NULL AS _first",

@@ -30,3 +30,13 @@ class PendingStore(KeyedTable):
             "'log' AS origin",
         )
         self.merge(batch, upserts=entries, deletes=removed)
+
+    def keep_only(self, batch: int, waiting: DataFrame) -> None:
+        """Remember nothing but ``waiting``: earlier entries and new requests, one for each id."""
+        entries = waiting.selectExpr(
+            "booking_id",
+            *POSTING_REQUESTS.columns,
+            "ifnull(unix_millis(record_ts), stored_at) AS stored_at",
+            "ifnull(origin, 'log') AS origin",
+        )
+        self.replace(batch, entries)

@@ -12,7 +12,7 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from bookend.functions.sql import listed, named, stacked
+from bookend.functions.sql import KEY_HASH, listed, named, stacked, with_key_hash
 from bookend.sources.folders import Folder
 from bookend.sources.parallel import side_by_side
 from bookend.sources.scratch import keep
@@ -22,6 +22,16 @@ PART = "part"
 
 _BATCH_PREFIX = "batch="
 _MOST_PARTS = 65_536
+# Base rows come before all changes, and a merge's deletes before its upserts.
+_VERSION_RANK = "2 * ifnull(_batch, -1) + int(_live)"
+
+# Parquet would fill a dictionary for each of these in every file, only to give it up again.
+_MOSTLY_UNIQUE = (
+    *("record_offset", "record_ts", "record_key", "record_value"),
+    *("booking_id", "payment_uid", "correlation_id", "payload", "event_time", "stored_at"),
+    "headers.list.element.header_value",
+)
+_WRITE_OPTIONS = {f"parquet.enable.dictionary#{column}": "false" for column in _MOSTLY_UNIQUE}
 
 
 class _BatchFolders:
@@ -69,7 +79,8 @@ class _Table(_BatchFolders):
         """
 
         def fill(staging: Folder) -> None:
-            writer = rows.write.partitionBy(PART) if PART in rows.columns else rows.write
+            writer = rows.write.options(**_WRITE_OPTIONS)
+            writer = writer.partitionBy(PART) if PART in rows.columns else writer
             side_by_side(staging.spark, partial(writer.parquet, staging.path), *first)
 
         self.schema = self.schema or StructType([f for f in rows.schema if f.name != PART])
@@ -190,7 +201,7 @@ class KeyedTable:
         self._changes = AppendTable(folder / "changes", versioned)
 
     def next_batch(self) -> int:
-        return self._changes.next_batch()
+        return max(self._changes.next_batch(), self._base.next_batch())
 
     def start_from(self, rows: DataFrame) -> None:
         """Give a new table its first rows; a table that has been written to is left as it is."""
@@ -218,10 +229,16 @@ class KeyedTable:
         )
 
     def newest(self, versions: DataFrame) -> DataFrame:
-        """The one version that stands for all of its key."""
-        values = listed(*(column for column in versions.columns if column not in self.key))
-        newest = named(newest=f"max_by(struct({values}), struct(_batch, _live))")
-        return versions.groupBy(*self.key).agg(*newest).selectExpr(*self.key, "newest.*")
+        """The one version that stands for all of its key.
+
+        Each column is picked on its own, so those that a reader leaves out are never read.
+        """
+        if KEY_HASH not in versions.columns:
+            versions = with_key_hash(versions, *self.key)
+        key = [KEY_HASH, *self.key]
+        values = (column for column in versions.columns if column not in key)
+        newest = named(**{column: f"max_by({column}, {_VERSION_RANK})" for column in values})
+        return versions.groupBy(*key).agg(*newest).drop(KEY_HASH)
 
     def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or those that the merge numbered ``before`` started from.
@@ -230,8 +247,14 @@ class KeyedTable:
         """
         versions = self.versions(before, keys)
         if keys is not None:
-            versions = versions.join(keys.selectExpr(*self.key).distinct(), self.key, "semi")
-        return self.newest(versions).where("_live").drop("_batch", "_live")
+            wanted = with_key_hash(keys.selectExpr(*self.key), *self.key).distinct()
+            hashed = with_key_hash(versions, *self.key)
+            versions = hashed.join(wanted, [KEY_HASH, *self.key], "semi")
+        base, folded, later = self._in_force(before)
+        # A base holds each key once, unless it is the rows that the table was started from.
+        if folded or later or base == [-1]:
+            versions = self.newest(versions)
+        return versions.where("_live").drop(KEY_HASH, "_batch", "_live")
 
     def merge(self, batch: int, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
         """Remove the keys in ``deletes``, then store ``upserts``, which hold each key once."""
@@ -242,9 +265,18 @@ class KeyedTable:
         if (batch + 1) % self.fold_every == 0:
             self._fold(batch)
 
+    def replace(self, batch: int, rows: DataFrame) -> None:
+        """In place of a merge, make ``rows``, which hold each key once, the whole table.
+
+        One task writes a part, so there is a part for each core at least.
+        """
+        count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+        self._base.store(rows, batch, max(ceil(count / self.part_rows), min(count, cores)))
+        self._retire(batch)
+
     def _fold(self, batch: int) -> None:
-        """Fold the changes. What the batch started from stays, for retries and readers."""
-        base, folded, later = self._in_force(before=batch)
+        """Fold the changes into one set, or into a new base."""
+        base, _, _ = self._in_force(before=batch)
         versions = self.versions(before=batch + 1)
         total, settled = versions.count(), self._base.read_batches(base).count()
         if 4 * (total - settled) >= settled:
@@ -252,5 +284,10 @@ class KeyedTable:
         else:
             changes = self.newest(versions.where("_batch IS NOT NULL"))
             self._folded.store(changes, batch, ceil((total - settled) / self.part_rows))
+        self._retire(batch)
+
+    def _retire(self, batch: int) -> None:
+        """Remove old versions. What the batch started from stays, for retries and readers."""
+        base, folded, later = self._in_force(before=batch)
         for table, needed in ((self._base, base), (self._folded, folded), (self._changes, later)):
             table.retire(before=min(needed, default=batch))

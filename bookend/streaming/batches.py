@@ -6,12 +6,21 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from bookend.functions.sql import named
-from bookend.operators.positions import WORD, WORDS_SCHEMA, position_words, without_positions
+from bookend.functions.sql import named, stacked
+from bookend.operators.lookup import sized
+from bookend.operators.positions import (
+    WORD,
+    WORDS_SCHEMA,
+    position_words,
+    split_off_repeats,
+    without_positions,
+    words_with_repeats,
+)
 from bookend.sources.folders import Folder
 from bookend.sources.logs import PARTITION
 from bookend.sources.outputs import Outputs
 from bookend.sources.parallel import side_by_side
+from bookend.sources.scratch import fits_one_task
 from bookend.sources.tables import KeyedTable
 
 
@@ -46,6 +55,26 @@ class Batch:
         self.defer(self._outputs.write, tables, self.number)
 
 
+def _each_once(rows: DataFrame, batch: Batch) -> tuple[DataFrame, DataFrame]:
+    """The distinct ``rows``, cheap to read again, and the words of their positions.
+
+    In a large batch the positions tell which rows may be copies, and only those are shuffled.
+    """
+    if fits_one_task(rows):
+        records = batch.cached(rows.distinct())
+        return records, position_words(records)
+    rows = batch.cached(rows)
+    counted = batch.cached(words_with_repeats(rows))
+    words = counted.where("word IS NOT NULL").drop("repeated")
+    repeated = sized(counted.where("NOT repeated <=> 0").drop("bits"), store=batch.cached)
+    if not repeated.count:
+        return rows, words
+    if not repeated.fits_broadcast:
+        return batch.cached(rows.distinct()), words
+    alone, others = split_off_repeats(rows, repeated)
+    return stacked(alone, batch.cached(others.distinct())), words
+
+
 class SeenPositions(KeyedTable):
     """The positions that a stream has delivered, at one bit for each offset.
 
@@ -64,8 +93,7 @@ class SeenPositions(KeyedTable):
 
     def first_deliveries(self, rows: DataFrame, batch: Batch) -> DataFrame:
         """Each record that no earlier batch held, once. They count as seen when the batch ends."""
-        records = batch.cached(rows.distinct())
-        words = position_words(records)
+        records, words = _each_once(rows, batch)
         batch.defer(self.merge, batch.number, words)
 
         earlier = self.versions(before=batch.number, keys=words)

@@ -25,13 +25,19 @@ STATUS_SCHEMA = (
 )
 
 
+def _only_if_rejected(decoded: DataFrame, *columns: str) -> DataFrame:
+    """``decoded`` with raw ``columns`` left only in the rows that become dead letters."""
+    return assign(decoded, **{column: f"if(reason IS NULL, NULL, {column})" for column in columns})
+
+
 class Acknowledger(MicroBatchJob):
     """Publishes one successful response for each valid booking request, in any order."""
 
     TOPICS = (BOOKING_REQUESTS,)
 
     def rows(self) -> DataFrame:
-        return decode(self.log(BOOKING_REQUESTS), BOOKING_REQUESTS)
+        decoded = decode(self.log(BOOKING_REQUESTS), BOOKING_REQUESTS).drop("payload")
+        return _only_if_rejected(decoded, "record_key", "record_value")
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
         responses = acknowledgement_records(rows)
@@ -45,7 +51,8 @@ class ConfirmationLander(MicroBatchJob):
     DROPS_REPEATS = False
 
     def rows(self) -> DataFrame:
-        return decode(self.log(CONFIRMATIONS), CONFIRMATIONS)
+        decoded = decode(self.log(CONFIRMATIONS), CONFIRMATIONS)
+        return _only_if_rejected(decoded, "record_value", "headers")
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
         key = f"{KEY_TEXT} AS payment_uid"

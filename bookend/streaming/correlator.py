@@ -1,8 +1,8 @@
 """Correlation on streams, with the pending requests kept between micro-batches.
 
-Each batch is correlated by the same sliced windows as a stored log, seeded with the stored entries
-of the booking ids that it mentions. A per-key state function would instead take all rows of a busy
-id through one task, and every id through Python.
+Each batch is correlated by the same operator as a stored log, seeded with the stored entries of the
+booking ids that it mentions. Only its busy ids are cut into slices. A per-key state function would
+instead take all rows of a busy id through one task, and every id through Python.
 """
 
 from dataclasses import dataclass
@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from bookend.operators.codec import rejected, valid
 from bookend.operators.correlate import IS_ENTRY, LIVE, REPLAY, preceded_by, with_outcomes
 from bookend.operators.positions import with_arrival_times
+from bookend.operators.sequence import busy_keys
 from bookend.operators.service import CALLER, raw_where
 from bookend.operators.traffic import REPLAY_ORDER, traffic
 from bookend.sources.folders import Location
 from bookend.sources.logs import ARRIVALS, POSITION, RECORD, read_arrivals, read_log, table_name
 from bookend.sources.outputs import DEAD_LETTERS
 from bookend.sources.pending import PendingStore
-from bookend.sources.scratch import keep_as_table
+from bookend.sources.scratch import fits_one_task, keep_as_table
 from bookend.streaming.batches import Batch
 from bookend.streaming.jobs import MicroBatchJob
 from bookend.streaming.replay import DELIVERIES, Replay, in_arrival_order, in_even_shares
@@ -66,16 +67,31 @@ class Correlator(MicroBatchJob):
         return valid(records).select(*EVENT_COLUMNS)
 
     def settle(self, events: DataFrame, batch: Batch) -> DataFrame:
-        """The outcomes of the responses, the requests left pending and the entries touched."""
-        entries = self.store.read(before=batch.number, keys=events)
-        seeded = preceded_by(events, entries.select("booking_id", *CALLER, "origin"))
-        settled = with_outcomes(seeded, previous=(*CALLER, "origin"), ordering=self.ORDERING)
+        """The outcomes of the responses, the requests left pending and the entries touched.
+
+        A large batch that outnumbers the store looks nothing up. It takes in all entries whole,
+        with their ``stored_at``, and so holds all that the store has to remember afterwards.
+        """
+        if not fits_one_task(events) and self._outnumbers_store(events, batch.number):
+            entries = self.store.read(before=batch.number)
+        else:
+            touched = self.store.read(before=batch.number, keys=events)
+            entries = touched.select("booking_id", *CALLER, "origin")
+        seeded, busy = preceded_by(events, entries), busy_keys(events, self.ORDERING)
+        settled = with_outcomes(seeded, (*CALLER, "origin"), ordering=self.ORDERING, busy=busy)
         return batch.cached(settled.where(f"is_response OR outcome = 'pending' OR {IS_ENTRY}"))
 
+    def _outnumbers_store(self, events: DataFrame, batch: int) -> bool:
+        return events.count() >= self.store.versions(before=batch).count()
+
     def remember(self, settled: DataFrame, batch: int) -> None:
         """Replace the entries that the batch touched by the requests that it leaves pending."""
-        touched = settled.where(IS_ENTRY)
-        self.store.apply(batch, requests=settled.where("outcome = 'pending'"), removed=touched)
+        if "stored_at" in settled.columns:
+            unanswerable = "NOT is_response AND booking_id IS NULL"
+            self.store.keep_only(batch, settled.where(f"outcome = 'pending' OR {unanswerable}"))
+        else:
+            touched = settled.where(IS_ENTRY)
+            self.store.apply(batch, requests=settled.where("outcome = 'pending'"), removed=touched)
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
         settled = self.settle(self.events(rows), batch)
@@ -103,6 +119,9 @@ class LiveOrderCorrelator(Correlator):
         nearby = self.arrivals.where(self.arrivals["record_offset"].between(low, high))
         return with_arrival_times(events, nearby)
 
+    def settle(self, events: DataFrame, batch: Batch) -> DataFrame:
+        return super().settle(events if self.arrivals is None else batch.cached(events), batch)
+
 
 def correlate_stream(
     spark: SparkSession,

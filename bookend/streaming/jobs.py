@@ -33,6 +33,11 @@ _LOCAL_CHECKPOINTS = {
         ".FileSystemBasedCheckpointFileManager"
     )
 }
+# A batch's caches are short-lived and mostly hold unique ids, which do not compress.
+_BATCH_CACHES = {
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+}
 _ALL_PROGRESS = {"spark.sql.streaming.numRecentProgressUpdates": str(2**31 - 1)}
 
 _log = logging.getLogger(__name__)
@@ -174,8 +179,7 @@ class MicroBatchJob(StreamJob):
         return super().start(**trigger)
 
     def settings(self) -> dict[str, str]:
-        coalesced_caches = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
-        return super().settings() | coalesced_caches
+        return super().settings() | _BATCH_CACHES
 
     def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
         return writer.foreachBatch(self._run_batch)

@@ -6,7 +6,7 @@ A streaming plan cannot be cyclic, so the loop passes through the published topi
 from pyspark.sql import DataFrame, SparkSession
 
 from bookend.functions.records import KEY_TEXT
-from bookend.functions.sql import listed, named, stacked
+from bookend.functions.sql import KEY_HASH, listed, named, stacked, with_key_hash
 from bookend.operators.messages import booking_id_of
 from bookend.sources.folders import Location
 from bookend.sources.logs import POSITION, stream_log
@@ -59,26 +59,30 @@ def _accounts(
     def steps(rows: DataFrame, step: str, booking_id: str, *columns: str) -> DataFrame:
         return rows.selectExpr(f"'{step}' AS step", f"{booking_id} AS booking_id", *columns)
 
-    landed = lander.outputs.read(LANDED)
+    def per_booking(rows: DataFrame, **totals: str) -> DataFrame:
+        hashed = with_key_hash(rows, "booking_id")
+        return hashed.groupBy(KEY_HASH, "booking_id").agg(*named(**totals))
+
     order = ("record_ts", *POSITION)
-    last_caller = f"max_by(correlation_id, struct({listed(*order)}))"
-    return (
-        stacked(
-            steps(service.outputs.read(BOOKING_REQUESTS.name), "forwarded", KEY_TEXT),
-            steps(acknowledger.outputs.read(BOOKING_RESPONSES.name), "acknowledged", KEY_TEXT),
-            steps(landed, "confirmed", booking_id_of("payment_uid"), "correlation_id", *order),
-            steps(service.outputs.read(ORPHANS), "orphaned", KEY_TEXT),
-            steps(service.store.read(), "pending", "booking_id"),
-        )
-        .groupBy("booking_id")
-        .agg(
-            *named(
-                forwarded="count_if(step = 'forwarded')",
-                acknowledged="count_if(step = 'acknowledged')",
-                confirmed="count_if(step = 'confirmed')",
-                orphans="count_if(step = 'orphaned')",
-                last_correlation_id=f"{last_caller} FILTER (WHERE step = 'confirmed')",
-                still_pending="any(step = 'pending')",
-            )
-        )
+    landed = lander.outputs.read(LANDED)
+    confirmed = steps(landed, "confirmed", booking_id_of("payment_uid"), "correlation_id", *order)
+    everything = stacked(
+        steps(service.outputs.read(BOOKING_REQUESTS.name), "forwarded", KEY_TEXT),
+        steps(acknowledger.outputs.read(BOOKING_RESPONSES.name), "acknowledged", KEY_TEXT),
+        confirmed,
+        steps(service.outputs.read(ORPHANS), "orphaned", KEY_TEXT),
+        steps(service.store.read(), "pending", "booking_id"),
+    )
+    counts = per_booking(
+        everything,
+        forwarded="count_if(step = 'forwarded')",
+        acknowledged="count_if(step = 'acknowledged')",
+        confirmed="count_if(step = 'confirmed')",
+        orphans="count_if(step = 'orphaned')",
+        still_pending="any(step = 'pending')",
     )
+    # Picking a text needs a sort, which the counts are spared by being taken on their own.
+    last_caller = f"max_by(correlation_id, struct({listed(*order)}))"
+    callers = per_booking(confirmed, last_correlation_id=last_caller)
+    accounts = counts.join(callers, [KEY_HASH, "booking_id"], "left")
+    return accounts.selectExpr(f"* EXCEPT ({KEY_HASH}, still_pending)", "still_pending")
