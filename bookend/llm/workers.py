@@ -2,6 +2,10 @@
 
 Spark cuts Arrow batches by their number of rows. The wrappers here cut them again by the size of
 their first column, so that a task's working memory does not depend on how long the texts are.
+
+Spark keeps its Python workers for later tasks, and their allocators keep freed memory for later
+use. The wrappers release that memory, or every later stage would run beside the peak of the
+hungriest function so far, even a stage without any Python.
 """
 
 import io
@@ -25,6 +29,7 @@ from bookend.sources.scratch import scratch_folder
 
 MEGABYTE = 1024 * 1024
 _ELEMENT_BYTES = 16
+_LARGE_GROUP_BYTES = MEGABYTE // 4
 
 _supplied: WeakSet[SparkContext] = WeakSet()
 
@@ -52,6 +57,12 @@ def _chunks(columns: Sequence[pa.Array], chunk_bytes: int) -> Iterator[list[pa.A
         yield [column[part] for column in columns]
 
 
+def _release_memory() -> None:
+    """Give back what is free in Arrow's pool, and in the C library's heap, which NumPy uses."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def column_function(
     spark: SparkSession, compute: Callable[..., pa.Array], returns: str, chunk_bytes: int = MEGABYTE
 ) -> Callable[..., Column]:
@@ -59,7 +70,9 @@ def column_function(
     _supply_package(spark)
 
     def in_chunks(*columns: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(*chunk) for chunk in _chunks(columns, chunk_bytes)])
+        values = pa.concat_arrays([compute(*chunk) for chunk in _chunks(columns, chunk_bytes)])
+        _release_memory()
+        return values
 
     in_chunks.__name__ = compute.__name__
     return F.arrow_udf(in_chunks, returns)
@@ -72,11 +85,15 @@ def map_rows(
     _supply_package(rows.sparkSession)
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
-    def in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def computed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in _chunks(batch.columns, chunk_bytes):
                 yield pa.RecordBatch.from_arrays(list(compute(*chunk)), schema=layout)
 
+    def in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from computed(batches)
+        _release_memory()
+
     in_chunks.__name__ = compute.__name__
     numbered = rows.toDF(*(f"column_{number}" for number in range(len(rows.columns))))
     return numbered.mapInArrow(in_chunks, schema)
@@ -91,7 +108,11 @@ def map_groups(
 
     def in_group(group: pa.Table) -> pa.Table:
         columns = (column.combine_chunks() for column in group.drop_columns(key).columns)
-        return pa.Table.from_arrays(list(compute(*columns)), schema=layout)
+        result = pa.Table.from_arrays(list(compute(*columns)), schema=layout)
+        # Small groups are many, and each leaves little behind.
+        if group.nbytes >= _LARGE_GROUP_BYTES:
+            _release_memory()
+        return result
 
     in_group.__name__ = compute.__name__
     return rows.groupBy(key).applyInArrow(in_group, schema)
